@@ -1,0 +1,109 @@
+"""Checks of readings against the declared ranges, the roster and the order of time."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rotorline.functions import clock
+from rotorline.functions.numbers import is_finite
+from rotorline.functions.text import matches
+from rotorline.operators.domains import WHOLE_NUMBER_METRICS, Domains
+from rotorline.operators.events import is_identified
+from rotorline.operators.ordered import ID_BLOCK_BITS, with_preceding
+from rotorline.schema import POSITION
+
+TURBINE_ID_PATTERN = "Turbine_[1-9][0-9]*"
+
+
+def metric_conformance(readings: DataFrame, domains: Domains) -> DataFrame:
+    """Per metric, its values by class and its finite extremes, from one pass over the table."""
+
+    def census(metric: str) -> Column:
+        value, (low, high) = F.col(metric), domains.bounds[metric]
+        finite = F.when(is_finite(value), value)
+        classes = {
+            "row_count": F.lit(True),
+            "null_count": value.isNull(),
+            "nan_count": F.isnan(value),
+            "below_count": value < low,
+            "above_count": (value > high) & ~F.isnan(value),
+            "in_range_count": domains.in_range(metric),
+            "fraction_count": _is_unwanted_fraction(metric),
+        }
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            *(F.count_if(test).alias(name) for name, test in classes.items()),
+            F.min(finite).alias("min_seen"),
+            F.max(finite).alias("max_seen"),
+        )
+
+    return readings.agg(F.array(*map(census, domains.metrics)).alias("all")).select(F.inline("all"))
+
+
+def violations(events: DataFrame, domains: Domains, roster: DataFrame) -> DataFrame:
+    """One row for each value of a message that is NaN, out of range or wrongly fractional."""
+
+    def finding(metric: str) -> Column:
+        value, (low, high) = F.col(metric), domains.bounds[metric]
+        violation = (
+            F.when(F.isnan(value), "nan")
+            .when(value < low, "below")
+            .when(value > high, "above")
+            .when(_is_unwanted_fraction(metric), "fraction")
+        )
+        return F.struct(
+            F.lit(metric).alias("metric"), value.alias("metric_value"), violation.alias("violation")
+        )
+
+    return (
+        events.select(*POSITION, "turbine_id", "ts", F.inline(F.array(*map(finding, domains.metrics))))
+        .where(F.col("violation").isNotNull())
+        .join(roster, "turbine_id", "left")
+        .select(*POSITION, "metric", "turbine_id", "site_id", "ts", "metric_value", "violation")
+    )
+
+
+def turbine_id_census(readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Every id in the table or the roster, as missing, silent, known, unlisted or malformed."""
+    seen = readings.groupBy("turbine_id").agg(
+        F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    status = (
+        F.when(F.col("turbine_id").isNull(), "missing")
+        .when(F.col("row_count").isNull(), "silent")
+        .when(F.col("site_id").isNotNull(), "known")
+        .when(matches(F.col("turbine_id"), TURBINE_ID_PATTERN), "unlisted")
+        .otherwise("malformed")
+    )
+    return seen.join(roster, "turbine_id", "full").select(
+        "turbine_id",
+        status.alias("status"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        "first_ts",
+        "last_ts",
+    )
+
+
+def arrival_disorder(readings: DataFrame) -> DataFrame:
+    """Per turbine, how far rows arrived behind the newest time it had already reported."""
+    arrivals = with_preceding(
+        readings.where(is_identified()).select("id", "turbine_id", "ts"),
+        ["turbine_id"],
+        F.col("id"),
+        ID_BLOCK_BITS,
+        maxima={"newest": F.col("ts"), "previous": F.struct("id", "ts")},
+    )
+    lateness = F.greatest(clock.seconds_between("ts", "newest"), F.lit(0.0))
+    return arrivals.groupBy("turbine_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(lateness > 0).alias("late_rows"),
+        F.count_if(lateness > clock.TEN_MINUTES).alias("late_over_10min"),
+        F.count_if(lateness > clock.DAY).alias("late_over_day"),
+        F.max(lateness).alias("max_late_seconds"),
+        F.count_if(F.col("ts") < F.col("previous.ts")).alias("backward_steps"),
+    )
+
+
+def _is_unwanted_fraction(metric: str) -> Column:
+    if metric not in WHOLE_NUMBER_METRICS:
+        return F.lit(False)
+    return F.col(metric) != F.rint(metric)

@@ -1,0 +1,90 @@
+"""What the publisher's delivery reports say. A null ``error_text`` means delivered."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rotorline.functions import clock
+from rotorline.operators.log_lines import VALID, has_verdict, judge_lines
+from rotorline.operators.quantiles import nearest_rank, values_at_places
+from rotorline.session import materialize
+
+_LINE = ["file_id", "line_no"]
+
+
+def summarize_reports(reports: DataFrame) -> DataFrame:
+    """Per run and partition, what was delivered and what failed. Repeated reports count once."""
+    by_outcome = (
+        reports.distinct()
+        .groupBy("run_id", "partition_no", "error_text")
+        .agg(
+            F.count("*").alias("reports"),
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.max("report_ts").alias("report_ts"),
+        )
+    )
+    delivered, count = F.col("error_text").isNull(), F.col("reports")
+    commonest_error = F.min(F.when(~delivered, F.struct(-count, "error_text")))
+    return by_outcome.groupBy("run_id", "partition_no").agg(
+        F.sum(F.when(delivered, count).otherwise(0)).alias("delivered"),
+        F.sum(F.when(delivered, 0).otherwise(count)).alias("failed"),
+        commonest_error["error_text"].alias("top_error"),
+        F.min(F.when(delivered, F.col("first"))).alias("first_offset"),
+        F.max(F.when(delivered, F.col("last"))).alias("last_offset"),
+        F.max("report_ts").alias("last_report_ts"),
+    )
+
+
+def undelivered_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """Valid log lines that no run delivered, with how often and how they last failed."""
+    error = F.col("error_text")
+    failures = (
+        reports.where(error.isNotNull())
+        .groupBy(*_LINE)
+        .agg(
+            F.count_distinct("run_id").alias("failed_runs"),
+            F.max_by(error, F.struct("report_ts", "run_id")).alias("last_error"),
+        )
+    )
+    unsettled = lines.join(reports.where(error.isNull()), _LINE, "left_anti")
+    return (
+        judge_lines(unsettled)
+        .where(has_verdict(VALID))
+        .join(failures, _LINE, "left")
+        .select(
+            *_LINE,
+            F.col("payload").alias("source_line"),
+            F.coalesce("failed_runs", F.lit(0)).alias("failed_runs"),
+            "last_error",
+        )
+    )
+
+
+def delay_profile(events: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per site and day of publishing, how long events took to reach the topic.
+
+    Percentiles are exact. Negative delays point to wrong clocks, long ones to backlogs. Turbines
+    outside the roster share a null site.
+    """
+    keys, delay = ["site_id", "publish_day"], F.col("delay")
+    tallies = materialize(
+        events.where(F.col("ts").isNotNull())
+        .join(roster, "turbine_id", "left")
+        .groupBy(
+            "site_id",
+            clock.utc_day("broker_ts").alias("publish_day"),
+            clock.seconds_between("ts", "broker_ts").alias("delay"),
+        )
+        .agg(F.count("*").alias("tally"))
+    )
+    totals = tallies.groupBy(F.struct(*keys).alias("group")).agg(
+        F.sum("tally").alias("messages"),
+        F.sum(F.when(delay < 0, F.col("tally")).otherwise(0)).alias("early"),
+        F.sum(F.when(delay > clock.HOUR, F.col("tally")).otherwise(0)).alias("over_hour"),
+        F.max(delay).alias("max_delay"),
+    )
+    places = {f"p{percent}_delay": nearest_rank(percent) for percent in (50, 95, 99)}
+    percentiles = values_at_places(tallies, keys, "delay", places)
+    return totals.join(percentiles.withColumn("group", F.struct(*keys)), "group").select(
+        *keys, "messages", "early", "over_hour", *places, "max_delay"
+    )

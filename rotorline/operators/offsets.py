@@ -1,0 +1,152 @@
+"""Positions in the topic: where consumers stand, what is missing, and the order of arrival."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rotorline.operators.grid import for_every_member
+from rotorline.operators.ordered import ID_BLOCK_BITS, count_in_ranges, number_rows, with_preceding
+from rotorline.schema import ARRIVAL, POSITION
+
+_READER = ("group_name", "partition_no")
+_MAX_PARTITIONS = 200_000
+
+
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each group's ``committed_offset`` per partition: its last commit, not its highest."""
+    return commits.groupBy(*_READER).agg(
+        F.max_by("next_offset", "commit_id").alias("committed_offset")
+    )
+
+
+def start_offsets(commits: DataFrame, group_name: str) -> dict[int, int]:
+    """Where a consumer group stopped, by partition, for a stream that takes over from it."""
+    positions = latest_commits(commits.where(F.col("group_name") == group_name))
+    rows = positions.head(_MAX_PARTITIONS + 1)
+    if len(rows) > _MAX_PARTITIONS:
+        raise ValueError(f"{group_name} has commits for more partitions than a topic can have")
+    return {row.partition_no: row.committed_offset for row in rows}
+
+
+def lag_by_group(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many messages each group has yet to read in each partition, and the oldest of them.
+
+    Whole blocks of offsets are counted from their summaries. Single messages are looked at only
+    in the block where a group stands.
+    """
+    blocked = messages.withColumn("block", F.shiftright("msg_offset", ID_BLOCK_BITS))
+    blocks = blocked.groupBy("partition_no", "block").agg(
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+        F.count("*").alias("size"),
+        F.min("broker_ts").alias("oldest"),
+    )
+    committed = F.col("committed_offset")
+    positions = latest_commits(commits)
+    own_block = F.shiftright(committed, ID_BLOCK_BITS)
+
+    unread = committed.isNull() | (F.col("block") > own_block)
+    in_later_blocks = (
+        for_every_member(blocks, commits.select("group_name").distinct())
+        .join(positions, list(_READER), "left")
+        .groupBy(*_READER, "committed_offset")
+        .agg(
+            F.min("first").alias("start_offset"),
+            (F.max("last") + 1).alias("end_offset"),
+            F.sum(F.when(unread, F.col("size")).otherwise(0)).alias("later"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_later"),
+        )
+    )
+    in_own_block = (
+        blocked.join(positions.withColumn("block", own_block), ["partition_no", "block"])
+        .where(F.col("msg_offset") >= committed)
+        .groupBy(*_READER)
+        .agg(F.count("*").alias("near"), F.min("broker_ts").alias("oldest_near"))
+    )
+    return in_later_blocks.join(in_own_block, list(_READER), "left").select(
+        *_READER,
+        "committed_offset",
+        "start_offset",
+        "end_offset",
+        (F.col("later") + F.coalesce("near", F.lit(0))).alias("lag_messages"),
+        F.least("oldest_later", "oldest_near").alias("oldest_pending_ts"),
+        F.coalesce(committed < F.col("start_offset"), F.lit(False)).alias("expired"),
+    )
+
+
+def rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Commits that moved a position backwards, and how many messages were then read again."""
+    previous = {"previous": F.struct("commit_id", "next_offset")}
+    moves = with_preceding(commits, _READER, F.col("commit_id"), ID_BLOCK_BITS, maxima=previous)
+    backwards = moves.select(
+        "commit_id",
+        *_READER,
+        "commit_ts",
+        F.col("previous.next_offset").alias("from_offset"),
+        F.col("next_offset").alias("to_offset"),
+    ).where(F.col("to_offset") < F.col("from_offset"))
+    return count_in_ranges(
+        backwards,
+        _as_points(messages),
+        ["partition_no"],
+        F.col("to_offset"),
+        F.col("from_offset"),
+        ID_BLOCK_BITS,
+        "replayed",
+    )
+
+
+def offset_gaps(messages: DataFrame, reports: DataFrame) -> DataFrame:
+    """Holes between a partition's messages, and how many of their offsets were acknowledged."""
+    offset = F.col("msg_offset")
+    neighbours = with_preceding(
+        messages.select(*POSITION), ["partition_no"], offset, ID_BLOCK_BITS, maxima={"previous": offset}
+    )
+    gaps = neighbours.select(
+        "partition_no",
+        (F.col("previous") + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - F.col("previous") - 1).alias("missing_count"),
+    ).where(F.col("missing_count") > 0)
+    acknowledged = _as_points(reports.where(F.col("error_text").isNull())).dropna().distinct()
+    return count_in_ranges(
+        gaps,
+        acknowledged,
+        ["partition_no"],
+        F.col("first_missing"),
+        F.col("last_missing") + 1,
+        ID_BLOCK_BITS,
+        "acknowledged",
+    )
+
+
+def with_row_ids(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add a dense ``id`` in order of arrival, continuing after the greatest id in ``readings``."""
+    last_id = readings.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(events, ARRIVAL, "id")
+    return numbered.select((F.col("id") + (last_id + 1)).alias("id"), *events.columns)
+
+
+def place_by_turbine(events: DataFrame, partitions: int) -> DataFrame:
+    """Add each event's ``sequence_no`` in its turbine, and its place in a topic keyed by turbine.
+
+    One range sort lays out all new partitions, so a busy turbine is numbered by many tasks.
+    """
+    keyed = events.withColumn("new_partition", F.pmod(F.hash("turbine_id"), F.lit(partitions)))
+    numbered = number_rows(keyed, ["new_partition", "turbine_id", "ts", *ARRIVAL], "place")
+    turbine_starts = numbered.groupBy("new_partition", "turbine_id").agg(
+        F.min("place").alias("turbine_start")
+    )
+    partition_starts = turbine_starts.groupBy("new_partition").agg(
+        F.min("turbine_start").alias("partition_start")
+    )
+    starts = turbine_starts.join(partition_starts, "new_partition")
+    return numbered.join(starts, ["new_partition", "turbine_id"]).select(
+        *events.columns,
+        (F.col("place") - F.col("turbine_start") + 1).alias("sequence_no"),
+        "new_partition",
+        (F.col("place") - F.col("partition_start")).alias("new_offset"),
+    )
+
+
+def _as_points(rows: DataFrame) -> DataFrame:
+    return rows.select("partition_no", F.col("msg_offset").alias("position"))

@@ -1,0 +1,130 @@
+"""Audits of raw messages: what they hold, and what the loader makes of it."""
+
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rotorline.functions import clock, json_text
+from rotorline.functions.text import decode_utf8
+from rotorline.operators.events import SHAPES, accepted_events, classify_payloads
+from rotorline.operators.fence import with_fenced
+from rotorline.schema import EVENT_KEYS, METRICS, POSITION
+
+_KEYS = tuple(EVENT_KEYS.values())
+
+
+def describe_messages(messages: DataFrame) -> DataFrame:
+    """Every message as uncut text, or the reason why it has none. JSON validity plays no part."""
+    rows = messages.withColumn("message_text", decode_utf8(F.col("payload")))
+    outcome = (
+        F.when(F.col("payload").isNull(), "no_payload")
+        .when(F.col("message_text").isNull(), "not_utf8")
+        .otherwise("text")
+    )
+    return rows.select(
+        *POSITION, payload_size().alias("payload_bytes"), outcome.alias("outcome"), "message_text"
+    )
+
+
+def payload_size() -> Column:
+    """The length of a message's payload in bytes."""
+    return F.octet_length("payload").cast("bigint")
+
+
+def audit_payloads(messages: DataFrame) -> DataFrame:
+    """Per partition, messages by shape, and objects that lack event keys or carry others."""
+    rows = classify_payloads(messages)
+    keys = F.when(_is_unusual_object(), json_text.all_members(F.col("text"))["key"])
+    expected = F.lit(list(_KEYS))
+    return (
+        rows.withColumn("keys", keys)
+        .groupBy("partition_no")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(F.col("shape") == shape).alias(shape) for shape in SHAPES),
+            F.count_if(F.array_size(F.array_except(expected, "keys")) > 0).alias("with_missing_keys"),
+            F.count_if(F.array_size(F.array_except("keys", expected)) > 0).alias("with_unknown_keys"),
+        )
+        .withColumnRenamed("object", "objects")
+    )
+
+
+def key_census(messages: DataFrame) -> DataFrame:
+    """How many objects use each top-level key with each type of value, and since when.
+
+    Messages of the usual layout differ only in which metrics are null, so they are counted by
+    that pattern first and only one example of each pattern is taken apart.
+    """
+    text, usual = F.col("text"), F.col("usual")
+    rows = with_fenced(classify_payloads(messages), shape=F.col("shape"))
+    null_keys = F.array_join(F.regexp_extract_all(text, F.lit(r'(\w++)": ?null')), ",")
+    pattern = F.when(~usual, text).when(text.contains("null"), null_keys).otherwise("")
+    patterns = (
+        rows.where(F.col("shape") == "object")
+        .groupBy("usual", pattern.alias("pattern"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_ts").alias("first_seen"),
+            F.max("broker_ts").alias("last_seen"),
+        )
+    )
+    example = F.when(usual, _usual_example(F.split("pattern", ","))).otherwise(F.col("pattern"))
+    census = (
+        with_fenced(patterns, members=json_text.all_members(example))
+        .select("*", F.inline(_last_of_each_key(F.col("members"))))
+        .groupBy(F.col("key").alias("json_key"), json_text.value_type(F.col("value")).alias("value_type"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    expected = F.col("json_key").isin(*_KEYS)
+    by_lower_case = F.map_from_arrays(F.lit([key.lower() for key in _KEYS]), F.lit(list(_KEYS)))
+    lower_case = F.translate("json_key", string.ascii_uppercase, string.ascii_lowercase)
+    resembles = F.when(~expected, F.try_element_at(by_lower_case, lower_case))
+    return census.withColumns({"expected": expected, "resembles": resembles})
+
+
+def clock_change_events(messages: DataFrame, zone: str) -> DataFrame:
+    """Loadable messages whose wall time occurs twice or never in ``zone``.
+
+    An event cannot be published before it happens, so a repeated time resolves to its later
+    instant only if that is not after ``broker_ts``.
+    """
+    events = accepted_events(messages, zone)
+    events = with_fenced(events, wall=clock.parse_wall_time(F.col("timestamp_text")))
+    ts, earlier = F.col("ts"), clock.first_instant(F.col("wall"), zone)
+    skipped = clock.wall_time(ts, zone) != F.col("wall")
+    return events.where(skipped | (earlier != ts)).select(
+        *POSITION,
+        "turbine_id",
+        "timestamp_text",
+        F.when(skipped, "skipped").otherwise("repeated").alias("kind"),
+        ts.alias("loaded_ts"),
+        F.when(skipped, None).when(ts <= F.col("broker_ts"), ts).otherwise(earlier).alias("resolved_ts"),
+    )
+
+
+def _is_unusual_object() -> Column:
+    return ~F.col("usual") & (F.col("shape") == "object")
+
+
+def _usual_example(null_keys: Column) -> Column:
+    def member(key: Column) -> Column:
+        value = F.when(F.array_contains(null_keys, key), "null").otherwise("0")
+        return F.format_string('"%s":%s', key, value)
+
+    metrics = F.array_join(F.transform(F.lit([EVENT_KEYS[m] for m in METRICS]), member), ",")
+    return F.format_string(f'{{"{_KEYS[0]}":"",%s,"{_KEYS[-1]}":""}}', metrics)
+
+
+def _last_of_each_key(members: Column) -> Column:
+    keys = members["key"]
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"])
+
+    no_repeats = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(no_repeats, members).otherwise(F.filter(members, is_last))

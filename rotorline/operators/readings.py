@@ -1,0 +1,77 @@
+"""Telling stored readings apart: replays, corrections and the turbines they belong to."""
+
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rotorline.operators.domains import Domains
+from rotorline.operators.events import is_identified
+from rotorline.schema import FIELDS, METRICS
+
+
+def latest_versions(readings: DataFrame, *columns: str) -> DataFrame:
+    """One row per turbine and time, the last to arrive: id, turbine_id, ts and ``columns``.
+
+    This is an aggregate and not a window, so replays collapse before the shuffle.
+    """
+    return (
+        readings.where(is_identified())
+        .groupBy("turbine_id", "ts")
+        .agg(F.max("id").alias("id"), *(F.expr(f"max_by({c}, id) AS {c}") for c in columns))
+    )
+
+
+def usable_readings(readings: DataFrame, domains: Domains, *metrics: str) -> DataFrame:
+    """The latest versions in which all of ``metrics`` are in range."""
+    return latest_versions(readings, *metrics).where(domains.in_range(*metrics))
+
+
+def masked_readings(readings: DataFrame, domains: Domains, *metrics: str) -> DataFrame:
+    """The latest versions, with null for each of ``metrics`` that is out of range."""
+    return domains.mask(latest_versions(readings, *metrics), *metrics)
+
+
+def without_replays(readings: DataFrame) -> DataFrame:
+    """The first of each set of equal readings, with the size of the set in ``copies``.
+
+    Rows without turbine_id or ts cannot be recognised as replays and all stay.
+    """
+    unidentified = F.when(~is_identified(), F.col("id")).alias("unidentified")
+    sets = readings.groupBy(*FIELDS, unidentified).agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
+    )
+    return sets.select("id", *FIELDS, "copies")
+
+
+def match_to_roster(readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``roster_id`` and ``site_id``, ignoring ASCII case and outer spaces; null if unlisted."""
+    spellings = roster.groupBy(_folded_id()).agg(
+        F.min("turbine_id").alias("roster_id"), F.min_by("site_id", "turbine_id").alias("site_id")
+    )
+    return readings.select("*", _folded_id()).join(spellings, "folded_id", "left").drop("folded_id")
+
+
+def clean_readings(matched: DataFrame, domains: Domains) -> DataFrame:
+    """From ``match_to_roster``: one row per roster turbine and time, implausible values masked."""
+    latest = latest_versions(matched.withColumn("turbine_id", F.col("roster_id")), "site_id", *METRICS)
+    masked_count = sum(F.when(~domains.in_range(metric), 1).otherwise(0) for metric in METRICS)
+    return domains.mask(latest.withColumn("masked_count", masked_count), *METRICS).select(
+        "id", "site_id", *FIELDS, "masked_count"
+    )
+
+
+def set_aside_readings(matched: DataFrame, clean: DataFrame) -> DataFrame:
+    """The rows that cleaning left out, unchanged, each with its ``reason``."""
+    reason = (
+        F.when(F.col("roster_id").isNull(), "not_in_roster")
+        .when(F.col("ts").isNull(), "no_time")
+        .otherwise("superseded")
+    )
+    rows = matched.select("id", *FIELDS, reason.alias("reason"))
+    return rows.join(clean.select("id"), "id", "left_anti")
+
+
+def _folded_id() -> Column:
+    folded = F.translate(F.trim("turbine_id"), string.ascii_uppercase, string.ascii_lowercase)
+    return folded.alias("folded_id")
