@@ -1,0 +1,214 @@
+"""Parquet tables that a job can write to again after a crash without doubling or losing rows.
+
+Spark writes each change to a hidden folder, and one rename makes it visible. Like Spark's own
+streaming checkpoints, this needs a file system with atomic renames. Stored files are never
+overwritten or removed.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rotorline.sources.folders import Folder
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Step(NamedTuple):
+    """Names one write, so that a table can recognise it when it is retried.
+
+    A writer numbers its steps in ascending order, as a stream does its batches.
+    """
+
+    writer: str
+    number: int
+
+    @classmethod
+    def one_off(cls, purpose: str) -> "Step":
+        """A step that is no retry of any other."""
+        return cls(f"{purpose}-{uuid.uuid4().hex}", 0)
+
+
+class _ParquetTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.partition_by = partition_by
+        self.sort_by = sort_by
+        self.folder = Folder(spark, path)
+        self.folder.create()
+
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, as their values read in folder names."""
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return [row[0] for row in rows.select(self.partition_by).distinct().select(value).collect()]
+
+    def _write_hidden(self, rows: DataFrame) -> str:
+        name = f"_pending-{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=self.partition_by)
+        return name
+
+    def _read(self, subfolders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in subfolders]
+        if not paths:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>))")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).selectExpr(*self.columns)
+
+
+class AppendTable(_ParquetTable):
+    """A table that only grows, by one folder per step. ``spark.read.parquet`` can read it too."""
+
+    @staticmethod
+    def _subfolder(step: Step) -> str:
+        return f"step={step.writer}-{step.number}"
+
+    def holds(self, step: Step) -> bool:
+        """Whether the step's rows are stored."""
+        return self.folder.holds(self._subfolder(step))
+
+    def steps(self) -> list[Step]:
+        """All stored steps, by writer and number."""
+        labels = (name.removeprefix("step=") for name in self.folder.names(prefix="step="))
+        parts = (label.rsplit("-", 1) for label in labels)
+        return sorted(Step(writer, int(number)) for writer, number in parts)
+
+    def next_step(self, writer: str) -> Step:
+        """The step after the writer's last stored one."""
+        numbers = [step.number for step in self.steps() if step.writer == writer]
+        return Step(writer, max(numbers, default=-1) + 1)
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Store the table's columns of all ``rows``, or nothing if the step is already stored."""
+        step = step or Step.one_off("append")
+        if not self.holds(step):
+            self.folder.rename(self._write_hidden(rows), self._subfolder(step))
+
+    def read(self, steps: Iterable[Step] | None = None) -> DataFrame:
+        """All rows, or those of some steps."""
+        return self._read([""] if steps is None else map(self._subfolder, steps))
+
+
+class VersionedTable(_ParquetTable):
+    """A partitioned table in which a write replaces some partitions, all of them or none.
+
+    Each write makes a version: a folder with the partitions it wrote and a list of the earlier
+    folders that hold the others. Readers of an older version are never disturbed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str,
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by, sort_by)
+        self._newest_seen = max(self._version_numbers(), default=0)
+
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in self.folder.names(prefix="version=")]
+
+    def _partitions_at(self, subfolder: str) -> list[str]:
+        prefix = f"{self.partition_by}="
+        return [name.removeprefix(prefix) for name in self.folder.names(subfolder, prefix)]
+
+    def _subfolder(self, number: int, partition: str) -> str:
+        return f"version={number}/{self.partition_by}={partition}"
+
+    def current(self) -> "Version":
+        """The newest version."""
+        while self.folder.holds(f"version={self._newest_seen + 1}"):
+            self._newest_seen += 1
+        number = self._newest_seen
+        if number == 0:
+            return Version(0, {}, {})
+        return Version(number, **json.loads(self.folder.read_text(f"version={number}/_index.json")))
+
+    def read(
+        self, partitions: Collection[str] | None = None, version: "Version | None" = None
+    ) -> DataFrame:
+        """All rows, or those of some partitions, in the given or else the newest version."""
+        homes = (version or self.current()).partitions
+        wanted = homes.keys() if partitions is None else homes.keys() & partitions
+        return self._read(self._subfolder(homes[name], name) for name in sorted(wanted))
+
+    def replace(
+        self, base: "Version", partitions: Collection[str], rows: DataFrame, *steps: Step
+    ) -> None:
+        """Make the version after ``base``: ``partitions`` are dropped and ``rows`` are written.
+
+        A partition that gets rows is replaced too. Fails if ``base`` is no longer the newest.
+        """
+        hidden, number = self._write_hidden(rows), base.number + 1
+        homes = {name: base.partitions[name] for name in base.partitions.keys() - partitions}
+        homes |= dict.fromkeys(self._partitions_at(hidden), number)
+        index = {"partitions": homes, "progress": {**base.progress, **dict(sorted(steps))}}
+        self.folder.write_text(f"{hidden}/_index.json", json.dumps(index, sort_keys=True))
+        self.folder.rename(hidden, f"version={number}")
+
+    def merge(
+        self,
+        rows: DataFrame,
+        step: Step,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add ``rows`` once, rewriting only the partitions they fall in.
+
+        ``combine`` gets the stored and the new rows together and returns what is to be stored.
+        """
+        base = self.current()
+        if base.includes(step):
+            return
+        touched = self.partitions_in(rows) if base.partitions else []
+        together = rows.selectExpr(*self.columns)
+        if touched:
+            together = together.unionByName(self.read(touched, base))
+        self.replace(base, touched, combine(together) if combine else together, step)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the newest version no longer uses, for the storage's expiry policy."""
+        current = self.current()
+        return [
+            f"{self.folder.path}/{self._subfolder(number, partition)}"
+            for number in sorted(self._version_numbers())
+            for partition in self._partitions_at(f"version={number}")
+            if number < current.number and current.partitions.get(partition) != number
+        ]
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: which version wrote each partition, and each writer's last step."""
+
+    number: int
+    partitions: Mapping[str, int]
+    progress: Mapping[str, int]
+
+    def includes(self, step: Step) -> bool:
+        """Whether the step's rows are part of this version."""
+        return step.number <= self.progress.get(step.writer, -1)
+
+    def next_step(self, writer: str) -> Step:
+        """The step after the writer's last included one."""
+        return Step(writer, self.progress.get(writer, -1) + 1)
