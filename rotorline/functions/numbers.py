@@ -26,10 +26,8 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def plain_decimal(value: Column) -> Column:
     """The shortest decimal text that reads back equal, without exponent or trailing ``.0``."""
     text = value.cast("string")
-    return (
-        F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(text.contains("E"), _written_out(value))
-        .otherwise(text)
+    return F.when(text.contains("E"), _written_out(value)).otherwise(
+        F.regexp_replace(text, r"\.0\z", "")
     )
 
 

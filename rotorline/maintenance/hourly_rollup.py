@@ -7,7 +7,7 @@ from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.events import is_identified
 from rotorline.schema import FIELDS
-from rotorline.session import cached
+from rotorline.session import cached, materialize
 from rotorline.sources.lake import VersionedTable
 
 _HOUR = ["turbine_id", "hour_start"]
@@ -37,17 +37,9 @@ class HourlyRollup:
         An event may or may not be among ``readings`` already; it counts once either way.
         """
         with cached(_by_hour(events)) as events:
-            first, last = events.selectExpr(
-                "unix_seconds(min(hour_start))", "unix_seconds(max(hour_start))"
-            ).first()
-            if first is None:
-                return
-            # The span reaches the Parquet scan; the exact hours are picked by the join.
-            span = (F.timestamp_seconds(F.lit(seconds)) for seconds in (first, last + clock.HOUR))
-            hours = events.select(*_HOUR).distinct()
-            known = _by_hour(readings.where(F.col("ts").between(*span))).join(hours, _HOUR, "semi")
-
-            base, months = self.table.current(), self.table.partitions_in(events)
+            hours = materialize(events.select("month", *_HOUR).distinct())
+            known = _by_hour(on_days_of(events, readings)).join(hours, _HOUR, "semi")
+            base, months = self.table.current(), self.table.partitions_in(hours)
             stored = self.table.read(months, base)
             recomputed = self._summarize(known.unionByName(events)).join(
                 stored.select(*_HOUR, "readings_when_built"), _HOUR, "left"

@@ -38,9 +38,9 @@ def reload_rejects(quarantine: AppendTable, table: AppendTable, zone: str) -> No
     table.append(repaired_events(open_rejects(quarantine, table), zone), step)
 
 
-def _mend(field: str, text: Column) -> Column:
-    if field == "turbine_id":
-        return text
-    if field == "ts":
-        return F.regexp_replace(text, r"\A(.{10})T", "$1 ")
-    return F.when(~text.isin("", "n/a"), F.regexp_replace(text, r"\A(-?\d++),(\d++)\z", "$1.$2"))
+def _mend(field: Column, text: Column) -> Column:
+    return (
+        F.when(field == "turbine_id", text)
+        .when(field == "ts", F.regexp_replace(text, r"\A(.{10})T", "$1 "))
+        .when(~text.isin("", "n/a"), F.regexp_replace(text, r"\A(-?\d++),(\d++)\z", "$1.$2"))
+    )

@@ -69,14 +69,19 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def render_records(readings: DataFrame, zone: str) -> DataFrame:
     """Each reading as a ``line`` of a dump, without its line end. Times are local to ``zone``."""
-    numbers = F.transform(F.array(*METRICS), lambda value: _quote(plain_decimal(value)))
+    # Java's own text serves once ".0" is cut off, except for the rare value it gives an exponent.
+    quick = F.concat_ws(",", *(_quote(F.col(metric).cast("string")) for metric in METRICS))
+    careful = F.transform(F.array(*METRICS), lambda value: _quote(plain_decimal(value)))
+    numbers = F.col("numbers")
     fields = (
         F.col("id").cast("string"),
         _quote(F.replace("turbine_id", F.lit('"'), F.lit('""'))),
-        F.array_join(numbers, ","),
+        F.when(numbers.contains("E"), F.array_join(careful, ",")).otherwise(
+            F.replace(numbers, F.lit('.0"'), F.lit('"'))
+        ),
         _quote(clock.format_with_offset(F.col("ts"), zone)),
     )
-    return readings.select(F.concat_ws(",", *fields).alias("line"))
+    return readings.withColumn("numbers", quick).select(F.concat_ws(",", *fields).alias("line"))
 
 
 def _quote(text: Column) -> Column:

@@ -6,27 +6,33 @@ other payloads pay for a JSON parser. Both ways give the same result and stay in
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock, json_text
 from rotorline.functions.numbers import parse_decimal
-from rotorline.functions.text import decode_utf8, matches
+from rotorline.functions.text import matches
 from rotorline.operators.fence import with_fenced
 from rotorline.schema import EVENT_KEYS, FIELDS, METRICS
 
 SHAPES = ("no_payload", "not_utf8", "not_json", "not_object", "object")
 
+# The usual layout is all ASCII, so a payload that has it is also valid UTF-8.
 _USUAL_VALUES = {
-    "turbine_id": r'"[^",\\\x00-\x1f]*+"',
+    "turbine_id": r'"[ -~&&[^",\\]]*+"',
     **dict.fromkeys(METRICS, f"(?:{json_text.NUMBER}|null)"),
     "ts": f'"{clock.WALL_TIME}"',
 }
 _USUAL_MEMBERS = ", ?+".join(f'"{EVENT_KEYS[name]}": ?+{_USUAL_VALUES[name]}' for name in FIELDS)
-_TS_INDEX = FIELDS.index("ts")
 
-Mend = Callable[[str, Column], Column]
+Mend = Callable[[Column, Column], Column]
+
+
+def payload_text() -> Column:
+    """The column ``payload``, which may hold bytes or text, as unchecked text."""
+    return F.col("payload").cast("string")
 
 
 def has_usual_layout(text: Column) -> Column:
@@ -34,25 +40,18 @@ def has_usual_layout(text: Column) -> Column:
     return matches(text, rf"\{{{_USUAL_MEMBERS}\}}")
 
 
-def classify_payloads(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the decoded ``text``, ``usual`` (the layout) and ``shape``, the first of ``SHAPES``."""
-    text = F.col("text")
-    shape = (
-        F.when(F.col("usual"), "object")
-        .when(F.col("absent"), "no_payload")
-        .when(text.isNull(), "not_utf8")
-        .when(~json_text.is_json(text), "not_json")
-        .when(~json_text.opens_object(text), "not_object")
-        .otherwise("object")
-    )
-    decoded = messages.withColumn("text", decode_utf8(F.col(payload)))
-    decoded = with_fenced(decoded, usual=has_usual_layout(text), absent=F.col(payload).isNull())
-    return decoded.withColumn("shape", shape).drop("absent")
+def classify_payloads(messages: DataFrame) -> DataFrame:
+    """Add ``usual``, for the layout, and ``shape``, the first of ``SHAPES`` that applies."""
+    with_layout = with_fenced(messages, usual=has_usual_layout(payload_text()))
+    return with_layout.withColumn("shape", _shape())
 
 
-def parse_events(
-    messages: DataFrame, zone: str, payload: str = "payload", mend: Mend | None = None
-) -> DataFrame:
+def is_unusual_object() -> Column:
+    """Whether a classified payload is an object that only a JSON parser can take apart."""
+    return ~F.col("usual") & (F.col("shape") == "object")
+
+
+def parse_events(messages: DataFrame, zone: str, mend: Mend | None = None) -> DataFrame:
     """Add the 14 typed fields, ``timestamp_text``, ``reason`` and ``bad_keys`` to every message.
 
     ``reason`` is null if the message can be loaded. Otherwise it is the payload's shape, or
@@ -60,37 +59,27 @@ def parse_events(
     mean nothing: one bad field rejects the whole message. Missing keys give null and unknown
     keys are ignored. Times are wall times in ``zone``.
 
-    ``mend(field, text)`` may repair the text of a value before it is judged.
+    ``mend(field, text)`` may repair the text of an odd value before it is judged.
     """
-    rows = _with_value_texts(classify_payloads(messages, payload), mend)
-    usual, texts = F.col("usual"), F.col("texts")
-    rows = rows.withColumn("numbers", F.transform(texts, parse_decimal))
-    rows = rows.withColumn("bad_metrics", _keys_of_unreadable_metrics(texts, F.col("numbers")))
-    rows = rows.withColumn(
-        "timestamp_text", F.when(usual, _last_string(F.col("text"))).otherwise(texts[_TS_INDEX])
-    )
-    rows = rows.withColumn("wall", clock.parse_wall_time(F.col("timestamp_text")))
-    rows = with_fenced(
-        rows,
-        numbers=F.col("numbers"),
-        turbine_id=F.when(usual, _last_string(F.substring_index("text", ",", 1))).otherwise(texts[0]),
-        ts=clock.last_instant(F.col("wall"), zone),
-        **_verdict(),
-    )
-    rows = rows.withColumn("pieces", F.when(usual, F.split("text", ",")))
-    metrics = (
-        f"CASE WHEN NOT usual THEN numbers[{i}] WHEN NOT endswith(pieces[{i}], 'null') "
-        f"THEN try_cast(substring_index(pieces[{i}], ':', -1) AS double) END AS {metric}"
-        for i, metric in enumerate(METRICS, start=1)
-    )
-    return rows.selectExpr(
-        *messages.columns, "turbine_id", *metrics, "ts", "timestamp_text", "reason", "bad_keys"
+    rows = classify_payloads(messages)
+    for columns in _parser_steps(mend):
+        rows = rows.withColumns(columns)
+    rows = with_fenced(rows, **_judged_columns(zone))
+    rows = rows.withColumn("pieces", F.when(F.col("usual"), F.split(payload_text(), ",")))
+    return rows.withColumn("numbers", _metric_values()).selectExpr(
+        *messages.columns,
+        "turbine_id",
+        *(f"numbers[{i}] AS {metric}" for i, metric in enumerate(METRICS)),
+        "ts",
+        "timestamp_text",
+        "reason",
+        "bad_keys",
     )
 
 
-def accepted_events(messages: DataFrame, zone: str, payload: str = "payload") -> DataFrame:
+def accepted_events(messages: DataFrame, zone: str) -> DataFrame:
     """The messages that can be loaded, with their typed fields."""
-    return parse_events(messages, zone, payload).where(is_accepted()).drop("reason", "bad_keys")
+    return parse_events(messages, zone).where(is_accepted()).drop("reason", "bad_keys")
 
 
 def is_accepted() -> Column:
@@ -111,30 +100,61 @@ def event_json(zone: str) -> Column:
     return F.to_json(event, {"ignoreNullFields": "false"})
 
 
-def _with_value_texts(classified: DataFrame, mend: Mend | None) -> DataFrame:
-    """Add ``texts``: the text of the 14 values, for objects that lack the usual layout."""
-    unusual_object = ~F.col("usual") & (F.col("shape") == "object")
-    members = F.when(unusual_object, json_text.pick_members(F.col("text"), EVENT_KEYS.values()))
-    texts = F.when(unusual_object, F.transform(F.array("members.*"), json_text.value_text))
-    rows = classified.withColumn("members", members).select("*", texts.alias("texts"))
-    if mend is None:
-        return rows
-    mended = (mend(name, F.col("texts")[i]) for i, name in enumerate(FIELDS))
-    return rows.withColumn("texts", F.array(*mended))
+# Streams parse every batch anew, so the expressions below are built only once.
+
 
+@cache
+def _shape() -> Column:
+    text = payload_text()
+    return (
+        F.when(F.col("usual"), "object")
+        .when(text.isNull(), "no_payload")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(~json_text.is_json(text), "not_json")
+        .when(~json_text.opens_object(text), "not_object")
+        .otherwise("object")
+    )
 
-def _keys_of_unreadable_metrics(texts: Column, numbers: Column) -> Column:
-    keys = F.split(F.lit(",".join(EVENT_KEYS[metric] for metric in METRICS)), ",")
-    unreadable = F.filter(keys, lambda _, i: texts[i + 1].isNotNull() & numbers[i + 1].isNull())
-    return F.when(texts.isNull(), F.array()).otherwise(unreadable)
 
+@cache
+def _parser_steps(mend: Mend | None) -> tuple[dict[str, Column], ...]:
+    """Working columns, each step using those before. For the usual layout most stay null."""
+    members = json_text.pick_members(payload_text(), EVENT_KEYS.values())
+    texts = F.transform(F.array("members.*"), json_text.value_text)
+    if mend:
+        texts = F.zip_with(F.lit(list(FIELDS)), texts, mend)
 
-def _verdict() -> dict[str, Column]:
+    metric_texts = F.slice("texts", 2, len(METRICS))
+    timestamp_text = F.when(F.col("usual"), _last_string(payload_text())).otherwise(
+        F.element_at("texts", -1)
+    )
+    unreadable = F.filter(
+        F.lit([EVENT_KEYS[metric] for metric in METRICS]),
+        lambda _, i: metric_texts[i].isNotNull() & F.col("numbers")[i].isNull(),
+    )
+    return (
+        {"members": F.when(is_unusual_object(), members)},
+        {"texts": F.when(is_unusual_object(), texts)},
+        {"numbers": F.transform(metric_texts, parse_decimal), "timestamp_text": timestamp_text},
+        {
+            "bad_metrics": F.when(is_unusual_object(), unreadable).otherwise(F.array()),
+            "wall": clock.parse_wall_time(F.col("timestamp_text")),
+        },
+    )
+
+
+@cache
+def _judged_columns(zone: str) -> dict[str, Column]:
     bad_metrics, shape = F.col("bad_metrics"), F.col("shape")
     bad_number = F.size(bad_metrics) > 0
     bad_time = F.col("timestamp_text").isNotNull() & F.col("wall").isNull()
-    bad_keys = F.when(bad_time, F.array_append(bad_metrics, EVENT_KEYS["ts"])).otherwise(bad_metrics)
+    bad_keys = F.array_append(bad_metrics, F.when(bad_time, EVENT_KEYS["ts"]))
+    usual_id = _last_string(F.substring_index(payload_text(), ",", 1))
     return {
+        "turbine_id": F.when(F.col("usual"), usual_id).otherwise(F.col("texts")[0]),
+        "numbers": F.col("numbers"),
+        "ts": clock.last_instant(F.col("wall"), zone),
+        "timestamp_text": F.col("timestamp_text"),
         "reason": F.when(shape != "object", shape)
         .when(bad_number, "bad_number")
         .when(bad_time, "bad_timestamp"),
@@ -142,6 +162,16 @@ def _verdict() -> dict[str, Column]:
     }
 
 
+@cache
+def _metric_values() -> Column:
+    """The 12 metrics as an array. A query that needs none of them never computes it."""
+    values = (
+        f"if(endswith(pieces[{i}], 'null'), NULL, double(substring_index(pieces[{i}], ':', -1)))"
+        for i in map(FIELDS.index, METRICS)
+    )
+    return F.when(F.col("usual"), F.array(*map(F.expr, values))).otherwise(F.col("numbers"))
+
+
 def _last_string(text: Column) -> Column:
     """What stands between the last two double quotes."""
     return F.substring_index(F.substring_index(text, '"', -2), '"', 1)

@@ -34,8 +34,8 @@ def has_verdict(verdict: str) -> Column:
 
 def logged_events(lines: DataFrame, zone: str) -> DataFrame:
     """The lines that would end up in the table, with their typed fields."""
-    stripped = lines.withColumn("line", strip_white_space(F.col("line")))
-    return accepted_events(stripped, zone, payload="line").drop("line")
+    stripped = lines.withColumn("payload", strip_white_space(F.col("line"))).drop("line")
+    return accepted_events(stripped, zone).drop("payload")
 
 
 def salvage_fragments(lines: DataFrame, zone: str) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rotorline.functions import clock, json_text
 from rotorline.functions.text import decode_utf8
-from rotorline.operators.events import SHAPES, accepted_events, classify_payloads
+from rotorline.operators.events import (
+    SHAPES,
+    accepted_events,
+    classify_payloads,
+    is_unusual_object,
+    payload_text,
+)
 from rotorline.operators.fence import with_fenced
 from rotorline.schema import EVENT_KEYS, METRICS, POSITION
 
@@ -35,7 +41,7 @@ def payload_size() -> Column:
 def audit_payloads(messages: DataFrame) -> DataFrame:
     """Per partition, messages by shape, and objects that lack event keys or carry others."""
     rows = classify_payloads(messages)
-    keys = F.when(_is_unusual_object(), json_text.all_members(F.col("text"))["key"])
+    keys = F.when(is_unusual_object(), json_text.all_members(payload_text())["key"])
     expected = F.lit(list(_KEYS))
     return (
         rows.withColumn("keys", keys)
@@ -56,7 +62,7 @@ def key_census(messages: DataFrame) -> DataFrame:
     Messages of the usual layout differ only in which metrics are null, so they are counted by
     that pattern first and only one example of each pattern is taken apart.
     """
-    text, usual = F.col("text"), F.col("usual")
+    text, usual = payload_text(), F.col("usual")
     rows = with_fenced(classify_payloads(messages), shape=F.col("shape"))
     null_keys = F.array_join(F.regexp_extract_all(text, F.lit(r'(\w++)": ?null')), ",")
     pattern = F.when(~usual, text).when(text.contains("null"), null_keys).otherwise("")
@@ -107,10 +113,6 @@ def clock_change_events(messages: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _is_unusual_object() -> Column:
-    return ~F.col("usual") & (F.col("shape") == "object")
-
-
 def _usual_example(null_keys: Column) -> Column:
     def member(key: Column) -> Column:
         value = F.when(F.array_contains(null_keys, key), "null").otherwise("0")

@@ -1,14 +1,19 @@
 """Telling stored readings apart: replays, corrections and the turbines they belong to."""
 
+import heapq
 import string
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.events import is_identified
 from rotorline.schema import FIELDS, METRICS
 
+_MAX_SKIPPED_GAPS = 7
+
 
 def latest_versions(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per turbine and time, the last to arrive: id, turbine_id, ts and ``columns``.
@@ -32,6 +37,24 @@ def masked_readings(readings: DataFrame, domains: Domains, *metrics: str) -> Dat
     return domains.mask(latest_versions(readings, *metrics), *metrics)
 
 
+def on_days_of(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings of the UTC days that ``events`` fall on, and perhaps of some days between them.
+
+    The filter is a few ranges of ``ts``, which lets the scan skip the rest of a large table. One
+    range would not do: a single clock that was reset stretches it over years.
+    """
+    found = [row[0] for row in events.select(clock.period_no("ts", clock.DAY)).distinct().collect()]
+    days = sorted(day for day in found if day is not None)
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    skipped = sorted(heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*days[:1], *(day for gap in skipped for day in gap), *days[-1:]]
+    wanted = F.col("ts").isNull() if None in found else F.lit(False)
+    for first, last in zip(edges[::2], edges[1::2]):
+        start, end = (F.timestamp_seconds(F.lit(day * clock.DAY)) for day in (first, last + 1))
+        wanted |= (F.col("ts") >= start) & (F.col("ts") < end)
+    return readings.where(wanted)
+
+
 def without_replays(readings: DataFrame) -> DataFrame:
     """The first of each set of equal readings, with the size of the set in ``copies``.
 

@@ -1,11 +1,13 @@
 """Comparisons between the stops: log, topic, table and dumps.
 
 Two events are the same if all 14 typed fields are: text exactly, null equal to null and NaN
-equal to NaN. That is how Spark compares structs, so events are grouped and joined as structs.
-Each side is reduced to its distinct events first, which defuses mass replays of one event.
+equal to NaN. That is how Spark groups rows, so two stops are compared by grouping their union.
+Unlike a join, this counts the copies of an event before the shuffle, however many there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
@@ -13,75 +15,80 @@ from rotorline.operators import dump_records
 from rotorline.operators.events import is_accepted, is_identified, parse_events
 from rotorline.operators.log_lines import BLANK, INVALID, VALID, has_verdict, judge_lines
 from rotorline.operators.ordered import ID_BLOCK_BITS, count_in_ranges
-from rotorline.schema import FIELDS
+from rotorline.operators.readings import on_days_of
+from rotorline.schema import FIELDS, METRICS
 from rotorline.session import materialize
 
 _MOMENT = ["turbine_id", "ts"]
 
 
-def _event() -> Column:
-    return F.struct(*FIELDS).alias("event")
+def count_copies(upstream: DataFrame, downstream: DataFrame) -> DataFrame:
+    """Each distinct event with its number of copies ``upstream`` and ``downstream``."""
+    both = upstream.select(*FIELDS, F.lit(True).alias("is_upstream")).union(
+        downstream.select(*FIELDS, F.lit(False))
+    )
+    return both.groupBy(*FIELDS).agg(
+        F.count_if("is_upstream").alias("upstream"),
+        F.count_if(~F.col("is_upstream")).alias("downstream"),
+    )
 
 
 def events_not_landed(logged: DataFrame, readings: DataFrame) -> DataFrame:
     """Logged events that no stored row equals: ``differs`` if their second is stored, else ``absent``."""
     logged = materialize(logged.where(is_identified()).select("file_id", "line_no", *FIELDS))
-    stored = _in_span_of(logged, readings).where(is_identified())
-    missing = logged.select("file_id", "line_no", *_MOMENT, _event()).join(
-        stored.select(_event()).distinct(), "event", "left_anti"
+    stored = on_days_of(logged, readings)
+    values = F.struct(*METRICS).alias("values")
+    missing = materialize(
+        count_copies(logged, stored).where(F.col("downstream") == 0).select(*_MOMENT, values)
     )
-    moments = stored.select(*_MOMENT).distinct().withColumn("status", F.lit("differs"))
-    return missing.join(moments, _MOMENT, "left").select(
-        "file_id", "line_no", *_MOMENT, F.coalesce("status", F.lit("absent")).alias("status")
+    differing = stored.join(missing, _MOMENT, "left_semi").select(*_MOMENT).distinct()
+    statuses = missing.join(differing.withColumn("status", F.lit("differs")), _MOMENT, "left")
+    return (
+        logged.select("file_id", "line_no", *_MOMENT, values)
+        .join(materialize(statuses.fillna({"status": "absent"})), [*_MOMENT, "values"])
+        .select("file_id", "line_no", *_MOMENT, "status")
     )
 
 
 def match_log_with_topic(logged: DataFrame, published: DataFrame) -> DataFrame:
     """Per turbine and day, the events that reached the topic, got lost, came twice or from elsewhere."""
-    both = logged.select(*FIELDS, F.lit(True).alias("from_log")).unionByName(
-        published.select(*FIELDS, F.lit(False).alias("from_log"))
-    )
-    copies = (
-        both.where(is_identified())
-        .groupBy(*FIELDS)
-        .agg(F.count_if("from_log").alias("logged"), F.count_if(~F.col("from_log")).alias("sent"))
-    )
-    logged_copies, sent = F.col("logged"), F.col("sent")
-    matched = F.least(logged_copies, sent)
-    return copies.groupBy("turbine_id", clock.utc_day("ts").alias("event_day")).agg(
-        F.sum(matched).alias("matched"),
-        F.sum(logged_copies - matched).alias("unpublished"),
-        F.sum(F.when(logged_copies > 0, sent - matched).otherwise(0)).alias("republished"),
-        F.sum(F.when(logged_copies == 0, sent).otherwise(0)).alias("topic_only"),
+    in_log, in_topic = F.col("upstream"), F.col("downstream")
+    matched = F.least(in_log, in_topic)
+    return (
+        count_copies(logged, published)
+        .where(is_identified())
+        .groupBy("turbine_id", clock.utc_day("ts").alias("event_day"))
+        .agg(
+            F.sum(matched).alias("matched"),
+            F.sum(in_log - matched).alias("unpublished"),
+            F.sum(F.when(in_log > 0, in_topic - matched).otherwise(0)).alias("republished"),
+            F.sum(F.when(in_log == 0, in_topic).otherwise(0)).alias("topic_only"),
+        )
     )
 
 
 def count_stages(lines: DataFrame, messages: DataFrame, readings: DataFrame, zone: str) -> DataFrame:
     """The number of records at each of ten stages between the logs and the table."""
-    log = judge_lines(lines).agg(
-        F.count("*").alias("log_lines"),
-        *(F.count_if(has_verdict(kind)).alias(f"log_{kind}") for kind in (BLANK, INVALID, VALID)),
-    )
-    sent = materialize(
-        parse_events(messages, zone).groupBy(is_accepted().alias("loadable"), *FIELDS).count()
-    )
-    stored = _in_span_of(sent, readings).select(_event()).distinct().withColumn("landed", F.lit(True))
-    loadable, landed = F.col("loadable"), F.col("landed").isNotNull()
-    stages = {
-        "topic_messages": F.lit(True),
-        "topic_rejected": ~loadable,
-        "topic_loadable": loadable,
-        "topic_landed": loadable & landed,
-        "topic_pending": loadable & ~landed,
-    }
-    topic = (
-        sent.select("loadable", "count", _event())
-        .join(stored, "event", "left")
-        .agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in stages.items()))
-    )
-    table = readings.agg(F.count("*").alias("table_rows"))
-    log, topic, table = (part.unpivot([], None, "stage", "record_count") for part in (log, topic, table))
-    return log.union(topic).union(table).fillna(0)
+    parsed = materialize(parse_events(messages, zone).select(*FIELDS, "reason"))
+    events, sent = parsed.where(is_accepted()), F.col("upstream")
+    totals = [
+        judge_lines(lines).agg(
+            F.count("*").alias("log_lines"),
+            *(F.count_if(has_verdict(kind)).alias(f"log_{kind}") for kind in (BLANK, INVALID, VALID)),
+        ),
+        parsed.agg(
+            F.count("*").alias("topic_messages"),
+            F.count("reason").alias("topic_rejected"),
+            F.count_if(is_accepted()).alias("topic_loadable"),
+        ),
+        count_copies(events, on_days_of(events, readings)).agg(
+            F.sum(F.when(F.col("downstream") > 0, sent)).alias("topic_landed"),
+            F.sum(F.when(F.col("downstream") == 0, sent)).alias("topic_pending"),
+        ),
+        readings.agg(F.count("*").alias("table_rows")),
+    ]
+    stages = (row.unpivot([], None, "stage", "record_count") for row in totals)
+    return reduce(DataFrame.union, stages).fillna(0)
 
 
 def verify_dumps(records: DataFrame, readings: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def verify_dumps(records: DataFrame, readings: DataFrame) -> DataFrame:
     stored = F.col("stored")
     compared = (
         records.where(good)
-        .join(readings.select("id", _event().alias("stored")), "id", "left")
+        .join(readings.select("id", F.struct(*FIELDS).alias("stored")), "id", "left")
         .groupBy("export_id", "id", stored.isNotNull().alias("found"))
         .agg(F.count("*").alias("copies"), F.count_if(stored == F.struct(*FIELDS)).alias("same"))
         .groupBy("export_id")
@@ -124,10 +131,3 @@ def verify_dumps(records: DataFrame, readings: DataFrame) -> DataFrame:
         .select("export_id", "rejected", *counts, "first_id", "last_id", "not_exported")
         .fillna(0, [*counts, "not_exported"])
     )
-
-
-def _in_span_of(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings that could equal one of the events, by a filter that reaches the Parquet scan."""
-    first, last = events.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    bounds = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
-    return readings.where(F.col("ts").between(*bounds) | F.col("ts").isNull())

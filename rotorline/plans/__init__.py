@@ -3,3 +3,22 @@
 Jobs that write tables or topics do so in a new workspace in the shared folder and never change
 the dataset. The ``sql`` folder states in DuckDB's SQL what each job with a fixed result returns.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rotorline.plans import analysis, audits, exports, live, loading, publishing, upkeep
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs() -> dict[str, Job]:
+    """Every job by its name."""
+    return {
+        name: function
+        for module in (publishing, loading, live, audits, exports, upkeep, analysis)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
+    }

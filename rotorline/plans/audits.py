@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.operators import conformance, deliveries, offsets, payloads, reconcile
-from rotorline.operators.events import accepted_events
 from rotorline.operators.log_lines import logged_events
 from rotorline.schema import FLEET_ZONE
 from rotorline.sources.dataset import Dataset
@@ -28,17 +27,17 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per partition the payloads that are decodable, JSON, objects and complete."""
-    return payloads.audit_payloads(Dataset(spark, data_dir).messages())
+    return payloads.audit_payloads(Dataset(spark, data_dir).messages_to_parse())
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and types that senders use, including those the loader silently ignores."""
-    return payloads.key_census(Dataset(spark, data_dir).messages())
+    return payloads.key_census(Dataset(spark, data_dir).messages_to_parse())
 
 
 def resolve_clock_change_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find event times that daylight saving makes ambiguous or impossible, and settle the former."""
-    return payloads.clock_change_events(Dataset(spark, data_dir).messages(), FLEET_ZONE)
+    return payloads.clock_change_events(Dataset(spark, data_dir).messages_to_parse(), FLEET_ZONE)
 
 
 def delivery_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def delivery_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per site and day how long events take to reach the topic."""
     data = Dataset(spark, data_dir)
-    return deliveries.delay_profile(accepted_events(data.messages(), FLEET_ZONE), data.roster())
+    return deliveries.delay_profile(data.events(), data.roster())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +72,18 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find logged events that never landed in the table, or landed with other values."""
     data = Dataset(spark, data_dir)
-    return reconcile.events_not_landed(logged_events(data.log_lines(), FLEET_ZONE), data.readings())
+    return reconcile.events_not_landed(logged_events(data.lines_to_parse(), FLEET_ZONE), data.readings())
 
 
 def reconcile_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm by content that logged events reached the topic."""
     data = Dataset(spark, data_dir)
     return reconcile.match_log_with_topic(
-        logged_events(data.log_lines(), FLEET_ZONE), accepted_events(data.messages(), FLEET_ZONE)
+        logged_events(data.lines_to_parse(), FLEET_ZONE), data.events()
     )
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records at every stage, to show where they drop out or wait."""
     data = Dataset(spark, data_dir)
-    return reconcile.count_stages(data.log_lines(), data.messages(), data.readings(), FLEET_ZONE)
+    return reconcile.count_stages(data.lines_to_parse(), data.messages_to_parse(), data.readings(), FLEET_ZONE)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from rotorline.maintenance.restore import restore_missing
 from rotorline.operators.dump_records import parse_records
-from rotorline.operators.events import parse_events
 from rotorline.operators.reconcile import verify_dumps
-from rotorline.schema import FLEET_ZONE, METRICS, READING_SCHEMA
+from rotorline.schema import FLEET_ZONE, READING_SCHEMA
 from rotorline.session import new_workspace
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.dataset import Dataset
@@ -16,9 +15,10 @@ from rotorline.sources.lake import AppendTable, Step
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the table to CSV files, and return the records that those files hold."""
-    folder = new_workspace(spark, "dump")
-    csv_dumps.write_dump(Dataset(spark, data_dir).readings(), folder, FLEET_ZONE)
-    return csv_dumps.read_written_records(spark, folder)
+    readings, folder = Dataset(spark, data_dir).readings(), new_workspace(spark, "dump")
+    csv_dumps.write_dump(readings, folder, FLEET_ZONE)
+    multiline = readings.where(F.col("turbine_id").contains(csv_dumps.CRLF)).count() > 0
+    return csv_dumps.read_written_records(spark, folder, multiline)
 
 
 def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,4 @@ def write_readings_as_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table as a JSON-lines log that can be replayed, and return what its lines say."""
     folder = new_workspace(spark, "log")
     text_files.append_to_log(Dataset(spark, data_dir).readings(), folder, FLEET_ZONE)
-    events = parse_events(text_files.read_lines(spark, folder), FLEET_ZONE, payload="line")
-    key_count = F.size(F.json_object_keys("line")).alias("key_count")
-    return events.select(key_count, "turbine_id", *METRICS, "timestamp_text")
+    return text_files.read_written_log(spark, folder)

@@ -74,4 +74,4 @@ def republish_undelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 def salvage_torn_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the whole events inside log lines that were glued together or cut off."""
-    return salvage_fragments(Dataset(spark, data_dir).log_lines(), FLEET_ZONE)
+    return salvage_fragments(Dataset(spark, data_dir).lines_to_parse(), FLEET_ZONE)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.hourly_rollup import HourlyRollup
-from rotorline.operators.events import accepted_events
 from rotorline.operators.readings import (
     clean_readings,
     match_to_roster,
@@ -74,5 +73,5 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     rollup = HourlyRollup(spark, new_workspace(spark, "hourly-rollup"), data.domains())
     rollup.build(data.readings())
-    rollup.refresh(data.readings(), accepted_events(data.messages(), FLEET_ZONE))
+    rollup.refresh(data.readings(), data.events())
     return rollup.read()

@@ -30,14 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rotorline-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rotorline-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -47,9 +45,21 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Later steps read only the columns they need, and Spark knows the table's true size when it
+    decides whether to broadcast it or to shuffle.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan of few files dealt out to all cores, ahead of costly parsing. A large one stays as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rotorline.functions.text import matches
 from rotorline.operators.dump_records import BAD, GOOD, HEADER, parse_records, render_records
 from rotorline.session import cached
 from rotorline.sources.lake import AppendTable, Step
@@ -32,33 +33,15 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(read_lines(spark, path, CRLF))
 
 
-def read_written_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The (id, line) of each record that ``write_dump`` wrote, even if a text in it holds CRLF.
+def read_written_records(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
+    """The (id, line) of each record that ``write_dump`` wrote.
 
-    Such a record arrives in pieces. It ends with the piece that closes all open quotes.
+    Set ``multiline`` if a turbine_id holds CRLF, so that its record spans several lines.
     """
-    in_file = Window.partitionBy("source").orderBy("split_start", "place")
-    text = spark.read.text(folder, lineSep=CRLF, recursiveFileLookup=True)
-    value = F.col("value")
-    is_whole = value.rlike(r'\A-?\d++,(?:"(?:[^"]++|"")*+")?+(?:,(?:"[^"]++")?+){13}\z')
-    quotes = F.length(value) - F.length(F.replace(value, F.lit('"')))
-    # The pieces of one record are the only group that is ever collected.
-    rejoined = (
-        text.where(~is_whole & (value != HEADER))
-        .select(
-            value,
-            F.col("_metadata.file_path").alias("source"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-        .withColumn("record_no", F.ceil(F.sum(quotes % 2).over(in_file) / 2))
-        .groupBy("source", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("split_start", "place", value))).alias("pieces"))
-        .select(F.array_join("pieces.value", CRLF))
-    )
-    records = text.where(is_whole).union(rejoined)
-    return records.select(
-        F.substring_index(value, ",", 1).cast("bigint").alias("id"), value.alias("line")
+    lines = spark.read.text(folder, lineSep=CRLF, recursiveFileLookup=True)
+    lines = lines.where(F.col("value") != HEADER)
+    return (_rejoin(lines) if multiline else lines).select(
+        F.substring_index("value", ",", 1).cast("bigint").alias("id"), F.col("value").alias("line")
     )
 
 
@@ -70,3 +53,21 @@ def import_records(
     with cached(records.withColumn("line", F.when(verdict == BAD, F.col("line")))) as records:
         quarantine.append(records.where(verdict == BAD), step)
         table.append(records.where(verdict == GOOD), step)
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Glue lines that are no whole record together, up to the one that closes the open quote."""
+    value = F.col("value")
+    is_whole = matches(value, r'-?\d++,(?:"(?:[^"]++|"")*+")?+(?:,(?:"[^"]++")?+){13}')
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"')))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    unpaired_so_far = F.sum(quotes % 2).over(Window.partitionBy("file_path").orderBy("place"))
+    rejoined = (
+        lines.where(~is_whole)
+        .select(value, "_metadata.file_path", place.alias("place"))
+        .withColumn("record_no", F.ceil(unpaired_so_far / 2))
+        .groupBy("file_path", "record_no")
+        .agg(F.sort_array(F.collect_list(F.struct("place", value))).alias("pieces"))
+        .select(F.array_join("pieces.value", CRLF))
+    )
+    return lines.where(is_whole).union(rejoined)

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.operators.domains import Domains
-from rotorline.schema import MESSAGE_SCHEMA, READING_SCHEMA
+from rotorline.operators.events import accepted_events
+from rotorline.schema import FLEET_ZONE, MESSAGE_SCHEMA, POSITION, READING_SCHEMA
+from rotorline.session import spread
 from rotorline.sources.topics import FolderTopic
 
 
@@ -23,12 +25,24 @@ class Dataset:
         """The lines of the sites' JSON-lines logs."""
         return self._table("log_lines", "file_id bigint, line_no bigint, line string")
 
+    def lines_to_parse(self) -> DataFrame:
+        """The same lines, on enough tasks to keep all cores busy."""
+        return spread(self.log_lines(), "file_id", "line_no")
+
     def messages(self) -> DataFrame:
         """The messages kept in the topic."""
         return self._table("topic_messages", MESSAGE_SCHEMA)
 
+    def messages_to_parse(self) -> DataFrame:
+        """The same messages, on enough tasks to keep all cores busy."""
+        return spread(self.messages(), *POSITION)
+
+    def events(self) -> DataFrame:
+        """The messages that the loader accepts, with their typed fields."""
+        return accepted_events(self.messages_to_parse(), FLEET_ZONE)
+
     def topic(self) -> FolderTopic:
-        """The same messages as a topic that streams can follow."""
+        """The messages as a topic that streams can follow."""
         return FolderTopic(self.spark, str(self.path), "topic_messages.parquet")
 
     def delivery_reports(self) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorline.functions import clock
 from rotorline.operators.events import is_accepted, is_identified, parse_events
 from rotorline.operators.payloads import payload_size
-from rotorline.schema import ARRIVAL, FIELDS, LOADED_SCHEMA, QUARANTINE_SCHEMA
-from rotorline.session import cached
+from rotorline.schema import ARRIVAL, FIELDS, LOADED_SCHEMA, POSITION, QUARANTINE_SCHEMA
+from rotorline.session import cached, spread
 from rotorline.sources.lake import AppendTable, Step
 from rotorline.streaming.runner import Run
 
@@ -90,10 +90,18 @@ class Loader:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Load a stream of messages from its saved position on."""
-        return run.start(self.judge(messages), self.store)
+        return run.start(messages, self.store)
 
-    def judge(self, messages: DataFrame) -> DataFrame:
-        """Parse messages, keeping the raw bytes only of those that are rejected."""
+    def store(self, messages: DataFrame, step: Step) -> None:
+        """Parse one batch of messages once and store it. Parts already stored are skipped."""
+        with cached(self._judge(spread(messages, *POSITION))) as judged:
+            self.target.append(judged.where(is_accepted()), step)
+            self.quarantine.append(judged.where(~is_accepted()), step)
+            if self.counters:
+                self.counters.append(_count_by_minute(judged), step)
+
+    def _judge(self, messages: DataFrame) -> DataFrame:
+        """Parsed messages, with the raw bytes only of those that are rejected."""
         return self.admission.apply(parse_events(messages, self.zone)).select(
             *ARRIVAL,
             *FIELDS,
@@ -104,14 +112,6 @@ class Loader:
             F.when(~is_accepted(), F.col("payload")).alias("payload"),
         )
 
-    def store(self, judged: DataFrame, step: Step) -> None:
-        """Store one batch of judged messages. Parts that are already stored are skipped."""
-        with cached(judged):
-            self.target.append(judged.where(is_accepted()), step)
-            self.quarantine.append(judged.where(~is_accepted()), step)
-            if self.counters:
-                self.counters.append(_count_by_minute(judged), step)
-
 
 def _count_by_minute(judged: DataFrame) -> DataFrame:
     return judged.groupBy(clock.period_start("broker_ts", clock.MINUTE).alias("minute_start")).agg(
