@@ -1,25 +1,31 @@
 """Models of normal temperatures, against which wear and damage show."""
 
-import sys
 from datetime import datetime
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
+from rotorline.functions.statistics import sums_of_products
 from rotorline.operators.domains import Domains
-from rotorline.operators.readings import usable_readings
+from rotorline.operators.series import usable_readings
 from rotorline.schema import COMPONENT_TEMPERATURES
-from rotorline.session import materialize
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rotorline.workspace import materialize, materialize_lookup
 
 ANOMALY_METRICS = ("power", "ambient_air_temp", *COMPONENT_TEMPERATURES)
 
+_SEGMENT_SCHEMA = (
+    "turbine_id string, first_day date, last_day date, day_count bigint, mean_offset double"
+)
+
+# The gearbox model's variables by their short names; a pair of those names a covariance.
+_GEARBOX_VARIABLES = {"p": "power", "a": "ambient_air_temp", "y": "gearbox_sump_temp"}
+_GEARBOX_PAIRS = list(combinations_with_replacement(_GEARBOX_VARIABLES, 2))
 _MAX_SQUARED_CORRELATION = 0.9999
+_ROUNDING_NOISE = 1e-12
 
 
 def bearing_segments(
@@ -40,10 +46,7 @@ def bearing_segments(
     return (
         daily.select("turbine_id", "day", offset.alias("offset"))
         .groupBy("turbine_id")
-        .applyInArrow(
-            lambda days: _segments(days.sort_by("day"), penalty),
-            "turbine_id string, first_day date, last_day date, day_count bigint, mean_offset double",
-        )
+        .applyInArrow(lambda days: _segments(days.sort_by("day"), penalty), _SEGMENT_SCHEMA)
         .withColumn("mean_offset", F.round("mean_offset", 9))
     )
 
@@ -55,44 +58,39 @@ def gearbox_tracking(
 
     The model is a least-squares plane over power and air temperature, fitted per turbine on the
     readings before ``train_until``. Turbines whose readings cannot determine it are left out.
+    Both the fit and its errors follow from monthly means and covariances, so one pass suffices.
     """
-    metrics = ("gearbox_sump_temp", "power", "ambient_air_temp")
-    kept = materialize(usable_readings(readings, domains, *metrics).drop("id"))
-    is_training = F.col("ts") < clock.instant(train_until)
-    y, p, a = map(F.col, metrics)
-    pp, aa, pa_, py, ay = (F.covar_pop(*two) for two in ((p, p), (a, a), (p, a), (p, y), (a, y)))
-    determinant = pp * aa - pa_ * pa_
-    per_kw = F.try_divide(py * aa - ay * pa_, determinant)
-    per_degree = F.try_divide(ay * pp - py * pa_, determinant)
-    determined = (
-        (F.count("*") >= min_readings)
-        & (F.min(p) < F.max(p))
-        & (F.min(a) < F.max(a))
-        & (pa_ * pa_ <= pp * aa * _MAX_SQUARED_CORRELATION)
-    )
-    models = (
-        kept.where(is_training)
-        .groupBy("turbine_id")
-        .agg(
-            determined.alias("determined"),
-            per_kw.alias("per_kw"),
-            per_degree.alias("per_degree"),
-            (F.avg(y) - per_kw * F.avg(p) - per_degree * F.avg(a)).alias("intercept"),
+    months = (
+        usable_readings(readings, domains, *_GEARBOX_VARIABLES.values())
+        .withColumnsRenamed({metric: name for name, metric in _GEARBOX_VARIABLES.items()})
+        .groupBy(
+            "turbine_id",
+            clock.utc_month("ts").alias("month_start"),
+            (F.col("ts") < clock.instant(train_until)).alias("is_training"),
         )
-        .where("determined")
-    )
-    expected = F.col("intercept") + F.col("per_kw") * p + F.col("per_degree") * a
-    return (
-        kept.join(models, "turbine_id")
-        .groupBy("turbine_id", clock.utc_month("ts").alias("month_start"))
         .agg(
-            F.bool_and(is_training).alias("is_training"),
             F.count("*").alias("readings"),
-            F.avg(y).alias("actual_mean"),
-            F.avg(expected).alias("expected_mean"),
-            F.round(F.sqrt(F.avg((y - expected) * (y - expected))), 9).alias("rmse"),
+            *(F.avg(x).alias(x) for x in _GEARBOX_VARIABLES),
+            *(F.covar_pop(x, z).alias(x + z) for x, z in _GEARBOX_PAIRS),
+            *(F.min(x).alias(f"min_{x}") for x in "pa"),
+            *(F.max(x).alias(f"max_{x}") for x in "pa"),
         )
     )
+    expected = F.expr("fit_y + per_kw * (p - fit_p) + per_degree * (a - fit_a)")
+    variance = F.expr(
+        "yy - 2 * (per_kw * py + per_degree * ay)"
+        " + per_kw * per_kw * pp + 2 * per_kw * per_degree * pa + per_degree * per_degree * aa"
+    )
+    scatter = F.when(variance > F.col("yy") * _ROUNDING_NOISE, F.sqrt(variance)).otherwise(0)
+    return _with_gearbox_fit(months, min_readings).select(
+        "turbine_id",
+        "month_start",
+        "is_training",
+        "readings",
+        F.col("y").alias("actual_mean"),
+        expected.alias("expected_mean"),
+        F.round(F.hypot(scatter, F.col("y") - expected), 9).alias("rmse"),
+    )
 
 
 def anomaly_scores(
@@ -103,44 +101,86 @@ def anomaly_scores(
     ridge: float = 0.01,
     limit: float = 30.0,
 ) -> DataFrame:
-    """Every reading's squared Mahalanobis distance from its site's usual load and temperatures."""
-    metrics, size = ANOMALY_METRICS, len(ANOMALY_METRICS)
+    """Each reading's squared Mahalanobis distance from its site's usual load and temperatures.
+
+    ``ridge`` is added to every variance, so that a frozen sensor does not make the distance
+    infinite. A reading is an anomaly if its score exceeds ``limit``.
+    """
+    metrics = ANOMALY_METRICS
     kept = materialize(
-        usable_readings(readings, domains, *metrics).drop("ts").join(roster, "turbine_id")
+        usable_readings(readings, domains, *metrics)
+        .join(roster, "turbine_id")
+        .select("id", "site_id", "turbine_id", *(domains.hundredths(m).alias(m) for m in metrics))
     )
-    covariances = (f"covar_samp({min(a, b)}, {max(a, b)})" for a in metrics for b in metrics)
+    count, means = F.count("*"), F.array(*map(F.avg, metrics))
     sites = (
         kept.groupBy("site_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.array(*map(F.avg, metrics)).alias("means"),
-            F.expr(f"array({', '.join(covariances)})").alias("covariances"),
-        )
-        .where(F.col("readings") >= min_readings)
-        .select("site_id", "means", _whitening(F.col("covariances"), size, ridge).alias("whitening"))
-    )
-    whitened = (
-        " + ".join(f"whitening[{i * size + j}] * ({metrics[j]} - means[{j}])" for j in range(i + 1))
-        for i in range(size)
+        .agg(count.alias("n"), means.alias("means"), sums_of_products(metrics).alias("products"))
+        .where(F.col("n") >= min_readings)
+        .select("site_id", "means", _whitening(len(metrics), ridge * 100**2).alias("whitening"))
     )
-    score = F.expr(" + ".join(f"pow({component}, 2)" for component in whitened))
+    deviations = {metric: F.col(metric) - F.col("means")[j] for j, metric in enumerate(metrics)}
+    z_scores = {
+        f"z{i}": F.expr(" + ".join(f"whitening[{i}][{j}] * {metrics[j]}" for j in range(i + 1)))
+        for i in range(len(metrics))
+    }
+    score = sum(F.col(z) * F.col(z) for z in z_scores)
     return (
-        kept.join(sites, "site_id")
+        kept.join(materialize_lookup(sites), "site_id")
+        .withColumns(deviations)
+        .withColumns(z_scores)
         .select("id", "site_id", "turbine_id", score.alias("score"))
         .withColumn("is_anomaly", F.col("score") > limit)
     )
 
 
-def _whitening(covariances: Column, size: int, ridge: float) -> Column:
-    """The lower triangular matrix, row by row, that turns deviations into uncorrelated z-scores."""
+def _with_gearbox_fit(months: DataFrame, min_readings: int) -> DataFrame:
+    """Pool each turbine's training months into ``fit_`` moments and solve for the two slopes."""
+    turbine = Window.partitionBy("turbine_id")
+
+    def trained(value: str) -> Column:
+        return F.when(F.col("is_training"), F.expr(value))
+
+    count = F.sum(trained("readings")).over(turbine)
+
+    def pooled(value: str) -> Column:
+        return F.sum(trained(f"readings * ({value})")).over(turbine) / count
+
+    def varies(x: str) -> Column:
+        return F.min(trained(f"min_{x}")).over(turbine) < F.max(trained(f"max_{x}")).over(turbine)
+
+    means = {f"fit_{x}": pooled(x) for x in _GEARBOX_VARIABLES}
+    covariances = {
+        f"fit_{x}{z}": pooled(f"{x}{z} + ({x} - fit_{x}) * ({z} - fit_{z})")
+        for x, z in _GEARBOX_PAIRS
+    }
+    determinant = F.expr("fit_pp * fit_aa - fit_pa * fit_pa")
+    slopes = {
+        "per_kw": F.try_divide(F.expr("fit_py * fit_aa - fit_ay * fit_pa"), determinant),
+        "per_degree": F.try_divide(F.expr("fit_ay * fit_pp - fit_py * fit_pa"), determinant),
+    }
+    return (
+        months.withColumn("determined", (count >= min_readings) & varies("p") & varies("a"))
+        .withColumns(means)
+        .withColumns(covariances)
+        .where(f"determined AND fit_pa * fit_pa <= fit_pp * fit_aa * {_MAX_SQUARED_CORRELATION}")
+        .withColumns(slopes)
+    )
+
+
+def _whitening(size: int, ridge: float) -> Column:
+    """From a site's sums, the lower triangular matrix that makes its deviations uncorrelated."""
 
-    @F.arrow_udf("array<double>")
-    def inverse_cholesky(flat: pa.Array) -> pa.Array:
-        matrices = flat.flatten().to_numpy().reshape(-1, size, size) + ridge * np.eye(size)
-        factors = np.linalg.inv(np.linalg.cholesky(matrices)).reshape(-1, size * size)
-        return pa.array(factors.tolist(), pa.list_(pa.float64()))
+    @F.arrow_udf("array<array<double>>")
+    def inverse_cholesky(counts: pa.Array, means: pa.Array, products: pa.Array) -> pa.Array:
+        n = counts.to_numpy().reshape(-1, 1, 1)
+        mean = means.flatten().to_numpy().reshape(-1, size, 1)
+        product = products.flatten().flatten().to_numpy().reshape(-1, size, size)
+        covariance = (product - n * mean @ mean.mT) / (n - 1) + ridge * np.eye(size)
+        factors = np.linalg.inv(np.linalg.cholesky(covariance))
+        return pa.array(factors.tolist(), pa.list_(pa.list_(pa.float64())))
 
-    return inverse_cholesky(covariances)
+    return inverse_cholesky("n", "means", "products")
 
 
 def _segments(days: pa.Table, penalty: float) -> pa.Table:

@@ -1,15 +1,18 @@
 """When turbines reported, and when they did not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.events import is_identified
 from rotorline.operators.grid import for_every_member
-from rotorline.operators.ordered import TIME_BLOCK_BITS, count_in_ranges, with_preceding
-from rotorline.session import materialize
-from rotorline.sources.lake import AppendTable
+from rotorline.operators.ordered import TIME_BLOCK_BITS, with_preceding
+from rotorline.operators.positions import single_bit
+from rotorline.operators.series import block_of, thin_crowds
+from rotorline.schema import MOMENT
+from rotorline.sources.tables import AppendTable
+from rotorline.workspace import materialize
 
 NOMINAL_CYCLE_SECONDS = 8
 
@@ -21,75 +24,88 @@ _SNAPSHOT_BLOCK_BITS = 12
 def silences(readings: DataFrame, roster: DataFrame, min_seconds: int = 30) -> DataFrame:
     """Each turbine's pauses of more than ``min_seconds``, and its site's reports during each.
 
-    No reports from the site point to its logger or link rather than to the turbine.
+    No reports from the site point to its logger or link rather than to the turbine. They are
+    the difference between the site's running totals at the two ends of the pause.
     """
-    reports = materialize(
-        readings.where(is_identified())
-        .select("turbine_id", F.unix_micros("ts").alias("position"))
-        .join(roster, "turbine_id")
-        .distinct()
+    edges = materialize(_edges_of_pauses(readings, roster, min_seconds))
+    earlier_blocks = Window.partitionBy("site_id").orderBy("block")
+    carried = (
+        edges.groupBy("site_id", "block")
+        .agg(F.max("site_until").alias("held"))
+        .withColumn("carried", F.sum("held").over(earlier_blocks) - F.col("held"))
+    )
+    edges = with_preceding(
+        edges.join(carried, ["site_id", "block"]).withColumn("micros", F.unix_micros("ts")),
+        ["turbine_id"],
+        "micros",
+        TIME_BLOCK_BITS,
+        previous={"gap_start": F.col("ts"), "site_at_start": F.expr("carried + site_until")},
     )
-    now, before = F.col("position"), F.col("before")
-    gaps = with_preceding(reports, ["turbine_id"], now, TIME_BLOCK_BITS, maxima={"before": now})
-    gaps = gaps.where(now - before > min_seconds * clock.MICROS)
-    seconds = (now - before) / clock.MICROS
-    return count_in_ranges(
-        gaps, reports, ["site_id"], before + 1, now, TIME_BLOCK_BITS, "site_reports"
-    ).select(
+    seconds = clock.seconds_between("gap_start", "ts")
+    return edges.where(~F.col("follows") & (seconds > min_seconds)).select(
         "turbine_id",
-        F.timestamp_micros(before).alias("gap_start"),
-        F.timestamp_micros(now).alias("gap_end"),
+        "gap_start",
+        F.col("ts").alias("gap_end"),
         seconds.alias("gap_seconds"),
         (F.floor(seconds / NOMINAL_CYCLE_SECONDS) - 1).alias("missed_cycles"),
-        "site_reports",
+        F.expr("carried + site_before - site_at_start").alias("site_reports"),
     )
 
 
 def availability_by_day(readings: DataFrame, roster: DataFrame, domains: Domains) -> DataFrame:
-    """For every roster turbine and recorded day, its share of the minutes in which any reported."""
-    complete = F.coalesce(domains.in_range(*domains.metrics), F.lit(False))
-    rows = readings.where(is_identified()).join(roster, "turbine_id", "left_semi")
-    rows = rows.select(
-        "turbine_id",
-        clock.utc_day("ts").alias("event_day"),
-        clock.period_no("ts", clock.MINUTE).alias("minute"),
-        complete.alias("complete"),
+    """For every roster turbine and recorded day, its share of the minutes in which any reported.
+
+    An hour's minutes are the bits of one number, so a single row per turbine and hour is shuffled.
+    """
+    minute = single_bit(F.pmod(clock.period_no("ts", clock.MINUTE), F.lit(60)))
+    complete_minute = F.when(domains.in_range(*domains.metrics), minute)
+    hours = materialize(
+        readings.where(is_identified())
+        .join(roster, "turbine_id", "left_semi")
+        .groupBy("turbine_id", clock.period_start("ts", clock.HOUR).alias("hour"))
+        .agg(F.bit_or(minute).alias("reported"), F.bit_or(complete_minute).alias("complete"))
+        .withColumn("event_day", clock.utc_day("hour"))
     )
-    # In one pass: the minutes of each turbine, and under a null turbine_id those of the fleet.
-    keys = ["event_day", "minute", "turbine_id"]
-    days = materialize(
-        rows.groupingSets([keys, keys[:2]], *keys)
-        .agg(F.bool_or("complete").alias("complete"))
-        .groupBy("turbine_id", "event_day")
-        .agg(F.count("*").alias("reported_minutes"), F.count_if("complete").alias("complete_minutes"))
+    turbine_days = hours.groupBy("turbine_id", "event_day").agg(
+        F.sum(F.bit_count("reported")).alias("reported_minutes"),
+        F.sum(F.bit_count("complete")).alias("complete_minutes"),
     )
-    fleet = days.where(F.col("turbine_id").isNull()).select(
-        "event_day", F.col("reported_minutes").alias("fleet_minutes")
+    fleet_days = (
+        hours.groupBy("event_day", "hour")
+        .agg(F.bit_or("reported").alias("reported"))
+        .groupBy("event_day")
+        .agg(F.sum(F.bit_count("reported")).alias("fleet_minutes"))
     )
     return (
-        for_every_member(fleet, roster.select("turbine_id"))
-        .join(days, ["turbine_id", "event_day"], "left")
+        for_every_member(fleet_days, roster.select("turbine_id"))
+        .join(turbine_days, ["turbine_id", "event_day"], "left")
         .fillna(0)
         .withColumn("availability", F.col("reported_minutes") / F.col("fleet_minutes"))
     )
 
 
 def last_known_states(
-    readings: DataFrame, roster: DataFrame, seconds: int = clock.TEN_MINUTES, fresh_seconds: int = 60
+    readings: DataFrame,
+    roster: DataFrame,
+    seconds: int = clock.TEN_MINUTES,
+    fresh_seconds: int = 60,
 ) -> DataFrame:
-    """Every roster turbine's last reading before the end of each period in which any reported."""
+    """Every roster turbine's last reading before the end of each period in which any reported.
+
+    Only the last reading of each turbine and period is shuffled, and then carried forward.
+    """
     values = ["power", "wind_speed", "generator_temp"]
     last_in_period = materialize(
         readings.where(is_identified())
         .join(roster, "turbine_id", "left_semi")
-        .groupBy("turbine_id", clock.period_no("ts", seconds).alias("period"))
+        .groupBy(clock.period_no("ts", seconds).alias("period"), "turbine_id")
         .agg(F.max(F.struct("ts", "id", *values)).alias("reading"))
     )
     grid = for_every_member(last_in_period.select("period").distinct(), roster.select("turbine_id"))
     grid = with_preceding(
         grid.join(last_in_period, ["turbine_id", "period"], "left"),
         ["turbine_id"],
-        F.col("period"),
+        "period",
         _SNAPSHOT_BLOCK_BITS,
         maxima={"earlier": F.col("reading")},
     )
@@ -124,22 +140,44 @@ def daily_event_sketches(readings: DataFrame) -> DataFrame:
 
 def distinct_event_estimates(sketches: DataFrame) -> DataFrame:
     """Rows and estimated distinct events per day, per month and overall. A gap means replays."""
-    scope = (
-        F.when(F.col("month").isNull(), "all")
-        .when(F.col("event_day").isNull(), "month")
-        .otherwise("day")
-    )
-    return (
-        sketches.withColumn("month", F.trunc("event_day", "month"))
-        .rollup("month", "event_day")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_events"),
-        )
-        .select(
-            scope.alias("scope"),
-            F.coalesce("event_day", "month").alias("period_start"),
-            "row_count",
-            "distinct_events",
+
+    def estimates(scope: str, *period: Column) -> DataFrame:
+        totals = sketches.groupBy(*period).agg(
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("distinct_events"),
         )
+        return totals.select(F.lit(scope).alias("scope"), "*")
+
+    days = estimates("day", F.col("event_day").alias("period_start"))
+    months = estimates("month", F.trunc("event_day", "month").alias("period_start"))
+    return days.union(months).unionByName(estimates("all"), allowMissingColumns=True)
+
+
+def _edges_of_pauses(readings: DataFrame, roster: DataFrame, min_seconds: int) -> DataFrame:
+    """The reports that may open or close a pause, from one shuffle by site and block of time.
+
+    ``follows`` says that the turbine had just reported in the same block. ``site_before`` and
+    ``site_until`` count the site's reports in the block before, and up to, the report's time.
+    """
+    site = Window.partitionBy("block", "site_id").orderBy("ts")
+    turbine = Window.partitionBy("block", "site_id", "turbine_id").orderBy("ts")
+    reports = (
+        thin_crowds(readings.where(is_identified()).select("id", *MOMENT))
+        .join(roster, "turbine_id")
+        .select(block_of("ts").alias("block"), "site_id", *MOMENT)
+        .repartition("block", "site_id")
+        .withColumn("previous_ts", F.lag("ts").over(turbine))
+        .where(~F.col("previous_ts").eqNullSafe(F.col("ts")))
     )
+
+    def is_brief(start: Column, end: Column) -> Column:
+        return F.coalesce(clock.seconds_between(start, end) <= min_seconds, F.lit(False))
+
+    ts = F.col("ts")
+    neighbours = {
+        "follows": is_brief(F.col("previous_ts"), ts),
+        "followed": is_brief(ts, F.lead(ts).over(turbine)),
+    }
+    totals = {"site_before": F.rank().over(site) - 1, "site_until": F.count("*").over(site)}
+    reports = reports.withColumns(neighbours).withColumns(totals)
+    return reports.where(~(F.col("follows") & F.col("followed"))).drop("previous_ts", "followed")

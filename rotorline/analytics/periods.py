@@ -1,44 +1,44 @@
-"""Readings reduced to periods of time: ten minutes, hours, days and months."""
+"""Readings reduced to periods of time: minutes, hours and months."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.functions.statistics import mean_bearing, sample_stddev
 from rotorline.operators.domains import Domains
-from rotorline.operators.ordered import with_margins, without_margins
-from rotorline.operators.readings import masked_readings, usable_readings
+from rotorline.operators.series import (
+    BLOCK,
+    by_period,
+    in_time_order,
+    masked_readings,
+    usable_readings,
+)
 from rotorline.schema import ANGLES, RATED_POWER_KW
 
 
 def period_statistics(
     readings: DataFrame, domains: Domains, seconds: int = clock.TEN_MINUTES
 ) -> DataFrame:
-    """Count, mean, extremes and deviation per turbine, period and metric.
+    """Count, mean, extremes and deviation of in-range values per turbine, period and metric.
 
-    Compass angles have only a mean, which is taken on the circle. Metrics are aggregated side by
-    side and turned into rows afterwards, so the shuffle carries each reading once.
+    Compass angles have only a mean, which is taken on the circle. Metrics become rows only after
+    the shuffle, so that it carries each reading once.
     """
-
-    def figures(metric: str) -> Column:
-        value = F.col(metric)
-        linear = F.lit(None).cast("double") if metric in ANGLES else value
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(value).alias("value_count"),
-            (mean_bearing(value) if metric in ANGLES else F.avg(value)).alias("mean_value"),
-            F.min(linear).alias("min_seen"),
-            F.max(linear).alias("max_seen"),
-            sample_stddev(linear).alias("stddev_value"),
-        )
-
-    return (
+    value, is_angle = F.col("value"), F.col("metric").isin(*ANGLES)
+    angle, linear = F.when(is_angle, value), F.when(~is_angle, value)
+    values = (
         masked_readings(readings, domains, *domains.metrics)
-        .groupBy("turbine_id", clock.period_start("ts", seconds).alias("period_start"))
-        .agg(F.array(*map(figures, domains.metrics)).alias("metrics"))
-        .select("turbine_id", "period_start", F.inline("metrics"))
-        .where(F.col("value_count") > 0)
+        .unpivot([*BLOCK, "ts"], domains.metrics, "metric", "value")
+        .where(value.isNotNull())
+    )
+    statistics = by_period(values, seconds, "metric").agg(
+        F.count("*").alias("value_count"),
+        F.coalesce(F.avg(linear), mean_bearing(angle)).alias("mean_value"),
+        F.min(linear).alias("min_seen"),
+        F.max(linear).alias("max_seen"),
+        sample_stddev(linear).alias("stddev_value"),
     )
+    return statistics.drop("block")
 
 
 def chart_points(readings: DataFrame, domains: Domains, seconds: int = clock.HOUR) -> DataFrame:
@@ -47,67 +47,16 @@ def chart_points(readings: DataFrame, domains: Domains, seconds: int = clock.HOU
     A line chart with one pixel per period looks the same with these as with all readings.
     """
     ts, power = F.col("ts"), F.col("power")
+    # Each role goes to the reading that comes first in its order, and in a tie to the earliest.
     orders = {"is_first": ts, "is_last": -F.unix_micros(ts), "is_min": power, "is_max": -power}
-    chosen = (
-        usable_readings(readings, domains, "power")
-        .groupBy("turbine_id", clock.period_no(ts, seconds))
-        .agg(
-            *(
-                F.min(F.struct(order.alias("order"), ts, power)).dropFields("order").alias(role)
-                for role, order in orders.items()
-            )
-        )
-    )
+    holders = [
+        F.min(F.struct(order.alias("order"), ts, power)).dropFields("order").alias(role)
+        for role, order in orders.items()
+    ]
+    chosen = by_period(usable_readings(readings, domains, "power"), seconds).agg(*holders)
     points = chosen.select("*", F.inline(F.array_distinct(F.array(*orders))))
-    return points.select(
-        "turbine_id", ts, power, *((F.col(role)["ts"] == ts).alias(role) for role in orders)
-    )
-
-
-def regular_grid(
-    readings: DataFrame, domains: Domains, step: int = 10, max_gap: int = 300
-) -> DataFrame:
-    """Power at every multiple of ``step`` seconds, held and interpolated, except in long gaps."""
-    spans = _power_spans(readings, domains, max_gap)
-    start = F.unix_micros("ts")
-    just_before = F.coalesce(F.unix_micros("next_ts") - 1, start)
-    first = clock.period_no(F.timestamp_micros(start - 1), step) + 1
-    last = clock.period_no(F.timestamp_micros(just_before), step)
-    grid = spans.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
-    grid_ts = F.timestamp_seconds(F.col("tick") * step)
-    observed = grid_ts == F.col("ts")
-    return grid.select(
-        "turbine_id",
-        grid_ts.alias("grid_ts"),
-        observed.alias("observed"),
-        F.col("power").alias("power_held"),
-        F.when(observed, F.col("power")).otherwise(_power_at(grid_ts)).alias("power_linear"),
-    )
-
-
-def energy_by_day(readings: DataFrame, domains: Domains, max_gap: int = 60) -> DataFrame:
-    """Energy and capacity factor per turbine and UTC day, over the time that readings cover.
-
-    Power changes linearly between readings at most ``max_gap`` seconds apart. An interval
-    across midnight is split there.
-    """
-    spans = _power_spans(readings, domains, max_gap).where(F.col("next_ts").isNotNull())
-    days = F.sequence(clock.period_no("ts", clock.DAY), clock.period_no("next_ts", clock.DAY))
-    midnight = F.timestamp_seconds(F.col("day") * clock.DAY)
-    pieces = spans.withColumn("day", F.explode(days)).withColumns(
-        {"start": F.greatest("ts", midnight), "end": F.least("next_ts", clock.shift(midnight, clock.DAY))}
-    )
-    seconds = clock.seconds_between("start", "end")
-    mean_power = (_power_at(F.col("start")) + _power_at(F.col("end"))) / 2
-    return (
-        pieces.where(F.col("start") < F.col("end"))
-        .groupBy("turbine_id", clock.utc_day("start").alias("event_day"))
-        .agg(
-            F.sum(seconds).alias("covered_seconds"),
-            (F.sum(mean_power * seconds) / clock.HOUR).alias("energy_kwh"),
-            (F.sum(mean_power * seconds) / F.sum(seconds) / RATED_POWER_KW).alias("capacity_factor"),
-        )
-    )
+    flags = [(F.col(role)["ts"] == ts).alias(role) for role in orders]
+    return points.select("turbine_id", ts, power, *flags)
 
 
 def monthly_production(readings: DataFrame, roster: DataFrame, domains: Domains) -> DataFrame:
@@ -116,12 +65,25 @@ def monthly_production(readings: DataFrame, roster: DataFrame, domains: Domains)
     The figures are over ten-minute means, so a turbine that reports faster weighs no more.
     """
     turbine_months = (
-        mean_power(readings, domains, clock.TEN_MINUTES)
+        by_period(usable_readings(readings, domains, "power"), clock.TEN_MINUTES)
+        .agg(F.avg("power").alias("power"))
         .groupBy("turbine_id", clock.utc_month("period_start").alias("month_start"))
-        .agg(F.count("*").alias("periods"), F.sum("power").alias("total"), F.max("power").alias("peak"))
+        .agg(
+            F.count("*").alias("periods"),
+            F.sum("power").alias("total"),
+            F.max("power").alias("peak"),
+        )
         .join(roster, "turbine_id")
     )
     keys = ["month_start", "site_id", "turbine_id"]
+    mean_power = F.sum("total") / F.sum("periods")
+    figures = {
+        "turbines": F.count("*"),
+        "periods": F.sum("periods"),
+        "mean_power": mean_power,
+        "peak_power": F.max("peak"),
+        "capacity_factor": mean_power / RATED_POWER_KW,
+    }
     scope = (
         F.when(F.col("site_id").isNull(), "fleet")
         .when(F.col("turbine_id").isNull(), "site")
@@ -129,60 +91,46 @@ def monthly_production(readings: DataFrame, roster: DataFrame, domains: Domains)
     )
     return (
         turbine_months.groupingSets([keys, keys[:2], keys[:1]], *keys)
-        .agg(
-            F.count("*").alias("turbines"),
-            F.sum("periods").alias("periods"),
-            (F.sum("total") / F.sum("periods")).alias("mean_power"),
-            F.max("peak").alias("peak_power"),
-        )
-        .select("month_start", scope.alias("scope"), *keys[1:], "turbines", "periods", "mean_power", "peak_power")
-        .withColumn("capacity_factor", F.col("mean_power") / RATED_POWER_KW)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("month_start", scope.alias("scope"), "site_id", "turbine_id", *figures)
     )
 
 
 def sharpest_ramps(
     readings: DataFrame, roster: DataFrame, domains: Domains, top: int = 10
 ) -> DataFrame:
-    """Each site's ``top`` changes in a turbine's mean power from one minute to the next, by month."""
-    minutes = mean_power(readings, domains, clock.MINUTE)
-    minutes, in_order = with_margins(minutes, look_back=clock.MINUTE, ts="period_start")
-    follows = clock.seconds_between(F.lag("period_start").over(in_order), "period_start") == clock.MINUTE
-    change = F.when(follows, F.round(F.col("power") - F.lag("power").over(in_order), 6))
+    """Per site and month, the ``top`` changes in a turbine's power from one minute to the next."""
+    change = F.round(F.col("mean_power") - F.col("previous.mean_power"), 6)
+    # Spark keeps only each task's ``top`` rows for this window, so a large site does not pile up.
     sharpest_first = Window.partitionBy("site_id", "month_start").orderBy(
         F.abs("change_kw").desc(), "minute_start", "turbine_id"
     )
     return (
-        without_margins(minutes.withColumn("change_kw", change))
-        .where(F.col("change_kw").isNotNull())
+        consecutive_minutes(readings, domains)
+        .withColumns({"change_kw": change, "month_start": clock.utc_month("minute_start")})
         .join(roster, "turbine_id")
-        .withColumnRenamed("period_start", "minute_start")
-        .withColumn("month_start", clock.utc_month("minute_start"))
         .withColumn("ramp_rank", F.row_number().over(sharpest_first))
         .where(F.col("ramp_rank") <= top)
         .select("site_id", "month_start", "ramp_rank", "turbine_id", "minute_start", "change_kw")
     )
 
 
-def mean_power(readings: DataFrame, domains: Domains, seconds: int) -> DataFrame:
-    """The mean in-range ``power`` per turbine_id and period_start."""
+def consecutive_minutes(readings: DataFrame, domains: Domains) -> DataFrame:
+    """Each turbine's ``mean_power`` in the minutes whose previous clock minute has one too.
+
+    ``previous`` holds that earlier minute's mean_power, first_power and last_power.
+    """
+    series = usable_readings(readings, domains, "power", look_back=clock.MINUTE)
+    minutes = by_period(series, clock.MINUTE).agg(
+        F.avg("power").alias("mean_power"),
+        F.min_by("power", "ts").alias("first_power"),
+        F.max_by("power", "ts").alias("last_power"),
+    )
+    figures = ("period_start", "mean_power", "first_power", "last_power")
+    lagged = [F.lag(name).over(in_time_order("period_start")).alias(name) for name in figures]
+    follows = clock.seconds_between("previous.period_start", "period_start") == clock.MINUTE
     return (
-        usable_readings(readings, domains, "power")
-        .groupBy("turbine_id", clock.period_start("ts", seconds).alias("period_start"))
-        .agg(F.avg("power").alias("power"))
+        minutes.withColumn("previous", F.struct(*lagged))
+        .where(follows)
+        .select("turbine_id", F.col("period_start").alias("minute_start"), "mean_power", "previous")
     )
-
-
-def _power_spans(readings: DataFrame, domains: Domains, max_gap: int) -> DataFrame:
-    """Power readings with ``next_power``, and ``next_ts`` if that is within ``max_gap`` seconds."""
-    rows, in_order = with_margins(usable_readings(readings, domains, "power"), look_ahead=max_gap)
-    next_ts = F.lead("ts").over(in_order)
-    following = {
-        "next_ts": F.when(clock.seconds_between("ts", next_ts) <= max_gap, next_ts),
-        "next_power": F.lead("power").over(in_order),
-    }
-    return without_margins(rows.withColumns(following))
-
-
-def _power_at(instant: Column) -> Column:
-    progress = clock.seconds_between("ts", instant) / clock.seconds_between("ts", "next_ts")
-    return F.col("power") + (F.col("next_power") - F.col("power")) * progress

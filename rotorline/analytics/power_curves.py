@@ -1,21 +1,19 @@
 """Output against wind speed, in bins of half a metre per second."""
 
-import sys
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorline.analytics.energy import with_next_reading
 from rotorline.functions import clock
+from rotorline.functions.statistics import sample_stddev
 from rotorline.operators.domains import Domains
 from rotorline.operators.quantiles import medians
-from rotorline.operators.readings import usable_readings
-from rotorline.session import materialize
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rotorline.operators.series import usable_readings
+from rotorline.workspace import materialize, materialize_lookup
 
 _CURVE_POINT = ["turbine_id", "wind_bin"]
 _CELLS_PER_KW = 100
@@ -25,85 +23,92 @@ _CLIPPED_SCHEMA = (
 )
 
 
-def binned_readings(readings: DataFrame, domains: Domains) -> DataFrame:
-    """Usable wind and power readings with ``wind_bin``, the nearest multiple of 0.5; halves go up."""
-    wind_bin = F.floor((F.floor(F.col("wind_speed") * 4) + 1) / 2) / 2
-    return usable_readings(readings, domains, "wind_speed", "power").withColumn("wind_bin", wind_bin)
+def binned_readings(readings: DataFrame, domains: Domains, look_ahead: int = 0) -> DataFrame:
+    """Usable wind and power readings with ``wind_bin``: the nearest 0.5 m/s, halves going up."""
+    series = usable_readings(readings, domains, "wind_speed", "power", look_ahead=look_ahead)
+    return series.withColumn("wind_bin", F.floor((F.floor(F.col("wind_speed") * 4) + 1) / 2) / 2)
 
 
 def measured_curves(readings: DataFrame, domains: Domains) -> DataFrame:
     """Each turbine's power per wind bin: mean, exact median and deviation."""
-    tallies = materialize(
-        binned_readings(readings, domains)
-        .groupBy(*_CURVE_POINT, "power")
-        .agg(F.count("*").alias("tally"), F.sum("wind_speed").alias("wind_total"))
+    kept = binned_readings(readings, domains).select(*_CURVE_POINT, "wind_speed", "power")
+    kept = materialize(kept)
+    points = kept.groupBy(*_CURVE_POINT).agg(
+        F.count("*").alias("readings"),
+        F.avg("wind_speed").alias("wind_speed_mean"),
+        F.avg("power").alias("power_mean"),
+        sample_stddev(F.col("power")).alias("power_stddev"),
     )
-    # Offsets from the median keep the variance precise, and exactly 0 if all powers are equal.
-    tally, offset = F.col("tally"), F.col("power") - F.col("power_median")
-    count, total = F.sum(tally), F.sum(tally * offset)
-    variance = F.try_divide(F.sum(tally * offset * offset) - total * total / count, count - 1)
-    return (
-        tallies.join(medians(tallies, _CURVE_POINT, "power", "power_median"), _CURVE_POINT)
-        .groupBy(*_CURVE_POINT)
-        .agg(
-            count.alias("readings"),
-            (F.sum("wind_total") / count).alias("wind_speed_mean"),
-            (F.sum(tally * F.col("power")) / count).alias("power_mean"),
-            F.max("power_median").alias("power_median"),
-            F.sqrt(variance).alias("power_stddev"),
-        )
+    return points.join(medians(kept, _CURVE_POINT, "power", "power_median"), _CURVE_POINT).select(
+        *_CURVE_POINT, "readings", "wind_speed_mean", "power_mean", "power_median", "power_stddev"
     )
 
 
 def performance_ranking(readings: DataFrame, roster: DataFrame, domains: Domains) -> DataFrame:
-    """Each month's turbines, worst first, by their output over the fleet's median in the same wind."""
+    """Each month's turbines, worst first, by output over the fleet's median in the same wind."""
     kept = materialize(
         binned_readings(readings, domains)
         .join(roster, "turbine_id", "left_semi")
-        .select(*_CURVE_POINT, clock.utc_month("ts").alias("month_start"), "power")
+        .select(*_CURVE_POINT, _month_start(), "power")
     )
-    tallies = kept.groupBy("wind_bin", "power").agg(F.count("*").alias("tally"))
-    count = F.sum("tally")
+    fleet_curve = materialize_lookup(medians(kept, ["wind_bin"], "power", "expected"))
     worst_first = Window.partitionBy("month_start").orderBy(F.round("performance", 6))
     return (
-        kept.groupBy("month_start", *_CURVE_POINT)
-        .agg(F.count("*").alias("tally"), F.sum("power").alias("total"))
-        .join(medians(tallies, ["wind_bin"], "power", "expected"), "wind_bin")
+        kept.join(fleet_curve, "wind_bin")
         .groupBy("month_start", "turbine_id")
         .agg(
-            count.alias("readings"),
-            (F.sum("total") / count).alias("actual_mean"),
-            (F.sum(F.col("tally") * F.col("expected")) / count).alias("expected_mean"),
+            F.count("*").alias("readings"),
+            F.avg("power").alias("actual_mean"),
+            F.avg("expected").alias("expected_mean"),
         )
         .withColumn("performance", F.try_divide("actual_mean", "expected_mean"))
         .withColumn("worst_rank", F.rank().over(worst_first))
     )
 
 
+def energy_held_back(
+    readings: DataFrame, domains: Domains, below_share: float = 0.75, max_gap: int = 60
+) -> DataFrame:
+    """Per turbine and month, the time it ran far below its own power curve and the energy lost.
+
+    A reading is held back if its power is under ``below_share`` of the turbine's median in that
+    wind. It stands for the time until the next reading, if that comes within ``max_gap`` seconds.
+    """
+    spans = with_next_reading(binned_readings(readings, domains, look_ahead=max_gap), max_gap)
+    hours = F.zeroifnull(clock.seconds_between("ts", "next_ts")) / clock.HOUR
+    kept = materialize(spans.select(*_CURVE_POINT, _month_start(), "power", hours.alias("hours")))
+    own_curves = materialize_lookup(medians(kept, _CURVE_POINT, "power", "usual"))
+    power, usual = F.col("power"), F.col("usual")
+    held_back = F.when(power < usual * below_share, F.col("hours")).otherwise(0)
+    return (
+        kept.join(own_curves, _CURVE_POINT)
+        .groupBy("turbine_id", "month_start")
+        .agg(
+            F.sum("hours").alias("covered_hours"),
+            F.sum(held_back).alias("held_back_hours"),
+            F.sum(held_back * (usual - power)).alias("lost_kwh"),
+        )
+    )
+
+
 def clipped_curves(readings: DataFrame, domains: Domains, sigmas: float = 3.0) -> DataFrame:
-    """Power curves after repeatedly discarding readings over ``sigmas`` deviations from their bin's mean.
+    """Power curves after repeatedly discarding readings over ``sigmas`` deviations from the mean.
 
     A pass reduces each bin to cells of 0.01 kW, whose number the power range bounds, and plays
     the rounds out on the cells. That is exact as long as no limit falls inside a cell, which
     cannot happen with two decimals. If one does, the bin's readings are cut at that limit and
     get another pass.
     """
+    # ``rounds`` and ``readings`` carry what earlier passes found; 0 readings means no pass yet.
     rows = binned_readings(readings, domains).select(
         *_CURVE_POINT, "power", F.lit(0).alias("rounds"), F.lit(0).cast("bigint").alias("readings")
     )
-    clip, settled = partial(_clip_cells, sigmas), []
+    settled = []
     while True:
-        cells = rows.groupBy(
-            *_CURVE_POINT, "rounds", "readings", F.rint(F.col("power") * _CELLS_PER_KW).alias("cell")
-        ).agg(
-            F.count("*").alias("count"),
-            F.avg("power").alias("mean"),
-            F.var_pop("power").alias("variance"),
-            F.min("power").alias("least"),
-            F.max("power").alias("greatest"),
-        )
         bins = materialize(
-            cells.groupBy(*_CURVE_POINT).applyInArrow(lambda cells: clip(cells), _CLIPPED_SCHEMA)
+            _power_cells(rows)
+            .groupBy(*_CURVE_POINT)
+            .applyInArrow(lambda cells: _clip_cells(cells, sigmas), _CLIPPED_SCHEMA)
         )
         settled.append(bins.where(F.col("reach").isNull()).drop("centre", "reach"))
         undecided = bins.where(F.col("reach").isNotNull())
@@ -117,7 +122,22 @@ def clipped_curves(readings: DataFrame, domains: Domains, sigmas: float = 3.0) -
         )
 
 
-def _clip_cells(sigmas: float, table: pa.Table) -> pa.Table:
+def _month_start() -> Column:
+    return clock.utc_month("ts").alias("month_start")
+
+
+def _power_cells(rows: DataFrame) -> DataFrame:
+    cell = F.rint(F.col("power") * _CELLS_PER_KW).alias("cell")
+    return rows.groupBy(*_CURVE_POINT, "rounds", "readings", cell).agg(
+        F.count("*").alias("count"),
+        F.avg("power").alias("mean"),
+        F.var_pop("power").alias("variance"),
+        F.min("power").alias("least"),
+        F.max("power").alias("greatest"),
+    )
+
+
+def _clip_cells(table: pa.Table, sigmas: float) -> pa.Table:
     """One bin's result, or the ``centre`` and ``reach`` of the round that splits a cell."""
     names = ("count", "mean", "variance", "least", "greatest")
     cells = np.array([table[name].to_numpy() for name in names])

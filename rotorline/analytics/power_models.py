@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorline.analytics.periods import consecutive_minutes
 from rotorline.functions import clock
 from rotorline.functions.numbers import clamp
 from rotorline.operators.domains import Domains
-from rotorline.operators.ordered import with_margins, without_margins
-from rotorline.operators.readings import latest_versions, usable_readings
-from rotorline.session import materialize
+from rotorline.operators.series import latest_versions
+from rotorline.workspace import materialize, materialize_lookup
 
 _CURVE_INTERVALS = 46
 _CORRECTIONS = (("knot", "pitch_class"), ("turbine_id",))
@@ -61,8 +61,8 @@ class ExpectedPower:
         ratio = F.try_divide(mean("power"), mean("predicted_power"))
         factor = (ratio * readings + _PRIOR_READINGS) / (readings + _PRIOR_READINGS)
         for keys in _CORRECTIONS:
-            table = materialize(model._apply(cells).groupBy(*keys).agg(factor.alias("factor")))
-            model = cls(domains, model.curve, (*model.factors, table))
+            table = model._apply(cells).groupBy(*keys).agg(factor.alias("factor"))
+            model = cls(domains, model.curve, (*model.factors, materialize_lookup(table)))
         return model
 
     def predict(self, readings: DataFrame) -> DataFrame:
@@ -84,32 +84,36 @@ class ExpectedPower:
 
 def score_expected_power(readings: DataFrame, domains: Domains) -> DataFrame:
     """Predict every usable reading with a model that has not seen every fifth minute."""
+    metrics = ("wind_speed", "power", "blade_pitch_angle")
+    held_out = clock.period_no("ts", clock.MINUTE) % 5 == 0
     rows = materialize(
-        latest_versions(readings, "wind_speed", "power", "blade_pitch_angle")
+        latest_versions(readings, *metrics)
         .where(domains.in_range("wind_speed", "power"))
-        .withColumn("held_out", clock.period_no("ts", clock.MINUTE) % 5 == 0)
+        .select("id", "turbine_id", *metrics, held_out.alias("held_out"))
     )
     model = ExpectedPower.fit(rows.where(~F.col("held_out")), domains)
     return model.predict(rows).select("id", "turbine_id", "held_out", "power", "predicted_power")
 
 
-def minute_ahead_forecasts(readings: DataFrame, domains: Domains, train_until: datetime) -> DataFrame:
+def minute_ahead_forecasts(
+    readings: DataFrame, domains: Domains, train_until: datetime
+) -> DataFrame:
     """Forecast each turbine's mean power for every minute from ``train_until`` on.
 
     Wind persists, so where power stood at the end of a minute says more about the next one than
     its mean does. A ridge regression on the earlier minutes learns how much more.
     """
-    cases = materialize(_forecast_cases(readings, domains))
+    cases = materialize(consecutive_minutes(readings, domains))
     is_training = F.col("minute_start") < clock.instant(train_until)
-    previous = F.col("previous_power")
-    inputs = [F.col(name) - previous for name in _FORECAST_INPUTS]
-    weights = _ridge_weights(cases.where(is_training), inputs, F.col("actual_power") - previous)
+    actual, previous = F.col("mean_power"), F.col("previous.mean_power")
+    inputs = [F.col("previous")[name] - previous for name in _FORECAST_INPUTS]
+    weights = _ridge_weights(cases.where(is_training), inputs, actual - previous)
     forecast = sum((term * weight for term, weight in zip(inputs, weights)), previous)
     return cases.where(~is_training).select(
         "turbine_id",
         "minute_start",
-        "actual_power",
-        previous,
+        actual.alias("actual_power"),
+        previous.alias("previous_power"),
         clamp(forecast, *domains.bounds["power"]).alias("forecast_power"),
     )
 
@@ -127,24 +131,6 @@ def _with_conditions(rows: DataFrame, domains: Domains) -> DataFrame:
     )
 
 
-def _forecast_cases(readings: DataFrame, domains: Domains) -> DataFrame:
-    """Each minute's mean power beside figures of the clock minute before it."""
-    minutes = (
-        usable_readings(readings, domains, "power")
-        .groupBy("turbine_id", clock.period_start("ts", clock.MINUTE).alias("minute_start"))
-        .agg(
-            F.avg("power").alias("actual_power"),
-            F.min_by("power", "ts").alias("first_power"),
-            F.max_by("power", "ts").alias("last_power"),
-        )
-    )
-    minutes, in_order = with_margins(minutes, look_back=clock.MINUTE, ts="minute_start")
-    before = {name: F.lag(name).over(in_order) for name in _FORECAST_INPUTS}
-    before["previous_power"] = F.lag("actual_power").over(in_order)
-    before["pause"] = clock.seconds_between(F.lag("minute_start").over(in_order), "minute_start")
-    return without_margins(minutes.withColumns(before)).where(F.col("pause") == clock.MINUTE)
-
-
 def _ridge_weights(rows: DataFrame, inputs: Sequence[Column], target: Column) -> list[float]:
     """Solve the normal equations, which Spark sums up. Without rows, all weights are 0."""
     sums = rows.agg(*(F.sum(a * b) for a in inputs for b in (*inputs, target))).first()

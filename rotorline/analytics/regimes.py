@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.operators.domains import Domains
-from rotorline.operators.readings import usable_readings
-from rotorline.session import materialize
+from rotorline.operators.series import usable_readings
+from rotorline.workspace import materialize
 
 FEATURES = ("power", "wind_speed", "generator_speed", "blade_pitch_angle")
 REGIMES = 5
@@ -31,13 +31,15 @@ def assign_regimes(readings: DataFrame, domains: Domains) -> DataFrame:
     for name in FEATURES:
         low, high = domains.bounds[name]
         scaled[name] = (F.col(name) - low) / (high - low)
-    points = materialize(usable_readings(readings, domains, *FEATURES).withColumns(scaled))
+    points = usable_readings(readings, domains, *FEATURES).withColumns(scaled)
+    points = materialize(points.select("id", "turbine_id", "ts", *FEATURES))
     centres, means = _settle(points, _centres_from_grid(points))
     numbers = F.lit((means[:, 0].argsort().argsort() + 1).tolist())
     return points.select("id", "turbine_id", "ts", numbers[_nearest(centres)].alias("regime"))
 
 
 def _centres_from_grid(points: DataFrame) -> np.ndarray:
+    """The centres that k-means finds when all points of a grid cell move together."""
     steps = [F.least(F.floor(F.col(f) * _GRID_STEPS), F.lit(_GRID_STEPS - 1)) for f in FEATURES]
     cells, counts, sums = _totals(points, steps)
     if not len(cells):
@@ -65,6 +67,7 @@ def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
             return previous, centres
         previous, centres = centres, _means(labels[:, 0], counts, sums)
         if len(centres) < REGIMES:
+            # A cluster has run empty, so the point farthest from all centres starts a new one.
             distance, *farthest = points.agg(F.max(F.array(_least(centres), *FEATURES))).first()[0]
             if distance > _SAME_POINT:
                 previous, centres = None, np.vstack([centres, farthest])
@@ -85,7 +88,8 @@ def _means(labels: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarr
 
 def _distances(centres: np.ndarray) -> Column:
     def squared(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(FEATURES, centre))
+        sides = [f"({name} - {x!r}D)" for name, x in zip(FEATURES, centre)]
+        return " + ".join(f"{side} * {side}" for side in sides)
 
     return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
 

@@ -1,19 +1,21 @@
 """Detectors for sensors and components that misbehave."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.operators.domains import WHOLE_NUMBER_METRICS, Domains
-from rotorline.operators.ordered import TIME_BLOCK_BITS, with_margins, with_preceding, without_margins
-from rotorline.operators.readings import masked_readings, usable_readings
+from rotorline.operators.ordered import TIME_BLOCK_BITS, with_preceding
+from rotorline.operators.series import (
+    by_period,
+    in_time_order,
+    is_own,
+    masked_readings,
+    usable_readings,
+)
 from rotorline.operators.spans import merge_spans
-from rotorline.schema import ANGLES, COMPONENT_TEMPERATURES
-from rotorline.session import materialize
-
-_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+from rotorline.schema import COMPONENT_TEMPERATURES
+from rotorline.workspace import materialize
 
 
 def stuck_runs(
@@ -29,15 +31,15 @@ def stuck_runs(
     between equal values become rows, and those are then chained into runs.
     """
     metrics = [metric for metric in domains.metrics if metric not in WHOLE_NUMBER_METRICS]
-    rows, in_order = with_margins(masked_readings(readings, domains, *metrics), look_back=max_gap)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = masked_readings(readings, domains, *metrics, look_back=max_gap)
+    earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
 
     def equal_since(metric: str) -> Column:
         value = F.col(metric)
         previous_ts = F.max(F.when(value.isNotNull(), F.col("ts"))).over(earlier)
         return F.when(F.last(value, ignorenulls=True).over(earlier) == value, previous_ts)
 
-    rows = without_margins(rows.withColumns({f"{m}_since": equal_since(m) for m in metrics}))
+    rows = rows.withColumns({f"{m}_since": equal_since(m) for m in metrics}).where(is_own())
     by_metric = ", ".join(f"'{m}', {m}, {m}_since" for m in metrics)
     steps = rows.selectExpr(
         "turbine_id",
@@ -70,41 +72,37 @@ def spikes(
     A history's sums are the difference of two running sums. A sliding frame would add up the
     whole history again for every reading.
     """
-    metrics = COMPONENT_TEMPERATURES
-    rows, in_order = with_margins(masked_readings(readings, domains, *metrics), history_seconds)
-    until_now = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    until_history = in_order.rangeBetween(
+    rows = masked_readings(readings, domains, *COMPONENT_TEMPERATURES, look_back=history_seconds)
+    until_now = in_time_order().rangeBetween(Window.unboundedPreceding, -1)
+    until_history = in_time_order().rangeBetween(
         Window.unboundedPreceding, -history_seconds * clock.MICROS - 1
     )
 
     def over_history(term: Column) -> Column:
-        return F.sum(term).over(until_now) - F.coalesce(F.sum(term).over(until_history), F.lit(0))
+        return F.sum(term).over(until_now) - F.zeroifnull(F.sum(term).over(until_history))
 
     def history(metric: str) -> Column:
-        origin = F.col(f"{metric}_origin")
-        offset = F.col(metric) - origin
+        value = F.col(f"{metric}_hundredths")
         return F.struct(
             F.lit(metric).alias("metric"),
             F.col(metric).alias("metric_value"),
-            origin.alias("origin"),
-            over_history(offset.isNotNull().cast("int")).alias("history_count"),
-            over_history(offset).alias("total"),
-            over_history(offset * offset).alias("squares"),
+            value.alias("hundredths"),
+            over_history(value.isNotNull().cast("int")).alias("history_count"),
+            over_history(value).alias("total"),
+            over_history(value * value).alias("squares"),
         )
 
-    # Measuring from a nearby value keeps the sums small, and so their differences precise.
-    origins = {f"{m}_origin": F.first(m, ignorenulls=True).over(in_order) for m in metrics}
-    rows = rows.withColumns(origins).withColumn("metrics", F.array(*map(history, metrics)))
     count, total = F.col("history_count"), F.col("total")
-    mean = F.col("origin") + F.try_divide(total, count)
-    variance = F.try_divide(F.col("squares") - F.try_divide(total * total, count), count - 1)
-    stddev = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    judged = (count >= min_history) & (stddev >= min_stddev)
-    z_score = F.when(judged, F.try_divide(F.col("metric_value") - mean, stddev))
+    excess = (F.col("hundredths") - F.try_divide(total, count)) / 100
+    variance = F.try_divide(F.col("squares") * count - total * total, count * (count - 1))
+    stddev = F.sqrt(F.greatest(variance, F.lit(0.0))) / 100
+    z_score = F.when((count >= min_history) & (stddev >= min_stddev), F.try_divide(excess, stddev))
     return (
-        without_margins(rows)
+        rows.withColumns({f"{m}_hundredths": domains.hundredths(m) for m in COMPONENT_TEMPERATURES})
+        .withColumn("metrics", F.array(*map(history, COMPONENT_TEMPERATURES)))
+        .where(is_own())
         .select("turbine_id", "ts", F.inline("metrics"))
-        .withColumns({"history_mean": mean, "z_score": z_score})
+        .withColumns({"history_mean": F.col("metric_value") - excess, "z_score": z_score})
         .where(F.abs("z_score") > z_limit)
         .select("turbine_id", "metric", "ts", "metric_value", count, "history_mean", "z_score")
     )
@@ -122,24 +120,31 @@ def overheating(
     An episode is the part of an unbroken warm stretch from its first hot reading on. It ends as
     ``cooled``, in ``silence``, or is still ``open``.
     """
-    temp, now = F.col("generator_temp"), F.unix_micros("ts")
-    kept = materialize(usable_readings(readings, domains, "generator_temp").drop("id"))
-    rows, in_order = with_margins(kept, look_back=max_gap, look_ahead=max_gap)
+    temp, now, in_order = F.col("generator_temp"), F.col("micros"), in_time_order()
+    series = usable_readings(
+        readings, domains, "generator_temp", look_back=max_gap, look_ahead=max_gap
+    )
     follows = clock.seconds_between(F.lag("ts").over(in_order), "ts") <= max_gap
-    rows = rows.withColumns(
-        {
-            "continues": follows & (F.lag(temp).over(in_order) > hold_above),
-            "followed": clock.seconds_between("ts", F.lead("ts").over(in_order)) <= max_gap,
-        }
+    followed = clock.seconds_between("ts", F.lead("ts").over(in_order)) <= max_gap
+    neighbours = {
+        "continues": follows & (F.lag(temp).over(in_order) > hold_above),
+        "followed": F.coalesce(followed, F.lit(False)),
+    }
+    # Of the cool readings, only those before a pause stay: one of them may be a turbine's last.
+    notable = materialize(
+        series.withColumns(neighbours)
+        .where(is_own() & ((temp > hold_above) | ~F.col("followed")))
+        .drop("id", "block")
     )
+
     marks = {
         "warm_since": F.when(F.col("continues"), None).otherwise(now),
         "hot_at": F.when(temp > start_above, now),
     }
-    warm = materialize(without_margins(rows).where(temp > hold_above))
-    warm = with_preceding(warm, ["turbine_id"], now, TIME_BLOCK_BITS, maxima=marks)
+    warm = notable.where(temp > hold_above)
     episodes = (
-        warm.withColumns({name: F.greatest(name, own) for name, own in marks.items()})
+        with_preceding(warm, ["turbine_id"], "micros", TIME_BLOCK_BITS, maxima=marks)
+        .withColumns({name: F.greatest(name, own) for name, own in marks.items()})
         .where(F.col("hot_at") >= F.col("warm_since"))
         .groupBy("turbine_id", "warm_since")
         .agg(
@@ -155,9 +160,11 @@ def overheating(
         .when(F.col("episode_end") < F.col("last_ts"), "silence")
         .otherwise("open")
     )
-    last_readings = kept.groupBy("turbine_id").agg(F.max("ts").alias("last_ts"))
-    return episodes.join(last_readings, "turbine_id").select(
-        "turbine_id", "episode_start", "episode_end", "readings", "peak_temp", ended_by.alias("ended_by")
+    last_readings = notable.groupBy("turbine_id").agg(F.max("ts").alias("last_ts"))
+    return (
+        episodes.join(last_readings, "turbine_id")
+        .withColumn("ended_by", ended_by)
+        .drop("warm_since", "followed", "last_ts")
     )
 
 
@@ -173,12 +180,12 @@ def hotter_than_peers(
     Leaving one turbine out only moves the median between the site's middle values, so those are
     looked up once and turbines are never paired.
     """
+    metrics = COMPONENT_TEMPERATURES
     means = (
-        masked_readings(readings, domains, *COMPONENT_TEMPERATURES)
-        .groupBy("turbine_id", clock.period_start("ts", clock.TEN_MINUTES).alias("period_start"))
-        .agg(*(F.avg(metric).alias(metric) for metric in COMPONENT_TEMPERATURES))
+        by_period(masked_readings(readings, domains, *metrics), clock.TEN_MINUTES)
+        .agg(*(F.avg(metric).alias(metric) for metric in metrics))
         .join(roster, "turbine_id")
-        .unpivot(["site_id", "turbine_id", "period_start"], COMPONENT_TEMPERATURES, "metric", "own_mean")
+        .unpivot(["site_id", "turbine_id", "period_start"], metrics, "metric", "own_mean")
         .where(F.col("own_mean").isNotNull())
     )
     site = Window.partitionBy("site_id", "period_start", "metric")
@@ -199,55 +206,5 @@ def hotter_than_peers(
         ranked.withColumn("peer_median", median)
         .withColumn("excess", F.round(F.col("own_mean") - F.col("peer_median"), 6))
         .where((peers >= min_peers) & (F.col("excess") > min_excess))
-        .select("turbine_id", "period_start", "metric", "peers", "own_mean", "peer_median", "excess")
-    )
-
-
-def channel_correlations(readings: DataFrame, roster: DataFrame, domains: Domains) -> DataFrame:
-    """Per site, Pearson's coefficient of every two metrics other than the compass angles."""
-    metrics = sorted(metric for metric in domains.metrics if metric not in ANGLES)
-    channels = list(combinations(metrics, 2))
-    listed = ", ".join(f"{no}, {a}, {b}" for no, (a, b) in enumerate(channels))
-    values = (
-        masked_readings(readings, domains, *metrics)
-        .join(roster, "turbine_id")
-        .selectExpr("site_id", f"stack({len(channels)}, {listed}) AS (channel_no, a, b)")
-    )
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
-    varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    names_a, names_b = (F.split(F.lit(",".join(names)), ",") for names in zip(*channels))
-    return (
-        values.groupBy("site_id", "channel_no")
-        .agg(F.count(a).alias("pair_count"), F.when(varying, coefficient).alias("correlation"))
-        .select(
-            "site_id",
-            F.get(names_a, "channel_no").alias("metric_a"),
-            F.get(names_b, "channel_no").alias("metric_b"),
-            "pair_count",
-            "correlation",
-        )
-    )
-
-
-def estimated_percentiles(readings: DataFrame, domains: Domains, accuracy: int = 2000) -> DataFrame:
-    """Percentiles of each turbine's in-range values per metric, off by 1 / ``accuracy`` in rank."""
-    fractions = F.lit(list(_PERCENTILES.values()))
-
-    def figures(metric: str) -> Column:
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(metric).alias("value_count"),
-            F.percentile_approx(metric, fractions, accuracy).alias("estimates"),
-        )
-
-    estimates = (F.col("estimates")[i].alias(name) for i, name in enumerate(_PERCENTILES))
-    return (
-        domains.mask(readings.where(F.col("turbine_id").isNotNull()), *domains.metrics)
-        .groupBy("turbine_id")
-        .agg(F.array(*map(figures, domains.metrics)).alias("metrics"))
-        .select("turbine_id", F.inline("metrics"))
-        .where(F.col("value_count") > 0)
-        .select("turbine_id", "metric", "value_count", *estimates)
+        .select("turbine_id", "period_start", "metric", peers, "own_mean", "peer_median", "excess")
     )

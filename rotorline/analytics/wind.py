@@ -1,39 +1,43 @@
 """The wind resource, and how well turbines face it."""
 
 import math
-import sys
+import operator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.functions.statistics import mean_direction
 from rotorline.operators.domains import Domains
-from rotorline.operators.readings import usable_readings
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rotorline.operators.series import usable_readings
 
 WEIBULL_SHAPE_RANGE = (0.1, 50.0)
 
 # With these, the series for speed ** shape is exact to 13 digits even at the greatest shape.
 _CELLS_PER_LOG_UNIT = 256
 _SERIES_TERMS = 9
+_FIT_SCHEMA = (
+    "turbine_id string, readings bigint, mean_speed double, "
+    "weibull_shape double, weibull_scale double"
+)
 
 
 def direction_frequencies(readings: DataFrame, roster: DataFrame, domains: Domains) -> DataFrame:
-    """Per site, how often the wind comes from each of 16 sectors at each strength, in 5 m/s bands."""
+    """Per site, how often the wind comes from each of 16 sectors in each band of 5 m/s."""
     # Sector edges are whole quarter degrees, and scaling by 4 is exact.
     sector = F.pmod(F.floor((F.floor(F.col("wind_direction") * 4) + 45) / 90), F.lit(16))
     speed_from = F.floor(F.floor("wind_speed") / 5) * 5
+    site_total = F.sum("readings").over(Window.partitionBy("site_id"))
     return (
         usable_readings(readings, domains, "wind_direction", "wind_speed")
         .join(roster, "turbine_id")
-        .groupBy("site_id", sector.cast("int").alias("sector"), speed_from.cast("int").alias("speed_from"))
+        .withColumns({"sector": sector.cast("int"), "speed_from": speed_from.cast("int")})
+        .groupBy("site_id", "sector", "speed_from")
         .agg(F.count("*").alias("readings"))
-        .withColumn("site_share", F.col("readings") / F.sum("readings").over(Window.partitionBy("site_id")))
+        .withColumn("site_share", F.col("readings") / site_total)
     )
 
 
@@ -62,24 +66,26 @@ def weibull_fits(
     of the log speed in narrow cells, from which those sums follow for any shape. The search then
     runs on a few hundred cells per turbine, however many readings it has.
     """
-    speeds = usable_readings(readings, domains, "wind_speed").join(roster, "turbine_id", "left_semi")
-    centre = F.rint(F.log("wind_speed") * _CELLS_PER_LOG_UNIT) / _CELLS_PER_LOG_UNIT
-    speeds = speeds.withColumns({"centre": centre, "offset": F.log("wind_speed") - centre})
-    powers = (math.prod([F.col("offset")] * order, start=F.lit(1.0)) for order in range(_SERIES_TERMS))
+    log_speed = F.log("wind_speed")
+    speeds = (
+        usable_readings(readings, domains, "wind_speed")
+        .join(roster, "turbine_id", "left_semi")
+        .withColumn("centre", F.rint(log_speed * _CELLS_PER_LOG_UNIT) / _CELLS_PER_LOG_UNIT)
+        .withColumn("offset", log_speed - F.col("centre"))
+    )
+    powers = accumulate([F.col("offset")] * (_SERIES_TERMS - 1), operator.mul, initial=F.lit(1.0))
     cells = speeds.groupBy("turbine_id", "centre").agg(
         F.array(*map(F.sum, powers)).alias("moments"),
         F.sum("wind_speed").alias("total"),
         F.min("wind_speed").alias("least"),
         F.max("wind_speed").alias("greatest"),
     )
-    fits = cells.groupBy("turbine_id").applyInArrow(
-        _fit_weibull,
-        "turbine_id string, readings bigint, mean_speed double, weibull_shape double, weibull_scale double",
-    )
+    fits = cells.groupBy("turbine_id").applyInArrow(_fit_weibull, _FIT_SCHEMA)
     return fits.where(F.col("readings") >= min_readings)
 
 
 def _fit_weibull(cells: pa.Table) -> pa.Table:
+    """Solve one turbine's likelihood equation for the shape by bisection; the scale follows."""
     moments = np.stack(cells["moments"].to_numpy())
     top = cells["centre"].to_numpy().max()
     centres = cells["centre"].to_numpy() - top

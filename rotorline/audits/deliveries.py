@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorline.functions import clock
 from rotorline.operators.log_lines import VALID, has_verdict, judge_lines
 from rotorline.operators.quantiles import nearest_rank, values_at_places
-from rotorline.session import materialize
+from rotorline.workspace import materialize, materialize_lookup
 
 _LINE = ["file_id", "line_no"]
 
@@ -36,8 +36,13 @@ def summarize_reports(reports: DataFrame) -> DataFrame:
 
 
 def undelivered_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
-    """Valid log lines that no run delivered, with how often and how they last failed."""
+    """Valid log lines that no run delivered, with how often and how they last failed.
+
+    Lines are matched with reports by their numbers alone. Only the few that remain are then
+    fetched as text and validated.
+    """
     error = F.col("error_text")
+    delivered = reports.where(error.isNull()).select(*_LINE).distinct()
     failures = (
         reports.where(error.isNotNull())
         .groupBy(*_LINE)
@@ -46,17 +51,13 @@ def undelivered_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
             F.max_by(error, F.struct("report_ts", "run_id")).alias("last_error"),
         )
     )
-    unsettled = lines.join(reports.where(error.isNull()), _LINE, "left_anti")
-    return (
-        judge_lines(unsettled)
-        .where(has_verdict(VALID))
-        .join(failures, _LINE, "left")
-        .select(
-            *_LINE,
-            F.col("payload").alias("source_line"),
-            F.coalesce("failed_runs", F.lit(0)).alias("failed_runs"),
-            "last_error",
-        )
+    unsettled = lines.select(*_LINE).join(delivered, _LINE, "anti").join(failures, _LINE, "left")
+    judged = judge_lines(lines.join(materialize_lookup(unsettled), _LINE))
+    return judged.where(has_verdict(VALID)).select(
+        *_LINE,
+        F.col("payload").alias("source_line"),
+        F.zeroifnull("failed_runs").alias("failed_runs"),
+        "last_error",
     )
 
 
@@ -66,25 +67,23 @@ def delay_profile(events: DataFrame, roster: DataFrame) -> DataFrame:
     Percentiles are exact. Negative delays point to wrong clocks, long ones to backlogs. Turbines
     outside the roster share a null site.
     """
-    keys, delay = ["site_id", "publish_day"], F.col("delay")
-    tallies = materialize(
+    delays = materialize(
         events.where(F.col("ts").isNotNull())
         .join(roster, "turbine_id", "left")
-        .groupBy(
-            "site_id",
-            clock.utc_day("broker_ts").alias("publish_day"),
+        .select(
+            # Inside a struct, a null site joins like any other.
+            F.struct("site_id", clock.utc_day("broker_ts").alias("publish_day")).alias("group"),
             clock.seconds_between("ts", "broker_ts").alias("delay"),
         )
-        .agg(F.count("*").alias("tally"))
     )
-    totals = tallies.groupBy(F.struct(*keys).alias("group")).agg(
-        F.sum("tally").alias("messages"),
-        F.sum(F.when(delay < 0, F.col("tally")).otherwise(0)).alias("early"),
-        F.sum(F.when(delay > clock.HOUR, F.col("tally")).otherwise(0)).alias("over_hour"),
+    delay = F.col("delay")
+    totals = delays.groupBy("group").agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay < 0).alias("early"),
+        F.count_if(delay > clock.HOUR).alias("over_hour"),
         F.max(delay).alias("max_delay"),
     )
     places = {f"p{percent}_delay": nearest_rank(percent) for percent in (50, 95, 99)}
-    percentiles = values_at_places(tallies, keys, "delay", places)
-    return totals.join(percentiles.withColumn("group", F.struct(*keys)), "group").select(
-        *keys, "messages", "early", "over_hour", *places, "max_delay"
+    return totals.join(values_at_places(delays, ["group"], "delay", places), "group").select(
+        "group.*", "messages", "early", "over_hour", *places, "max_delay"
     )

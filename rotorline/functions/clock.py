@@ -60,13 +60,13 @@ def utc_month(ts: Column | str) -> Column:
 
 def parse_wall_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` as a wall time; null for anything else."""
-    return F.when(matches(text, WALL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_1970 = text.try_cast("timestamp_ntz") - _zoneless_epoch()
+    return F.when(matches(text, WALL_TIME), F.timestamp_seconds(since_1970.cast("bigint")))
 
 
 def format_wall_time(wall: Column) -> Column:
     """A wall time as ``yyyy-MM-dd HH:mm:ss``, cut to seconds."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(wall), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(wall), _zoneless_epoch()).cast("string")
 
 
 def wall_time(ts: Column, zone: str) -> Column:
@@ -106,3 +106,7 @@ def format_with_offset(ts: Column, zone: str) -> Column:
             ":", hours, F.when(size % HOUR != 0, minutes), F.when(size % MINUTE != 0, seconds)
         ),
     )
+
+
+def _zoneless_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

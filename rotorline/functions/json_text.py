@@ -1,19 +1,22 @@
 """Strict JSON on top of Spark's forgiving parser.
 
 ``from_json`` ignores whatever follows the first value, accepts ``+INF``, and renders the
-string ``"1"`` and the number ``1`` alike. The functions here first put a tag at the start of
-every string in the text. Strings can then be told from other values after parsing, and an
-untagged string appended to the text is an end marker that no input can imitate.
+string ``"1"`` and the number ``1`` alike. ``parse_plain_object`` uses it directly, on the common
+texts for which none of that matters. The other functions handle any text: they first put a tag
+at the start of every string in it. Strings can then be told from other values after parsing, and
+an untagged string appended to the text is an end marker that no input can imitate.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rotorline.functions.once import bind
 from rotorline.functions.text import matches
 
 NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+UNPARSED = "unparsed"
 
 # Possessive quantifiers keep matching linear and off the call stack, however long the text.
 _STRING_BODY = r'(?:[^"\\]++|\\(?s:.))*+'
@@ -22,8 +25,26 @@ _TAG = "s"
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def _tag_strings(text: Column) -> Column:
-    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
+def parse_plain_object(text: Column, fields: Iterable[str] = ()) -> Column:
+    """A struct of ``fields``, each ``"key type"``, from one quick pass. Test it with ``is_parsed``.
+
+    The pass gives up on all but a standard object whose values have those types and whose only
+    closing brace ends the text, so that nothing can follow it.
+    """
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    is_plain = (
+        text.startswith("{")
+        & text.endswith("}")
+        & ~all_but_last_byte.cast("string").contains("}")
+        & F.is_valid_utf8(text)
+    )
+    options = {**_STRICT, "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNPARSED}
+    return F.when(is_plain, F.from_json(text, ", ".join([*fields, f"{UNPARSED} string"]), options))
+
+
+def is_parsed(plain_object: Column) -> Column:
+    """Whether ``parse_plain_object`` succeeded, which proves its text valid JSON."""
+    return plain_object.isNotNull() & plain_object[UNPARSED].isNull()
 
 
 def is_json(text: Column) -> Column:
@@ -38,10 +59,13 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
-def pick_members(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of an object's tagged values for ``keys``. A repeated key's last value counts."""
+def pick_members(text: Column, keys: Sequence[str]) -> Column:
+    """An array of an object's tagged values for ``keys``. A repeated key's last value counts."""
     schema = ", ".join(f"`{_TAG}{key}` string" for key in keys)
-    return F.from_json(_tag_strings(text), schema, _STRICT)
+    return bind(
+        F.from_json(_tag_strings(text), schema, _STRICT),
+        lambda members: F.array(*(members[_TAG + key] for key in keys)),
+    )
 
 
 def all_members(text: Column) -> Column:
@@ -73,3 +97,7 @@ def value_type(tagged: Column) -> Column:
         .when(tagged.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _tag_strings(text: Column) -> Column:
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')

@@ -1,15 +1,22 @@
-"""Keeps expensive expressions from being evaluated more than once."""
+"""Two ways to keep Catalyst from evaluating an expensive expression more than once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_fenced(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns such that later filters read them instead of recomputing them.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would parse every payload again for each predicate. It never does so for the output
-    of a generator, and a generator of one row per row is next to free.
+    of a generator, and a generator of one row per row costs little.
     """
     kept = [name for name in rows.columns if name not in columns]
     record = F.struct(*(column.alias(name) for name, column in columns.items()))

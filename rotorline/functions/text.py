@@ -1,5 +1,7 @@
 """Strict decoding and trimming of text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,13 @@ def strip_white_space(line: Column) -> Column:
     return F.when(nothing_to_strip, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case. ``lower`` is quicker, but changes other letters too."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this does not let a final line feed pass."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
-from rotorline.schema import READING_SCHEMA
-from rotorline.sources.lake import AppendTable, VersionedTable
+from rotorline.schema import MOMENT, READING_SCHEMA
+from rotorline.sources.tables import AppendTable, VersionedTable
 
 
 def daily_table(spark: SparkSession, path: str, schema: str = READING_SCHEMA) -> VersionedTable:
     """A time-series table: a partition per UTC day, its files sorted by turbine and time."""
-    return VersionedTable(spark, path, f"{schema}, event_day date", "event_day", ["turbine_id", "ts"])
+    return VersionedTable(spark, path, f"{schema}, event_day date", "event_day", MOMENT)
 
 
 def with_event_day(readings: DataFrame) -> DataFrame:
@@ -19,17 +19,14 @@ def with_event_day(readings: DataFrame) -> DataFrame:
 
 
 def compact(landing: AppendTable, table: VersionedTable) -> None:
-    """Add the batches of ``landing`` that ``table`` lacks, rewriting only the days they have rows for.
+    """Add the batches of ``landing`` that ``table`` lacks, rewriting only the days they touch.
 
     The new version records which batches it holds, so a stopped run can simply be repeated.
     """
     base = table.current()
     steps = [step for step in landing.steps() if not base.includes(step)]
-    if not steps:
-        return
-    rows = with_event_day(landing.read(steps))
-    days = table.partitions_in(rows) if base.partitions else []
-    table.replace(base, days, rows.unionByName(table.read(days, base)), *steps)
+    if steps:
+        table.merge(with_event_day(landing.read(steps)), *steps)
 
 
 def day_census(table: VersionedTable) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.events import is_identified
-from rotorline.operators.readings import on_days_of
+from rotorline.operators.pruning import on_days_of
 from rotorline.schema import FIELDS
-from rotorline.session import cached, materialize
-from rotorline.sources.lake import VersionedTable
+from rotorline.sources.tables import VersionedTable
+from rotorline.workspace import materialize, materialize_lookup
 
 _HOUR = ["turbine_id", "hour_start"]
 _FIGURES = ("readings", "power_mean", "power_max", "wind_speed_mean")
@@ -28,8 +28,8 @@ class HourlyRollup:
 
     def build(self, readings: DataFrame) -> None:
         """Compute the whole rollup anew."""
-        base = self.table.current()
-        rollup = self._summarize(_by_hour(readings)).withColumn("readings_when_built", F.col("readings"))
+        base, rollup = self.table.current(), self._summarize(_by_hour(readings))
+        rollup = rollup.withColumn("readings_when_built", F.col("readings"))
         self.table.replace(base, base.partitions, rollup)
 
     def refresh(self, readings: DataFrame, events: DataFrame) -> None:
@@ -37,20 +37,31 @@ class HourlyRollup:
 
         An event may or may not be among ``readings`` already; it counts once either way.
         """
-        with cached(_by_hour(events)) as events:
-            hours = materialize(events.select("month", *_HOUR).distinct())
-            known = _by_hour(on_days_of(events, readings)).join(hours, _HOUR, "semi")
-            base, months = self.table.current(), self.table.partitions_in(hours)
-            stored = self.table.read(months, base)
-            recomputed = self._summarize(known.unionByName(events)).join(
-                stored.select(*_HOUR, "readings_when_built"), _HOUR, "left"
+        events = materialize(_by_hour(events))
+        hours = materialize_lookup(events.select(*_HOUR).distinct())
+        known = _by_hour(on_days_of(events, readings)).join(hours, _HOUR, "semi")
+        recomputed = self._summarize(known.unionByName(events)).withColumn("is_fresh", F.lit(True))
+
+        base, months = self.table.current(), self.table.partitions_in(events)
+        stored = self.table.read(months, base).withColumn("is_fresh", F.lit(False))
+        merged = (
+            stored.unionByName(recomputed, allowMissingColumns=True)
+            .groupBy("month", *_HOUR)
+            .agg(
+                *(F.max_by(figure, "is_fresh").alias(figure) for figure in _FIGURES),
+                F.max("readings_when_built").alias("readings_when_built"),
             )
-            self.table.replace(base, months, stored.join(hours, _HOUR, "anti").unionByName(recomputed))
+        )
+        self.table.replace(base, months, merged)
 
     def read(self) -> DataFrame:
-        """The rollup, with a ``status`` that says if an hour is new, changed or the same since the build."""
+        """The rollup, with each hour's ``status`` since the build: new, changed or same."""
         built = F.col("readings_when_built")
-        status = F.when(built.isNull(), "new").when(F.col("readings") > built, "changed").otherwise("same")
+        status = (
+            F.when(built.isNull(), "new")
+            .when(F.col("readings") > built, "changed")
+            .otherwise("same")
+        )
         return self.table.read().select(*_HOUR, *_FIGURES, status.alias("status"))
 
     def _summarize(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorline.functions.text import BYTE_ORDER_MARK
 from rotorline.operators.events import is_accepted, parse_events
 from rotorline.schema import POSITION
-from rotorline.sources.lake import AppendTable
+from rotorline.sources.tables import AppendTable
 
 _WRITER = "repair"
 _REPAIRABLE = ("not_json", "bad_number", "bad_timestamp")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorline.operators.dump_records import BAD, GOOD
+from rotorline.operators.dump_records import BAD, GOOD, without_good_lines
+from rotorline.operators.log_lines import has_verdict
+from rotorline.operators.pruning import in_id_range_of
 from rotorline.session import cached
-from rotorline.sources.lake import AppendTable
+from rotorline.sources.tables import AppendTable
 
 
 def restore_missing(records: DataFrame, table: AppendTable, quarantine: AppendTable) -> DataFrame:
@@ -14,16 +16,13 @@ def restore_missing(records: DataFrame, table: AppendTable, quarantine: AppendTa
     Of records that share an id, the last one of the newest dump counts. Existing rows never
     change, so a second restore inserts nothing. Bad lines go to ``quarantine``, once each.
     """
-    verdict, step = F.col("verdict"), table.next_step("restore")
+    step = table.next_step("restore")
     newest_first = Window.partitionBy("id").orderBy(F.desc("export_id"), F.desc("line_no"))
-    with cached(records.withColumn("line", F.when(verdict == BAD, F.col("line")))) as records:
-        bad = records.where(verdict == BAD).join(quarantine.read(), ["export_id", "line_no"], "anti")
-        quarantine.append(bad)
-        # Spark applies this limit before the shuffle too, so one id's copies never pile up.
-        newest = (
-            records.where(verdict == GOOD)
-            .withColumn("place", F.row_number().over(newest_first))
-            .where(F.col("place") == 1)
-        )
-        table.append(newest.join(table.read().select("id"), "id", "anti"), step)
+    with cached(without_good_lines(records)) as records:
+        bad = records.where(has_verdict(BAD))
+        quarantine.append(bad.join(quarantine.read(), ["export_id", "line_no"], "anti"))
+        good = records.where(has_verdict(GOOD))
+        # Spark applies this filter before the shuffle too, so one id's copies never pile up.
+        newest = good.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
+        table.append(newest.join(in_id_range_of(good, table.read()), "id", "anti"), step)
     return table.read([step])

@@ -9,7 +9,7 @@ from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.summaries import Summary
 from rotorline.schema import METRICS
-from rotorline.sources.lake import VersionedTable
+from rotorline.sources.tables import VersionedTable
 
 _HOUR = ("turbine_id", "hour_start")
 _ARCHIVED = Summary(_HOUR, METRICS)

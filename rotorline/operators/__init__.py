@@ -1 +1 @@
-"""DataFrame transformations that parse, order, audit and reconcile telemetry."""
+"""Building blocks from DataFrame to DataFrame: the parsing rules, and skew-safe ordered work."""

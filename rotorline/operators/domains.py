@@ -46,6 +46,18 @@ class Domains:
         """``rows`` with null in place of every out-of-range value of the metrics."""
         return rows.withColumns({metric: self.masked(metric) for metric in metrics})
 
+    def hundredths(self, metric: str) -> Column:
+        """An in-range value in hundredths from the middle of its range, for sums of products.
+
+        Sensors give two decimals, so these are small whole numbers, which doubles add and multiply
+        without the rounding that would swamp a small variance. Finer values keep 8 decimals.
+        """
+        return F.rint(F.col(metric) * 1e8) / 1e6 - self.middle(metric) * 100
+
+    def middle(self, metric: str) -> int:
+        """The whole number nearest to the middle of the metric's range."""
+        return round(sum(self.bounds[metric]) / 2)
+
     def _within_bounds(self, metric: str) -> Column:
         low, high = self.bounds[metric]
         return F.col(metric).between(max(low, -sys.float_info.max), min(high, sys.float_info.max))

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from rotorline.functions import clock
 from rotorline.functions.numbers import DECIMAL, plain_decimal
+from rotorline.functions.once import with_fenced
 from rotorline.functions.text import matches
-from rotorline.operators.fence import with_fenced
 from rotorline.schema import METRICS, READING_SCHEMA
 
 HEADER = ",".join(f'"{name}"' for name in ("id", "turbine_id", *METRICS, "timestamp"))
@@ -62,11 +62,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     }
     rows = with_fenced(rows, turbine_id=_unquote(F.col("turbine")), **typed)
 
-    real_time = F.col("ts").isNotNull() | line.endswith(",")
-    verdict = F.when(skipped, SKIPPED).when(F.col("id").isNotNull() & real_time, GOOD).otherwise(BAD)
+    # The grammar lets two faults through: an id too large, and a date that does not exist.
+    is_good = F.col("id").isNotNull() & (F.col("ts").isNotNull() | line.endswith(","))
+    verdict = F.when(skipped, SKIPPED).when(is_good, GOOD).otherwise(BAD)
     return rows.select(*lines.columns, verdict.alias("verdict"), "id", "turbine_id", *METRICS, "ts")
 
 
+def without_good_lines(records: DataFrame) -> DataFrame:
+    """Parsed records that keep their raw ``line`` only if it is bad, and so are small to cache."""
+    return records.withColumn("line", F.when(F.col("verdict") == BAD, F.col("line")))
+
+
 def render_records(readings: DataFrame, zone: str) -> DataFrame:
     """Each reading as a ``line`` of a dump, without its line end. Times are local to ``zone``."""
     # Java's own text serves once ".0" is cut off, except for the rare value it gives an exponent.

@@ -1,8 +1,8 @@
 """From message payloads to typed events, and back. Batch jobs and streams share these rules.
 
-Nearly every payload has the layout that loggers write: the 14 keys in order, with plain values.
-One regular expression proves that, and the values are then cut out at the commas. Only the
-other payloads pay for a JSON parser. Both ways give the same result and stay in the JVM.
+Nearly every payload is a flat object of plain numbers, which one ``from_json`` both validates and
+types. Only the others take a slower way that finds out exactly what they hold. Both ways give the
+same result, and both stay in the JVM.
 """
 
 from collections.abc import Callable
@@ -13,44 +13,19 @@ from pyspark.sql import functions as F
 
 from rotorline.functions import clock, json_text
 from rotorline.functions.numbers import parse_decimal
-from rotorline.functions.text import matches
-from rotorline.operators.fence import with_fenced
+from rotorline.functions.once import bind, with_fenced
 from rotorline.schema import EVENT_KEYS, FIELDS, METRICS
 
 SHAPES = ("no_payload", "not_utf8", "not_json", "not_object", "object")
 
-# The usual layout is all ASCII, so a payload that has it is also valid UTF-8.
-_USUAL_VALUES = {
-    "turbine_id": r'"[ -~&&[^",\\]]*+"',
-    **dict.fromkeys(METRICS, f"(?:{json_text.NUMBER}|null)"),
-    "ts": f'"{clock.WALL_TIME}"',
-}
-_USUAL_MEMBERS = ", ?+".join(f'"{EVENT_KEYS[name]}": ?+{_USUAL_VALUES[name]}' for name in FIELDS)
+# The members of an event as they stand in JSON, where the time is still text.
+JSON_FIELDS = tuple(
+    f"{key} {'double' if name in METRICS else 'string'}" for name, key in EVENT_KEYS.items()
+)
 
 Mend = Callable[[Column, Column], Column]
 
 
-def payload_text() -> Column:
-    """The column ``payload``, which may hold bytes or text, as unchecked text."""
-    return F.col("payload").cast("string")
-
-
-def has_usual_layout(text: Column) -> Column:
-    """Whether the text is an event laid out as loggers write it, and so valid JSON."""
-    return matches(text, rf"\{{{_USUAL_MEMBERS}\}}")
-
-
-def classify_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``usual``, for the layout, and ``shape``, the first of ``SHAPES`` that applies."""
-    with_layout = with_fenced(messages, usual=has_usual_layout(payload_text()))
-    return with_layout.withColumn("shape", _shape())
-
-
-def is_unusual_object() -> Column:
-    """Whether a classified payload is an object that only a JSON parser can take apart."""
-    return ~F.col("usual") & (F.col("shape") == "object")
-
-
 def parse_events(messages: DataFrame, zone: str, mend: Mend | None = None) -> DataFrame:
     """Add the 14 typed fields, ``timestamp_text``, ``reason`` and ``bad_keys`` to every message.
 
@@ -59,19 +34,16 @@ def parse_events(messages: DataFrame, zone: str, mend: Mend | None = None) -> Da
     mean nothing: one bad field rejects the whole message. Missing keys give null and unknown
     keys are ignored. Times are wall times in ``zone``.
 
-    ``mend(field, text)`` may repair the text of an odd value before it is judged.
+    ``mend(field, text)`` may repair the text of a value before it is judged.
     """
-    rows = classify_payloads(messages)
-    for columns in _parser_steps(mend):
-        rows = rows.withColumns(columns)
-    rows = with_fenced(rows, **_judged_columns(zone))
-    rows = rows.withColumn("pieces", F.when(F.col("usual"), F.split(payload_text(), ",")))
-    return rows.withColumn("numbers", _metric_values()).selectExpr(
+    rows = messages.withColumn("plain", _plain_event())
+    rows = rows.select("*", F.inline(F.array(_read_payload(mend))))
+    rows = rows.withColumn("wall", clock.parse_wall_time(_member("ts")))
+    return with_fenced(rows, **_verdict(zone)).selectExpr(
         *messages.columns,
-        "turbine_id",
-        *(f"numbers[{i}] AS {metric}" for i, metric in enumerate(METRICS)),
+        *(f"event.{EVENT_KEYS[name]} AS {name}" for name in ("turbine_id", *METRICS)),
         "ts",
-        "timestamp_text",
+        f"event.{EVENT_KEYS['ts']} AS timestamp_text",
         "reason",
         "bad_keys",
     )
@@ -92,23 +64,21 @@ def is_identified() -> Column:
     return F.col("turbine_id").isNotNull() & F.col("ts").isNotNull()
 
 
-def event_json(zone: str) -> Column:
-    """A row's 14 fields as the JSON text of an event. Nulls are written, not left out."""
-    values = {name: F.col(name) for name in FIELDS}
-    values["ts"] = clock.format_wall_time(clock.wall_time(F.col("ts"), zone))
-    event = F.struct(*(value.alias(EVENT_KEYS[name]) for name, value in values.items()))
-    return F.to_json(event, {"ignoreNullFields": "false"})
+def payload_text() -> Column:
+    """The column ``payload``, which may hold bytes or text, as unchecked text."""
+    return F.col("payload").cast("string")
 
 
-# Streams parse every batch anew, so the expressions below are built only once.
+def payload_size() -> Column:
+    """The length of a message's payload in bytes."""
+    return F.octet_length("payload").cast("bigint")
 
 
-@cache
-def _shape() -> Column:
+def payload_shape() -> Column:
+    """The first of ``SHAPES`` that applies to a message's payload."""
     text = payload_text()
     return (
-        F.when(F.col("usual"), "object")
-        .when(text.isNull(), "no_payload")
+        F.when(text.isNull(), "no_payload")
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(~json_text.is_json(text), "not_json")
         .when(~json_text.opens_object(text), "not_object")
@@ -116,62 +86,80 @@ def _shape() -> Column:
     )
 
 
+def event_json(zone: str) -> Column:
+    """A row's 14 fields as the JSON text of an event. Nulls are written, not left out."""
+    values = {name: F.col(name) for name in FIELDS}
+    values["ts"] = clock.format_wall_time(clock.wall_time(F.col("ts"), zone))
+    event = F.struct(*(value.alias(EVENT_KEYS[name]) for name, value in values.items()))
+    return F.to_json(event, {"ignoreNullFields": "false"})
+
+
+# Streams plan every batch anew, so the larger expressions below are built only once.
+
+
 @cache
-def _parser_steps(mend: Mend | None) -> tuple[dict[str, Column], ...]:
-    """Working columns, each step using those before. For the usual layout most stay null."""
-    members = json_text.pick_members(payload_text(), EVENT_KEYS.values())
-    texts = F.transform(F.array("members.*"), json_text.value_text)
+def _plain_event() -> Column:
+    return json_text.parse_plain_object(payload_text(), JSON_FIELDS)
+
+
+@cache
+def _read_payload(mend: Mend | None) -> Column:
+    """A payload's ``shape``, its ``event`` of ``JSON_FIELDS`` and the keys of ``bad_metrics``."""
+    carefully = bind(payload_shape(), lambda shape: _read_carefully(shape, mend))
+    if mend:
+        return carefully
+    plain = F.col("plain")
+    quickly = _content(F.lit("object"), plain, F.array().cast("array<string>"))
+    return F.when(json_text.is_parsed(plain), quickly).otherwise(carefully)
+
+
+def _read_carefully(shape: Column, mend: Mend | None) -> Column:
+    """Take the 14 values out as text, whatever their JSON type, and convert them one by one."""
+    members = json_text.pick_members(payload_text(), list(EVENT_KEYS.values()))
+    texts = F.transform(F.when(shape == "object", members), json_text.value_text)
     if mend:
         texts = F.zip_with(F.lit(list(FIELDS)), texts, mend)
 
-    metric_texts = F.slice("texts", 2, len(METRICS))
-    timestamp_text = F.when(F.col("usual"), _last_string(payload_text())).otherwise(
-        F.element_at("texts", -1)
-    )
-    unreadable = F.filter(
-        F.lit([EVENT_KEYS[metric] for metric in METRICS]),
-        lambda _, i: metric_texts[i].isNotNull() & F.col("numbers")[i].isNull(),
-    )
-    return (
-        {"members": F.when(is_unusual_object(), members)},
-        {"texts": F.when(is_unusual_object(), texts)},
-        {"numbers": F.transform(metric_texts, parse_decimal), "timestamp_text": timestamp_text},
-        {
-            "bad_metrics": F.when(is_unusual_object(), unreadable).otherwise(F.array()),
-            "wall": clock.parse_wall_time(F.col("timestamp_text")),
-        },
-    )
+    def with_number(text: Column) -> Column:
+        return F.struct(text.alias("text"), parse_decimal(text).alias("number"))
+
+    def assemble(cells: Column) -> Column:
+        values = [
+            cells[place]["number" if name in METRICS else "text"].alias(EVENT_KEYS[name])
+            for place, name in enumerate(FIELDS)
+        ]
+        event = F.struct(*values, F.lit(None).cast("string").alias(json_text.UNPARSED))
+        bad_metrics = F.zip_with(
+            F.lit([EVENT_KEYS[metric] for metric in METRICS]),
+            F.slice(cells, FIELDS.index(METRICS[0]) + 1, len(METRICS)),
+            lambda key, cell: F.when(cell["text"].isNotNull() & cell["number"].isNull(), key),
+        )
+        return _content(shape, event, F.filter(bad_metrics, lambda key: key.isNotNull()))
+
+    return bind(F.transform(texts, with_number), assemble)
+
+
+def _content(shape: Column, event: Column, bad_metrics: Column) -> Column:
+    return F.struct(shape.alias("shape"), event.alias("event"), bad_metrics.alias("bad_metrics"))
+
+
+def _member(field: str) -> Column:
+    return F.col("event")[EVENT_KEYS[field]]
 
 
 @cache
-def _judged_columns(zone: str) -> dict[str, Column]:
-    bad_metrics, shape = F.col("bad_metrics"), F.col("shape")
-    bad_number = F.size(bad_metrics) > 0
-    bad_time = F.col("timestamp_text").isNotNull() & F.col("wall").isNull()
+def _verdict(zone: str) -> dict[str, Column]:
+    shape, bad_metrics, wall = F.col("shape"), F.col("bad_metrics"), F.col("wall")
+    bad_number = F.array_size(bad_metrics) > 0
+    bad_time = _member("ts").isNotNull() & wall.isNull()
+    reason = (
+        F.when(shape != "object", shape)
+        .when(bad_number, "bad_number")
+        .when(bad_time, "bad_timestamp")
+    )
     bad_keys = F.array_append(bad_metrics, F.when(bad_time, EVENT_KEYS["ts"]))
-    usual_id = _last_string(F.substring_index(payload_text(), ",", 1))
     return {
-        "turbine_id": F.when(F.col("usual"), usual_id).otherwise(F.col("texts")[0]),
-        "numbers": F.col("numbers"),
-        "ts": clock.last_instant(F.col("wall"), zone),
-        "timestamp_text": F.col("timestamp_text"),
-        "reason": F.when(shape != "object", shape)
-        .when(bad_number, "bad_number")
-        .when(bad_time, "bad_timestamp"),
+        "ts": clock.last_instant(wall, zone),
+        "reason": reason,
         "bad_keys": F.when(bad_number | bad_time, F.array_join(F.sort_array(bad_keys), ",")),
     }
-
-
-@cache
-def _metric_values() -> Column:
-    """The 12 metrics as an array. A query that needs none of them never computes it."""
-    values = (
-        f"if(endswith(pieces[{i}], 'null'), NULL, double(substring_index(pieces[{i}], ':', -1)))"
-        for i in map(FIELDS.index, METRICS)
-    )
-    return F.when(F.col("usual"), F.array(*map(F.expr, values))).otherwise(F.col("numbers"))
-
-
-def _last_string(text: Column) -> Column:
-    """What stands between the last two double quotes."""
-    return F.substring_index(F.substring_index(text, '"', -2), '"', 1)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.functions.json_text import is_json
+from rotorline.functions import json_text
+from rotorline.functions.once import with_fenced
 from rotorline.functions.text import strip_white_space
-from rotorline.operators.events import accepted_events, has_usual_layout, is_identified
-from rotorline.operators.fence import with_fenced
+from rotorline.operators.events import accepted_events, is_identified
 from rotorline.schema import FIELDS
 
 BLANK, INVALID, VALID = "blank", "invalid", "valid"
@@ -15,16 +15,18 @@ BLANK, INVALID, VALID = "blank", "invalid", "valid"
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``payload``, the ``line`` without white space at its ends, and a ``verdict``.
 
-    A line is valid if it is exactly one JSON value of any kind; what is in it is the loader's
-    concern.
+    A line is valid if it is UTF-8 and exactly one JSON value of any kind. What is in that value
+    is the loader's concern.
     """
     payload = F.col("payload")
+    rows = _with_payload(lines).withColumn("plain", json_text.parse_plain_object(payload))
     verdict = (
         F.when(payload == "", BLANK)
-        .when(has_usual_layout(payload) | is_json(payload), VALID)
+        .when(json_text.is_parsed(F.col("plain")), VALID)
+        .when(F.is_valid_utf8(payload) & json_text.is_json(payload), VALID)
         .otherwise(INVALID)
     )
-    return with_fenced(lines.withColumn("payload", strip_white_space(F.col("line"))), verdict=verdict)
+    return with_fenced(rows, verdict=verdict).drop("plain")
 
 
 def has_verdict(verdict: str) -> Column:
@@ -34,8 +36,7 @@ def has_verdict(verdict: str) -> Column:
 
 def logged_events(lines: DataFrame, zone: str) -> DataFrame:
     """The lines that would end up in the table, with their typed fields."""
-    stripped = lines.withColumn("payload", strip_white_space(F.col("line"))).drop("line")
-    return accepted_events(stripped, zone).drop("payload")
+    return accepted_events(_with_payload(lines).drop("line"), zone).drop("payload")
 
 
 def salvage_fragments(lines: DataFrame, zone: str) -> DataFrame:
@@ -55,3 +56,7 @@ def salvage_fragments(lines: DataFrame, zone: str) -> DataFrame:
         .where(is_identified())
         .select("file_id", "line_no", (F.col("place") + 1).alias("fragment_no"), *FIELDS)
     )
+
+
+def _with_payload(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("payload", strip_white_space(F.col("line")))

@@ -1,133 +1,78 @@
 """Work on ordered rows that stays parallel when one key holds a large share of them.
 
-``Window.partitionBy(key)`` sends all of a key's rows to one task. These operators cut each
-key's rows into blocks of bounded size instead, and pass on what a block needs to know about the
-others: a few rows from across its edges, or one summary row per earlier block.
+``Window.partitionBy(key)`` sends all of a key's rows to one task. These operators cut the rows
+into blocks of bounded size instead, and hand each block one summary of the blocks before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorline.functions import clock
-from rotorline.session import cached, materialize
+from rotorline.session import cached
+from rotorline.workspace import materialize
 
 # A block spans 2 ** bits positions: 262,144 ids or offsets, or 4.8 hours of microseconds.
 ID_BLOCK_BITS = 18
 TIME_BLOCK_BITS = 34
 
-_MARGIN_BLOCK_SECONDS = 4 * clock.HOUR
-
-
-def with_margins(
-    rows: DataFrame, look_back: int = 0, look_ahead: int = 0, ts: str = "ts"
-) -> tuple[DataFrame, WindowSpec]:
-    """Prepare for window functions that see a limited number of seconds into a turbine's series.
-
-    Returns the rows cut into blocks of time, those near an edge copied into the next block too,
-    and the window to use, which is ordered by microseconds. Finish with ``without_margins``.
-    """
-    size = _MARGIN_BLOCK_SECONDS
-    first = clock.period_no(clock.shift(ts, -look_ahead), size)
-    last = clock.period_no(clock.shift(ts, look_back), size)
-    blocked = rows.select(
-        "*",
-        F.unix_micros(ts).alias("_micros"),
-        F.explode(F.sequence(first, last)).alias("_block"),
-    ).withColumn("_is_copy", F.col("_block") != clock.period_no(ts, size))
-    return blocked, Window.partitionBy("turbine_id", "_block").orderBy("_micros")
-
-
-def without_margins(rows: DataFrame) -> DataFrame:
-    """Drop the copies and columns that ``with_margins`` added."""
-    return rows.where(~F.col("_is_copy")).drop("_micros", "_block", "_is_copy")
-
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    position: Column,
+    position: str,
     block_bits: int,
+    *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over all rows with the same non-null keys and a lower ``position``.
+    """Add figures over the earlier rows of each key, which a unique ``position`` orders.
 
-    With no such row, a sum is 0 and a maximum is null. ``rows`` is read twice.
+    Each mapping names new columns: the sum of a value over those rows, its maximum, or what it
+    was in the last of them. For a key's first row, a sum is 0 and the others are null. Keys and
+    ``previous`` values must not be null. ``rows`` is read twice and shuffled once.
     """
-    sums, maxima = sums or {}, maxima or {}
-    totals = {name: F.sum(value) for name, value in sums.items()}
-    totals |= {name: F.max(value) for name, value in maxima.items()}
-    blocked = rows.withColumns({"_position": position, "_block": F.shiftright(position, block_bits)})
-
-    summaries = blocked.groupBy(*keys, "_block").agg(*(t.alias(name) for name, t in totals.items()))
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums, maxima, previous = sums or {}, maxima or {}, previous or {}
+    block = [*keys, "_block"]
+    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
+
+    summaries = blocked.groupBy(*block).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
+        *(F.max_by(value, position).alias(name) for name, value in previous.items()),
     )
-    carried = F.struct(
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.select(
+        *block,
         *(F.sum(name).over(earlier_blocks).alias(name) for name in sums),
         *(F.max(name).over(earlier_blocks).alias(name) for name in maxima),
+        *(F.lag(name).over(blocks).alias(name) for name in previous),
     )
-    joined = blocked.join(
-        summaries.select(*keys, "_block", carried.alias("_carried")), [*keys, "_block"]
-    )
-
-    earlier_rows = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy("_position")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-
-    def combined(name: str) -> Column:
-        before, within = F.col("_carried")[name], totals[name].over(earlier_rows)
-        if name in maxima:
-            return F.greatest(before, within)
-        return F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
-
-    return joined.select(*rows.columns, *(combined(name).alias(name) for name in totals))
-
-
-def count_in_ranges(
-    ranges: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    start: Column,
-    stop: Column,
-    block_bits: int,
-    name: str,
-) -> DataFrame:
-    """Add to each range the number of points with its keys and ``start <= position < stop``.
 
-    The count is the difference between two running totals, so ranges are never joined with
-    their points, however long they are and however much they overlap.
-    """
-    columns = ranges.columns
-    ranges = materialize(ranges.withColumns({"_start": start, "_stop": stop}))
-    bounds = ranges.select(*keys, F.explode(F.array("_start", "_stop")).alias("position"))
-    line = points.select(*keys, "position", F.lit(1).alias("weight")).unionByName(
-        bounds.distinct().withColumn("weight", F.lit(0))
-    )
-    line = with_preceding(line, keys, F.col("position"), block_bits, {"below": F.col("weight")})
-    ranks = materialize(line.where(F.col("weight") == 0).drop("weight"))
-    for bound in ("_start", "_stop"):
-        rank = ranks.withColumnsRenamed({"position": bound, "below": f"_below{bound}"})
-        ranges = ranges.join(rank, [*keys, bound])
-    return ranges.select(*columns, (F.col("_below_stop") - F.col("_below_start")).alias(name))
+    in_block = Window.partitionBy(*block).orderBy(position)
+    earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    figures = {}
+    for name, value in sums.items():
+        figures[name] = F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier_rows))
+    for name, value in maxima.items():
+        figures[name] = F.greatest(name, F.max(value).over(earlier_rows))
+    for name, value in previous.items():
+        figures[name] = F.coalesce(F.lag(value).over(in_block), name)
+    return blocked.join(carried, block).withColumns(figures).select(*rows.columns, *figures)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``, which must be unique, without a global window.
 
-    A range sort spreads the rows evenly. Only the size of each range is brought back from it.
+    A range sort spreads the rows evenly, and is stored so that a retried task cannot move them.
+    Only the size of each range is brought back from the cluster.
     """
     with cached(rows):
         ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        placed = materialize(
-            ranged.withColumns(
-                {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-            )
-        )
+        places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        placed = materialize(ranged.withColumns(places))
     sizes = placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
     shifts, rows_before = {}, 0
     for range_no, first_place, size in sorted(sizes):

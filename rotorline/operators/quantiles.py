@@ -9,8 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorline.workspace import materialize_lookup
+
+# Turns the size of a group into a place in its ascending order, counted from 1.
 Place = Callable[[Column], Column]
 
+# Bins are under 2 percent wide, so a few thousand cover any real data.
+_BINS_PER_LOG_UNIT = 64
+
 
 def nearest_rank(percent: int) -> Place:
     """The place ``ceiling(percent * n / 100)``."""
@@ -18,40 +24,41 @@ def nearest_rank(percent: int) -> Place:
 
 
 def values_at_places(
-    tallies: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
+    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
 ) -> DataFrame:
-    """Per group, the values that stand at some places in ascending order, counted from 1.
+    """Per group of non-null ``keys``, the finite values that stand at the named places.
 
-    ``tallies`` has one row per group and distinct finite value, with its count in ``tally``,
-    and is read twice. Each of ``places`` turns the size of a group into the place wanted.
+    ``rows`` is read twice, so it should be stored.
     """
-    # Bins are under 2 percent wide and keep the order, so a few thousand cover any real data.
-    binned = tallies.select(
-        F.struct(*keys).alias("group"), F.floor(F.asinh(value) * 64).alias("bin"), value, "tally"
-    )
-    group = Window.partitionBy("group")
-    bins = (
-        binned.groupBy("group", "bin")
-        .agg(F.sum("tally").alias("held"))
-        .withColumn("before", F.sum("held").over(group.orderBy("bin")) - F.col("held"))
-        .withColumns({name: place(F.sum("held").over(group)) for name, place in places.items()})
-    )
-    held = F.exists(F.array(*places), lambda p: (p - F.col("before")).between(1, F.col("held")))
-    reached = F.sum("tally").over(Window.partitionBy("group", "bin").orderBy(value))
-    candidates = binned.join(bins.where(held), ["group", "bin"]).withColumn(
-        "reached", F.col("before") + reached
+    one_bin = [*keys, "bin"]
+    binned = rows.select(*keys, F.floor(F.asinh(value) * _BINS_PER_LOG_UNIT).alias("bin"), value)
+
+    group, held, before = Window.partitionBy(*keys), F.col("held"), F.col("before")
+    histogram = (
+        binned.groupBy(*one_bin)
+        .agg(F.count("*").alias("held"))
+        .withColumn("before", F.sum(held).over(group.orderBy("bin")) - held)
+        .withColumns({name: place(F.sum(held).over(group)) for name, place in places.items()})
     )
-    picks = (
+    holds_a_place = F.exists(F.array(*places), lambda place: (place - before).between(1, held))
+    wanted = materialize_lookup(histogram.where(holds_a_place))
+
+    reached = before + F.sum("count").over(Window.partitionBy(*one_bin).orderBy(value))
+    picks = [
         F.min(F.when(F.col("reached") >= F.col(name), F.col(value))).alias(name) for name in places
+    ]
+    return (
+        binned.join(wanted, one_bin)
+        .groupBy(*one_bin, "before", *places, value)
+        .count()
+        .withColumn("reached", reached)
+        .groupBy(*keys)
+        .agg(*picks)
     )
-    return candidates.groupBy("group").agg(*picks).select("group.*", *places)
 
 
-def medians(tallies: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median per group: for an even count, the mean of the two middle values."""
-    middle = {
-        "lower": nearest_rank(50),
-        "upper": lambda count: F.shiftright(count, 1) + 1,
-    }
-    found = values_at_places(tallies, keys, value, middle)
+    middle = {"lower": nearest_rank(50), "upper": lambda count: F.shiftright(count, 1) + 1}
+    found = values_at_places(rows, keys, value, middle)
     return found.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias(name))

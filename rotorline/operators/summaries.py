@@ -27,7 +27,11 @@ class Summary:
     @property
     def schema(self) -> str:
         """The columns after the keys."""
-        figures = (f"{m}_{name} {kind}" for m in self.metrics for name, (kind, _) in _FIGURES.items())
+        figures = (
+            f"{metric}_{name} {kind}"
+            for metric in self.metrics
+            for name, (kind, _) in _FIGURES.items()
+        )
         return ", ".join(["row_count bigint", *figures])
 
     def of_each(self, readings: DataFrame, domains: Domains) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorline.plans import analysis, audits, exports, live, loading, publishing, upkeep
+from rotorline.plans import analysis, audits, drills, exports, live, loading, publishing, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def jobs() -> dict[str, Job]:
     """Every job by its name."""
     return {
         name: function
-        for module in (publishing, loading, live, audits, exports, upkeep, analysis)
+        for module in (publishing, loading, drills, live, audits, exports, upkeep, analysis)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
     }

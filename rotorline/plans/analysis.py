@@ -1,12 +1,19 @@
-"""Reports and models for wind analysts, over the stored readings."""
+"""Reports and models for wind analysts, over the stored readings.
+
+Unless a job says otherwise, it uses the last row to arrive for each turbine and time, and only
+values within their declared range. Periods, days and months are those of UTC. Jobs that speak of
+sites cover the turbines of the roster.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.analytics import (
+    channels,
     condition,
     coverage,
+    energy,
     periods,
     power_curves,
     power_models,
@@ -14,176 +21,290 @@ from rotorline.analytics import (
     sensors,
     wind,
 )
-from rotorline.session import new_workspace
 from rotorline.sources.dataset import Dataset
+from rotorline.workspace import new_workspace
 
 TRAIN_UNTIL = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def ten_minute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the readings to the ten-minute statistics that wind analysts work with."""
+    """Reduce the readings to the ten-minute statistics that wind analysts work with.
+
+    Each turbine, period and metric has a count, mean, extremes and deviation. Compass angles have
+    just a count and a mean on the circle, so that 350 and 20 degrees give 5.
+    """
     data = Dataset(spark, data_dir)
     return periods.period_statistics(data.readings(), data.domains())
 
 
 def resample_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each turbine's power on a ten-second grid, bridging short gaps only."""
+    """Put each turbine's power on a ten-second grid, for methods that need regular samples.
+
+    Each tick has the last value and the interpolated one. Gaps of over five minutes stay empty.
+    """
     data = Dataset(spark, data_dir)
-    return periods.regular_grid(data.readings(), data.domains())
+    return energy.regular_grid(data.readings(), data.domains())
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each power series for charts, keeping every hour's ends and extremes."""
+    """Thin each power series for long-range charts, without losing a peak.
+
+    Of each turbine's hour the first, last, lowest and highest reading stay, flagged as such.
+    """
     data = Dataset(spark, data_dir)
     return periods.chart_points(data.readings(), data.domains())
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integrate power into energy and capacity factor per turbine and day."""
+    """Integrate power into energy and capacity factor per turbine and day.
+
+    Only time between readings at most a minute apart is covered. The capacity factor refers to
+    that time, so missing data does not pass for a turbine standing still.
+    """
     data = Dataset(spark, data_dir)
-    return periods.energy_by_day(data.readings(), data.domains())
+    return energy.energy_by_day(data.readings(), data.domains())
 
 
 def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly output for every turbine, every site and the fleet."""
+    """Report monthly output with a ``scope`` of turbine, site and fleet.
+
+    Means and peaks are over ten-minute means, so a turbine that reports faster weighs no more.
+    """
     data = Dataset(spark, data_dir)
     return periods.monthly_production(data.readings(), data.roster(), data.domains())
 
 
 def largest_power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each site's ten sharpest minute-to-minute changes in power per month."""
+    """List each site's ten sharpest changes in a turbine's power per month, up or down.
+
+    A ramp is the difference between the means of two consecutive minutes. Sharp ones strain the
+    drive train and the grid.
+    """
     data = Dataset(spark, data_dir)
     return periods.sharpest_ramps(data.readings(), data.roster(), data.domains())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each turbine's silences, and whether its site kept reporting meanwhile."""
+    """List each roster turbine's silences of more than 30 seconds, and the cycles it missed.
+
+    ``site_reports`` counts what the site's other turbines sent meanwhile. If they were silent
+    too, the logger or its link was down rather than the turbine.
+    """
     data = Dataset(spark, data_dir)
     return coverage.silences(data.readings(), data.roster())
 
 
 def daily_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much of each day's recorded time each turbine covered, silent ones included."""
+    """Report how much of each day's recorded time each roster turbine covered, silent ones too.
+
+    Recorded time is the minutes in which any turbine has a row. A turbine's minute is complete
+    if one of its rows, of any version, has all 12 metrics in range.
+    """
     data = Dataset(spark, data_dir)
     return coverage.availability_by_day(data.readings(), data.roster(), data.domains())
 
 
 def fleet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct every turbine's last known state at each ten-minute mark."""
+    """Reconstruct what was last known of every roster turbine at each ten-minute mark.
+
+    Marks close the periods in which any turbine reported. Values are as stored, even out of
+    range, and a state is ``stale`` if it is over a minute old or there is none yet.
+    """
     data = Dataset(spark, data_dir)
     return coverage.last_known_states(data.readings(), data.roster())
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct events from stored daily sketches, to watch for mass replays cheaply."""
+    """Estimate distinct events per day, per month and overall, to watch for mass replays cheaply.
+
+    An event is a turbine and a time, and ``row_count`` counts all its versions. One small sketch
+    is stored per day; the other figures merge those and are off by well under a percent.
+    """
     sketches = coverage.sketch_table(spark, new_workspace(spark, "event-sketches"))
     sketches.append(coverage.daily_event_sketches(Dataset(spark, data_dir).readings()))
     return coverage.distinct_event_estimates(sketches.read())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that froze on one value."""
+    """Find sensors that froze: ten or more equal values in a row, over at least a minute.
+
+    A pause of more than a minute ends a run. hub_speed is left out, since it moves in whole steps.
+    """
     data = Dataset(spark, data_dir)
     return sensors.stuck_runs(data.readings(), data.domains())
 
 
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag temperatures that jump away from the turbine's own last ten minutes."""
+    """Flag component temperatures over five deviations from the turbine's own last ten minutes.
+
+    A value is judged only if that history has 20 values that vary by a tenth of a degree.
+    """
     data = Dataset(spark, data_dir)
     return sensors.spikes(data.readings(), data.domains())
 
 
 def overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn generator temperatures into overheating episodes that do not flap."""
+    """Turn generator temperatures into overheating episodes.
+
+    An episode starts above 120 °C and lasts while the generator stays above 110 °C, so that a
+    value near one limit does not flap. ``ended_by`` is cooled, silence, or open if it still lasts.
+    """
     data = Dataset(spark, data_dir)
     return sensors.overheating(data.readings(), data.domains())
 
 
 def peer_temperature_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find components that run much hotter than those of neighbouring turbines."""
+    """Find components over 8 °C hotter than the median of the site's other turbines.
+
+    Neighbours share the weather, so such an excess in a ten-minute mean points to the machine.
+    It takes at least three neighbours to tell.
+    """
     data = Dataset(spark, data_dir)
     return sensors.hotter_than_peers(data.readings(), data.roster(), data.domains())
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per site how the channels move together, to spot miswired or redundant ones."""
+    """Show per site how every two channels move together, to spot miswired or redundant ones.
+
+    Compass angles are left out. ``correlation`` is null if a channel is constant.
+    """
     data = Dataset(spark, data_dir)
-    return sensors.channel_correlations(data.readings(), data.roster(), data.domains())
+    return channels.channel_correlations(data.readings(), data.roster(), data.domains())
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of every metric per turbine, as a basis for alarm limits."""
+    """Estimate percentiles of every metric per turbine, as a basis for alarm limits.
+
+    All rows of a turbine count, also repeats and those without a time.
+    """
     data = Dataset(spark, data_dir)
-    return sensors.estimated_percentiles(data.readings(), data.domains())
+    return channels.estimated_percentiles(data.readings(), data.domains())
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate per site how often the wind blows from each direction at each strength."""
+    """Tabulate per site how often the wind blows from each direction at each strength.
+
+    The 16 sectors run clockwise from 0, which is centred on north. Speeds come in bands of 5 m/s.
+    """
     data = Dataset(spark, data_dir)
     return wind.direction_frequencies(data.readings(), data.roster(), data.domains())
 
 
 def yaw_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per turbine and month how far the nacelle points away from the wind."""
+    """Estimate per turbine and month how far the nacelle points away from the wind.
+
+    ``bias`` is the mean signed error in degrees. A steady one costs output and points to a wind
+    vane that is out of line. Months with fewer than ten readings are left out.
+    """
     data = Dataset(spark, data_dir)
     return wind.yaw_errors(data.readings(), data.domains())
 
 
 def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a Weibull distribution to each turbine's wind speeds."""
+    """Fit a Weibull distribution to the wind speeds of each roster turbine with 30 or more.
+
+    Its shape and scale, found by maximum likelihood, are the usual summary of a wind resource.
+    """
     data = Dataset(spark, data_dir)
     return wind.weibull_fits(data.readings(), data.roster(), data.domains())
 
 
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each turbine's power curve."""
+    """Measure each turbine's power curve: its output in every half-metre-per-second wind bin.
+
+    Idle and curtailed readings stay in, so the exact median is the figure to read the curve by.
+    """
     data = Dataset(spark, data_dir)
     return power_curves.measured_curves(data.readings(), data.domains())
 
 
 def power_curve_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive clean power curves by repeatedly discarding outliers."""
+    """Derive clean power curves, as a baseline of what a healthy turbine yields.
+
+    In each turbine's wind bin, readings over three deviations from the mean are discarded again
+    and again until none is. The result says how many were ``kept``, and describes those.
+    """
     data = Dataset(spark, data_dir)
     return power_curves.clipped_curves(data.readings(), data.domains())
 
 
 def underperformance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank turbines each month by their output relative to the fleet's in the same wind."""
+    """Rank the roster's turbines each month, worst first, to direct maintenance.
+
+    ``performance`` is a turbine's output over the median that the fleet yields in the same wind,
+    so a calm site or month does not count against it.
+    """
     data = Dataset(spark, data_dir)
     return power_curves.performance_ranking(data.readings(), data.roster(), data.domains())
 
 
+def lost_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per turbine and month the energy that stops and curtailment cost.
+
+    A turbine is held back while it yields under three quarters of its own median in that wind.
+    ``lost_kwh`` is the shortfall against the median over that time.
+    """
+    data = Dataset(spark, data_dir)
+    return power_curves.energy_held_back(data.readings(), data.domains())
+
+
 def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a bearing's temperature shifted for good against its site."""
+    """Find the days on which a bearing's temperature shifted for good against its site.
+
+    Each row is a run of days with one level, ``mean_offset``, above the site's median. The start
+    of a turbine's next run hints at damage or a recalibration.
+    """
     data = Dataset(spark, data_dir)
     return condition.bearing_segments(data.readings(), data.roster(), data.domains())
 
 
-def gearbox_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each turbine's normal gearbox temperature and track later months against it."""
+def gearbox_temperature_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Learn each turbine's normal gearbox temperature, and track every month against it.
+
+    The model explains it by power and air temperature. A later month that runs above
+    ``expected_mean``, or has a growing ``rmse``, points to wear or failing cooling.
+    """
     data = Dataset(spark, data_dir)
-    return condition.gearbox_tracking(data.readings(), data.domains(), TRAIN_UNTIL)
+    return condition.gearbox_tracking(data.readings(), data.domains(), train_until)
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every reading by how unusual its load and temperatures are for its site."""
+    """Score every reading by how unusual its load and temperatures are together, for its site.
+
+    This catches values that are each plausible but do not fit, such as a hot generator at low
+    power. Sites with fewer than 30 usable readings are left out.
+    """
     data = Dataset(spark, data_dir)
     return condition.anomaly_scores(data.readings(), data.roster(), data.domains())
 
 
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster all readings into five operating regimes."""
+    """Cluster all readings into five operating regimes, so that like can be compared with like.
+
+    Wind, power, generator speed and blade pitch decide. Regime 1 has the least power.
+    """
     data = Dataset(spark, data_dir)
     return regimes.assign_regimes(data.readings(), data.domains())
 
 
 def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what a turbine should yield in given conditions, and score every reading with it."""
+    """Learn what a turbine should yield in given wind and pitch, and score every reading.
+
+    Every fifth minute is ``held_out`` of training, so those rows show the model's true error.
+    """
     data = Dataset(spark, data_dir)
     return power_models.score_expected_power(data.readings(), data.domains())
 
 
-def power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each turbine's mean power one minute ahead."""
+def power_forecast(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Forecast each turbine's mean power one minute ahead, for the minutes after training.
+
+    Each forecast stands beside what came true and beside ``previous_power``, the forecast of no
+    change that it has to beat.
+    """
     data = Dataset(spark, data_dir)
-    return power_models.minute_ahead_forecasts(data.readings(), data.domains(), TRAIN_UNTIL)
+    return power_models.minute_ahead_forecasts(data.readings(), data.domains(), train_until)

@@ -2,88 +2,168 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorline.operators import conformance, deliveries, offsets, payloads, reconcile
-from rotorline.operators.log_lines import logged_events
+from rotorline.audits import conformance, deliveries, logs, offsets, payloads, reconcile
 from rotorline.schema import FLEET_ZONE
 from rotorline.sources.dataset import Dataset
 
 
 def domain_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every stored metric against its declared range."""
+    """Check every stored metric against its declared range, to find faulty sensors.
+
+    Per metric, each row of the table counts as null, NaN, below, above or in range. The result
+    also has the finite extremes, and for hub_speed the number of values that are not whole.
+    """
     data = Dataset(spark, data_dir)
     return conformance.metric_conformance(data.readings(), data.domains())
 
 
 def turbine_id_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check stored ids against the roster, and find turbines that never report."""
+    """Check stored ids against the roster, and find turbines that never report.
+
+    Each id comes with its rows, its first and last time and a ``status``: known, silent (listed
+    but without rows), unlisted (well formed but not listed), malformed, or missing for null.
+    """
     data = Dataset(spark, data_dir)
     return conformance.turbine_id_census(data.readings(), data.roster())
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of order each turbine's rows arrived, to choose a lateness limit."""
+    """Measure how far out of order each turbine's rows arrived, to choose a lateness limit.
+
+    A row is late by as much as its time lies behind the newest that its turbine had reported.
+    It is a backward step if its time lies behind that of the row just before.
+    """
     return conformance.arrival_disorder(Dataset(spark, data_dir).readings())
 
 
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the turbines and times that are stored with different values.
+
+    Analyses use the last version without comment. This shows where that choice matters: after
+    corrections, or where two loggers share an id. ``differing`` names the metrics concerned.
+    """
+    return conformance.conflicting_versions(Dataset(spark, data_dir).readings())
+
+
+def damaged_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each log file's invalid lines by kind of damage, to find the loggers at fault.
+
+    ``damage`` is nul_bytes, byte_order_mark, plain_text, glued, cut_off, trailing_text or
+    bad_syntax. The first and last line numbers say where in the file to look.
+    """
+    return logs.damage_census(Dataset(spark, data_dir).lines_to_parse())
+
+
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per partition the payloads that are decodable, JSON, objects and complete."""
+    """Count per partition the payloads that are missing, undecodable, not JSON or not objects.
+
+    Of the objects it counts those that lack an event key and those that carry another. Values
+    are not judged. A partition that stands out points to one bad sender.
+    """
     return payloads.audit_payloads(Dataset(spark, data_dir).messages_to_parse())
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys and types that senders use, including those the loader silently ignores."""
+    """List the keys and value types that senders use, and when each was first and last seen.
+
+    The loader ignores unknown keys, so a renamed field would turn into nulls unnoticed. For a key
+    that differs from an event key only in case, ``resembles`` names that key.
+    """
     return payloads.key_census(Dataset(spark, data_dir).messages_to_parse())
 
 
 def resolve_clock_change_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find event times that daylight saving makes ambiguous or impossible, and settle the former."""
+    """Find event times that daylight saving makes ambiguous or impossible.
+
+    Events carry no offset, and the loader reads such times as standard time: ``loaded_ts``. For
+    a repeated time, ``resolved_ts`` is the instant that fits the time of publishing.
+    """
     return payloads.clock_change_events(Dataset(spark, data_dir).messages_to_parse(), FLEET_ZONE)
 
 
 def delivery_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up what each publisher run delivered to each partition, and what failed."""
+    """Sum up what each publisher run delivered to each partition, and what failed.
+
+    Repeated reports count once. ``top_error`` is the most frequent error, and the offsets are
+    those of delivered messages. Reports that name no partition form a group of their own.
+    """
     return deliveries.summarize_reports(Dataset(spark, data_dir).delivery_reports())
 
 
 def publish_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per site and day how long events take to reach the topic."""
+    """Measure per site and day how long events take to reach the topic, in exact percentiles.
+
+    ``early`` counts events published before their own time, which means a wrong clock, and
+    ``over_hour`` those stuck in a backlog.
+    """
     data = Dataset(spark, data_dir)
     return deliveries.delay_profile(data.events(), data.roster())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each consumer group is behind, and whether its position has expired."""
+    """Show how far each consumer group is behind in each partition.
+
+    Lag counts the messages that are really there, not the difference between offsets. A position
+    has ``expired`` if it lies before the oldest message kept, so that some were never read.
+    """
     data = Dataset(spark, data_dir)
     return offsets.lag_by_group(data.messages(), data.commits())
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where a consumer went back and read messages again, which explains duplicates."""
+    """Find the commits that moved a consumer backwards, which explains duplicates in the table.
+
+    ``replayed`` counts the messages between the new position and the old one.
+    """
     data = Dataset(spark, data_dir)
     return offsets.rewinds(data.commits(), data.messages())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find holes in the topic's offsets, and messages in them that were reported as delivered."""
+    """Find the holes between each partition's offsets.
+
+    A hole alone may be harmless. ``acknowledged`` counts the offsets in it that the publisher was
+    told had arrived, and those are lost messages.
+    """
     data = Dataset(spark, data_dir)
     return offsets.offset_gaps(data.messages(), data.delivery_reports())
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how evenly messages spread over the partitions that received any.
+
+    ``load_factor`` is 1 for an even share. The fullest partition sets the pace of any consumer
+    that gives a partition to one thread.
+    """
+    return offsets.partition_loads(Dataset(spark, data_dir).messages())
+
+
 def reconcile_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logged events that never landed in the table, or landed with other values."""
+    """Find the log lines whose event never landed in the table, or landed with other values.
+
+    Only loadable events with a turbine and a time are looked for. ``status`` is differs if the
+    table has that turbine and time, and absent if not.
+    """
     data = Dataset(spark, data_dir)
-    return reconcile.events_not_landed(logged_events(data.lines_to_parse(), FLEET_ZONE), data.readings())
+    return reconcile.events_not_landed(data.logged_events(), data.readings())
 
 
 def reconcile_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm by content that logged events reached the topic."""
+    """Confirm by content, per turbine and day, that logged events reached the topic.
+
+    Copies of an event on both sides are matched one to one. What remains is unpublished, was
+    republished, or is in the topic only and so came from another sender.
+    """
     data = Dataset(spark, data_dir)
-    return reconcile.match_log_with_topic(
-        logged_events(data.lines_to_parse(), FLEET_ZONE), data.events()
-    )
+    return reconcile.match_log_with_topic(data.logged_events(), data.events())
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records at every stage, to show where they drop out or wait."""
+    """Count the records at every stage from log to table, to show where they drop out or wait.
+
+    Lines are blank, invalid or valid. Messages are rejected or loadable, and loadable ones have
+    landed if the table holds an equal row, and are pending if not.
+    """
     data = Dataset(spark, data_dir)
-    return reconcile.count_stages(data.lines_to_parse(), data.messages_to_parse(), data.readings(), FLEET_ZONE)
+    lines, messages = data.lines_to_parse(), data.messages_to_parse()
+    return reconcile.count_stages(lines, messages, data.readings(), FLEET_ZONE)

@@ -3,54 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorline.audits.reconcile import verify_dumps
 from rotorline.maintenance.restore import restore_missing
-from rotorline.operators.dump_records import parse_records
-from rotorline.operators.reconcile import verify_dumps
 from rotorline.schema import FLEET_ZONE, READING_SCHEMA
-from rotorline.session import new_workspace
+from rotorline.session import spread
 from rotorline.sources import csv_dumps, text_files
-from rotorline.sources.dataset import Dataset
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.dataset import EXPORT_LINE_SCHEMA, Dataset
+from rotorline.sources.tables import AppendTable, Step
+from rotorline.workspace import new_workspace
 
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the table to CSV files, and return the records that those files hold."""
+    """Dump the table to CSV files, and return the id and line of each record in them.
+
+    Files have a header, CRLF line ends and ascending ids. Every field but the id is quoted, null
+    is an empty field, numbers have no exponent, and times are local with their offset.
+    """
     readings, folder = Dataset(spark, data_dir).readings(), new_workspace(spark, "dump")
-    csv_dumps.write_dump(readings, folder, FLEET_ZONE)
+    csv_dumps.write_dump(spread(readings, "id"), folder, FLEET_ZONE)
     multiline = readings.where(F.col("turbine_id").contains(csv_dumps.CRLF)).count() > 0
     return csv_dumps.read_written_records(spark, folder, multiline)
 
 
 def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dump files into a typed table, setting broken records aside."""
+    """Read the dump files into a typed table, and return its rows with the dump each came from.
+
+    Headers and empty lines are skipped wherever they stand. A record with any broken field is
+    quarantined whole, with its raw line. Repeated ids and records all stay.
+    """
     work = new_workspace(spark, "import")
     lines = Dataset(spark, data_dir).export_lines()
     text_files.restore_files(lines, "export_id", f"{work}/dumps", csv_dumps.CRLF)
     records = csv_dumps.read_dump(spark, f"{work}/dumps")
     records = records.withColumn("export_id", text_files.restored_key("export_id"))
     table = AppendTable(spark, f"{work}/readings", f"export_id bigint, {READING_SCHEMA}")
-    quarantine = AppendTable(spark, f"{work}/quarantine", "source string, line string")
+    quarantine = AppendTable(spark, f"{work}/quarantine", text_files.LINE_SCHEMA)
     csv_dumps.import_records(records, table, quarantine, Step("import", 0))
     return table.read()
 
 
 def restore_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a copy of the table from the dumps, and return the rows that were inserted."""
+    """Backfill a copy of the table from the dumps, and return the rows that were inserted.
+
+    A good record is inserted if the table lacks its id. Where dumps overlap, the newest dump's
+    last record wins. Existing rows never change, even if a dump disagrees with them.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "restore")
     table = AppendTable(spark, f"{work}/readings", READING_SCHEMA)
     table.append(data.readings())
-    quarantine = AppendTable(spark, f"{work}/quarantine", "export_id bigint, line_no bigint, line string")
-    return restore_missing(parse_records(data.export_lines()), table, quarantine)
+    quarantine = AppendTable(spark, f"{work}/quarantine", EXPORT_LINE_SCHEMA)
+    return restore_missing(data.dump_records(), table, quarantine)
 
 
 def verify_exports_against_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each dump with the table row by row, before it is trusted as a backup."""
+    """Compare each dump with the table row by row, before it is trusted as a backup.
+
+    Per dump, records count as rejected, not_in_table, identical or changed. ``not_exported``
+    counts the table's rows that lie within the dump's range of ids but are missing from it.
+    """
     data = Dataset(spark, data_dir)
-    return verify_dumps(parse_records(data.export_lines()), data.readings())
+    return verify_dumps(data.dump_records(), data.readings())
 
 
 def write_readings_as_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table as a JSON-lines log that can be replayed, and return what its lines say."""
-    folder = new_workspace(spark, "log")
-    text_files.append_to_log(Dataset(spark, data_dir).readings(), folder, FLEET_ZONE)
+    """Write the table as a JSON-lines log, so that history can be replayed through the publisher.
+
+    Every line has all 14 keys and the local wall time. The result is read back from the files:
+    each line's number of keys and its values, the time as text.
+    """
+    readings, folder = Dataset(spark, data_dir).readings(), new_workspace(spark, "log")
+    text_files.append_to_log(spread(readings, "id"), folder, FLEET_ZONE)
     return text_files.read_written_log(spark, folder)

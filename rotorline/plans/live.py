@@ -1,84 +1,99 @@
-"""Streams that keep derived tables up to date. Each drains the topic and returns its table."""
+"""Streams that keep derived tables up to date. Each drains the topic and returns its table.
+
+None of these tables depends on how messages fall into batches, on their order, or on restarts.
+An event is *timely* if it was published within an hour after it happened. Messages that a table
+does not admit are kept beside it, with the reason.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.schema import FLEET_ZONE
-from rotorline.session import new_workspace
 from rotorline.sources.dataset import Dataset
+from rotorline.streaming import targets, windows
 from rotorline.streaming.confirmations import DeliveryConfirmations
-from rotorline.streaming.loader import (
-    IDENTIFIED,
-    NOT_FUTURE_DATED,
-    TIMELY,
-    Admission,
-    Loader,
-    Target,
-    quarantine_table,
-)
+from rotorline.streaming.loader import Loader, Quarantine, Target
 from rotorline.streaming.runner import Run, finish
-from rotorline.streaming.targets import DistinctEvents, DomainViolations, LatestState, MergedReadings
-from rotorline.streaming.windows import OverheatAlerts, ReportingSessions, TenMinuteRollup
+from rotorline.workspace import new_workspace
 
 
 def upsert_topic_into_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic into the table by turbine and time, so that replays never add rows."""
+    """Merge the topic into the table by turbine and time, so that replays never add rows.
+
+    The target starts from the latest version of each stored reading. The last message to arrive
+    for a turbine and time replaces all its metrics. ``origin`` is table, updated or inserted.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "upsert")
-    target = MergedReadings(spark, f"{work}/readings")
+    target = targets.MergedReadings(spark, f"{work}/readings")
     target.seed(data.readings())
-    _drain(data, work, target, IDENTIFIED)
-    return target.read()
+    return _drain(data, work, target)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop replayed events before they reach the table."""
-    data, work = Dataset(spark, data_dir), new_workspace(spark, "dedupe")
-    target = DistinctEvents(spark, f"{work}/events")
-    _drain(data, work, target, IDENTIFIED)
-    return target.read()
+    """Drop replayed events before they reach the table, which then holds each event once.
+
+    Events are the same if all 14 typed fields are, however their JSON is spelled. A correction
+    with other values is a new event.
+    """
+    work = new_workspace(spark, "dedupe")
+    return _drain(Dataset(spark, data_dir), work, targets.DistinctEvents(spark, f"{work}/events"))
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each turbine's newest reading, unharmed by late, replayed or future-dated events."""
-    data, work = Dataset(spark, data_dir), new_workspace(spark, "latest-state")
-    target = LatestState(spark, f"{work}/state")
-    _drain(data, work, target, NOT_FUTURE_DATED)
-    return target.read()
+    """Keep each turbine's newest reading and its number of events, for a live overview.
+
+    A late or replayed event never replaces a newer one. Events dated after their publication are
+    ignored, since one wrong clock would otherwise freeze a turbine's state.
+    """
+    work = new_workspace(spark, "latest-state")
+    return _drain(Dataset(spark, data_dir), work, targets.LatestState(spark, f"{work}/state"))
 
 
 def stream_ten_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep ten-minute power and wind figures per turbine from the timely events."""
+    """Keep ten-minute power and wind figures per turbine from the timely events.
+
+    ``events`` counts repeats too. The figures are over in-range values, and a window is visible
+    from its first event on.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "ten-minute-rollup")
-    target = TenMinuteRollup(spark, f"{work}/windows", data.domains())
-    _drain(data, work, target, TIMELY)
-    return target.read()
+    return _drain(data, work, windows.TenMinuteRollup(spark, f"{work}/windows", data.domains()))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track when each turbine came online and fell silent."""
+    """Track when each turbine came online and fell silent.
+
+    A session is a run of timely events at most 60 seconds apart. An event that arrives out of
+    order can extend one, or join two.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "sessions")
-    target = ReportingSessions(spark, f"{work}/sessions")
-    _drain(data, work, target, TIMELY)
-    return target.read()
+    return _drain(data, work, windows.ReportingSessions(spark, f"{work}/sessions"))
 
 
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a generator runs hot three times within five minutes."""
+    """Raise an alert when a generator is above 120 °C at three times within five minutes.
+
+    Windows start every minute. Only timely events and in-range values count, and each second
+    counts once, so neither a broken sensor nor a replay raises an alert.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "overheat-alerts")
-    target = OverheatAlerts(spark, work, data.domains())
-    _drain(data, work, target, TIMELY)
-    return target.read()
+    return _drain(data, work, windows.OverheatAlerts(spark, f"{work}/alerts", data.domains()))
 
 
 def stream_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag implausible values as they arrive."""
+    """Flag implausible values as they arrive, one row per message and metric, with the site.
+
+    ``violation`` is nan, below, above, or fraction for a hub speed that is not a whole number.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "violations")
-    target = DomainViolations(spark, f"{work}/violations", data.domains(), data.roster())
-    _drain(data, work, target, Admission())
-    return target.read()
+    target = targets.DomainViolations(spark, f"{work}/violations", data.domains(), data.roster())
+    return _drain(data, work, target)
 
 
 def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the delivery acknowledgements that have no message behind them."""
+    """Flag the delivery acknowledgements that have no message behind them.
+
+    There is one row per acknowledged send. It is ``confirmed`` if the topic has a message at the
+    reported position, published within five minutes of the report; otherwise data may be lost.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "confirm")
     confirmations = DeliveryConfirmations(spark, work)
     reports, messages = data.delivery_report_stream(), data.topic().stream()
@@ -86,6 +101,7 @@ def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return confirmations.read()
 
 
-def _drain(data: Dataset, work: str, target: Target, admission: Admission) -> None:
-    loader = Loader(target, quarantine_table(data.spark, f"{work}/set_aside"), FLEET_ZONE, admission)
+def _drain(data: Dataset, work: str, target: Target) -> DataFrame:
+    loader = Loader(target, Quarantine(data.spark, f"{work}/set_aside"), FLEET_ZONE)
     finish(loader.start(data.topic().stream(), Run(f"{work}/checkpoint")))
+    return target.read()

@@ -5,65 +5,59 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorline.operators.deliveries import undelivered_lines
+from rotorline.audits.deliveries import undelivered_lines
 from rotorline.operators.log_lines import salvage_fragments
 from rotorline.schema import FIELDS, FLEET_ZONE
-from rotorline.session import materialize, new_workspace
 from rotorline.sources.dataset import Dataset
-from rotorline.sources.lake import Step
+from rotorline.sources.tables import Step
 from rotorline.sources.text_files import restore_files, restored_key
 from rotorline.sources.topics import open_topic
 from rotorline.streaming.flow import Flow
+from rotorline.streaming.loader import EventTable
 from rotorline.streaming.publisher import Publisher
-from rotorline.streaming.runner import Run, finish
+from rotorline.workspace import materialize, new_workspace
 
 log = logging.getLogger(__name__)
 
 
 def publish_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every valid line of the log files, and list the messages that the topic then holds."""
+    """Publish the log files to a new topic, and list the messages that it then holds.
+
+    Every line that is one JSON value, once white space is stripped from its ends, becomes one
+    unkeyed message. It is sent as it stands, so ``payload`` equals ``source_line``. Blank lines
+    are dropped, and invalid ones are kept aside without holding up the rest.
+    """
     work = new_workspace(spark, "publish")
     restore_files(Dataset(spark, data_dir).log_lines(), "file_id", f"{work}/logs")
     publisher = Publisher(spark, open_topic(spark, work, "telemetry"), f"{work}/publisher")
-    log.info("%s", publisher.publish_files(f"{work}/logs"))
+    counts = publisher.publish_files(f"{work}/logs")
+    log.info("published: %s", counts)
     text = F.col("payload").cast("string")
     return publisher.topic.read().select(
         restored_key("file_id"), text.alias("source_line"), text.alias("payload")
     )
 
 
-def publish_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish log files that arrive in two waves, then restart with nothing new; count per file."""
-    work = new_workspace(spark, "publish-incremental")
-    lines = Dataset(spark, data_dir).log_lines()
-    publisher = Publisher(spark, open_topic(spark, work, "telemetry"), f"{work}/publisher")
-    logs, run = f"{work}/logs", Run(f"{work}/checkpoint")
-
-    arrives_first = F.hash("file_id") < 0
-    for wave in (arrives_first, ~arrives_first):
-        restore_files(lines.where(wave), "file_id", logs)
-        finish(publisher.watch_folder(logs, run))
-    finish(publisher.watch_folder(logs, run))
-
-    file_id = restored_key("file_id")
-    counters = (F.sum(name).alias(name) for name in ("lines_read", "blank", "invalid"))
-    read = publisher.reports.read().groupBy(file_id).agg(*counters)
-    in_topic = publisher.topic.read().groupBy(file_id).agg(F.count("*").alias("published"))
-    return read.join(in_topic, "file_id", "left").fillna(0)
-
-
 def log_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the log files through an empty topic into an empty table, and return its rows."""
+    """Take the log files through a new topic into a new table, and return the table.
+
+    It has the 14 fields of every line that passed both the publisher and the loader, repeated
+    lines included. What either stage refused is kept with the reason, and counted.
+    """
     work = new_workspace(spark, "end-to-end")
     restore_files(Dataset(spark, data_dir).log_lines(), "file_id", f"{work}/logs")
-    topic = open_topic(spark, work, "telemetry")
-    flow = Flow(spark, f"{work}/logs", topic, f"{work}/readings", f"{work}/progress", FLEET_ZONE)
-    log.info("%s", flow.run())
-    return flow.table.read().select(*FIELDS)
+    topic, table = open_topic(spark, work, "telemetry"), EventTable(spark, f"{work}/readings")
+    counts = Flow(spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE).run()
+    log.info("records per stage: %s", counts)
+    return table.read().select(*FIELDS)
 
 
 def republish_undelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send again just the valid lines that were never acknowledged, and list them."""
+    """Send again just the valid lines that no run got acknowledged, and list them.
+
+    Publishing their whole files again would double all other lines. Each row says in how many
+    runs the line failed and with which error last; a line never reported has 0 and null.
+    """
     data = Dataset(spark, data_dir)
     lines = materialize(undelivered_lines(data.log_lines(), data.delivery_reports()))
     topic = open_topic(spark, new_workspace(spark, "republish"), "telemetry")
@@ -73,5 +67,9 @@ def republish_undelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def salvage_torn_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the whole events inside log lines that were glued together or cut off."""
+    """Recover the whole events inside log lines that were glued together or corrupted.
+
+    The publisher refuses such a line as a whole. Each row is one intact event with a turbine and
+    a time, with its file, its line and its place among that line's ``{...}`` fragments.
+    """
     return salvage_fragments(Dataset(spark, data_dir).lines_to_parse(), FLEET_ZONE)

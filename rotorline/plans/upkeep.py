@@ -7,49 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.maintenance import compaction, retention
+from rotorline.maintenance.cleaning import CleanTable
 from rotorline.maintenance.hourly_rollup import HourlyRollup
-from rotorline.operators.readings import (
-    clean_readings,
-    match_to_roster,
-    set_aside_readings,
-    without_replays,
-)
-from rotorline.schema import EVENT_SCHEMA, FLEET_ZONE, READING_SCHEMA
-from rotorline.session import new_workspace
+from rotorline.operators.copies import without_replays
+from rotorline.schema import READING_SCHEMA
 from rotorline.sources.dataset import Dataset
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.tables import AppendTable, Step
+from rotorline.workspace import new_workspace
 
 KEEP_RAW_FROM = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def remove_replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table without the copies that at-least-once loading left in it."""
-    table = AppendTable(spark, new_workspace(spark, "no-replays"), f"{READING_SCHEMA}, copies bigint")
+    """Write the table without the copies that at-least-once loading left in it.
+
+    Of rows equal in all 14 fields the first to arrive stays, with their number in ``copies``.
+    Corrections are no copies, and neither are rows without a turbine or a time.
+    """
+    schema = f"{READING_SCHEMA}, copies bigint"
+    table = AppendTable(spark, new_workspace(spark, "no-replays"), schema)
     table.append(without_replays(Dataset(spark, data_dir).readings()))
     return table.read()
 
 
 def clean_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table fit for analysis, and beside it the rows that were left out, with reasons."""
-    data, work = Dataset(spark, data_dir), new_workspace(spark, "clean")
-    clean_schema = f"id bigint, site_id bigint, {EVENT_SCHEMA}, masked_count int"
-    clean = AppendTable(spark, f"{work}/readings", clean_schema)
-    set_aside = AppendTable(spark, f"{work}/set_aside", f"{READING_SCHEMA}, reason string")
-    matched = match_to_roster(data.readings(), data.roster())
-    clean.append(clean_readings(matched, data.domains()))
-    set_aside.append(set_aside_readings(matched, clean.read()))
-    return clean.read()
+    """Write a table fit for analysis, and beside it the rows that were left out, with reasons.
+
+    Ids are matched to the roster whatever their ASCII case and outer spaces. Of each turbine and
+    time the last row stays. Values out of range become null and are counted in ``masked_count``.
+    """
+    data, table = Dataset(spark, data_dir), CleanTable(spark, new_workspace(spark, "clean"))
+    table.write(data.readings(), data.roster(), data.domains())
+    return table.read()
 
 
 def compact_readings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the table in four batches by arrival, compact after every second one; sum up each day."""
-    readings, work = Dataset(spark, data_dir).readings(), new_workspace(spark, "compact")
+    """Move the table, in batches by arrival, into one partitioned by day and sorted by turbine.
+
+    Batches land as a loader leaves them and are compacted two at a time, so late rows join days
+    that are already written. The result sums up each day; rows without a time share a null day.
+    """
+    work = new_workspace(spark, "compact")
     landing = AppendTable(spark, f"{work}/landing", READING_SCHEMA)
     table = compaction.daily_table(spark, f"{work}/readings")
-    quartiles = readings.agg(F.percentile_approx("id", [0.25, 0.5, 0.75], 100)).first()[0] or [0] * 3
-    for number, (low, high) in enumerate(pairwise([None, *quartiles, None])):
-        batch = readings if low is None else readings.where(F.col("id") > low)
-        landing.append(batch if high is None else batch.where(F.col("id") <= high), Step("load", number))
+    for number, batch in enumerate(_by_arrival(Dataset(spark, data_dir).readings(), batches=4)):
+        landing.append(batch, Step("load", number))
         if number % 2:
             compaction.compact(landing, table)
     return compaction.day_census(table)
@@ -58,20 +60,35 @@ def compact_readings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_downsample(
     spark: SparkSession, data_dir: str, cutoff: datetime = KEEP_RAW_FROM
 ) -> DataFrame:
-    """Replace the readings before ``cutoff`` with hourly summaries; return power across both tiers."""
+    """Replace the readings before ``cutoff`` with hourly summaries, to bound the table's size.
+
+    The result has rows and in-range power per turbine and hour. Its ``tier`` says whether the
+    figures come from the archive or from the rows that stayed raw.
+    """
     data, work = Dataset(spark, data_dir), new_workspace(spark, "retention")
     domains = data.domains()
     raw = compaction.daily_table(spark, f"{work}/readings")
-    raw.merge(compaction.with_event_day(data.readings()), Step("copy", 0))
+    raw.merge(compaction.with_event_day(data.readings()))
     archive = retention.archive_table(spark, f"{work}/archive")
     retention.apply_retention(raw, archive, cutoff, domains)
     return retention.hourly_power(raw, archive, domains)
 
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build an hourly rollup of the table, then refresh the hours that the topic's events touch."""
+    """Build an hourly rollup of the table, then refresh the hours that the topic's events touch.
+
+    Copies of a reading count once, within and across both sources, so the figures equal those of
+    a full rebuild. ``status`` says whether an hour is new, has changed or is the same.
+    """
     data = Dataset(spark, data_dir)
     rollup = HourlyRollup(spark, new_workspace(spark, "hourly-rollup"), data.domains())
     rollup.build(data.readings())
     rollup.refresh(data.readings(), data.events())
     return rollup.read()
+
+
+def _by_arrival(readings: DataFrame, batches: int) -> list[DataFrame]:
+    """All readings, cut into equally wide ranges of ids."""
+    least, greatest = readings.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
+    edges = [least + (greatest + 1 - least) * no // batches for no in range(batches + 1)]
+    return [readings.where(F.col("id").between(low, high - 1)) for low, high in pairwise(edges)]

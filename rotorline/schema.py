@@ -23,6 +23,9 @@ METRICS = FIELDS[1:-1]
 ANGLES = ("nacelle_position", "wind_direction")
 COMPONENT_TEMPERATURES = ("bearing_temp", "gearbox_sump_temp", "gear_temp", "generator_temp")
 
+# Readings of the same moment are versions of one another: replays or corrections.
+MOMENT = ("turbine_id", "ts")
+
 # What identifies a message in the topic, and the order in which messages arrived.
 POSITION = ("partition_no", "msg_offset")
 ARRIVAL = ("broker_ts", *POSITION)

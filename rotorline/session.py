@@ -1,15 +1,15 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and two helpers for getting the most out of its cores and memory."""
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these settings; they only make jobs faster.
-_TUNING = {
+# No result depends on these settings, so jobs can also run in a session made elsewhere.
+_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has the statistics by which scans skip other times.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -20,46 +20,18 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("rotorline").config(map={**_TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName("rotorline").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rotorline-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small scan out to all cores by unique ``keys``, ahead of costly work on each row.
 
-    Later steps read only the columns they need, and Spark knows the table's true size when it
-    decides whether to broadcast it or to shuffle.
+    Spark cuts a small input into one split per core, but if it is a single Parquet row group,
+    one of those splits gets every row. A scan with more splits than cores is left as it is.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """A scan of few files dealt out to all cores, ahead of costly parsing. A large one stays as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

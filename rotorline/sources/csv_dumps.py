@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions.text import matches
-from rotorline.operators.dump_records import BAD, GOOD, HEADER, parse_records, render_records
+from rotorline.operators.dump_records import (
+    BAD,
+    GOOD,
+    HEADER,
+    parse_records,
+    render_records,
+    without_good_lines,
+)
+from rotorline.operators.log_lines import has_verdict
 from rotorline.session import cached
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.text_files import read_lines
 
 CRLF = "\r\n"
@@ -15,7 +23,7 @@ _ROWS_PER_TASK = 1 << 33
 
 
 def write_dump(readings: DataFrame, folder: str, zone: str) -> None:
-    """Write a new folder of dump files, each with a header and ascending ids. Nothing is shuffled."""
+    """Write a new folder of dump files, one per task, each with a header and ascending ids."""
     lines = render_records(readings.sortWithinPartitions("id"), zone)
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     header = F.when(opens_file, HEADER + CRLF).otherwise("")
@@ -49,10 +57,9 @@ def import_records(
     records: DataFrame, table: AppendTable, quarantine: AppendTable, step: Step
 ) -> None:
     """Store the good records of ``read_dump`` in ``table`` and the bad lines in ``quarantine``."""
-    verdict = F.col("verdict")
-    with cached(records.withColumn("line", F.when(verdict == BAD, F.col("line")))) as records:
-        quarantine.append(records.where(verdict == BAD), step)
-        table.append(records.where(verdict == GOOD), step)
+    with cached(without_good_lines(records)) as records:
+        quarantine.append(records.where(has_verdict(BAD)), step)
+        table.append(records.where(has_verdict(GOOD)), step)
 
 
 def _rejoin(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.operators.domains import Domains
+from rotorline.operators.dump_records import parse_records
 from rotorline.operators.events import accepted_events
+from rotorline.operators.log_lines import logged_events
 from rotorline.schema import FLEET_ZONE, MESSAGE_SCHEMA, POSITION, READING_SCHEMA
 from rotorline.session import spread
 from rotorline.sources.topics import FolderTopic
+from rotorline.workspace import read_lookup
+
+EXPORT_LINE_SCHEMA = "export_id bigint, line_no bigint, line string"
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,10 @@ class Dataset:
         """The same lines, on enough tasks to keep all cores busy."""
         return spread(self.log_lines(), "file_id", "line_no")
 
+    def logged_events(self) -> DataFrame:
+        """The lines that pass both the publisher and the loader, with their typed fields."""
+        return logged_events(self.lines_to_parse(), FLEET_ZONE)
+
     def messages(self) -> DataFrame:
         """The messages kept in the topic."""
         return self._table("topic_messages", MESSAGE_SCHEMA)
@@ -72,11 +81,16 @@ class Dataset:
 
     def export_lines(self) -> DataFrame:
         """The lines of old CSV dumps of the table."""
-        return self._table("export_lines", "export_id bigint, line_no bigint, line string")
+        return self._table("export_lines", EXPORT_LINE_SCHEMA)
+
+    def dump_records(self) -> DataFrame:
+        """The same lines, each with its verdict and typed values."""
+        return parse_records(spread(self.export_lines(), "export_id", "line_no"))
 
     def roster(self) -> DataFrame:
-        """The turbines that ought to report, and their sites."""
-        return self._table("turbine_roster", "turbine_id string, site_id bigint")
+        """The turbines that ought to report, and their sites. Joins broadcast it if it is small."""
+        path = f"{self.path}/turbine_roster.parquet"
+        return read_lookup(self.spark, path, "turbine_id string, site_id bigint")
 
     def domains(self) -> Domains:
         """The declared range of every metric."""

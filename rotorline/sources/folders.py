@@ -1,10 +1,18 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
-_IDENTITY = "_identity-"
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def file_batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """File stream options that work a backlog off in batches which the cluster can cache."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
 class Folder:
@@ -22,22 +30,35 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._at("."))
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self.holds(".")
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._at(".")).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether there is an entry at the relative path ``name``."""
         return self._files.exists(self._at(name))
 
     def names(self, inside: str = ".", prefix: str = "") -> list[str]:
-        """The entries of a subfolder whose names start with ``prefix``."""
+        """The entries of a subfolder whose names start with ``prefix``; none if it is missing."""
+        if not self.holds(inside):
+            return []
         entries = self._files.listStatus(self._at(inside))
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def remember(self, key: str, value: str) -> str:
+        """The value that the folder was first given for ``key``, kept as a hidden folder's name."""
+        if not self.names(f"_{key}"):
+            self._files.mkdirs(self._at(f"_{key}/{value}"))
+        return self.names(f"_{key}")[0]
+
     def identity(self) -> str:
-        """A random name that the folder is given on first use and keeps for as long as it exists."""
-        self.create()
-        if not self.names(prefix=_IDENTITY):
-            self.write_text(f"{_IDENTITY}{uuid.uuid4().hex}", "")
-        return self.names(prefix=_IDENTITY)[0].removeprefix(_IDENTITY)
+        """A random name that the folder is given on first use, and keeps."""
+        return self.remember("identity", uuid.uuid4().hex)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
@@ -45,7 +66,7 @@ class Folder:
         self._files.mkdirs(target.getParent())
         renamed = not self.holds(new_name) and self._files.rename(self._at(name), target)
         # If the name was taken at the last moment, Hadoop moves the entry below it instead.
-        if not renamed or self.holds(f"{new_name}/{name}"):
+        if not renamed or self.holds(f"{new_name}/{posixpath.basename(name)}"):
             raise FileExistsError(f"{self.path}/{new_name} is taken or cannot be written")
 
     def read_text(self, name: str) -> str:

@@ -4,18 +4,14 @@ A line belongs to the stretch of bytes in which its line feed lies. A file's siz
 all the position there is to save: a line cut off by it belongs to the next stretch.
 """
 
-import sys
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 POSITIONS_SCHEMA = "source string, position bigint"
 
 _CHUNK_BYTES = 16 << 20
@@ -25,7 +21,7 @@ _LOOK_BACK_BYTES = 4 << 10
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The (source, position) of the present end of every file at ``path``. No content is read."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source"), F.col("length").alias("position"))
+    return files.selectExpr("_metadata.file_path AS source", "length AS position")
 
 
 def lines_between(starts: DataFrame, ends: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
@@ -41,11 +37,10 @@ def lines_between(starts: DataFrame, ends: DataFrame, chunk_bytes: int = _CHUNK_
         .where(saved < end)
     )
     chunks = grown.withColumn("start", F.explode(F.sequence(saved, end - 1, F.lit(chunk_bytes))))
-    chunks = chunks.select("source", "start", F.least(F.col("start") + chunk_bytes, end).alias("end"))
+    chunk_end = F.least(F.col("start") + chunk_bytes, end)
+    chunks = chunks.select("source", "start", chunk_end.alias("end"))
     tasks = ends.sparkSession.sparkContext.defaultParallelism
-    lines = chunks.repartition(tasks, "source", "start").mapInArrow(
-        _read_chunks, "source string, line binary"
-    )
+    lines = chunks.repartition(tasks).mapInArrow(_read_chunks, "source string, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 

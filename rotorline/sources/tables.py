@@ -1,8 +1,9 @@
-"""Parquet tables that a job can write to again after a crash without doubling or losing rows.
+"""Parquet folders that a job can write to again after a crash without doubling or losing rows.
 
-Spark writes each change to a hidden folder, and one rename makes it visible. Like Spark's own
-streaming checkpoints, this needs a file system with atomic renames. Stored files are never
-overwritten or removed.
+Spark's own save modes cannot promise that: a retried append stores its rows twice, and an
+overwrite deletes before it commits. So Spark writes each change to a hidden folder, and a rename
+makes it visible. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+Stored files are never overwritten or removed.
 """
 
 import json
@@ -34,57 +35,57 @@ class Step(NamedTuple):
         """A step that is no retry of any other."""
         return cls(f"{purpose}-{uuid.uuid4().hex}", 0)
 
+    @property
+    def folder_name(self) -> str:
+        """The name of the folder that holds the step's rows."""
+        return f"step={self.writer}-{self.number}"
 
-class _ParquetTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ):
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: which version wrote each partition, and each writer's last step."""
+
+    number: int
+    partitions: Mapping[str, int]
+    progress: Mapping[str, int]
+
+    def includes(self, step: Step) -> bool:
+        """Whether the step's rows are part of this version."""
+        return step.number <= self.progress.get(step.writer, -1)
+
+    def next_step(self, writer: str) -> Step:
+        """The step after the writer's last included one."""
+        return Step(writer, self.progress.get(writer, -1) + 1)
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.partition_by = partition_by
-        self.sort_by = sort_by
         self.folder = Folder(spark, path)
-        self.folder.create()
-
-    def partitions_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in, as their values read in folder names."""
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return [row[0] for row in rows.select(self.partition_by).distinct().select(value).collect()]
 
-    def _write_hidden(self, rows: DataFrame) -> str:
+    def _write_hidden(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"_pending-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self.columns)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=self.partition_by)
+        writer = rows.selectExpr(*self.columns).write
+        writer.parquet(f"{self.folder.path}/{name}", partitionBy=partition_by)
         return name
 
     def _read(self, subfolders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for name in subfolders]
         if not paths:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>))")
+            no_rows = f"SELECT CAST(NULL AS struct<{self.schema}>) AS row LIMIT 0"
+            return self.spark.sql(no_rows).select("row.*")
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).selectExpr(*self.columns)
 
 
-class AppendTable(_ParquetTable):
+class AppendTable(_Table):
     """A table that only grows, by one folder per step. ``spark.read.parquet`` can read it too."""
 
-    @staticmethod
-    def _subfolder(step: Step) -> str:
-        return f"step={step.writer}-{step.number}"
-
     def holds(self, step: Step) -> bool:
         """Whether the step's rows are stored."""
-        return self.folder.holds(self._subfolder(step))
+        return self.folder.holds(step.folder_name)
 
     def steps(self) -> list[Step]:
         """All stored steps, by writer and number."""
@@ -101,20 +102,16 @@ class AppendTable(_ParquetTable):
         """Store the table's columns of all ``rows``, or nothing if the step is already stored."""
         step = step or Step.one_off("append")
         if not self.holds(step):
-            self.folder.rename(self._write_hidden(rows), self._subfolder(step))
+            self.folder.rename(self._write_hidden(rows), step.folder_name)
 
     def read(self, steps: Iterable[Step] | None = None) -> DataFrame:
         """All rows, or those of some steps."""
-        return self._read([""] if steps is None else map(self._subfolder, steps))
-
-
-class VersionedTable(_ParquetTable):
-    """A partitioned table in which a write replaces some partitions, all of them or none.
+        if steps is None:
+            return self._read([""] if self.folder.exists() else [])
+        return self._read(step.folder_name for step in steps)
 
-    Each write makes a version: a folder with the partitions it wrote and a list of the earlier
-    folders that hold the others. Readers of an older version are never disturbed.
-    """
 
+class _PartitionedTable(_Table):
     def __init__(
         self,
         spark: SparkSession,
@@ -123,30 +120,72 @@ class VersionedTable(_ParquetTable):
         partition_by: str,
         sort_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, partition_by, sort_by)
-        self._newest_seen = max(self._version_numbers(), default=0)
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+        self.sort_by = sort_by
+        if self.folder.remember("partitioned_by", partition_by) != partition_by:
+            raise ValueError(f"the table at {path} is not partitioned by {partition_by}")
 
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removeprefix("version=")) for name in self.folder.names(prefix="version=")]
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, as their values read in folder names."""
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return [row[0] for row in rows.select(self.partition_by).distinct().select(value).collect()]
+
+    def _write_partitions(self, rows: DataFrame) -> str:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = rows.selectExpr(*self.columns).hint("rebalance", self.partition_by)
+        rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        return self._write_hidden(rows, self.partition_by)
 
     def _partitions_at(self, subfolder: str) -> list[str]:
-        prefix = f"{self.partition_by}="
+        prefix = self._folder_name("")
         return [name.removeprefix(prefix) for name in self.folder.names(subfolder, prefix)]
 
-    def _subfolder(self, number: int, partition: str) -> str:
-        return f"version={number}/{self.partition_by}={partition}"
+    def _folder_name(self, partition: str) -> str:
+        return f"{self.partition_by}={partition}"
+
+
+class PartitionedAppendTable(_PartitionedTable):
+    """A table that only grows, and of which one partition can be read without listing the others.
+
+    A step shows up partition by partition, and a retry adds just those that it had not reached.
+    """
+
+    def append(self, rows: DataFrame, step: Step) -> None:
+        """Store the table's columns of all ``rows``, once."""
+        hidden = self._write_partitions(rows)
+        for name in map(self._folder_name, self._partitions_at(hidden)):
+            if not self.folder.holds(f"{name}/{step.folder_name}"):
+                self.folder.rename(f"{hidden}/{name}", f"{name}/{step.folder_name}")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
+        if partitions is None:
+            return self._read([""])
+        return self._read(filter(self.folder.holds, map(self._folder_name, partitions)))
+
+
+class VersionedTable(_PartitionedTable):
+    """A table in which a write replaces some partitions, all of them or none.
+
+    Each write makes a version: a folder with the partitions it wrote and a list of the earlier
+    folders that hold the others. Readers of an older version are never disturbed.
+    """
 
-    def current(self) -> "Version":
+    _newest_seen = 0
+
+    def current(self) -> Version:
         """The newest version."""
-        while self.folder.holds(f"version={self._newest_seen + 1}"):
-            self._newest_seen += 1
-        number = self._newest_seen
+        number = self._newest_seen or max(self._version_numbers(), default=0)
+        while self.folder.holds(f"version={number + 1}"):
+            number += 1
+        self._newest_seen = number
         if number == 0:
             return Version(0, {}, {})
         return Version(number, **json.loads(self.folder.read_text(f"version={number}/_index.json")))
 
     def read(
-        self, partitions: Collection[str] | None = None, version: "Version | None" = None
+        self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """All rows, or those of some partitions, in the given or else the newest version."""
         homes = (version or self.current()).partitions
@@ -154,13 +193,13 @@ class VersionedTable(_ParquetTable):
         return self._read(self._subfolder(homes[name], name) for name in sorted(wanted))
 
     def replace(
-        self, base: "Version", partitions: Collection[str], rows: DataFrame, *steps: Step
+        self, base: Version, partitions: Collection[str], rows: DataFrame, *steps: Step
     ) -> None:
         """Make the version after ``base``: ``partitions`` are dropped and ``rows`` are written.
 
         A partition that gets rows is replaced too. Fails if ``base`` is no longer the newest.
         """
-        hidden, number = self._write_hidden(rows), base.number + 1
+        hidden, number = self._write_partitions(rows), base.number + 1
         homes = {name: base.partitions[name] for name in base.partitions.keys() - partitions}
         homes |= dict.fromkeys(self._partitions_at(hidden), number)
         index = {"partitions": homes, "progress": {**base.progress, **dict(sorted(steps))}}
@@ -168,23 +207,18 @@ class VersionedTable(_ParquetTable):
         self.folder.rename(hidden, f"version={number}")
 
     def merge(
-        self,
-        rows: DataFrame,
-        step: Step,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, *steps: Step, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Add ``rows`` once, rewriting only the partitions they fall in.
+        """Add the rows of ``steps`` once, rewriting only the partitions they fall in.
 
         ``combine`` gets the stored and the new rows together and returns what is to be stored.
         """
         base = self.current()
-        if base.includes(step):
+        if steps and all(map(base.includes, steps)):
             return
         touched = self.partitions_in(rows) if base.partitions else []
-        together = rows.selectExpr(*self.columns)
-        if touched:
-            together = together.unionByName(self.read(touched, base))
-        self.replace(base, touched, combine(together) if combine else together, step)
+        together = rows.selectExpr(*self.columns).union(self.read(touched, base))
+        self.replace(base, touched, combine(together) if combine else together, *steps)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version no longer uses, for the storage's expiry policy."""
@@ -196,19 +230,8 @@ class VersionedTable(_ParquetTable):
             if number < current.number and current.partitions.get(partition) != number
         ]
 
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in self.folder.names(prefix="version=")]
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: which version wrote each partition, and each writer's last step."""
-
-    number: int
-    partitions: Mapping[str, int]
-    progress: Mapping[str, int]
-
-    def includes(self, step: Step) -> bool:
-        """Whether the step's rows are part of this version."""
-        return step.number <= self.progress.get(step.writer, -1)
-
-    def next_step(self, writer: str) -> Step:
-        """The step after the writer's last included one."""
-        return Step(writer, self.progress.get(writer, -1) + 1)
+    def _subfolder(self, number: int, partition: str) -> str:
+        return f"version={number}/{self._folder_name(partition)}"

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions.text import BYTE_ORDER_MARK
-from rotorline.operators.events import event_json, has_usual_layout
-from rotorline.schema import EVENT_KEYS, METRICS
-from rotorline.sources.topics import file_batch_limit
+from rotorline.operators.events import JSON_FIELDS, event_json
+from rotorline.schema import METRICS
+from rotorline.sources.folders import file_batch_limit
+
+LINE_SCHEMA = "source string, line string"
 
 # A restored file rolls over into a further part every 2 ** 18 line numbers, about 100 MB.
 _PART_BITS = 18
@@ -34,13 +36,12 @@ def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:
 
 def read_written_log(spark: SparkSession, folder: str) -> DataFrame:
     """What the lines that ``append_to_log`` wrote say, times as text, and their number of keys."""
-    schema = ", ".join(
-        f"{key} {'double' if name in METRICS else 'string'}" for name, key in EVENT_KEYS.items()
+    events = read_lines(spark, folder).select(
+        F.size(F.json_object_keys("line")).alias("keys"),
+        F.from_json("line", ", ".join(JSON_FIELDS)).alias("event"),
     )
-    line = F.col("line")
-    keys = F.when(has_usual_layout(line), len(EVENT_KEYS)).otherwise(F.size(F.json_object_keys(line)))
-    events = read_lines(spark, folder).select(keys.alias("keys"), F.from_json(line, schema).alias("e"))
-    return events.select("keys", "e.*").toDF("key_count", "turbine_id", *METRICS, "timestamp_text")
+    names = ["key_count", "turbine_id", *METRICS, "timestamp_text"]
+    return events.select("keys", "event.*").toDF(*names)
 
 
 def part_no() -> Column:

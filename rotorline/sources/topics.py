@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.schema import MESSAGE_SCHEMA
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.folders import Folder, file_batch_limit
+from rotorline.sources.tables import AppendTable, Step
 
 # ``source`` is a message header that names the log file a message came from.
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, source string"
@@ -17,24 +18,25 @@ TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, source string"
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 _OFFSETS_PER_STEP = 1 << 33
-_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class Topic(ABC):
     """A partitioned sequence of messages with the columns of ``TOPIC_SCHEMA``."""
 
-    def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream, from ``start_offsets`` or else each partition's earliest."""
-        messages = self._open_stream(start_offsets or {})
-        if not start_offsets:
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
+        """The messages as a stream, from each partition's earliest.
+
+        Rows of (partition_no, start_offset) in ``starts`` let their partitions begin later.
+        """
+        messages = self._open_stream(starts)
+        if starts is None:
             return messages
-        pairs = ", ".join(f"{int(no)}L, {int(offset)}L" for no, offset in start_offsets.items())
-        start = F.try_element_at(F.expr(f"map({pairs})"), "partition_no")
-        return messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
+        reached = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+        return messages.join(starts, "partition_no", "left").where(reached).drop("start_offset")
 
     @abstractmethod
-    def _open_stream(self, start_offsets: Mapping[int, int]) -> DataFrame:
-        """A stream that begins at or before ``start_offsets``."""
+    def _open_stream(self, starts: DataFrame | None) -> DataFrame:
+        """A stream that begins at or before ``starts``."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,13 +51,6 @@ class Topic(ABC):
         """Fill an empty topic with rows of (partition_no, msg_offset, msg_key, payload)."""
 
 
-def file_batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """File stream options that work a backlog off in batches which the cluster can cache."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-
-
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic kept as Parquet files at ``root/name``, for one publisher at a time.
@@ -73,11 +68,11 @@ class FolderTopic(Topic):
         """Where the messages are."""
         return f"{self.root}/{self.name}"
 
-    def create(self) -> AppendTable:
-        """Make the topic unless it exists, and return the table behind it."""
+    @property
+    def _table(self) -> AppendTable:
         return AppendTable(self.spark, self.path, TOPIC_SCHEMA)
 
-    def _open_stream(self, start_offsets: Mapping[int, int]) -> DataFrame:
+    def _open_stream(self, starts: DataFrame | None) -> DataFrame:
         limit = file_batch_limit(self.spark, self.files_per_batch)
         reader = self.spark.readStream.schema(TOPIC_SCHEMA).options(**limit)
         # As a pattern, the name may match a single file; as a path it would have to be a folder.
@@ -87,7 +82,7 @@ class FolderTopic(Topic):
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, step: Step) -> None:
-        first_offset = len(self.create().steps()) * _OFFSETS_PER_STEP
+        first_offset = len(self._table.steps()) * _OFFSETS_PER_STEP
         placed = messages.withColumns(
             {
                 "partition_no": F.spark_partition_id(),
@@ -98,7 +93,7 @@ class FolderTopic(Topic):
         self._store(placed, step)
 
     def publish_in_order(self, messages: DataFrame, step: Step) -> None:
-        if set(self.create().steps()) - {step}:
+        if set(self._table.steps()) - {step}:
             raise ValueError(f"the topic at {self.path} is not empty")
         self._store(messages.withColumn("source", F.lit(None)), step)
 
@@ -112,7 +107,7 @@ class FolderTopic(Topic):
             F.current_timestamp().alias("broker_ts"),
             F.col("source").cast("string"),
         )
-        self.create().append(rows, step)
+        self._table.append(rows, step)
 
 
 @dataclass(frozen=True)
@@ -131,19 +126,20 @@ class KafkaTopic(Topic):
     messages_per_batch: int = 50_000_000
     partition_count: int | None = None
 
-    def read_options(self, start_offsets: Mapping[int, int]) -> dict[str, str]:
+    def read_options(self, starts: DataFrame | None = None) -> dict[str, str]:
         """Connector options for reading. A large partition is split over several tasks."""
         start = "earliest"
-        if start_offsets and self.partition_count:
-            partitions = range(self.partition_count)
-            offsets = {no: start_offsets.get(no, _KAFKA_EARLIEST) for no in partitions}
+        if starts is not None and self.partition_count:
+            known = starts.where(F.col("partition_no").between(0, self.partition_count - 1))
+            offsets = dict.fromkeys(range(self.partition_count), _KAFKA_EARLIEST)
+            offsets |= {row.partition_no: row.start_offset for row in known.collect()}
             start = json.dumps({self.name: offsets})
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -193,12 +189,12 @@ class KafkaTopic(Topic):
             )
         )
 
-    def _open_stream(self, start_offsets: Mapping[int, int]) -> DataFrame:
+    def _open_stream(self, starts: DataFrame | None) -> DataFrame:
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return self.from_records(reader.load(format="kafka", **self.read_options(start_offsets)))
+        return self.from_records(reader.load(format="kafka", **self.read_options(starts)))
 
     def read(self) -> DataFrame:
-        return self.from_records(self.spark.read.load(format="kafka", **self.read_options({})))
+        return self.from_records(self.spark.read.load(format="kafka", **self.read_options()))
 
     def publish(self, messages: DataFrame, step: Step) -> None:
         self._send(self.unkeyed_records(messages))
@@ -217,5 +213,5 @@ def open_topic(
     if broker.startswith(_KAFKA_SCHEME):
         return KafkaTopic(spark, broker.removeprefix(_KAFKA_SCHEME), name, kafka_options or {})
     topic = FolderTopic(spark, broker.rstrip("/"), name)
-    topic.create()
+    Folder(spark, topic.path).create()
     return topic

@@ -3,37 +3,51 @@
 It has a checkpoint of its own and touches neither the loader's position nor its tables.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorline.operators.payloads import describe_messages
-from rotorline.schema import POSITION_SCHEMA
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.functions.text import decode_utf8
+from rotorline.operators.events import payload_size
+from rotorline.schema import POSITION, POSITION_SCHEMA
+from rotorline.sources.tables import AppendTable, Step
 from rotorline.streaming.runner import Run, Store
 
 
+def describe_messages(messages: DataFrame) -> DataFrame:
+    """Every message as uncut text, or the reason why it has none. JSON validity plays no part."""
+    rows = messages.withColumn("message_text", decode_utf8(F.col("payload")))
+    outcome = (
+        F.when(F.col("payload").isNull(), "no_payload")
+        .when(F.col("message_text").isNull(), "not_utf8")
+        .otherwise("text")
+    )
+    return rows.select(
+        *POSITION, payload_size().alias("payload_bytes"), outcome.alias("outcome"), "message_text"
+    )
+
+
+def start_checker(messages: DataFrame, output: Store, run: Run) -> StreamingQuery:
+    """Describe a stream of messages to ``output``: a ``console``, or a table's ``append``."""
+    return run.start(describe_messages(messages), output)
+
+
 def checked_table(spark: SparkSession, path: str) -> AppendTable:
-    """A table of every checked message as text."""
+    """A table that keeps every checked message."""
     columns = "payload_bytes bigint, outcome string, message_text string"
     return AppendTable(spark, path, f"{POSITION_SCHEMA}, {columns}")
 
 
-def console(rows_per_batch: int = 1000, write: Callable[[str], None] = print) -> Store:
+def console(rows_per_batch: int = 1000) -> Store:
     """A view that prints messages uncut, and says how many more a large batch held."""
 
     def show(checked: DataFrame, step: Step) -> None:
         rows = checked.head(rows_per_batch + 1)
         for row in rows[:rows_per_batch]:
             text = row.message_text if row.outcome == "text" else f"<{row.outcome}>"
-            write(f"{row.partition_no}:{row.msg_offset} {text}")
+            print(f"{row.partition_no}:{row.msg_offset} {text}", flush=True)
         if len(rows) > rows_per_batch:
-            write(f"... and {checked.count() - rows_per_batch} more in batch {step.number}")
+            more = checked.count() - rows_per_batch
+            print(f"... and {more} more in batch {step.number}", flush=True)
 
     return show
-
-
-def start_checker(messages: DataFrame, output: Store, run: Run) -> StreamingQuery:
-    """Decode a stream of messages into ``output``: a ``console`` or a checked table's ``append``."""
-    return run.start(describe_messages(messages), output)

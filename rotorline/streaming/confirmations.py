@@ -5,15 +5,16 @@ would miss a partner read after that. Here a report is stored at once, as unconf
 and changes when its message turns up.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorline.functions import clock
 from rotorline.schema import ARRIVAL, POSITION, POSITION_SCHEMA
 from rotorline.session import cached
-from rotorline.sources.lake import AppendTable, Step, VersionedTable
+from rotorline.sources.tables import PartitionedAppendTable, Step, VersionedTable
 from rotorline.streaming.runner import Run
+from rotorline.streaming.slices import DAILY, TimeSlices
 
 _SEND = ("run_id", "file_id", "line_no")
 _REPORT = (*_SEND, *POSITION, "report_ts")
@@ -22,13 +23,14 @@ _REPORT = (*_SEND, *POSITION, "report_ts")
 class DeliveryConfirmations:
     """Confirms a report by a message at its position within ``tolerance`` seconds of it."""
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: int = 300):
-        stamp = f"{POSITION_SCHEMA}, broker_ts timestamp"
-        report = "run_id bigint, file_id bigint, line_no bigint, report_ts timestamp"
-        self.arrivals = AppendTable(spark, f"{path}/arrivals", f"{stamp}, day date", "day", POSITION)
-        self.outcomes = VersionedTable(
-            spark, f"{path}/outcomes", f"{report}, {stamp}, day date", "day", _SEND
-        )
+    def __init__(
+        self, spark: SparkSession, path: str, slices: TimeSlices = DAILY, tolerance: int = 300
+    ):
+        arrival = slices.extend(f"{POSITION_SCHEMA}, broker_ts timestamp")
+        outcome = f"run_id bigint, file_id bigint, line_no bigint, report_ts timestamp, {arrival}"
+        self.arrivals = PartitionedAppendTable(spark, f"{path}/arrivals", arrival, slices.column)
+        self.outcomes = VersionedTable(spark, f"{path}/outcomes", outcome, slices.column, _SEND)
+        self.slices = slices
         self.tolerance = tolerance
 
     def start(self, reports: DataFrame, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -46,26 +48,29 @@ class DeliveryConfirmations:
         base = self.outcomes.current()
         if base.includes(step):
             return
+        is_message = F.col("broker_ts").isNotNull()
         with cached(batch):
-            is_message = F.col("broker_ts").isNotNull()
-            arrivals = batch.where(is_message).withColumn("day", clock.utc_day("broker_ts"))
-            self.arrivals.append(arrivals, step)
-            days = self._days_near(batch, F.coalesce("broker_ts", "report_ts"))
-            reports = batch.where(~is_message).select(*_REPORT)
-            reports = reports.union(self.outcomes.read(days, base).select(*_REPORT))
-            self.outcomes.replace(base, days, self._match(reports), step)
+            self.arrivals.append(self.slices.assign(batch.where(is_message), "broker_ts"), step)
+            near = self._slices_near(batch)
+            stored = self.outcomes.read(near, base).drop(self.slices.column)
+            reports = stored.unionByName(batch.where(~is_message))
+            self.outcomes.replace(base, near, self._match(reports, self.arrivals.read(near)), step)
+
+    def _slices_near(self, batch: DataFrame) -> list[str]:
+        """The slices in which a row of the batch can have its partner."""
+        ts = F.coalesce("broker_ts", "report_ts")
+        first = self.slices.of(clock.shift(ts, -self.tolerance))
+        last = self.slices.of(clock.shift(ts, self.tolerance))
+        near = batch.select(F.explode(F.sequence(first, last)).alias(self.slices.column))
+        return self.outcomes.partitions_in(near)
 
-    def _match(self, reports: DataFrame) -> DataFrame:
-        days = self._days_near(reports, F.col("report_ts"))
-        arrivals = self.arrivals.read().where(F.col("day").cast("string").isin(days)).drop("day")
+    def _match(self, reports: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Each report once. One that was confirmed before stays so."""
         in_time = F.abs(clock.seconds_between("report_ts", "broker_ts")) <= self.tolerance
-        return (
-            reports.distinct()
-            .join(arrivals, list(POSITION), "left")
-            .withColumn("broker_ts", F.when(in_time, F.col("broker_ts")))
-            .withColumn("day", clock.utc_day("report_ts"))
+        outcomes = (
+            reports.groupBy(*_REPORT)
+            .agg(F.max("broker_ts").alias("known"))
+            .join(arrivals.select(*ARRIVAL), list(POSITION), "left")
+            .withColumn("broker_ts", F.coalesce("known", F.when(in_time, F.col("broker_ts"))))
         )
-
-    def _days_near(self, rows: DataFrame, ts: Column) -> list[str]:
-        first, last = (clock.utc_day(clock.shift(ts, s)) for s in (-self.tolerance, self.tolerance))
-        return self.outcomes.partitions_in(rows.select(F.explode(F.sequence(first, last)).alias("day")))
+        return self.slices.assign(outcomes, "report_ts")

@@ -6,36 +6,41 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from rotorline.sources.topics import Topic
-from rotorline.streaming.loader import Loader, event_table, quarantine_table
+from rotorline.streaming.loader import Loader, Quarantine, Target
 from rotorline.streaming.publisher import Publisher
 from rotorline.streaming.runner import Run, finish
 
 
 class Flow:
-    """A publisher and a loader on one topic. Positions and bad records are kept in ``progress``."""
+    """A publisher and a loader on one topic. Positions and bad records are kept in ``state``."""
 
     def __init__(
-        self, spark: SparkSession, log_folder: str, topic: Topic, table: str, progress: str, zone: str
+        self,
+        spark: SparkSession,
+        log_folder: str,
+        topic: Topic,
+        target: Target,
+        state: str,
+        zone: str,
     ):
         self.log_folder = log_folder
         self.topic = topic
-        self.progress = progress
-        self.table = event_table(spark, table)
-        self.publisher = Publisher(spark, topic, f"{progress}/publisher")
-        self.loader = Loader(self.table, quarantine_table(spark, f"{progress}/quarantine"), zone)
+        self.state = state
+        self.publisher = Publisher(spark, topic, f"{state}/publisher")
+        self.loader = Loader(target, Quarantine(spark, f"{state}/loader/quarantine"), zone)
 
     def run(
         self, poll_seconds: float | None = None, stop: threading.Event | None = None
     ) -> dict[str, int]:
         """Drain both stages, or keep them running until ``stop``. Returns the counts so far."""
         publishing = self.publisher.watch_folder(
-            self.log_folder, Run(f"{self.progress}/publisher/checkpoint", poll_seconds)
+            self.log_folder, Run(f"{self.state}/publisher/checkpoint", poll_seconds)
         )
         try:
             if poll_seconds is None:
                 finish(publishing, stop=stop)
             loading = self.loader.start(
-                self.topic.stream(), Run(f"{self.progress}/loader/checkpoint", poll_seconds)
+                self.topic.stream(), Run(f"{self.state}/loader/checkpoint", poll_seconds)
             )
             finish(publishing, loading, stop=stop)
         finally:
@@ -43,9 +48,9 @@ class Flow:
         return self.counts()
 
     def counts(self) -> dict[str, int]:
-        """Once drained, ``lines_read = blank + invalid + rejected + loaded``."""
+        """Records per stage. Once drained, ``lines_read = blank + invalid + rejected + loaded``."""
         return {
             **asdict(self.publisher.counts()),
             "rejected": self.loader.quarantine.read().count(),
-            "loaded": self.table.read().count(),
+            "loaded": self.loader.target.read().count(),
         }

@@ -12,70 +12,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorline.functions import clock
-from rotorline.operators.events import is_accepted, is_identified, parse_events
-from rotorline.operators.payloads import payload_size
+from rotorline.operators.admission import LOADABLE, Admission
+from rotorline.operators.events import is_accepted, parse_events, payload_size
 from rotorline.schema import ARRIVAL, FIELDS, LOADED_SCHEMA, POSITION, QUARANTINE_SCHEMA
 from rotorline.session import cached, spread
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.tables import AppendTable, Step
 from rotorline.streaming.runner import Run
 
+_COUNTERS = ("messages", "loaded", "rejected", "payload_bytes")
+
 
 class Target(Protocol):
     """Anything that takes batches of events and ignores a step it has already taken."""
 
-    def append(self, rows: DataFrame, step: Step) -> None:
-        """Store rows with the 14 fields, ``broker_ts`` and the message's position."""
+    admission: Admission
 
+    def append(self, rows: DataFrame, step: Step) -> None:
+        """Store admitted rows with the 14 fields, ``broker_ts`` and the message's position."""
 
-def event_table(spark: SparkSession, path: str) -> AppendTable:
-    """A table of loaded events, each with the position of its message."""
-    return AppendTable(spark, path, LOADED_SCHEMA)
+    def read(self) -> DataFrame:
+        """What the target holds now."""
 
 
-def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
-    """A table of messages that were not loaded: raw bytes, reason, topic and position."""
-    return AppendTable(spark, path, QUARANTINE_SCHEMA)
+class EventTable(AppendTable):
+    """The plain target: every loadable event, repeats included, with its message's position."""
 
+    admission = LOADABLE
 
-def counter_table(spark: SparkSession, path: str) -> AppendTable:
-    """A table of what each batch held, by minute of publishing."""
-    counters = "messages bigint, loaded bigint, rejected bigint, payload_bytes bigint"
-    return AppendTable(spark, path, f"minute_start timestamp, {counters}")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, LOADED_SCHEMA)
 
 
-def counters_by_minute(counters: AppendTable) -> DataFrame:
-    """Throughput and reject rate per minute, over all batches."""
-    totals = (F.sum(name).alias(name) for name in counters.columns[1:])
-    by_minute = counters.read().groupBy("minute_start").agg(*totals)
-    return by_minute.withColumn("reject_rate", F.col("rejected") / F.col("messages"))
+class Quarantine(AppendTable):
+    """The messages that were not loaded: raw bytes, reason, topic and position."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, QUARANTINE_SCHEMA)
 
-@dataclass(frozen=True)
-class Admission:
-    """Further demands on loadable events, made by targets that order them by turbine and time.
 
-    ``identified`` asks for a turbine_id and a ts. ``max_delay`` asks that an event be published
-    no earlier than it happened and at most so many seconds later. That depends on the message
-    alone, whereas a watermark would judge it by whatever happened to be read before it.
-    """
+class LoadCounters:
+    """What each batch held, by the minute in which its messages were published."""
 
-    identified: bool = False
-    max_delay: float | None = None
+    def __init__(self, spark: SparkSession, path: str):
+        counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
+        self.table = AppendTable(spark, path, f"minute_start timestamp, {counters}")
 
-    def apply(self, parsed: DataFrame) -> DataFrame:
-        """Give events that fall short the ``reason`` unidentified, future_dated or late."""
-        reason = F.when(~is_accepted(), F.col("reason"))
-        if self.identified:
-            reason = reason.when(~is_identified(), "unidentified")
-        if self.max_delay is not None:
-            delay = clock.seconds_between("ts", "broker_ts")
-            reason = reason.when(delay < 0, "future_dated").when(delay > self.max_delay, "late")
-        return parsed.withColumn("reason", reason)
+    def add(self, judged: DataFrame, step: Step) -> None:
+        """Count one batch of parsed messages. A retried batch counts once."""
+        minute = clock.period_start("broker_ts", clock.MINUTE).alias("minute_start")
+        counts = judged.groupBy(minute).agg(
+            F.count("*").alias("messages"),
+            F.count_if(is_accepted()).alias("loaded"),
+            F.count("reason").alias("rejected"),
+            F.sum(F.zeroifnull("payload_bytes")).alias("payload_bytes"),
+        )
+        self.table.append(counts, step)
 
+    def by_minute(self) -> DataFrame:
+        """Throughput and reject rate per minute, over all batches."""
+        totals = (F.sum(name).alias(name) for name in _COUNTERS)
+        minutes = self.table.read().groupBy("minute_start").agg(*totals)
+        return minutes.withColumn("reject_rate", F.col("rejected") / F.col("messages"))
 
-IDENTIFIED = Admission(identified=True)
-TIMELY = Admission(identified=True, max_delay=clock.HOUR)
-NOT_FUTURE_DATED = Admission(identified=True, max_delay=float("inf"))
+    def totals(self) -> dict[str, int]:
+        """The counters over all batches and minutes."""
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS)
+        return self.table.read().agg(*totals).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -83,14 +85,13 @@ class Loader:
     """Loads messages whose times are wall times in ``zone``. ``counters`` are optional."""
 
     target: Target
-    quarantine: AppendTable
+    quarantine: Quarantine
     zone: str
-    admission: Admission = Admission()
-    counters: AppendTable | None = None
+    counters: LoadCounters | None = None
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Load a stream of messages from its saved position on."""
-        return run.start(messages, self.store)
+        return run.start(messages.select(*ARRIVAL, "topic", "payload"), self.store)
 
     def store(self, messages: DataFrame, step: Step) -> None:
         """Parse one batch of messages once and store it. Parts already stored are skipped."""
@@ -98,11 +99,11 @@ class Loader:
             self.target.append(judged.where(is_accepted()), step)
             self.quarantine.append(judged.where(~is_accepted()), step)
             if self.counters:
-                self.counters.append(_count_by_minute(judged), step)
+                self.counters.add(judged, step)
 
     def _judge(self, messages: DataFrame) -> DataFrame:
         """Parsed messages, with the raw bytes only of those that are rejected."""
-        return self.admission.apply(parse_events(messages, self.zone)).select(
+        return self.target.admission.apply(parse_events(messages, self.zone)).select(
             *ARRIVAL,
             *FIELDS,
             "topic",
@@ -113,10 +114,14 @@ class Loader:
         )
 
 
-def _count_by_minute(judged: DataFrame) -> DataFrame:
-    return judged.groupBy(clock.period_start("broker_ts", clock.MINUTE).alias("minute_start")).agg(
-        F.count("*").alias("messages"),
-        F.count_if(is_accepted()).alias("loaded"),
-        F.count("reason").alias("rejected"),
-        F.sum(F.coalesce("payload_bytes", F.lit(0))).alias("payload_bytes"),
-    )
+def table_loader(spark: SparkSession, folder: str, zone: str) -> Loader:
+    """A loader into the ``EventTable`` ``folder/readings``, with its quarantine beside it."""
+    target = EventTable(spark, f"{folder}/readings")
+    return Loader(target, Quarantine(spark, f"{folder}/quarantine"), zone)
+
+
+def stored_outcomes(loader: Loader) -> DataFrame:
+    """Each message that a ``table_loader`` has stored: loaded, with id and time, or rejected."""
+    loaded = loader.target.read().selectExpr(*POSITION, "'loaded' AS outcome", "turbine_id", "ts")
+    rejected = loader.quarantine.read().selectExpr(*POSITION, "'rejected' AS outcome")
+    return loaded.unionByName(rejected, allowMissingColumns=True)

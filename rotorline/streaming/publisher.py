@@ -1,6 +1,6 @@
 """From log files to the topic: blank lines are dropped, invalid ones kept aside, the rest sent."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorline.operators.log_lines import BLANK, INVALID, VALID, has_verdict, judge_lines
 from rotorline.session import cached
 from rotorline.sources import growing_files, text_files
-from rotorline.sources.lake import AppendTable, Step
+from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic
 from rotorline.streaming.runner import Run
 
-_COUNTERS = ("lines_read", "blank", "invalid", "delivered", "failed")
-
 
 @dataclass(frozen=True)
 class PublishCounts:
@@ -31,16 +29,23 @@ class PublishCounts:
     failed: int
 
 
+_COUNTERS = [field.name for field in fields(PublishCounts)]
+
+
 class Publisher:
-    """Publishes logs to ``topic`` and keeps its side outputs and counters in the folder ``state``."""
+    """Publishes logs to ``topic``.
+
+    In the folder ``state`` it keeps ``invalid_lines``, each with its file, and ``reports``, the
+    ``PublishCounts`` of every file and step.
+    """
 
     def __init__(self, spark: SparkSession, topic: Topic, state: str):
         self.spark = spark
         self.topic = topic
         self.state = state
-        self.invalid_lines = AppendTable(spark, f"{state}/invalid_lines", "source string, line string")
         counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
-        self.reports = AppendTable(spark, f"{state}/reports", f"source string, {counters}")
+        self.invalid_lines = self._table("invalid_lines", text_files.LINE_SCHEMA)
+        self.reports = self._table("reports", f"source string, {counters}")
 
     def publish_files(self, path: str) -> PublishCounts:
         """Publish every file at ``path`` from its beginning, whatever was sent before."""
@@ -48,9 +53,12 @@ class Publisher:
         self.publish_lines(text_files.read_lines(self.spark, path), step)
         return self.counts([step])
 
-    def watch_folder(self, folder: str, run: Run, files_per_batch: int | None = None) -> StreamingQuery:
+    def watch_folder(
+        self, folder: str, run: Run, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Publish finished files as they appear, each once, also across restarts."""
-        return run.start(text_files.stream_lines(self.spark, folder, files_per_batch), self.publish_lines)
+        lines = text_files.stream_lines(self.spark, folder, files_per_batch)
+        return run.start(lines, self.publish_lines)
 
     def publish_appended(self, path: str) -> None:
         """Publish the lines that the files at ``path`` have gained since the last call.
@@ -58,16 +66,18 @@ class Publisher:
         Where to stop in each file is written down first, and saved as its position last. A call
         that finds the first without the second completes that very stretch before it goes on.
         """
-        planned, positions = (
-            AppendTable(self.spark, f"{self.state}/{name}", growing_files.POSITIONS_SCHEMA)
-            for name in ("planned_positions", "positions")
-        )
+        planned = self._table("planned_positions", growing_files.POSITIONS_SCHEMA)
+        positions = self._table("positions", growing_files.POSITIONS_SCHEMA)
         resuming = True
         while resuming:
-            step = positions.next_step("follow")
+            step, starts = positions.next_step("follow"), positions.read(positions.steps()[-1:])
             resuming = planned.holds(step)
-            planned.append(growing_files.file_sizes(self.spark, path), step)
-            starts, ends = positions.read(positions.steps()[-1:]), planned.read([step])
+            if not resuming:
+                sizes = growing_files.file_sizes(self.spark, path)
+                if step.number > 0 and sizes.exceptAll(starts).isEmpty():
+                    return
+                planned.append(sizes, step)
+            ends = planned.read([step])
             send = Step(f"follow-{positions.folder.identity()}", step.number)
             self.publish_lines(growing_files.lines_between(starts, ends), send)
             positions.append(ends, step)
@@ -82,17 +92,20 @@ class Publisher:
                 F.count_if(has_verdict(BLANK)).alias("blank"),
                 F.count_if(has_verdict(INVALID)).alias("invalid"),
                 F.count_if(has_verdict(VALID)).alias("delivered"),
-                F.lit(0).cast("bigint").alias("failed"),
             )
+            none = F.lit(0).cast("bigint")
             try:
                 self.topic.publish(judged.where(has_verdict(VALID)), step)
             except Exception:
-                failure = {**dict.fromkeys(_COUNTERS, F.col("failed")), "failed": F.col("delivered")}
+                failure = {**dict.fromkeys(_COUNTERS, none), "failed": F.col("delivered")}
                 self.reports.append(counts.withColumns(failure), Step.one_off("failure"))
                 raise
-            self.reports.append(counts, step)
+            self.reports.append(counts.withColumn("failed", none), step)
 
     def counts(self, steps: list[Step] | None = None) -> PublishCounts:
-        """The totals of ``reports``, which has them per file, over some steps or all."""
+        """The totals of ``reports`` over some steps, or all."""
         totals = self.reports.read(steps).agg(*map(F.sum, _COUNTERS)).first()
         return PublishCounts(*(total or 0 for total in totals))
+
+    def _table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.state}/{name}", schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorline.sources.folders import Folder
-from rotorline.sources.lake import Step
+from rotorline.sources.tables import Step
 
 Store = Callable[[DataFrame, Step], None]
 
@@ -25,7 +25,7 @@ class Run:
     checkpoint: str
     poll_seconds: float | None = None
 
-    def start(self, stream: DataFrame, store: Store, output_mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, store: Store) -> StreamingQuery:
         """Pass each batch to ``store``, and save the position only after it has returned.
 
         After a crash in between, ``store`` gets the same batch with the same step again.
@@ -36,13 +36,8 @@ class Run:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{round(self.poll_seconds * 1000)} milliseconds"}
-        return (
-            stream.writeStream.foreachBatch(lambda batch, number: store(batch, Step(writer, number)))
-            .outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        sink = stream.writeStream.foreachBatch(lambda batch, no: store(batch, Step(writer, no)))
+        return sink.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def finish(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:

@@ -1,42 +1,44 @@
-"""Loader targets that hold each event, moment or turbine once.
+"""Loader targets that hold each event, moment or turbine once, and one that flags bad values.
 
-What they have to remember is the stored table itself, of which a batch reads only the days it
-touches. Unlike a state store, that needs no watermark to stay small, so no event is too late.
+What they have to remember is the stored table itself, of which a batch reads only the partitions
+it touches. Unlike a state store, that needs no watermark to stay small, so no event is too late.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorline.functions import clock
-from rotorline.operators.conformance import violations
+from rotorline.audits.conformance import violations
+from rotorline.operators.admission import IDENTIFIED, LOADABLE, NOT_FUTURE_DATED
+from rotorline.operators.copies import events_missing_from
 from rotorline.operators.domains import Domains
-from rotorline.operators.readings import latest_versions
-from rotorline.schema import ARRIVAL, EVENT_SCHEMA, FIELDS, LOADED_SCHEMA, METRICS, POSITION_SCHEMA
-from rotorline.sources.lake import AppendTable, Step, VersionedTable
-
-_MOMENT = ("turbine_id", "ts")
-
-
-def _with_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_day", clock.utc_day("ts"))
+from rotorline.operators.series import latest_versions
+from rotorline.schema import (
+    ARRIVAL,
+    EVENT_SCHEMA,
+    FIELDS,
+    LOADED_SCHEMA,
+    METRICS,
+    MOMENT,
+    POSITION_SCHEMA,
+)
+from rotorline.sources.tables import AppendTable, PartitionedAppendTable, Step, VersionedTable
+from rotorline.streaming.slices import DAILY, TimeSlices
 
 
 class DistinctEvents:
-    """Appends each distinct event once, however far apart its copies arrive. Admit ``IDENTIFIED``."""
+    """Appends each distinct event once, however far apart its copies arrive."""
+
+    admission = IDENTIFIED
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, f"{EVENT_SCHEMA}, event_day date", "event_day", _MOMENT)
+    def __init__(self, spark: SparkSession, path: str, slices: TimeSlices = DAILY):
+        schema = slices.extend(EVENT_SCHEMA)
+        self.table = PartitionedAppendTable(spark, path, schema, slices.column, MOMENT)
+        self.slices = slices
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Append the events that the table does not hold yet."""
-        if self.table.holds(step):
-            return
-        events = _with_day(rows.select(*FIELDS))
-        days = self.table.partitions_in(events)
-        stored = self.table.read().where(F.col("event_day").cast("string").isin(days))
-        event = F.struct(*FIELDS)
-        new = events.distinct().join(stored.select(event.alias("seen")), event == F.col("seen"), "anti")
-        self.table.append(new, step)
+        stored = self.table.read(self.table.partitions_in(self.slices.assign(rows, "ts")))
+        self.table.append(self.slices.assign(events_missing_from(stored, rows), "ts"), step)
 
     def read(self) -> DataFrame:
         """The 14 fields of every distinct event."""
@@ -44,30 +46,34 @@ class DistinctEvents:
 
 
 class MergedReadings:
-    """One row per turbine and time, from the message that arrived last. Admit ``IDENTIFIED``.
+    """One row per turbine and time, from the message that arrived last.
 
     Each row keeps its message's place in the topic, so the order of batches does not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{LOADED_SCHEMA}, broker_ts timestamp, seeded boolean, event_day date"
-        self.table = VersionedTable(spark, path, schema, "event_day", _MOMENT)
+    admission = IDENTIFIED
+
+    def __init__(self, spark: SparkSession, path: str, slices: TimeSlices = DAILY):
+        schema = slices.extend(f"{LOADED_SCHEMA}, broker_ts timestamp, seeded boolean")
+        self.table = VersionedTable(spark, path, schema, slices.column, MOMENT)
+        self.slices = slices
 
     def seed(self, readings: DataFrame) -> None:
-        """Start from the latest versions of stored readings. Any message outranks them."""
+        """Start from the latest versions of stored readings, once. Any message outranks them."""
         no_message = {
             "partition_no": F.lit(None).cast("bigint"),
             "msg_offset": F.lit(None).cast("bigint"),
             "broker_ts": F.lit(None).cast("timestamp"),
             "seeded": F.lit(True),
         }
-        rows = _with_day(latest_versions(readings, *METRICS)).withColumns(no_message)
-        is_empty = not self.table.current().partitions
-        self.table.merge(rows, Step("seed", 0), None if is_empty else self._last_arrivals)
+        rows = self.slices.assign(latest_versions(readings, *METRICS), "ts").withColumns(no_message)
+        combine = self._last_arrivals if self.table.current().partitions else None
+        self.table.merge(rows, Step("seed", 0), combine=combine)
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Insert new moments and replace all 12 metrics of known ones."""
-        self.table.merge(_with_day(rows).withColumn("seeded", F.lit(False)), step, self._last_arrivals)
+        rows = self.slices.assign(rows, "ts").withColumn("seeded", F.lit(False))
+        self.table.merge(rows, step, combine=self._last_arrivals)
 
     def read(self) -> DataFrame:
         """The 14 fields and each row's ``origin``: table, updated or inserted."""
@@ -78,30 +84,34 @@ class MergedReadings:
         )
         return self.table.read().select(*FIELDS, origin.alias("origin"))
 
-    @staticmethod
-    def _last_arrivals(rows: DataFrame) -> DataFrame:
+    def _last_arrivals(self, rows: DataFrame) -> DataFrame:
+        moment = ["ts", "turbine_id", self.slices.column]
         return (
-            rows.groupBy("event_day", *_MOMENT)
+            rows.groupBy(*moment)
             .agg(_greatest_row(*ARRIVAL, *METRICS), F.bool_or("seeded").alias("seeded"))
-            .select("event_day", *_MOMENT, "winner.*", "seeded")
+            .select(*moment, "winner.*", "seeded")
         )
 
 
 class LatestState:
-    """Each turbine's newest event and its number of events. Admit ``NOT_FUTURE_DATED``.
+    """Each turbine's newest event, and how many events it has sent.
 
-    Turbines are spread over ``shards``, and a batch rewrites only those it has events for.
+    Turbines are spread over ``shards``, and a batch rewrites only those it has events for. A
+    table keeps the number of shards that it was made with.
     """
 
+    admission = NOT_FUTURE_DATED
+
     def __init__(self, spark: SparkSession, path: str, shards: int = 4):
         schema = f"{LOADED_SCHEMA}, broker_ts timestamp, events bigint, shard int"
         self.table = VersionedTable(spark, path, schema, "shard", ["turbine_id"])
-        self.shards = shards
+        self.shards = int(self.table.folder.remember("shards", str(shards)))
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Count the events, and let one replace its turbine's state only if it is newer."""
         shard = F.pmod(F.hash("turbine_id"), F.lit(self.shards))
-        self.table.merge(rows.withColumns({"shard": shard, "events": F.lit(1)}), step, self._newest)
+        rows = rows.withColumns({"shard": shard, "events": F.lit(1)})
+        self.table.merge(rows, step, combine=self._newest)
 
     def read(self) -> DataFrame:
         """The 14 fields and ``events``, one row per turbine."""
@@ -119,6 +129,8 @@ class LatestState:
 class DomainViolations:
     """Appends a row for every implausible value, with the site of its turbine."""
 
+    admission = LOADABLE
+
     def __init__(self, spark: SparkSession, path: str, domains: Domains, roster: DataFrame):
         columns = "metric string, turbine_id string, site_id bigint, ts timestamp"
         schema = f"{POSITION_SCHEMA}, {columns}, metric_value double, violation string"

@@ -1,6 +1,6 @@
-"""Loader targets that keep live figures by window of event time. All admit ``TIMELY`` events.
+"""Loader targets that keep live figures by window of event time, from the timely events.
 
-A batch is reduced to partial results, which are merged with the stored ones of the days they
+A batch is reduced to partial results, which are merged with the stored ones of the slices they
 touch. So the newest windows are visible at once, memory does not grow with time, and no event is
 lost when one partition of the topic is read hours ahead of another, as happens in a catch-up.
 """
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
+from rotorline.operators.admission import TIMELY
 from rotorline.operators.domains import Domains
 from rotorline.operators.spans import merge_spans
 from rotorline.operators.summaries import Summary
-from rotorline.sources.lake import Step, VersionedTable
+from rotorline.sources.tables import Step, VersionedTable
+from rotorline.streaming.slices import DAILY, TimeSlices
 
 _WINDOW = ("turbine_id", "window_start")
 _WINDOW_SCHEMA = "turbine_id string, window_start timestamp"
@@ -21,19 +23,22 @@ _WINDOW_SCHEMA = "turbine_id string, window_start timestamp"
 class TenMinuteRollup:
     """Power and wind figures per turbine and ten minutes, over in-range values."""
 
-    _SUMMARY = Summary(("window_day", *_WINDOW), ("power", "wind_speed"))
+    admission = TIMELY
 
-    def __init__(self, spark: SparkSession, path: str, domains: Domains):
-        schema = f"{_WINDOW_SCHEMA}, {self._SUMMARY.schema}, window_day date"
-        self.table = VersionedTable(spark, path, schema, "window_day", _WINDOW)
+    def __init__(
+        self, spark: SparkSession, path: str, domains: Domains, slices: TimeSlices = DAILY
+    ):
+        self.summary = Summary((slices.column, *_WINDOW), ("power", "wind_speed"))
+        schema = slices.extend(f"{_WINDOW_SCHEMA}, {self.summary.schema}")
+        self.table = VersionedTable(spark, path, schema, slices.column, _WINDOW)
         self.domains = domains
+        self.slices = slices
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Add the events to their windows."""
-        windowed = rows.withColumns(
-            {"window_start": F.window("ts", "10 minutes")["start"], "window_day": clock.utc_day("ts")}
-        )
-        self.table.merge(self._SUMMARY.of_each(windowed, self.domains), step, self._SUMMARY.combine)
+        windowed = rows.withColumn("window_start", F.window("ts", "10 minutes")["start"])
+        events = self.summary.of_each(self.slices.assign(windowed, "window_start"), self.domains)
+        self.table.merge(events, step, combine=self.summary.combine)
 
     def read(self) -> DataFrame:
         """One row per turbine and window with an event."""
@@ -50,72 +55,74 @@ class TenMinuteRollup:
 class OverheatAlerts:
     """Five-minute windows, one starting each minute, in which a generator ran hot repeatedly.
 
-    Hot readings are told apart by their time, so a replay never raises or changes an alert.
+    Every window with a hot reading is stored with the set of its hot seconds, at most 300, and
+    is marked ``is_alert`` once it has enough. So a replay never raises or changes an alert.
     """
 
+    admission = TIMELY
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         domains: Domains,
+        slices: TimeSlices = DAILY,
         limit: float = 120.0,
         min_readings: int = 3,
     ):
-        hot = f"{_WINDOW_SCHEMA}, ts timestamp, generator_temp double, window_day date"
-        figures = "hot_readings bigint, first_hot_ts timestamp, peak_temp double, window_day date"
-        self.hot = VersionedTable(spark, f"{path}/hot_readings", hot, "window_day", _WINDOW)
-        self.alerts = VersionedTable(
-            spark, f"{path}/alerts", f"{_WINDOW_SCHEMA}, {figures}", "window_day", _WINDOW
-        )
+        figures = "hot_times array<timestamp>, peak_temp double, is_alert boolean"
+        schema = slices.extend(f"{_WINDOW_SCHEMA}, {figures}")
+        self.table = VersionedTable(spark, path, schema, slices.column, _WINDOW)
+        self.slices = slices
         self.is_hot = domains.in_range("generator_temp") & (F.col("generator_temp") > limit)
         self.min_readings = min_readings
 
     def append(self, rows: DataFrame, step: Step) -> None:
-        """Remember the hot events and bring the alerts of their days up to date."""
-        base = self.alerts.current()
-        if base.includes(step):
-            return
-        hot = (
-            rows.where(self.is_hot)
-            .withColumn("window_start", F.window("ts", "5 minutes", "1 minute")["start"])
-            .withColumn("window_day", clock.utc_day("window_start"))
-        )
-        self.hot.merge(hot, step, self._hottest_per_moment)
-        days = self.hot.partitions_in(hot)
-        alerts = (
-            self.hot.read(days)
-            .groupBy("window_day", *_WINDOW)
-            .agg(
-                F.count("*").alias("hot_readings"),
-                F.min("ts").alias("first_hot_ts"),
-                F.max("generator_temp").alias("peak_temp"),
-            )
-            .where(F.col("hot_readings") >= self.min_readings)
+        """Add each hot event to its five windows."""
+        hot = rows.where(self.is_hot).select(
+            "turbine_id",
+            F.window("ts", "5 minutes", "1 minute")["start"].alias("window_start"),
+            F.array("ts").alias("hot_times"),
+            F.col("generator_temp").alias("peak_temp"),
+            F.lit(False).alias("is_alert"),
         )
-        self.alerts.replace(base, days, alerts, step)
+        self.table.merge(self.slices.assign(hot, "window_start"), step, combine=self._unite)
 
     def read(self) -> DataFrame:
         """One row per alert."""
-        return self.alerts.read().drop("window_day")
+        alerts = self.table.read().where("is_alert")
+        return alerts.select(
+            *_WINDOW,
+            F.array_size("hot_times").cast("bigint").alias("hot_readings"),
+            F.array_min("hot_times").alias("first_hot_ts"),
+            "peak_temp",
+        )
 
-    @staticmethod
-    def _hottest_per_moment(rows: DataFrame) -> DataFrame:
-        hottest = F.max("generator_temp").alias("generator_temp")
-        return rows.groupBy("window_day", *_WINDOW, "ts").agg(hottest)
+    def _unite(self, windows: DataFrame) -> DataFrame:
+        return (
+            windows.withColumn("ts", F.explode("hot_times"))
+            .groupBy(self.slices.column, *_WINDOW)
+            .agg(F.collect_set("ts").alias("hot_times"), F.max("peak_temp").alias("peak_temp"))
+            .withColumn("is_alert", F.array_size("hot_times") >= self.min_readings)
+        )
 
 
 class ReportingSessions:
     """Each turbine's periods of reporting without a pause of more than ``max_pause`` seconds.
 
-    Sessions are stored by the day they end. An event can only change sessions that end at most
-    a pause before it, so a batch rewrites the days from there on: normally just today.
+    Sessions are stored by the slice they end in. An event can only change sessions that end at
+    most a pause before it, so a batch rewrites the slices from there on: normally just the last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pause: int = 60):
-        schema = "turbine_id string, span_start timestamp, span_end timestamp, weight bigint"
-        self.table = VersionedTable(
-            spark, path, f"{schema}, end_day date", "end_day", ["turbine_id", "span_start"]
-        )
+    admission = TIMELY
+
+    def __init__(
+        self, spark: SparkSession, path: str, slices: TimeSlices = DAILY, max_pause: int = 60
+    ):
+        spans = "turbine_id string, span_start timestamp, span_end timestamp, weight bigint"
+        order = ["turbine_id", "span_start"]
+        self.table = VersionedTable(spark, path, slices.extend(spans), slices.column, order)
+        self.slices = slices
         self.max_pause = max_pause
 
     def append(self, rows: DataFrame, step: Step) -> None:
@@ -123,20 +130,26 @@ class ReportingSessions:
         base = self.table.current()
         if base.includes(step):
             return
-        first_day = rows.agg(clock.utc_day(clock.shift(F.min("ts"), -self.max_pause))).first()[0]
-        if first_day is None:
+        first_slice = rows.agg(self.slices.of(clock.shift(F.min("ts"), -self.max_pause))).first()[0]
+        if first_slice is None:
             return
-        days = [day for day in base.partitions if day >= first_day.isoformat()]
-        # Events within one period of a pause's length always share a session.
-        bursts = rows.groupBy("turbine_id", clock.period_no("ts", self.max_pause).alias("period")).agg(
-            F.min("ts").alias("span_start"), F.max("ts").alias("span_end"), F.count("*").alias("weight")
-        )
-        spans = bursts.drop("period").unionByName(self.table.read(days, base).drop("end_day"))
+        touched = [name for name in base.partitions if int(name) >= first_slice]
+        stored = self.table.read(touched, base).drop(self.slices.column)
+        spans = stored.unionByName(self._bursts(rows))
         sessions = merge_spans(spans, ["turbine_id"], self.max_pause)
-        self.table.replace(base, days, sessions.withColumn("end_day", clock.utc_day("span_end")), step)
+        self.table.replace(base, touched, self.slices.assign(sessions, "span_end"), step)
 
     def read(self) -> DataFrame:
         """One row per session, the ongoing ones included."""
-        return self.table.read().selectExpr(
-            "turbine_id", "span_start AS session_start", "span_end AS session_end", "weight AS events"
+        sessions = self.table.read().drop(self.slices.column)
+        return sessions.toDF("turbine_id", "session_start", "session_end", "events")
+
+    def _bursts(self, events: DataFrame) -> DataFrame:
+        """One span for the events of each period of a pause's length: they share a session."""
+        period = clock.period_no("ts", self.max_pause).alias("period")
+        bursts = events.groupBy("turbine_id", period).agg(
+            F.min("ts").alias("span_start"),
+            F.max("ts").alias("span_end"),
+            F.count("*").alias("weight"),
         )
+        return bursts.drop("period")
