@@ -1,18 +1,12 @@
 """Readings reduced to periods of time: minutes, hours and months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.functions.statistics import mean_bearing, sample_stddev
 from rotorline.operators.domains import Domains
-from rotorline.operators.series import (
-    BLOCK,
-    by_period,
-    in_time_order,
-    masked_readings,
-    usable_readings,
-)
+from rotorline.operators.series import by_period, in_time_order, masked_readings, usable_readings
 from rotorline.schema import ANGLES, RATED_POWER_KW
 
 
@@ -21,24 +15,28 @@ def period_statistics(
 ) -> DataFrame:
     """Count, mean, extremes and deviation of in-range values per turbine, period and metric.
 
-    Compass angles have only a mean, which is taken on the circle. Metrics become rows only after
-    the shuffle, so that it carries each reading once.
+    Compass angles have only a mean, which is taken on the circle. Metrics are aggregated side by
+    side and turned into rows afterwards, so each reading is shuffled and grouped once.
     """
-    value, is_angle = F.col("value"), F.col("metric").isin(*ANGLES)
-    angle, linear = F.when(is_angle, value), F.when(~is_angle, value)
-    values = (
-        masked_readings(readings, domains, *domains.metrics)
-        .unpivot([*BLOCK, "ts"], domains.metrics, "metric", "value")
-        .where(value.isNotNull())
-    )
-    statistics = by_period(values, seconds, "metric").agg(
-        F.count("*").alias("value_count"),
-        F.coalesce(F.avg(linear), mean_bearing(angle)).alias("mean_value"),
-        F.min(linear).alias("min_seen"),
-        F.max(linear).alias("max_seen"),
-        sample_stddev(linear).alias("stddev_value"),
+
+    def figures(metric: str) -> Column:
+        value = F.col(metric)
+        linear = F.lit(None).cast("double") if metric in ANGLES else value
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(value).alias("value_count"),
+            (mean_bearing(value) if metric in ANGLES else F.avg(value)).alias("mean_value"),
+            F.min(linear).alias("min_seen"),
+            F.max(linear).alias("max_seen"),
+            sample_stddev(linear).alias("stddev_value"),
+        )
+
+    return (
+        by_period(masked_readings(readings, domains, *domains.metrics), seconds)
+        .agg(F.array(*map(figures, domains.metrics)).alias("metrics"))
+        .select("turbine_id", "period_start", F.inline("metrics"))
+        .where(F.col("value_count") > 0)
     )
-    return statistics.drop("block")
 
 
 def chart_points(readings: DataFrame, domains: Domains, seconds: int = clock.HOUR) -> DataFrame:

@@ -72,38 +72,38 @@ def spikes(
     A history's sums are the difference of two running sums. A sliding frame would add up the
     whole history again for every reading.
     """
-    rows = masked_readings(readings, domains, *COMPONENT_TEMPERATURES, look_back=history_seconds)
-    until_now = in_time_order().rangeBetween(Window.unboundedPreceding, -1)
+    until_now = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
     until_history = in_time_order().rangeBetween(
         Window.unboundedPreceding, -history_seconds * clock.MICROS - 1
     )
 
-    def over_history(term: Column) -> Column:
-        return F.sum(term).over(until_now) - F.zeroifnull(F.sum(term).over(until_history))
-
-    def history(metric: str) -> Column:
-        value = F.col(f"{metric}_hundredths")
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.col(metric).alias("metric_value"),
-            value.alias("hundredths"),
-            over_history(value.isNotNull().cast("int")).alias("history_count"),
-            over_history(value).alias("total"),
-            over_history(value * value).alias("squares"),
-        )
+    def over_history(total: Column) -> Column:
+        return total.over(until_now) - F.coalesce(total.over(until_history), F.lit(0))
+
+    metrics, scaled, sums = COMPONENT_TEMPERATURES, {}, {}
+    for metric in metrics:
+        value = F.col(f"{metric}_scaled")
+        scaled[f"{metric}_scaled"] = domains.hundredths(metric)
+        sums[f"{metric}_n"] = over_history(F.count(value))
+        sums[f"{metric}_total"] = over_history(F.sum(value))
+        sums[f"{metric}_squares"] = over_history(F.sum(value * value))
+    by_metric = ", ".join(f"'{m}', {m}, {m}_scaled, {m}_n, {m}_total, {m}_squares" for m in metrics)
+    stacked = "metric, metric_value, scaled, history_count, total, squares"
 
     count, total = F.col("history_count"), F.col("total")
-    excess = (F.col("hundredths") - F.try_divide(total, count)) / 100
-    variance = F.try_divide(F.col("squares") * count - total * total, count * (count - 1))
-    stddev = F.sqrt(F.greatest(variance, F.lit(0.0))) / 100
-    z_score = F.when((count >= min_history) & (stddev >= min_stddev), F.try_divide(excess, stddev))
+    enough = F.when(count >= max(min_history, 2), count)
+    excess = (F.col("scaled") - total / enough) / 100
+    variance = (F.col("squares") * count - total * total) / (enough * (count - 1))
+    stddev = F.when(variance > 0, F.sqrt(variance) / 100)
     return (
-        rows.withColumns({f"{m}_hundredths": domains.hundredths(m) for m in COMPONENT_TEMPERATURES})
-        .withColumn("metrics", F.array(*map(history, COMPONENT_TEMPERATURES)))
+        masked_readings(readings, domains, *metrics, look_back=history_seconds)
+        .withColumns(scaled)
+        .withColumns(sums)
         .where(is_own())
-        .select("turbine_id", "ts", F.inline("metrics"))
-        .withColumns({"history_mean": F.col("metric_value") - excess, "z_score": z_score})
+        .selectExpr("turbine_id", "ts", f"stack({len(metrics)}, {by_metric}) AS ({stacked})")
+        .withColumn("z_score", F.when(stddev >= min_stddev, excess / stddev))
         .where(F.abs("z_score") > z_limit)
+        .withColumn("history_mean", F.col("metric_value") - excess)
         .select("turbine_id", "metric", "ts", "metric_value", count, "history_mean", "z_score")
     )
 

@@ -46,20 +46,21 @@ def metric_conformance(readings: DataFrame, domains: Domains) -> DataFrame:
 def violations(events: DataFrame, domains: Domains, roster: DataFrame) -> DataFrame:
     """One row for each value of a message that is NaN, out of range or wrongly fractional."""
 
-    def finding(metric: str) -> Column:
+    def violation(metric: str) -> Column:
         value, (low, high) = F.col(metric), domains.bounds[metric]
-        violation = (
+        return (
             F.when(F.isnan(value), "nan")
             .when(value < low, "below")
             .when(value > high, "above")
             .when(_is_unwanted_fraction(metric), "fraction")
         )
-        return F.struct(
-            F.lit(metric).alias("metric"), value.alias("metric_value"), violation.alias("violation")
-        )
 
+    found = {metric: violation(metric) for metric in domains.metrics}
+    cells = [cell for metric in found for cell in (F.lit(metric), F.col(metric), found[metric])]
+    by_metric = F.stack(F.lit(len(found)), *cells).alias("metric", "metric_value", "violation")
     return (
-        events.select(*POSITION, *MOMENT, F.inline(F.array(*map(finding, domains.metrics))))
+        events.where(F.coalesce(*found.values()).isNotNull())
+        .select(*POSITION, *MOMENT, by_metric)
         .where(F.col("violation").isNotNull())
         .join(roster, "turbine_id", "left")
         .select(*POSITION, "metric", "turbine_id", "site_id", "ts", "metric_value", "violation")

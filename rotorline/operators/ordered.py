@@ -35,7 +35,9 @@ def with_preceding(
     """
     sums, maxima, previous = sums or {}, maxima or {}, previous or {}
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
+    # With keys known not to be null, the join adds no filters, and both reads can share one scan.
+    blocked = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, position]))
+    blocked = blocked.withColumn("_block", F.zeroifnull(F.shiftright(position, block_bits)))
 
     summaries = blocked.groupBy(*block).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),

@@ -90,10 +90,10 @@ def in_time_order(time: str = "micros") -> WindowSpec:
     return Window.partitionBy(*BLOCK).orderBy(time)
 
 
-def by_period(series: DataFrame, seconds: int, *keys: str) -> GroupedData:
-    """A series by turbine, ``period_start`` and ``keys``; no shuffle if periods divide a block."""
+def by_period(series: DataFrame, seconds: int) -> GroupedData:
+    """A series by turbine and ``period_start``. Periods that divide a block need no shuffle."""
     turbine = BLOCK if BLOCK_SECONDS % seconds == 0 else ["turbine_id"]
-    return series.groupBy(*turbine, clock.period_start("ts", seconds).alias("period_start"), *keys)
+    return series.groupBy(*turbine, clock.period_start("ts", seconds).alias("period_start"))
 
 
 def _is_crowded(readings: DataFrame) -> Column:

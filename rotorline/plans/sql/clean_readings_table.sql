@@ -3,7 +3,8 @@ WITH kept AS (
     FROM turbine_readings r
     JOIN turbine_roster o
       ON lower(trim(r.turbine_id, ' ')) = lower(trim(o.turbine_id, ' '))
-     AND regexp_replace(r.turbine_id, '[ -~]', '', 'g') = regexp_replace(o.turbine_id, '[ -~]', '', 'g')
+     AND regexp_replace(r.turbine_id, '[ -~]', '', 'g')
+         = regexp_replace(o.turbine_id, '[ -~]', '', 'g')
     WHERE ts IS NOT NULL
     QUALIFY o.turbine_id = min(o.turbine_id) OVER (PARTITION BY id)
         AND id = max(id) OVER (PARTITION BY o.turbine_id, ts)

@@ -1,6 +1,7 @@
 SELECT group_name, partition_no, committed_offset, min(msg_offset) AS start_offset,
        max(msg_offset) + 1 AS end_offset,
-       count(*) FILTER (pending) AS lag_messages, min(broker_ts) FILTER (pending) AS oldest_pending_ts,
+       count(*) FILTER (pending) AS lag_messages,
+       min(broker_ts) FILTER (pending) AS oldest_pending_ts,
        coalesce(committed_offset < min(msg_offset), false) AS expired
 FROM (
     SELECT *, coalesce(msg_offset >= committed_offset, true) AS pending

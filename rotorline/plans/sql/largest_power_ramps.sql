@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT site_id, turbine_id, time_bucket(INTERVAL 1 MINUTE, ts) AS minute_start, avg(power) AS mean
+    SELECT site_id, turbine_id, time_bucket(INTERVAL 1 MINUTE, ts) AS minute_start,
+           avg(power) AS mean
     FROM plausible_readings WHERE site_id IS NOT NULL AND power IS NOT NULL GROUP BY ALL
 )
 SELECT site_id, month_start,
@@ -11,6 +12,7 @@ FROM (
     SELECT b.*, date_trunc('month', timezone('UTC', b.minute_start))::DATE AS month_start,
            round(b.mean - a.mean, 6) AS change_kw
     FROM minutes a
-    JOIN minutes b ON b.turbine_id = a.turbine_id AND epoch(b.minute_start) = epoch(a.minute_start) + 60
+    JOIN minutes b
+      ON b.turbine_id = a.turbine_id AND epoch(b.minute_start) = epoch(a.minute_start) + 60
 )
 QUALIFY ramp_rank <= 10

@@ -1 +1,2 @@
-SELECT file_id, stripped AS source_line, stripped AS payload FROM judged_lines WHERE verdict = 'valid'
+SELECT file_id, stripped AS source_line, stripped AS payload
+FROM judged_lines WHERE verdict = 'valid'

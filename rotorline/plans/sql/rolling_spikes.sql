@@ -1,5 +1,6 @@
 SELECT turbine_id, metric, ts, value AS metric_value, count(*) OVER w AS history_count,
-       avg(value) OVER w AS history_mean, (value - history_mean) / stddev_samp(value) OVER w AS z_score
+       avg(value) OVER w AS history_mean,
+       (value - history_mean) / stddev_samp(value) OVER w AS z_score
 FROM metric_values
 WHERE metric IN ('bearing_temp', 'gearbox_sump_temp', 'gear_temp', 'generator_temp')
 WINDOW w AS (

@@ -23,7 +23,8 @@ SELECT export_id, line_no, TRY_CAST(cell[1] AS BIGINT) AS id, cell[2] AS turbine
        coalesce(
            well_formed AND id IS NOT NULL AND regexp_full_match(cell[1], '\d+')
            AND list_bool_and([
-               c IS NULL OR regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
+               c IS NULL
+               OR regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
                FOR c IN cell[3:14]])
            AND (cell[15] IS NULL OR ts IS NOT NULL AND regexp_full_match(
                cell[15], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]\d\d')),

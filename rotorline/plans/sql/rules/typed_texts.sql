@@ -4,7 +4,8 @@ WITH cells AS (
            CASE WHEN NOT repaired THEN content
                 WHEN json_key = 'Timestamp' THEN regexp_replace(content, '^(.{10})T', '\1 ')
                 WHEN metric IS NULL THEN content
-                WHEN content NOT IN ('', 'n/a') THEN regexp_replace(content, '^(-?\d+),(\d+)$', '\1.\2')
+                WHEN content NOT IN ('', 'n/a')
+                THEN regexp_replace(content, '^(-?\d+),(\d+)$', '\1.\2')
            END AS content
     FROM (SELECT text, unnest([false, true]) AS repaired FROM json_texts WHERE is_object)
     LEFT JOIN json_members USING (text)
@@ -12,7 +13,8 @@ WITH cells AS (
 ), judged AS (
     SELECT *, TRY_CAST(content AS DOUBLE) AS number,
            CASE WHEN metric IS NOT NULL
-                THEN NOT regexp_full_match(content, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
+                THEN NOT regexp_full_match(
+                    content, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
                 WHEN json_key = 'Timestamp' AND content IS NOT NULL
                 THEN strftime(try_strptime(content, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
                      IS DISTINCT FROM content

@@ -5,7 +5,8 @@ SELECT partition_no, msg_offset, metric, turbine_id, site_id, ts, metric_value,
             WHEN metric = 'hub_speed' AND metric_value <> floor(metric_value) THEN 'fraction'
        END AS violation
 FROM (SELECT * FROM topic_events) UNPIVOT (
-    metric_value FOR metric IN (COLUMNS(* EXCLUDE (partition_no, msg_offset, broker_ts, turbine_id, ts))))
+    metric_value FOR metric
+    IN (COLUMNS(* EXCLUDE (partition_no, msg_offset, broker_ts, turbine_id, ts))))
 JOIN metric_domains USING (metric)
 LEFT JOIN turbine_roster USING (turbine_id)
 WHERE violation IS NOT NULL

@@ -8,7 +8,8 @@ SELECT turbine_id, period_start, metric, value_count,
 FROM (
     SELECT turbine_id, time_bucket(INTERVAL 10 MINUTE, ts) AS period_start, metric,
            metric IN ('nacelle_position', 'wind_direction') AS is_angle, count(*) AS value_count,
-           avg(value) AS mean, min(value) AS low, max(value) AS high, stddev_samp(value) AS deviation,
+           avg(value) AS mean, min(value) AS low, max(value) AS high,
+           stddev_samp(value) AS deviation,
            avg(sin(radians(value))) AS east, avg(cos(radians(value))) AS north
     FROM metric_values GROUP BY ALL
 )

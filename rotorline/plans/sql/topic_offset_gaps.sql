@@ -5,7 +5,8 @@ SELECT *, last_missing - first_missing + 1 AS missing_count, (
 ) AS acknowledged
 FROM (
     SELECT partition_no,
-           lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) + 1 AS first_missing,
+           lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) + 1
+               AS first_missing,
            msg_offset - 1 AS last_missing
     FROM topic_messages
 ) g

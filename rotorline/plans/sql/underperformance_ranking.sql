@@ -1,4 +1,5 @@
-SELECT *, rank() OVER (PARTITION BY month_start ORDER BY round(performance, 6))::INTEGER AS worst_rank
+SELECT *,
+       rank() OVER (PARTITION BY month_start ORDER BY round(performance, 6))::INTEGER AS worst_rank
 FROM (
     SELECT date_trunc('month', timezone('UTC', ts))::DATE AS month_start, turbine_id,
            count(*) AS readings, avg(power) AS actual_mean, avg(expected) AS expected_mean,

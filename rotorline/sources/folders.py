@@ -28,7 +28,8 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder unless it exists."""
-        self._files.mkdirs(self._at("."))
+        if not self.exists():
+            self._files.mkdirs(self._at("."))
 
     def exists(self) -> bool:
         """Whether the folder has been made."""
