@@ -18,7 +18,16 @@ _EDGES = [
     datetime(2025, 7, 1, tzinfo=UTC),
     datetime(2025, 11, 2, 7, tzinfo=UTC),
 ]
-_ODD_IDS = [None, "", " turbine_2 ", "TURBINE_3", "Türbine_4", 'Turbine_5, "b"', "Turbine_77", "Turbine_07"]
+_ODD_IDS = [
+    None,
+    "",
+    " turbine_2 ",
+    "TURBINE_3",
+    "Türbine_4",
+    'Turbine_5, "b"',
+    "Turbine_77",
+    "Turbine_07",
+]
 _ODD_VALUES = [None, math.nan, math.inf, -math.inf, -999.0, 1e-7, 2.5e21, 3.5]
 _PAUSES = [8] * 50 + [0, 0, 1, 10, 30, 31, 59, 60, 61, 0.25]
 _DELAYS = [45] * 10 + [-1, 0, 3600, 3600.5, 90_000]
@@ -27,7 +36,7 @@ _DELAYS = [45] * 10 + [-1, 0, 3600, 3600.5, 90_000]
 ODD_TEXTS = [
     "",
     " \t",
-    " {}　",
+    "\u00a0{}\u3000",
     "{}",
     "[]",
     "null",
@@ -64,7 +73,7 @@ ODD_TEXTS = [
     '{"Turbine_ID": "s", "Timestamp": "2025-02-30 01:30:00"}',
     '{"Timestamp": "2025-02-03 24:00:00"}',
     '{"Timestamp": "2025-2-3 01:00:00"}',
-    "﻿" + event_text(event()),
+    "\ufeff" + event_text(event()),
     "\x00\x00" + event_text(event("Turbine_2")),
     event_text(event("Turbine_3"))[:90] + event_text(event("Turbine_4")) * 2,
     event_text(event(ts="2025-13-01 00:00:00")),
@@ -158,9 +167,9 @@ def _log_lines(rng: random.Random, events: list[dict]) -> list[dict]:
     files = {
         -3: [*texts, *texts[:20]],
         5: ODD_TEXTS,
-        6: ["﻿" + texts[0], texts[1]],
+        6: ["\ufeff" + texts[0], texts[1]],
         7: [""],
-        8: ["﻿"],
+        8: ["\ufeff"],
     }
     return [
         {"file_id": file_id, "line_no": no, "line": line}
@@ -225,7 +234,8 @@ def _export_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
 
     def dump(rows: list[dict]) -> list[str]:
         changes = [{}] * 6 + [{"power": 51.0}, {"id": rng.randrange(1 << 20)}]
-        return [plain_rules.dump_line(row | rng.choice(changes)) for row in rows if rng.random() < 0.9]
+        kept = (row for row in rows if rng.random() < 0.9)
+        return [plain_rules.dump_line(row | rng.choice(changes)) for row in kept]
 
     files = {1: dump(readings[:300]), 2: dump(readings[200:500] * 2), 3: odd, 4: [""], 5: ["x"]}
     return [

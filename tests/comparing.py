@@ -1,6 +1,8 @@
 """Compares results as multisets of rows, allowing for the order in which floats were added up."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -39,6 +41,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_order)
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    return [dict(zip(result.columns, row)) for row in rows_of(result)]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | pa.Table | list[tuple]):
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names

@@ -62,7 +62,9 @@ def dump_line(reading: dict) -> str:
 def plain_decimal(value: float | None) -> str | None:
     if value is None:
         return None
-    return format(Decimal(repr(value)).normalize(), "f") if math.isfinite(value) else json.dumps(value)
+    if not math.isfinite(value):
+        return json.dumps(value)
+    return format(Decimal(repr(value)).normalize(), "f")
 
 
 def _text(value) -> str:
