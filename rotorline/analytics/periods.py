@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
+from rotorline.functions.numbers import round_half_away
 from rotorline.functions.statistics import mean_bearing, sample_stddev
 from rotorline.operators.domains import Domains
 from rotorline.operators.series import by_period, in_time_order, masked_readings, usable_readings
@@ -98,7 +99,7 @@ def sharpest_ramps(
     readings: DataFrame, roster: DataFrame, domains: Domains, top: int = 10
 ) -> DataFrame:
     """Per site and month, the ``top`` changes in a turbine's power from one minute to the next."""
-    change = F.round(F.col("mean_power") - F.col("previous.mean_power"), 6)
+    change = round_half_away(F.col("mean_power") - F.col("previous.mean_power"), 6)
     # Spark keeps only each task's ``top`` rows for this window, so a large site does not pile up.
     sharpest_first = Window.partitionBy("site_id", "month_start").orderBy(
         F.abs("change_kw").desc(), "minute_start", "turbine_id"

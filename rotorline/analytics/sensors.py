@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
+from rotorline.functions.numbers import round_half_away
 from rotorline.operators.domains import WHOLE_NUMBER_METRICS, Domains
 from rotorline.operators.ordered import TIME_BLOCK_BITS, with_preceding
 from rotorline.operators.series import (
@@ -204,7 +205,7 @@ def hotter_than_peers(
     median = (peer_at(F.ceil(peers / 2)) + peer_at(F.floor(peers / 2) + 1)) / 2
     return (
         ranked.withColumn("peer_median", median)
-        .withColumn("excess", F.round(F.col("own_mean") - F.col("peer_median"), 6))
+        .withColumn("excess", round_half_away(F.col("own_mean") - F.col("peer_median"), 6))
         .where((peers >= min_peers) & (F.col("excess") > min_excess))
         .select("turbine_id", "period_start", "metric", peers, "own_mean", "peer_median", "excess")
     )

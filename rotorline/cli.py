@@ -19,10 +19,11 @@ from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.repair import open_rejects, reload_rejects
 from rotorline.plans import jobs
 from rotorline.schema import LOADED_SCHEMA, READING_SCHEMA
-from rotorline.session import build_session
+from rotorline.session import build_session, size_shuffles
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.database import DatabaseTable
 from rotorline.sources.dataset import Dataset
+from rotorline.sources.folders import Folder
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic, open_topic
 from rotorline.streaming import checker, targets, windows
@@ -150,7 +151,9 @@ def list_jobs(options: Options) -> None:
 
 def run_job(options: Options) -> None:
     """Run a ready-made job over a dataset, and store its result or show the first rows."""
-    result = jobs()[options.job](_session(options), options.data)
+    spark = _session(options)
+    size_shuffles(spark, Folder(spark, options.data).size())
+    result = jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,6 +7,8 @@ from rotorline.functions.text import matches
 
 DECIMAL = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?+Infinity)"
 
+_HAIR = 1e-5
+
 
 def parse_decimal(text: Column) -> Column:
     """The text as a double, or null. A plain cast would also take ``1.5d``, ``inf`` or `` 1``."""
@@ -23,6 +25,16 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def round_half_away(value: Column, decimals: int) -> Column:
+    """The value rounded so that a half goes away from zero, even if it was missed by a hair.
+
+    A mean of 32 readings can end in an exact half. With ``round``, the order in which they were
+    added up would decide which way it goes.
+    """
+    scaled = value * 10.0**decimals
+    return F.rint(scaled + F.signum(scaled) * _HAIR) / 10.0**decimals + 0.0
+
+
 def plain_decimal(value: Column) -> Column:
     """The shortest decimal text that reads back equal, without exponent or trailing ``.0``."""
     text = value.cast("string")

@@ -10,7 +10,7 @@ SELECT site_id, month_start,
        turbine_id, minute_start, change_kw
 FROM (
     SELECT b.*, date_trunc('month', timezone('UTC', b.minute_start))::DATE AS month_start,
-           round(b.mean - a.mean, 6) AS change_kw
+           round((b.mean - a.mean)::DECIMAL(18, 11), 6)::DOUBLE AS change_kw
     FROM minutes a
     JOIN minutes b
       ON b.turbine_id = a.turbine_id AND epoch(b.minute_start) = epoch(a.minute_start) + 60

@@ -1,6 +1,6 @@
 SELECT turbine_id, period_start, metric, count(*) OVER others AS peers, own_mean,
        list_median(list(own_mean) OVER others) AS peer_median,
-       round(own_mean - peer_median, 6) AS excess
+       round((own_mean - peer_median)::DECIMAL(18, 11), 6)::DOUBLE AS excess
 FROM (
     SELECT site_id, turbine_id, time_bucket(INTERVAL 10 MINUTE, ts) AS period_start, metric,
            avg(value) AS own_mean

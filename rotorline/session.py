@@ -1,4 +1,4 @@
-"""The Spark session, and two helpers for getting the most out of its cores and memory."""
+"""The Spark session, and helpers for getting the most out of its cores and memory."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Parquet grows about fourfold on its way into a sort, so this makes tasks of about 256 MB.
+_STORED_BYTES_PER_TASK = 64 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,6 +27,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give shuffles enough partitions for so much input, unless the user has set their number.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of a sort.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        tasks = max(spark.sparkContext.defaultParallelism, stored_bytes // _STORED_BYTES_PER_TASK)
+        spark.conf.set(setting, tasks)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores by unique ``keys``, ahead of costly work on each row.
 

@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def file_batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """File stream options that work a backlog off in batches which the cluster can cache."""
+def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str | int]:
+    """Options for a file stream that skips nothing and works in batches the cluster can cache.
+
+    By default, Spark would ignore a file that turns up a week after it was last modified.
+    """
+    options = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return options | {"maxFilesPerTrigger": files_per_batch}
+    cores = spark.sparkContext.defaultParallelism
+    return options | {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * cores}
 
 
 class Folder:

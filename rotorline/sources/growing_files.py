@@ -4,6 +4,7 @@ A line belongs to the stretch of bytes in which its line feed lies. A file's siz
 all the position there is to save: a line cut off by it belongs to the next stretch.
 """
 
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -46,7 +47,8 @@ def lines_between(starts: DataFrame, ends: DataFrame, chunk_bytes: int = _CHUNK_
 
 def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-        files, path = pyarrow.fs.FileSystem.from_uri(chunk["source"])
+        # What Hadoop calls s3a, Arrow calls s3.
+        files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", chunk["source"]))
         with files.open_input_file(path) as file:
             start = _start_of_line(file, chunk["start"])
             file.seek(start)

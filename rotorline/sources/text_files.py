@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from rotorline.functions.text import BYTE_ORDER_MARK
 from rotorline.operators.events import JSON_FIELDS, event_json
 from rotorline.schema import METRICS
-from rotorline.sources.folders import file_batch_limit
+from rotorline.sources.folders import file_stream_options
 
 LINE_SCHEMA = "source string, line string"
 
-# A restored file rolls over into a further part every 2 ** 18 line numbers, about 100 MB.
-_PART_BITS = 18
+# A restored file rolls over into a further part every 2 ** 16 line numbers, about 25 MB.
+_PART_BITS = 16
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of (source, line) that reads each file once, when it appears below ``folder``."""
-    reader = spark.readStream.options(**file_batch_limit(spark, files_per_batch))
+    reader = spark.readStream.options(**file_stream_options(spark, files_per_batch))
     return _with_source(reader.text(folder, recursiveFileLookup=True))
 
 

@@ -36,7 +36,13 @@ class Run:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{round(self.poll_seconds * 1000)} milliseconds"}
-        sink = stream.writeStream.foreachBatch(lambda batch, no: store(batch, Step(writer, no)))
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            # A batch is cached for seconds only. This session is the stream's own copy.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+            store(batch, Step(writer, number))
+
+        sink = stream.writeStream.foreachBatch(store_batch)
         return sink.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

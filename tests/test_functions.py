@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
-from rotorline.functions.numbers import parse_decimal, plain_decimal
+from rotorline.functions.numbers import parse_decimal, plain_decimal, round_half_away
 from rotorline.functions.statistics import mean_bearing, sample_stddev
 from rotorline.functions.text import ascii_lower
 from tests import plain_rules
@@ -83,6 +83,12 @@ def test_text_that_only_java_takes_for_a_number_is_refused(spark):
     assert evaluate(spark, parse_decimal, texts) == [None] * len(texts)
 
 
+def test_a_half_is_rounded_the_same_way_from_either_side(spark):
+    values = [147.8746875 - 136.948, 147.87468750000002 - 136.948, -0.0000025, 0.00000249, -1e-9]
+    rounded = evaluate(spark, lambda value: round_half_away(value, 6), values)
+    assert list(map(repr, rounded)) == ["10.926688", "10.926688", "-3e-06", "2e-06", "0.0"]
+
+
 def test_only_ascii_letters_are_lowered(spark):
     assert evaluate(spark, ascii_lower, ["TURBINE_1", "TÜR\u212a"]) == ["turbine_1", "tÜr\u212a"]
 

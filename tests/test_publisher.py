@@ -1,5 +1,6 @@
 """Publishing whole files, new files and appended lines."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,16 @@ def test_a_failed_send_is_counted_and_made_up_by_the_next_run(spark, tmp_path, l
     assert publisher.invalid_lines.read().count() == 1
 
 
+def test_a_file_that_arrives_years_after_it_was_written_is_published(spark, tmp_path, logs):
+    publisher, run = open_publisher(spark, tmp_path), Run(f"{tmp_path}/checkpoint")
+    append(logs / "new.log", b"1")
+    finish(publisher.watch_folder(str(logs), run))
+    append(logs / "old.log", b"2")
+    os.utime(logs / "old.log", (1e9, 1e9))
+    finish(publisher.watch_folder(str(logs), run))
+    assert published(publisher) == ["1", "2"]
+
+
 def test_an_unfinished_line_waits_for_its_line_feed(spark, tmp_path, logs):
     content = '"first"\n"zweiß"\n'.encode()
     inside_a_letter = content.index("ß".encode()) + 1

@@ -1,10 +1,11 @@
-"""Where intermediate results go, and when they are broadcast."""
+"""Where intermediate results go, when they are broadcast, and how shuffles are sized."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from rotorline import workspace
+from rotorline.session import size_shuffles
 from tests.comparing import plan_of
 
 
@@ -29,3 +30,12 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, jo
     joined = session.range(100).join(workspace.materialize_lookup(session.range(5)), "id")
     assert join in plan_of(joined)
     assert joined.count() == 5
+
+
+def test_shuffles_grow_with_the_input_unless_the_user_sized_them(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting) == "8"
+    session.conf.unset(setting)
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting) == "16384"
