@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock, json_text
-from rotorline.functions.once import with_fenced
+from rotorline.functions.once import bind, with_fenced
 from rotorline.functions.text import ascii_lower, matches
 from rotorline.operators.events import SHAPES, accepted_events, payload_shape, payload_text
 from rotorline.schema import EVENT_KEYS, METRICS, POSITION
@@ -106,10 +106,13 @@ def _has_more(keys: Column, others: Column) -> Column:
 
 
 def _last_of_each_key(members: Column) -> Column:
-    keys = members["key"]
+    def with_place(member: Column, place: Column) -> Column:
+        value = member["value"].alias("value")
+        return F.struct(member["key"].alias("key"), place.alias("place"), value)
 
-    def is_last(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.array_size(keys)), member["key"])
+    def last_ones(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda member, no: ~member["key"].eqNullSafe(F.get(ordered, no + 1)["key"])
+        )
 
-    no_repeats = F.array_size(F.array_distinct(keys)) == F.array_size(keys)
-    return F.when(no_repeats, members).otherwise(F.filter(members, is_last))
+    return bind(F.sort_array(F.transform(members, with_place)), last_ones)

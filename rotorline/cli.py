@@ -17,8 +17,9 @@ from pyspark.sql import SparkSession
 from rotorline.audits.offsets import start_offsets
 from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.repair import open_rejects, reload_rejects
+from rotorline.operators.ordered import number_rows
 from rotorline.plans import jobs
-from rotorline.schema import LOADED_SCHEMA, READING_SCHEMA
+from rotorline.schema import LOADED_SCHEMA, POSITION, READING_SCHEMA
 from rotorline.session import build_session, size_shuffles
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.database import DatabaseTable
@@ -129,8 +130,13 @@ def export(options: Options) -> None:
         readings = _database(spark, options).read()
     else:
         readings = spark.read.parquet(options.table)
-    write = csv_dumps.write_dump if options.format == "csv" else text_files.append_to_log
-    write(readings, options.folder, options.zone)
+    if options.format == "log":
+        text_files.append_to_log(readings, options.folder, options.zone)
+        return
+    if "id" not in readings.columns:
+        # A loader's table has the positions of its messages instead of ids.
+        readings = number_rows(readings, POSITION, "id", start=1)
+    csv_dumps.write_dump(readings, options.folder, options.zone)
 
 
 def import_dumps(options: Options) -> None:
@@ -234,6 +240,7 @@ def _add_stream(options: argparse.ArgumentParser) -> None:
     options.add_argument("--broker", required=True, help="kafka://host:port, or a folder")
     options.add_argument("--topic", required=True)
     options.add_argument("--kafka", **_SETTINGS, help="an option for the Kafka connector")
+    options.add_argument("--partitions", type=int, help="the topic's; lets Kafka seek to commits")
     options.add_argument("--state", required=True, help="a folder for positions and bad records")
     options.add_argument(
         "--follow", type=float, metavar="SECONDS", help="keep polling until SIGINT or SIGTERM"
@@ -279,7 +286,7 @@ def _session(options: Options) -> SparkSession:
 
 
 def _topic(spark: SparkSession, options: Options) -> Topic:
-    return open_topic(spark, options.broker, options.topic, dict(options.kafka))
+    return open_topic(spark, options.broker, options.topic, dict(options.kafka), options.partitions)
 
 
 def _run(options: Options) -> Run:

@@ -11,8 +11,7 @@ from rotorline.workspace import materialize_lookup
 def with_row_ids(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Add a dense ``id`` in order of arrival, continuing after the greatest id in ``readings``."""
     last_id = readings.agg(F.max("id")).first()[0] or 0
-    numbered = number_rows(events, ARRIVAL, "id")
-    return numbered.select((F.col("id") + (last_id + 1)).alias("id"), *events.columns)
+    return number_rows(events, ARRIVAL, "id", start=last_id + 1)
 
 
 def place_by_turbine(events: DataFrame, partitions: int) -> DataFrame:

@@ -65,8 +65,8 @@ def with_preceding(
     return blocked.join(carried, block).withColumns(figures).select(*rows.columns, *figures)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ``order``, which must be unique, without a global window.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Number all rows from ``start`` in ``order``, which must be unique, without a global window.
 
     A range sort spreads the rows evenly, and is stored so that a retried task cannot move them.
     Only the size of each range is brought back from the cluster.
@@ -76,9 +76,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         placed = materialize(ranged.withColumns(places))
     sizes = placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
-    shifts, rows_before = {}, 0
+    shifts = {}
     for range_no, first_place, size in sorted(sizes):
-        shifts[range_no] = rows_before - first_place
-        rows_before += size
+        shifts[range_no] = start - first_place
+        start += size
     listed = ", ".join(f"{shifts.get(no, 0)}L" for no in range(max(shifts, default=0) + 1))
     return placed.selectExpr(*rows.columns, f"_place + array({listed})[_range] AS {name}")

@@ -207,11 +207,16 @@ class KafkaTopic(Topic):
 
 
 def open_topic(
-    spark: SparkSession, broker: str, name: str, kafka_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    broker: str,
+    name: str,
+    kafka_options: Mapping[str, str] | None = None,
+    partition_count: int | None = None,
 ) -> Topic:
     """The topic ``name`` at ``kafka://host:port,...``, or else in the folder ``broker``."""
     if broker.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(spark, broker.removeprefix(_KAFKA_SCHEME), name, kafka_options or {})
+        brokers, options = broker.removeprefix(_KAFKA_SCHEME), kafka_options or {}
+        return KafkaTopic(spark, brokers, name, options, partition_count=partition_count)
     topic = FolderTopic(spark, broker.rstrip("/"), name)
     Folder(spark, topic.path).create()
     return topic

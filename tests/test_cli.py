@@ -70,6 +70,19 @@ def test_logs_reach_a_database_and_come_back_through_a_dump(spark, run, tmp_path
     assert_same_rows(restored.select(*FIELDS), samples.readings(spark, EVENTS).select(*FIELDS))
 
 
+def test_a_loaded_table_is_exported_as_a_log_and_as_a_dump(run, tmp_path):
+    table = f"--table @/events --zone {FLEET_ZONE}"
+    run(f"flow @/logs --broker @ --topic t --state @/state {table}")
+
+    def exported(kind: str) -> list[str]:
+        run(f"export {kind} @/{kind} {table}")
+        files = (tmp_path / kind).rglob("part-*")
+        return sorted(line for file in files for line in file.read_text().splitlines())
+
+    assert list(map(json.loads, exported("log"))) == list(map(json.loads, LINES[:2]))
+    assert {line.split(",")[0] for line in exported("csv")} == {'"id"', "1", "2"}
+
+
 @pytest.mark.parametrize("kind", cli.TARGET_KINDS)
 def test_every_kind_of_target_can_take_over_from_a_group(run, tmp_path, kind):
     messages = [samples.message(offset, fields) for offset, fields in enumerate(EVENTS)]
