@@ -1,8 +1,9 @@
 """Operating regimes: k-means over wind, power, generator speed and blade pitch.
 
-The search starts from equally wide bands of power instead of from random points. So it gives
-the same regimes every time, and never a looser fit than those bands. Its early steps run on a
-coarse grid of fixed size, which leaves only the last few to pass over all readings.
+MLlib's ``KMeans`` starts from random points and passes over all of them in every step. This search
+starts from equally wide bands of power, so it gives the same regimes every time, and never a looser
+fit than those bands. Its early steps run on a coarse grid of fixed size, which leaves only the last
+few to pass over all readings.
 """
 
 from collections.abc import Sequence

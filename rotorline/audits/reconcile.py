@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorline.functions import clock
 from rotorline.operators.copies import count_copies
-from rotorline.operators.dump_records import BAD, GOOD
+from rotorline.operators.dump_records import is_bad, is_good
 from rotorline.operators.events import is_accepted, is_identified, parse_events
 from rotorline.operators.log_lines import BLANK, INVALID, VALID, has_verdict, judge_lines
 from rotorline.operators.positions import count_in_ranges
@@ -97,8 +97,8 @@ def count_stages(
 def verify_dumps(records: DataFrame, readings: DataFrame) -> DataFrame:
     """Per dump, how its records compare with the table, and what it left out of its id range."""
     records = materialize(records.select("export_id", "verdict", "id", *FIELDS))
-    rejected = records.groupBy("export_id").agg(F.count_if(has_verdict(BAD)).alias("rejected"))
-    good = records.where(has_verdict(GOOD))
+    rejected = records.groupBy("export_id").agg(F.count_if(is_bad()).alias("rejected"))
+    good = records.where(is_good())
     readings = in_id_range_of(good, readings)
     first, last = F.col("first_id"), F.col("last_id")
     compared = count_in_ranges(_compare(good, readings), first, last, readings, "id", [], "spanned")

@@ -48,16 +48,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def publish(options: Options) -> None:
-    """Publish the valid lines of JSON-lines logs to a topic, and print the counts."""
+    """Publish the valid lines of JSON-lines logs to a topic, and print the counts so far."""
     spark = _session(options)
     publisher = Publisher(spark, _topic(spark, options), options.state)
     if options.send == "everything":
-        print(json.dumps(asdict(publisher.publish_files(options.logs))))
-        return
-    with _stop_request() as stop:
-        if options.send == "new-files":
-            finish(publisher.watch_folder(options.logs, _run(options)), stop=stop)
-        else:
+        publisher.publish_files(options.logs)
+    elif options.send == "new-files":
+        with _stop_request() as stop:
+            finish(publisher.watch_files(options.logs, _run(options)), stop=stop)
+    else:
+        with _stop_request() as stop:
             publisher.publish_appended(options.logs)
             while options.follow is not None and not stop.wait(options.follow):
                 publisher.publish_appended(options.logs)
@@ -65,7 +65,7 @@ def publish(options: Options) -> None:
 
 
 def load(options: Options) -> None:
-    """Load a topic into a table or a database, and print the counts."""
+    """Load a topic into a table or a database, and print the counts so far."""
     spark = _session(options)
     counters = LoadCounters(spark, f"{options.state}/counters")
     loader = Loader(_target(spark, options), _quarantine(spark, options), options.zone, counters)
@@ -169,7 +169,7 @@ def run_job(options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotorline", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
-    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
+    _add_settings(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, *groups: Callable) -> argparse.ArgumentParser:
@@ -180,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     options = add("publish", publish, _add_stream)
-    options.add_argument("logs", help="a folder of log files, or one file unless new-files")
+    options.add_argument("logs", help="a log file, or a folder of them")
     options.add_argument(
         "--send",
         choices=("new-files", "new-lines", "everything"),
@@ -239,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_stream(options: argparse.ArgumentParser) -> None:
     options.add_argument("--broker", required=True, help="kafka://host:port, or a folder")
     options.add_argument("--topic", required=True)
-    options.add_argument("--kafka", **_SETTINGS, help="an option for the Kafka connector")
+    _add_settings(options, "--kafka", "an option for the Kafka connector")
     options.add_argument("--partitions", type=int, help="the topic's; lets Kafka seek to commits")
     options.add_argument("--state", required=True, help="a folder for positions and bad records")
     options.add_argument(
@@ -258,12 +258,14 @@ def _add_zone(options: argparse.ArgumentParser) -> None:
     options.add_argument("--zone", required=True, help="the time zone of the loggers' clocks")
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
+def _add_settings(options: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
 
-
-_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+    options.add_argument(
+        flag, action="append", default=[], type=setting, metavar="KEY=VALUE", help=meaning
+    )
 
 
 @contextmanager

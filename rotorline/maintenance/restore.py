@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorline.operators.dump_records import BAD, GOOD, without_good_lines
-from rotorline.operators.log_lines import has_verdict
+from rotorline.operators.dump_records import is_bad, is_good, without_good_lines
 from rotorline.operators.pruning import in_id_range_of
 from rotorline.session import cached
 from rotorline.sources.tables import AppendTable
@@ -19,9 +18,9 @@ def restore_missing(records: DataFrame, table: AppendTable, quarantine: AppendTa
     step = table.next_step("restore")
     newest_first = Window.partitionBy("id").orderBy(F.desc("export_id"), F.desc("line_no"))
     with cached(without_good_lines(records)) as records:
-        bad = records.where(has_verdict(BAD))
+        bad = records.where(is_bad())
         quarantine.append(bad.join(quarantine.read(), ["export_id", "line_no"], "anti"))
-        good = records.where(has_verdict(GOOD))
+        good = records.where(is_good())
         # Spark applies this filter before the shuffle too, so one id's copies never pile up.
         newest = good.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
         table.append(newest.join(in_id_range_of(good, table.read()), "id", "anti"), step)

@@ -63,14 +63,24 @@ def parse_records(lines: DataFrame) -> DataFrame:
     rows = with_fenced(rows, turbine_id=_unquote(F.col("turbine")), **typed)
 
     # The grammar lets two faults through: an id too large, and a date that does not exist.
-    is_good = F.col("id").isNotNull() & (F.col("ts").isNotNull() | line.endswith(","))
-    verdict = F.when(skipped, SKIPPED).when(is_good, GOOD).otherwise(BAD)
+    readable = F.col("id").isNotNull() & (F.col("ts").isNotNull() | line.endswith(","))
+    verdict = F.when(skipped, SKIPPED).when(readable, GOOD).otherwise(BAD)
     return rows.select(*lines.columns, verdict.alias("verdict"), "id", "turbine_id", *METRICS, "ts")
 
 
+def is_good() -> Column:
+    """Whether a parsed line is a record with 15 readable fields."""
+    return F.col("verdict") == GOOD
+
+
+def is_bad() -> Column:
+    """Whether a parsed line is a broken record."""
+    return F.col("verdict") == BAD
+
+
 def without_good_lines(records: DataFrame) -> DataFrame:
     """Parsed records that keep their raw ``line`` only if it is bad, and so are small to cache."""
-    return records.withColumn("line", F.when(F.col("verdict") == BAD, F.col("line")))
+    return records.withColumn("line", F.when(is_bad(), F.col("line")))
 
 
 def render_records(readings: DataFrame, zone: str) -> DataFrame:

@@ -4,6 +4,7 @@ Storing every record exactly once rests on checkpoints and on atomic renames in
 Run these on a new cluster or file system before trusting it with either.
 """
 
+import logging
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -22,6 +23,8 @@ from rotorline.streaming.publisher import Publisher
 from rotorline.streaming.runner import Run, Store, finish
 from rotorline.workspace import new_workspace
 
+log = logging.getLogger(__name__)
+
 # Appears in every error that a drill brings about, and so tells those from real ones.
 _FAULT = "fault-of-a-recovery-drill"
 
@@ -40,8 +43,8 @@ def publish_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     arrives_first = F.hash("file_id") < 0
     for wave in (arrives_first, ~arrives_first):
         restore_files(lines.where(wave), "file_id", logs)
-        finish(publisher.watch_folder(logs, run))
-    finish(publisher.watch_folder(logs, run))
+        finish(publisher.watch_files(logs, run))
+    finish(publisher.watch_files(logs, run))
 
     file_id = restored_key("file_id")
     counters = (F.sum(name).alias(name) for name in ("lines_read", "blank", "invalid"))
@@ -136,3 +139,4 @@ def _run_into_fault(run: Run, stream: DataFrame, store: Store) -> None:
     except StreamingQueryException as error:
         if _FAULT not in str(error):
             raise
+        log.info("interrupted as planned, with the position in %s", run.checkpoint)

@@ -30,8 +30,8 @@ def publish_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "publish")
     restore_files(Dataset(spark, data_dir).log_lines(), "file_id", f"{work}/logs")
     publisher = Publisher(spark, open_topic(spark, work, "telemetry"), f"{work}/publisher")
-    counts = publisher.publish_files(f"{work}/logs")
-    log.info("published: %s", counts)
+    publisher.publish_files(f"{work}/logs")
+    log.info("published: %s", publisher.counts())
     text = F.col("payload").cast("string")
     return publisher.topic.read().select(
         restored_key("file_id"), text.alias("source_line"), text.alias("payload")

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from rotorline.functions.text import matches
 from rotorline.operators.dump_records import (
-    BAD,
-    GOOD,
     HEADER,
+    is_bad,
+    is_good,
     parse_records,
     render_records,
     without_good_lines,
 )
-from rotorline.operators.log_lines import has_verdict
 from rotorline.session import cached
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.text_files import read_lines
@@ -58,8 +57,8 @@ def import_records(
 ) -> None:
     """Store the good records of ``read_dump`` in ``table`` and the bad lines in ``quarantine``."""
     with cached(without_good_lines(records)) as records:
-        quarantine.append(records.where(has_verdict(BAD)), step)
-        table.append(records.where(has_verdict(GOOD)), step)
+        quarantine.append(records.where(is_bad()), step)
+        table.append(records.where(is_good()), step)
 
 
 def _rejoin(lines: DataFrame) -> DataFrame:

@@ -10,10 +10,15 @@ from rotorline.operators.events import accepted_events
 from rotorline.operators.log_lines import logged_events
 from rotorline.schema import FLEET_ZONE, MESSAGE_SCHEMA, POSITION, READING_SCHEMA
 from rotorline.session import spread
+from rotorline.sources.folders import stream_files
 from rotorline.sources.topics import FolderTopic
 from rotorline.workspace import read_lookup
 
 EXPORT_LINE_SCHEMA = "export_id bigint, line_no bigint, line string"
+_REPORT_SCHEMA = (
+    "run_id bigint, file_id bigint, line_no bigint, error_text string, "
+    "partition_no bigint, msg_offset bigint, report_ts timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -23,8 +28,11 @@ class Dataset:
     spark: SparkSession
     path: str
 
+    def _path(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
     def log_lines(self) -> DataFrame:
         """The lines of the sites' JSON-lines logs."""
@@ -56,16 +64,11 @@ class Dataset:
 
     def delivery_reports(self) -> DataFrame:
         """What the publisher was told about each line it sent."""
-        return self._table(
-            "delivery_reports",
-            "run_id bigint, file_id bigint, line_no bigint, error_text string, "
-            "partition_no bigint, msg_offset bigint, report_ts timestamp",
-        )
+        return self._table("delivery_reports", _REPORT_SCHEMA)
 
     def delivery_report_stream(self) -> DataFrame:
         """The same reports as a stream."""
-        reader = self.spark.readStream.schema(self.delivery_reports().schema)
-        return reader.parquet(f"{self.path}/{{delivery_reports.parquet}}")
+        return stream_files(self.spark, self._path("delivery_reports"), "parquet", _REPORT_SCHEMA)
 
     def commits(self) -> DataFrame:
         """The history of the positions that consumer groups saved."""
@@ -89,8 +92,8 @@ class Dataset:
 
     def roster(self) -> DataFrame:
         """The turbines that ought to report, and their sites. Joins broadcast it if it is small."""
-        path = f"{self.path}/turbine_roster.parquet"
-        return read_lookup(self.spark, path, "turbine_id string, site_id bigint")
+        schema = "turbine_id string, site_id bigint"
+        return read_lookup(self.spark, self._path("turbine_roster"), schema)
 
     def domains(self) -> Domains:
         """The declared range of every metric."""

@@ -3,21 +3,30 @@
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str | int]:
-    """Options for a file stream that skips nothing and works in batches the cluster can cache.
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, per_batch: int | None = None
+) -> DataFrame:
+    """A stream that reads the file at ``path``, or each file below it, once.
 
-    By default, Spark would ignore a file that turns up a week after it was last modified.
+    A backlog is worked off in batches that the cluster can cache, or of ``per_batch`` files.
     """
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        return options | {"maxFilesPerTrigger": files_per_batch}
-    cores = spark.sparkContext.defaultParallelism
-    return options | {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * cores}
+    # By default, Spark would skip a file that turns up a week after it was last modified.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if per_batch:
+        reader = reader.option("maxFilesPerTrigger", per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+    if Folder(spark, path).is_file():
+        # A stream's path must be a folder or a pattern, but a pattern may match a single file.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return reader.load(path, file_format, schema)
 
 
 class Folder:
@@ -40,6 +49,10 @@ class Folder:
         """Whether the folder has been made."""
         return self.holds(".")
 
+    def is_file(self) -> bool:
+        """Whether a single file stands where the folder would be."""
+        return self._files.isFile(self._at("."))
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._at(".")).getLength()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rotorline.functions.text import BYTE_ORDER_MARK
 from rotorline.operators.events import JSON_FIELDS, event_json
 from rotorline.schema import METRICS
-from rotorline.sources.folders import file_stream_options
+from rotorline.sources.folders import stream_files
 
 LINE_SCHEMA = "source string, line string"
 
@@ -23,10 +23,9 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return _with_source(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of (source, line) that reads each file once, when it appears below ``folder``."""
-    reader = spark.readStream.options(**file_stream_options(spark, files_per_batch))
-    return _with_source(reader.text(folder, recursiveFileLookup=True))
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows as a stream, which reads each file once, when it appears."""
+    return _with_source(stream_files(spark, path, "text", "value string"))
 
 
 def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.schema import MESSAGE_SCHEMA
-from rotorline.sources.folders import Folder, file_stream_options
+from rotorline.sources.folders import Folder, stream_files
 from rotorline.sources.tables import AppendTable, Step
 
 # ``source`` is a message header that names the log file a message came from.
@@ -73,10 +73,7 @@ class FolderTopic(Topic):
         return AppendTable(self.spark, self.path, TOPIC_SCHEMA)
 
     def _open_stream(self, starts: DataFrame | None) -> DataFrame:
-        options = file_stream_options(self.spark, self.files_per_batch)
-        reader = self.spark.readStream.schema(TOPIC_SCHEMA).options(**options)
-        # As a pattern, the name may match a single file; as a path it would have to be a folder.
-        return reader.parquet(f"{self.root}/{{{self.name}}}", recursiveFileLookup=True)
+        return stream_files(self.spark, self.path, "parquet", TOPIC_SCHEMA, self.files_per_batch)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)

@@ -33,7 +33,7 @@ class Flow:
         self, poll_seconds: float | None = None, stop: threading.Event | None = None
     ) -> dict[str, int]:
         """Drain both stages, or keep them running until ``stop``. Returns the counts so far."""
-        publishing = self.publisher.watch_folder(
+        publishing = self.publisher.watch_files(
             self.log_folder, Run(f"{self.state}/publisher/checkpoint", poll_seconds)
         )
         try:

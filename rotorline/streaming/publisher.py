@@ -1,5 +1,6 @@
 """From log files to the topic: blank lines are dropped, invalid ones kept aside, the rest sent."""
 
+import uuid
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from rotorline.session import cached
 from rotorline.sources import growing_files, text_files
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic
-from rotorline.streaming.runner import Run
+from rotorline.streaming.runner import Run, finish
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,13 @@ class Publisher:
         self.invalid_lines = self._table("invalid_lines", text_files.LINE_SCHEMA)
         self.reports = self._table("reports", f"source string, {counters}")
 
-    def publish_files(self, path: str) -> PublishCounts:
+    def publish_files(self, path: str) -> None:
         """Publish every file at ``path`` from its beginning, whatever was sent before."""
-        step = Step.one_off("publish")
-        self.publish_lines(text_files.read_lines(self.spark, path), step)
-        return self.counts([step])
+        finish(self.watch_files(path, Run(f"{self.state}/full_runs/{uuid.uuid4().hex}")))
 
-    def watch_folder(
-        self, folder: str, run: Run, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """Publish finished files as they appear, each once, also across restarts."""
-        lines = text_files.stream_lines(self.spark, folder, files_per_batch)
-        return run.start(lines, self.publish_lines)
+    def watch_files(self, path: str, run: Run) -> StreamingQuery:
+        """Publish finished files as they appear at ``path``, each once, also across restarts."""
+        return run.start(text_files.stream_lines(self.spark, path), self.publish_lines)
 
     def publish_appended(self, path: str) -> None:
         """Publish the lines that the files at ``path`` have gained since the last call.
@@ -102,9 +98,9 @@ class Publisher:
                 raise
             self.reports.append(counts.withColumn("failed", none), step)
 
-    def counts(self, steps: list[Step] | None = None) -> PublishCounts:
-        """The totals of ``reports`` over some steps, or all."""
-        totals = self.reports.read(steps).agg(*map(F.sum, _COUNTERS)).first()
+    def counts(self) -> PublishCounts:
+        """The totals of ``reports`` over all runs so far."""
+        totals = self.reports.read().agg(*map(F.sum, _COUNTERS)).first()
         return PublishCounts(*(total or 0 for total in totals))
 
     def _table(self, name: str, schema: str) -> AppendTable:

@@ -1,5 +1,6 @@
 """The loader's promises: positions after rows, each message once, and clean stops."""
 
+import logging
 import threading
 import time
 from dataclasses import replace
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rotorline.plans import drills
 from rotorline.schema import FLEET_ZONE
 from rotorline.sources.tables import Step
 from rotorline.sources.topics import FolderTopic, open_topic
@@ -92,6 +94,16 @@ def test_the_quarantine_keeps_the_raw_bytes(spark, loader):
     assert rows_of(rejects) == [("telemetry", 0, b"\xff\x00", "not_utf8")]
 
 
+@pytest.mark.parametrize(
+    ("drill", "faults"),
+    [(drills.load_restart_after_crash, 2), (drills.fan_out_loader_and_checker, 1)],
+)
+def test_the_faults_of_a_drill_really_happen(spark, awkward_dir, caplog, drill, faults):
+    with caplog.at_level(logging.INFO, drills.__name__):
+        drill(spark, awkward_dir)
+    assert caplog.text.count("interrupted as planned") == faults
+
+
 def test_a_continuous_flow_waits_while_idle_and_stops_on_request(spark, topic, tmp_path):
     logs, table, stop = tmp_path / "logs", EventTable(spark, f"{tmp_path}/t"), threading.Event()
     logs.mkdir()

@@ -43,22 +43,31 @@ def refuse(*arguments):
 def test_bad_lines_are_set_aside_and_the_rest_is_sent(spark, tmp_path, logs):
     append(logs / "a.log", LOG.encode())
     publisher = open_publisher(spark, tmp_path)
-    assert publisher.publish_files(str(logs / "a.log")) == PublishCounts(5, 1, 1, 3, 0)
+    publisher.publish_files(str(logs / "a.log"))
+    assert publisher.counts() == PublishCounts(5, 1, 1, 3, 0)
     assert published(publisher) == ["[2]", '{"n": 1}', '{"n": 1}']
     [(source, line)] = rows_of(publisher.invalid_lines.read())
     assert source.endswith("a.log") and line == '{"n":'
 
 
+def test_publishing_everything_again_repeats_every_line(spark, tmp_path, logs):
+    append(logs / "a.log", b"1\n")
+    publisher = open_publisher(spark, tmp_path)
+    for _ in range(2):
+        publisher.publish_files(str(logs))
+    assert published(publisher) == ["1", "1"]
+
+
 def test_a_failed_send_is_counted_and_made_up_by_the_next_run(spark, tmp_path, logs, monkeypatch):
     append(logs / "a.log", LOG.encode())
     publisher, run = open_publisher(spark, tmp_path), Run(f"{tmp_path}/checkpoint")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
         patch.setattr(FolderTopic, "publish", refuse)
-        finish(publisher.watch_folder(str(logs), run))
+        finish(publisher.watch_files(str(logs), run))
     assert publisher.counts() == PublishCounts(0, 0, 0, 0, 3)
 
     append(logs / "b.log", b"7")
-    finish(publisher.watch_folder(str(logs), run))
+    finish(publisher.watch_files(str(logs), run))
     assert publisher.counts() == PublishCounts(6, 1, 1, 4, 3)
     assert published(publisher) == ["7", "[2]", '{"n": 1}', '{"n": 1}']
     assert publisher.invalid_lines.read().count() == 1
@@ -67,10 +76,10 @@ def test_a_failed_send_is_counted_and_made_up_by_the_next_run(spark, tmp_path, l
 def test_a_file_that_arrives_years_after_it_was_written_is_published(spark, tmp_path, logs):
     publisher, run = open_publisher(spark, tmp_path), Run(f"{tmp_path}/checkpoint")
     append(logs / "new.log", b"1")
-    finish(publisher.watch_folder(str(logs), run))
+    finish(publisher.watch_files(str(logs), run))
     append(logs / "old.log", b"2")
     os.utime(logs / "old.log", (1e9, 1e9))
-    finish(publisher.watch_folder(str(logs), run))
+    finish(publisher.watch_files(str(logs), run))
     assert published(publisher) == ["1", "2"]
 
 
