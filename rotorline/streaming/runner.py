@@ -1,6 +1,7 @@
 """Starting and stopping streams that store their batches."""
 
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from rotorline.sources.tables import Step
 Store = Callable[[DataFrame, Step], None]
 
 _WATCH_SECONDS = 0.5
+_GRACE_SECONDS = 20
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,31 @@ class Run:
 
 
 def finish(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
-    """Wait until all queries have ended, one has failed or ``stop`` is set, then stop them all."""
+    """Wait until all queries have ended, one has failed or ``stop`` is set, then stop them all.
+
+    After ``stop``, batches under way get a moment to end. One that is cut short is repeated by
+    the next run.
+    """
     try:
         while not (stop and stop.is_set()):
             if all([query.awaitTermination(_WATCH_SECONDS) for query in queries]):
                 return
+        deadline = time.monotonic() + _GRACE_SECONDS
+        for query in queries:
+            _stop_after_batch(query, deadline)
     finally:
         for query in queries:
             query.stop()
+
+
+def _stop_after_batch(query: StreamingQuery, deadline: float) -> None:
+    def last_ended() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.timestamp
+
+    before = last_ended()
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        if last_ended() != before:
+            break
+        time.sleep(_WATCH_SECONDS / 10)
+    query.stop()

@@ -32,7 +32,7 @@ _ODD_VALUES = [None, math.nan, math.inf, -math.inf, -999.0, 1e-7, 2.5e21, 3.5]
 _PAUSES = [8] * 50 + [0, 0, 1, 10, 30, 31, 59, 60, 61, 0.25]
 _DELAYS = [45] * 10 + [-1, 0, 3600, 3600.5, 90_000]
 
-# Deliberately broken or unusual texts.
+# Broken or unusual texts, made up for the tests.
 ODD_TEXTS = [
     "",
     " \t",
@@ -209,7 +209,7 @@ def _commits(rng: random.Random, messages: list[dict]) -> list[dict]:
 
 def _export_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
     good = plain_rules.dump_line({"id": 5, **event()})
-    # Deliberately broken or unusual records.
+    # Broken or unusual records, made up for the tests.
     odd = [
         "",
         "id,turbine_id",

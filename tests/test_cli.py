@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.samples import NOON, after, event, event_text
 
 EVENTS = [event(), event("Turbine_2", after(NOON, 86_400))]
-# After the events come a blank line and three that are deliberately faulty.
+# A log made up for the test: the events, a blank line and three deliberately faulty ones.
 LINES = [*map(event_text, EVENTS), "", "{", "[]", '{"Power": "1,5"}']
 
 

@@ -20,7 +20,7 @@ NO_FIELDS = (None,) * len(FIELDS)
 
 
 def damaged_texts(count: int) -> list[str]:
-    """Events with a few characters deliberately inserted, replaced or removed."""
+    """Events made up for the test, with a few characters inserted, replaced or removed."""
     rng = random.Random(11)
     pieces = [*'{}[]",:\\ \t-+.0e5\'/é\0', "", "null", "true", "NaN", "Infinity", "INF", "\\u0041"]
     seeds = [event_text(event()), '{"Power": 1.5, "Note": "a"}', '{"Power": "2", "Grid": [{}]}']
@@ -68,6 +68,7 @@ def test_lines_are_valid_if_plain_python_parses_them(spark):
 
 
 def test_a_line_that_is_not_utf8_is_invalid(spark):
+    # The broken byte is made up for the test.
     lines = samples.messages(spark, [b'{"Note": "\xff"}']).selectExpr("string(payload) AS line")
     assert judge_lines(lines).first().verdict == "invalid"
 

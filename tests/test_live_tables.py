@@ -79,6 +79,19 @@ def test_a_respelled_event_is_a_copy_and_a_corrected_one_is_not(spark, tmp_path)
     assert_same_rows(distinct.read(), expected)
 
 
+def test_a_batch_of_one_day_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [samples.message(no, event(ts=after(MIDNIGHT, no))) for no in range(5000)]
+    data = Dataset(session, samples.write_dataset(tmp_path / "data", topic_messages=rows))
+    target = targets.DistinctEvents(session, f"{tmp_path}/events")
+    loader = Loader(target, Quarantine(session, f"{tmp_path}/set_aside"), FLEET_ZONE)
+    finish(loader.start(data.topic().stream(), Run(f"{tmp_path}/checkpoint")))
+    assert len(target.read().inputFiles()) > 3
+    assert target.read().count() == len(rows)
+
+
 def test_reports_are_confirmed_whichever_side_comes_first(spark, awkward_dir, tmp_path):
     arriving = Dataset(spark, f"{tmp_path}/arriving")
     for wave in range(3):

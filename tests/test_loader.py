@@ -89,6 +89,7 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_retries(loader, topic
 
 
 def test_the_quarantine_keeps_the_raw_bytes(spark, loader):
+    # The broken bytes are made up for the test.
     loader.store(samples.messages(spark, [b"\xff\x00"]), Step("test", 0))
     rejects = loader.quarantine.read().select("topic", "msg_offset", "payload", "reason")
     assert rows_of(rejects) == [("telemetry", 0, b"\xff\x00", "not_utf8")]
@@ -110,16 +111,17 @@ def test_a_continuous_flow_waits_while_idle_and_stops_on_request(spark, topic, t
 
     def deliver_a_file_later() -> None:
         time.sleep(3)
-        Path(tmp_path, "a.log").write_text(f"{event_text(event())}\n")
+        Path(tmp_path, "a.log").write_text(f"{event_text(event())}\n[]\n")
         Path(tmp_path, "a.log").rename(logs / "a.log")
         deadline = time.monotonic() + 120
         while not table.steps() and time.monotonic() < deadline:
-            time.sleep(0.2)
+            time.sleep(0.01)
         stop.set()
 
     helper = threading.Thread(target=deliver_a_file_later)
     helper.start()
     counts = Flow(spark, str(logs), topic, table, f"{tmp_path}/state", FLEET_ZONE).run(0.2, stop)
     helper.join()
-    assert counts["loaded"] == 1
+    assert (counts["loaded"], counts["rejected"]) == (1, 1)
+    assert (tmp_path / "state/loader/checkpoint/commits/0").exists()
     assert not spark.streams.active

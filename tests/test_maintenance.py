@@ -103,7 +103,7 @@ def test_a_second_restore_inserts_and_quarantines_nothing(spark, awkward_dir, tm
 
 
 def test_a_second_repair_loads_nothing_and_the_rest_stays_quarantined(spark, tmp_path):
-    # Deliberately faulty payloads: the first can be repaired, the second only in part.
+    # Faulty payloads made up for the test: the first can be repaired, the second only in part.
     payloads = ['\ufeff{"Turbine_ID": "1,5", "Power": "-1,5"}', '{"Power": "", "GearTemp": "hot"}']
     loader = table_loader(spark, str(tmp_path), FLEET_ZONE)
     loader.store(samples.messages(spark, payloads), Step("test", 0))

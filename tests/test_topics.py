@@ -4,6 +4,8 @@ import json
 from itertools import groupby
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from rotorline.plans.loading import rekey_topic_by_turbine
 from rotorline.plans.statements import with_rules
@@ -75,20 +77,32 @@ def test_kafka_seeks_to_committed_offsets_and_else_to_the_earliest(spark):
     assert offsets == {"telemetry": {"0": -2, "1": 70}}
 
 
-def test_kafka_records_come_back_as_the_messages_they_were(spark):
-    sent = KafkaTopic.unkeyed_records(lines(spark, 1))
-    assert sent.columns == ["value", "headers"]
-    received = sent.selectExpr(
-        "*",
-        "binary(NULL) AS key",
-        "'telemetry' AS topic",
-        "2 AS partition",
-        "7L AS offset",
-        "current_timestamp() AS timestamp",
-    )
-    messages = KafkaTopic.from_records(received)
-    assert ", ".join(map(" ".join, messages.dtypes)) == TOPIC_SCHEMA
-    assert rows_of(messages.drop("broker_ts")) == [(2, 7, "telemetry", None, b"0", "a.log")]
+def test_kafka_records_come_back_as_the_messages_they_were(spark, tmp_path, monkeypatch):
+    # A folder of records, made up for the test, takes the place of the connector.
+    def save(writer, **options):
+        assert (options["format"], options["topic"]) == ("kafka", "telemetry")
+        writer.parquet(f"{tmp_path}/records")
+
+    def load(reader, **options):
+        assert (options["format"], options["subscribe"]) == ("kafka", "telemetry")
+        reader = reader.schema("value binary, headers array<struct<key: string, value: binary>>")
+        return reader.parquet(f"{tmp_path}/records").selectExpr(
+            "*",
+            "binary(NULL) AS key",
+            "'telemetry' AS topic",
+            "2 AS partition",
+            "7L AS offset",
+            "current_timestamp() AS timestamp",
+        )
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    topic = KafkaTopic(spark, "broker:9092", "telemetry")
+    topic.publish(lines(spark, 1), Step("publisher", 0))
+    assert rows_of(topic.read().drop("broker_ts")) == [(2, 7, "telemetry", None, b"0", "a.log")]
+    assert topic.stream().isStreaming
+    assert ", ".join(map(" ".join, topic.stream().dtypes)) == TOPIC_SCHEMA
 
 
 def test_keyed_kafka_records_leave_in_order(spark):
