@@ -119,14 +119,17 @@ def conflicting_versions(readings: DataFrame) -> DataFrame:
     of those are then compared.
     """
     marked = mark_latest(readings.where(is_identified()).select("id", *MOMENT))
-    repeated = materialize_lookup(marked.where(~F.col("is_latest")).select(*MOMENT).distinct())
+    # Joining by the very keys of the grouping below would forbid Spark to split a hot moment.
+    micros = F.unix_micros("ts").alias("micros")
+    repeated = marked.where(~F.col("is_latest")).select("turbine_id", micros).distinct()
 
     def name_if_differing(metric: str) -> Column:
         partly_null = F.count(metric).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(metric) != F.max(metric)), metric)
 
     return (
-        readings.join(repeated, list(MOMENT), "left_semi")
+        readings.select("*", micros)
+        .join(materialize_lookup(repeated), repeated.columns, "left_semi")
         .groupBy(*MOMENT)
         .agg(
             F.count("*").alias("versions"),

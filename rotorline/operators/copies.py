@@ -2,7 +2,7 @@
 
 Two events are the same if all 14 typed fields are: text exactly, null equal to null and NaN
 equal to NaN. That is how Spark groups rows, and grouping counts the copies of an event before the
-shuffle, however many there are.
+shuffle, however many there are. A negative zero equals zero and comes out as that.
 """
 
 from pyspark.sql import DataFrame

@@ -31,13 +31,15 @@ def covering_periods(numbers: Iterable[int], seconds: int) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
-def on_days_of(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """At least those readings that share a UTC day, or the lack of a time, with ``events``.
+def periods_of(events: DataFrame, seconds: int) -> set[int | None]:
+    """The numbers of the periods that ``events`` fall in. The calendar bounds how many that is."""
+    periods = events.select(clock.period_no("ts", seconds).alias("period")).distinct()
+    return {row.period for row in periods.collect()}
 
-    Only the list of days is brought back from the cluster, and the calendar bounds it.
-    """
-    found = events.select(clock.period_no("ts", clock.DAY).alias("day")).distinct().collect()
-    days = {row.day for row in found}
+
+def on_days_of(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """At least those readings that share a UTC day, or the lack of a time, with ``events``."""
+    days = periods_of(events, clock.DAY)
     wanted = covering_periods(days - {None}, clock.DAY)
     if None in days:
         wanted |= F.col("ts").isNull()

@@ -43,13 +43,15 @@ def values_at_places(
     holds_a_place = F.exists(F.array(*places), lambda place: (place - before).between(1, held))
     wanted = materialize_lookup(histogram.where(holds_a_place))
 
-    reached = before + F.sum("count").over(Window.partitionBy(*one_bin).orderBy(value))
+    # From here on ``before`` names the bin. Grouping by the join's own keys would forbid Spark to
+    # split a hot bin in the join.
+    reached = before + F.sum("count").over(Window.partitionBy(*keys, before).orderBy(value))
     picks = [
         F.min(F.when(F.col("reached") >= F.col(name), F.col(value))).alias(name) for name in places
     ]
     return (
         binned.join(wanted, one_bin)
-        .groupBy(*one_bin, "before", *places, value)
+        .groupBy(*keys, before, *places, value)
         .count()
         .withColumn("reached", reached)
         .groupBy(*keys)

@@ -14,7 +14,7 @@ from rotorline.functions import clock
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """A partition ``column`` that counts periods of ``seconds`` since 1970."""
+    """A partition ``column`` that counts periods of ``seconds``, whole hours, since 1970."""
 
     column: str
     seconds: int

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.audits.conformance import violations
+from rotorline.functions import clock
 from rotorline.operators.admission import IDENTIFIED, LOADABLE, NOT_FUTURE_DATED
 from rotorline.operators.copies import events_missing_from
 from rotorline.operators.domains import Domains
+from rotorline.operators.pruning import covering_periods, periods_of
 from rotorline.operators.series import latest_versions
 from rotorline.schema import (
     ARRIVAL,
@@ -36,8 +38,10 @@ class DistinctEvents:
         self.slices = slices
 
     def append(self, rows: DataFrame, step: Step) -> None:
-        """Append the events that the table does not hold yet."""
-        stored = self.table.read(self.table.partitions_in(self.slices.assign(rows, "ts")))
+        """Append the events that the table lacks, comparing with those of the same ten minutes."""
+        periods = periods_of(rows, clock.TEN_MINUTES)
+        slices = {str(period * clock.TEN_MINUTES // self.slices.seconds) for period in periods}
+        stored = self.table.read(slices).where(covering_periods(periods, clock.TEN_MINUTES))
         self.table.append(self.slices.assign(events_missing_from(stored, rows), "ts"), step)
 
     def read(self) -> DataFrame:
