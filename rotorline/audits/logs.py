@@ -3,30 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.functions.text import BYTE_ORDER_MARK
-from rotorline.operators.log_lines import INVALID, has_verdict, judge_lines
+from rotorline.operators.log_lines import INVALID, has_verdict, judge_lines, line_damage
 
 
 def damage_census(lines: DataFrame) -> DataFrame:
-    """Per file, its invalid lines by the first kind of ``damage`` that they show.
-
-    NULs and cut-off lines point to a logger that lost power, glued lines to two that write to
-    one file, and byte order marks to a file that was edited or concatenated.
-    """
-    text = F.col("payload")
-    damage = (
-        F.when(text.contains("\0"), "nul_bytes")
-        .when(text.startswith(BYTE_ORDER_MARK), "byte_order_mark")
-        .when(~text.contains("{"), "plain_text")
-        .when(text.rlike(r'(?s)\A.+\{"Turbine_ID"'), "glued")
-        .when(~text.contains("}"), "cut_off")
-        .when(~text.endswith("}"), "trailing_text")
-        .otherwise("bad_syntax")
-    )
+    """Per file and kind of ``damage``, how many lines are invalid and where they stand."""
     return (
         judge_lines(lines)
         .where(has_verdict(INVALID))
-        .groupBy("file_id", damage.alias("damage"))
+        .groupBy("file_id", line_damage().alias("damage"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("line_no").alias("first_line"),

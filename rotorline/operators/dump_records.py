@@ -2,23 +2,25 @@
 
 A record has a bare id and 14 quoted fields. Null is an empty unquoted field, unlike ``""``, and
 times carry their offset. Spark's CSV reader cannot keep those two apart and guesses its way
-through broken quotes, so records are checked against the format's grammar and then cast.
+through broken quotes, so records are checked against the format's grammar before it types them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rotorline.functions import clock
 from rotorline.functions.numbers import DECIMAL, plain_decimal
 from rotorline.functions.once import with_fenced
 from rotorline.functions.text import matches
-from rotorline.schema import METRICS, READING_SCHEMA
+from rotorline.schema import METRICS
 
 HEADER = ",".join(f'"{name}"' for name in ("id", "turbine_id", *METRICS, "timestamp"))
 
 SKIPPED, GOOD, BAD = "skipped", "good", "bad"
 
+_OTHER_FIELDS = ", ".join(["id bigint", *(f"{metric} double" for metric in METRICS), "ts string"])
+_SPELLINGS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+
 
 def _maybe_quoted(pattern: str) -> str:
     return f'(?:"{pattern}"|{pattern})'
@@ -42,25 +44,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     skipped = (line == "") | line.rlike(r'\A(?:id|"id")(?:,|\z)')
-    rows = with_fenced(lines, well_formed=matches(line, _RECORD))
-    well_formed = F.col("well_formed")
-
     # Only turbine_id can hold commas or quotes, so the other fields are counted from the ends.
-    id_field, _, *later_fields = StructType.fromDDL(READING_SCHEMA).fields
-    around_turbine = F.concat_ws(
-        ",", F.substring_index(line, ",", 1), F.substring_index(line, ",", -len(later_fields))
-    )
-    rows = rows.withColumns(
-        {
-            "cells": F.when(well_formed, F.split(F.replace(around_turbine, F.lit('"')), ",")),
-            "turbine": F.when(well_formed, F.regexp_extract(line, f",({_TEXT_FIELD})", 1)),
-        }
+    after_turbine = F.substring_index(line, ",", -len(METRICS) - 1)
+    others = F.concat_ws(",", F.substring_index(line, ",", 1), after_turbine)
+    well_formed = F.col("well_formed")
+    rows = with_fenced(
+        with_fenced(lines, well_formed=matches(line, _RECORD)),
+        turbine=F.when(well_formed, F.regexp_extract(line, f",({_TEXT_FIELD})", 1)),
+        others=F.when(well_formed, F.from_csv(others, _OTHER_FIELDS, _SPELLINGS)),
     )
-    typed = {
-        field.name: F.expr(f"try_cast(nullif(cells[{i}], '') AS {field.dataType.simpleString()})")
-        for i, field in enumerate([id_field, *later_fields])
-    }
-    rows = with_fenced(rows, turbine_id=_unquote(F.col("turbine")), **typed)
+    rows = rows.select("*", "others.*", _unquote(F.col("turbine")).alias("turbine_id"))
+    rows = rows.withColumn("ts", F.col("ts").try_cast("timestamp"))
 
     # The grammar lets two faults through: an id too large, and a date that does not exist.
     readable = F.col("id").isNotNull() & (F.col("ts").isNotNull() | line.endswith(","))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from rotorline.functions import json_text
 from rotorline.functions.once import with_fenced
-from rotorline.functions.text import strip_white_space
+from rotorline.functions.text import BYTE_ORDER_MARK, strip_white_space
 from rotorline.operators.events import accepted_events, is_identified
-from rotorline.schema import FIELDS
+from rotorline.schema import EVENT_KEYS, FIELDS
 
 BLANK, INVALID, VALID = "blank", "invalid", "valid"
 
+_EVENT_OPENING = '{"' + EVENT_KEYS["turbine_id"] + '"'
+
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``payload``, the ``line`` without white space at its ends, and a ``verdict``.
@@ -34,6 +36,25 @@ def has_verdict(verdict: str) -> Column:
     return F.col("verdict") == verdict
 
 
+def line_damage() -> Column:
+    """Why a judged line is invalid: the first kind of damage that it shows.
+
+    NULs and cut-off lines point to a logger that lost power, glued lines to two that write to
+    one file, and byte order marks to a file that was edited or concatenated.
+    """
+    text = F.col("payload")
+    return (
+        F.when(~F.is_valid_utf8(text), "not_utf8")
+        .when(text.contains("\0"), "nul_bytes")
+        .when(text.startswith(BYTE_ORDER_MARK), "byte_order_mark")
+        .when(~text.contains("{"), "plain_text")
+        .when(F.substr(text, F.lit(2)).contains(_EVENT_OPENING), "glued")
+        .when(~text.contains("}"), "cut_off")
+        .when(~text.endswith("}"), "trailing_text")
+        .otherwise("bad_syntax")
+    )
+
+
 def logged_events(lines: DataFrame, zone: str) -> DataFrame:
     """The lines that would end up in the table, with their typed fields."""
     return accepted_events(_with_payload(lines).drop("line"), zone).drop("payload")

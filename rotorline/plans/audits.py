@@ -48,8 +48,8 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each log file's invalid lines by kind of damage, to find the loggers at fault.
 
-    ``damage`` is nul_bytes, byte_order_mark, plain_text, glued, cut_off, trailing_text or
-    bad_syntax. The first and last line numbers say where in the file to look.
+    ``damage`` is not_utf8, nul_bytes, byte_order_mark, plain_text, glued, cut_off, trailing_text
+    or bad_syntax. The first and last line numbers say where in the file to look.
     """
     return logs.damage_census(Dataset(spark, data_dir).lines_to_parse())
 

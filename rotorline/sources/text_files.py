@@ -35,12 +35,19 @@ def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:
 
 def read_written_log(spark: SparkSession, folder: str) -> DataFrame:
     """What the lines that ``append_to_log`` wrote say, times as text, and their number of keys."""
-    events = read_lines(spark, folder).select(
-        F.size(F.json_object_keys("line")).alias("keys"),
-        F.from_json("line", ", ".join(JSON_FIELDS)).alias("event"),
+
+    def commas(text: str) -> Column:
+        return F.zeroifnull(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))))
+
+    events = (
+        read_lines(spark, folder)
+        .withColumn("event", F.from_json("line", ", ".join(JSON_FIELDS)))
+        .select("line", "event.*")
+        .toDF("line", "turbine_id", *METRICS, "timestamp_text")
     )
-    names = ["key_count", "turbine_id", *METRICS, "timestamp_text"]
-    return events.select("keys", "event.*").toDF(*names)
+    # Every comma outside the id parts two members, so counting keys needs no second parse.
+    key_count = commas("line") - commas("turbine_id") + 1
+    return events.select(key_count.alias("key_count"), "*").drop("line")
 
 
 def part_no() -> Column:

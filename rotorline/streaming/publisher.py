@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorline.operators.log_lines import BLANK, INVALID, VALID, has_verdict, judge_lines
+from rotorline.operators.log_lines import (
+    BLANK,
+    INVALID,
+    VALID,
+    has_verdict,
+    judge_lines,
+    line_damage,
+)
 from rotorline.session import cached
 from rotorline.sources import growing_files, text_files
 from rotorline.sources.tables import AppendTable, Step
@@ -31,13 +38,14 @@ class PublishCounts:
 
 
 _COUNTERS = [field.name for field in fields(PublishCounts)]
+_INVALID_LINE_SCHEMA = f"{text_files.LINE_SCHEMA}, reason string"
 
 
 class Publisher:
     """Publishes logs to ``topic``.
 
-    In the folder ``state`` it keeps ``invalid_lines``, each with its file, and ``reports``, the
-    ``PublishCounts`` of every file and step.
+    In the folder ``state`` it keeps ``invalid_lines``, each with its file and a reason, and
+    ``reports``, the ``PublishCounts`` of every file and step.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, state: str):
@@ -45,7 +53,7 @@ class Publisher:
         self.topic = topic
         self.state = state
         counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
-        self.invalid_lines = self._table("invalid_lines", text_files.LINE_SCHEMA)
+        self.invalid_lines = self._table("invalid_lines", _INVALID_LINE_SCHEMA)
         self.reports = self._table("reports", f"source string, {counters}")
 
     def publish_files(self, path: str) -> None:
@@ -82,7 +90,8 @@ class Publisher:
         """Publish rows of (source, line). When this returns, every valid line is delivered."""
         kept = F.when(has_verdict(INVALID), F.col("line"))
         with cached(judge_lines(lines).withColumn("line", kept)) as judged:
-            self.invalid_lines.append(judged.where(has_verdict(INVALID)), step)
+            invalid = judged.where(has_verdict(INVALID)).withColumn("reason", line_damage())
+            self.invalid_lines.append(invalid, step)
             counts = judged.groupBy("source").agg(
                 F.count("*").alias("lines_read"),
                 F.count_if(has_verdict(BLANK)).alias("blank"),

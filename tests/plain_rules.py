@@ -12,6 +12,7 @@ from rotorline.schema import EVENT_KEYS, FLEET_ZONE, METRICS
 DUMP_HEADER = ",".join(f'"{name}"' for name in ("id", "turbine_id", *METRICS, "timestamp"))
 
 _DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity", re.ASCII)
+_FIELD = re.compile(r'("(?:[^"]|"")*"|[^",]*),')
 
 
 def is_json(text: str) -> bool:
@@ -48,6 +49,23 @@ def judge(payload: bytes | None) -> tuple[str | None, str | None, tuple | None]:
     return reason, ",".join(sorted(bad_keys)), None
 
 
+def dump_record(line: str) -> tuple | None:
+    """A dump line's 15 typed values, or None if it is no good record."""
+    raw = _FIELD.findall(line + ",")
+    if len(raw) != 15 or ",".join(raw) != line:
+        return None
+    row_id, turbine_id, *metrics, ts = (
+        field[1:-1].replace('""', '"') if field.startswith('"') else field or None for field in raw
+    )
+    if not re.fullmatch("[0-9]+", row_id or "") or int(row_id) >= 2**63:
+        return None
+    try:
+        numbers = [None if text is None else _number(text) for text in metrics]
+        return int(row_id), turbine_id, *numbers, None if ts is None else _instant_at_offset(ts)
+    except ValueError:
+        return None
+
+
 def dump_line(reading: dict) -> str:
     ts = reading["ts"] and reading["ts"].astimezone(ZoneInfo(FLEET_ZONE))
     texts = [
@@ -83,3 +101,10 @@ def _instant(text) -> datetime:
         raise ValueError(text)
     zone = ZoneInfo(FLEET_ZONE)
     return max(wall.replace(tzinfo=zone, fold=fold).astimezone(UTC) for fold in (0, 1))
+
+
+def _instant_at_offset(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.isoformat(" ", "seconds") != f"{text}:00" or not 0 <= int(text[20:]) <= 18:
+        raise ValueError(text)
+    return moment.astimezone(UTC)

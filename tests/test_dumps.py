@@ -1,9 +1,11 @@
 """CSV dumps: their exact bytes, and the way back into a table."""
 
+import random
 from datetime import UTC, datetime
 
 import pytest
 
+from rotorline.operators.dump_records import is_good, parse_records
 from rotorline.plans.exports import export_readings_csv
 from rotorline.schema import FIELDS, FLEET_ZONE
 from rotorline.sources import csv_dumps
@@ -30,6 +32,22 @@ def test_records_that_span_lines_are_read_back_whole(spark, tmp_path):
     assert_same_rows(export_readings_csv(spark, data.path), expected_lines(data))
 
 
+def test_damaged_records_are_read_as_plain_python_reads_them(spark):
+    # Records made up for the test, each with a few characters inserted, replaced or removed.
+    rng, lines = random.Random(12), []
+    whole = plain_rules.dump_line({"id": 7, **event('a,"b"', power=float("-inf"), gear_temp=None)})
+    for _ in range(8000):
+        at, piece = rng.randrange(len(whole)), rng.choice([*'",\\ \n#-+.0e9\0é', "", '""', "NaN"])
+        lines.append(whole[:at] + piece + whole[at + rng.choice([0, 1, 3]) :])
+    records = enumerate(map(plain_rules.dump_record, lines))
+    expected = [(no, *record) for no, record in records if record]
+    assert 500 < len(expected) < 4000
+
+    rows = [{"export_id": 1, "line_no": no, "line": line} for no, line in enumerate(lines)]
+    parsed = parse_records(samples.frame(spark, "export_lines", rows))
+    assert_same_rows(parsed.where(is_good()).select("line_no", "id", *FIELDS), expected)
+
+
 def test_the_bytes_of_a_dump(spark, tmp_path):
     summer = datetime(2025, 7, 1, 14, 30, 5, tzinfo=UTC)
     rows = [dict.fromkeys(FIELDS) | {"turbine_id": "", "nacelle_position": 73.0, "ts": summer}]

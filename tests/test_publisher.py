@@ -46,8 +46,8 @@ def test_bad_lines_are_set_aside_and_the_rest_is_sent(spark, tmp_path, logs):
     publisher.publish_files(str(logs / "a.log"))
     assert publisher.counts() == PublishCounts(5, 1, 1, 3, 0)
     assert published(publisher) == ["[2]", '{"n": 1}', '{"n": 1}']
-    [(source, line)] = rows_of(publisher.invalid_lines.read())
-    assert source.endswith("a.log") and line == '{"n":'
+    [(source, line, reason)] = rows_of(publisher.invalid_lines.read())
+    assert source.endswith("a.log") and (line, reason) == ('{"n":', "cut_off")
 
 
 def test_publishing_everything_again_repeats_every_line(spark, tmp_path, logs):
