@@ -26,13 +26,10 @@ def write_dump(readings: DataFrame, folder: str, zone: str) -> None:
     lines = render_records(readings.sortWithinPartitions("id"), zone)
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     header = F.when(opens_file, HEADER + CRLF).otherwise("")
-    # Partitioned writes make no file for a task without rows, which would lack the header.
-    (
-        lines.select(F.lit("readings").alias("table"), F.concat(header, "line"))
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("table")
-        .text(folder, lineSep=CRLF)
-    )
+    # Spark makes a file for the first task even if it has no rows, so that task gets a bare header.
+    first = readings.sparkSession.sql("SELECT :header", {"header": HEADER})
+    everything = first.union(lines.select(F.concat(header, "line")))
+    everything.write.option("maxRecordsPerFile", 0).text(folder, lineSep=CRLF)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:

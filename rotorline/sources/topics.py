@@ -120,7 +120,7 @@ class KafkaTopic(Topic):
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    messages_per_batch: int = 50_000_000
+    batch_messages_per_core: int = 750_000
     partition_count: int | None = None
 
     def read_options(self, starts: DataFrame | None = None) -> dict[str, str]:
@@ -187,7 +187,8 @@ class KafkaTopic(Topic):
         )
 
     def _open_stream(self, starts: DataFrame | None) -> DataFrame:
-        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        batch_size = self.batch_messages_per_core * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", batch_size)
         return self.from_records(reader.load(format="kafka", **self.read_options(starts)))
 
     def read(self) -> DataFrame:

@@ -52,17 +52,18 @@ def test_the_bytes_of_a_dump(spark, tmp_path):
     summer = datetime(2025, 7, 1, 14, 30, 5, tzinfo=UTC)
     rows = [dict.fromkeys(FIELDS) | {"turbine_id": "", "nacelle_position": 73.0, "ts": summer}]
     csv_dumps.write_dump(samples.readings(spark, rows), f"{tmp_path}/dump", FLEET_ZONE)
-    [file] = tmp_path.rglob("part-*")
-    record = '1,"","73",,,,,,,,,,,,"2025-07-01 09:30:05-05"'
-    assert file.read_bytes().decode() == f"{plain_rules.DUMP_HEADER}\r\n{record}\r\n"
+    contents = [file.read_bytes().decode() for file in sorted(tmp_path.rglob("part-*"))]
+    header = f"{plain_rules.DUMP_HEADER}\r\n"
+    assert contents == [header, header + '1,"","73",,,,,,,,,,,,"2025-07-01 09:30:05-05"\r\n']
 
 
-def test_dump_files_are_ordered_and_import_as_the_table(spark, recorded_dir, tmp_path):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_dump_files_are_ordered_and_import_as_the_table(spark, recorded_dir, tmp_path, tasks):
     readings = Dataset(spark, recorded_dir).readings()
-    csv_dumps.write_dump(readings.repartition(3), f"{tmp_path}/dump", FLEET_ZONE)
+    csv_dumps.write_dump(readings.repartition(tasks), f"{tmp_path}/dump", FLEET_ZONE)
 
     files = list(tmp_path.rglob("part-*"))
-    assert len(files) == 3
+    assert len(files) == tasks + 1
     for file in files:
         header, *lines, end = file.read_bytes().decode().split("\r\n")
         ids = [int(line.split(",")[0]) for line in lines]
