@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog to take at once, so that the cluster can cache it."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, per_batch: int | None = None
 ) -> DataFrame:
     """A stream that reads the file at ``path``, or each file below it, once.
 
-    A backlog is worked off in batches that the cluster can cache, or of ``per_batch`` files.
+    A backlog is worked off in batches of ``batch_bytes``, or of ``per_batch`` files.
     """
     # By default, Spark would skip a file that turns up a week after it was last modified.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if per_batch:
         reader = reader.option("maxFilesPerTrigger", per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if Folder(spark, path).is_file():
         # A stream's path must be a folder or a pattern, but a pattern may match a single file.
         parent, name = posixpath.split(path)

@@ -25,26 +25,46 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS source", "length AS position")
 
 
+def unread_bytes(starts: DataFrame, ends: DataFrame) -> int | None:
+    """How many bytes lie between two sets of positions; None if no file has changed."""
+    changed = _stretches(starts, ends).where("changed")
+    return changed.agg(F.sum(F.col("end") - F.col("start"))).first()[0]
+
+
+def part_of_the_way(starts: DataFrame, ends: DataFrame, share: float) -> DataFrame:
+    """The positions that lie ``share`` of the way from ``starts`` to ``ends``."""
+    position = F.col("start") + F.ceil((F.col("end") - F.col("start")) * share)
+    return _stretches(starts, ends).select("source", position.alias("position"))
+
+
 def lines_between(starts: DataFrame, ends: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
     """The (source, line) of all lines completed between two sets of positions.
 
-    Only the new bytes are read, in chunks, so a large file is spread over many tasks. A file
-    that is new, or shorter than before because it was rotated, is read from its beginning.
+    Only the new bytes are read, in chunks, so a large file is spread over many tasks.
     """
-    end, saved = F.col("position"), F.col("saved")
-    grown = (
-        ends.join(starts.withColumnRenamed("position", "saved"), "source", "left")
-        .withColumn("saved", F.when(saved <= end, saved).otherwise(0))
-        .where(saved < end)
+    start, end = F.col("start"), F.col("end")
+    chunks = (
+        _stretches(starts, ends)
+        .where(start < end)
+        .withColumn("start", F.explode(F.sequence(start, end - 1, F.lit(chunk_bytes))))
+        .select("source", start, F.least(start + chunk_bytes, end).alias("end"))
     )
-    chunks = grown.withColumn("start", F.explode(F.sequence(saved, end - 1, F.lit(chunk_bytes))))
-    chunk_end = F.least(F.col("start") + chunk_bytes, end)
-    chunks = chunks.select("source", "start", chunk_end.alias("end"))
     tasks = ends.sparkSession.sparkContext.defaultParallelism
     lines = chunks.repartition(tasks).mapInArrow(_read_chunks, "source string, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
+def _stretches(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each file's start and end. One that is new, or shorter than before, starts from 0."""
+    end, saved = F.col("position"), F.zeroifnull("saved")
+    return ends.join(starts.withColumnRenamed("position", "saved"), "source", "left").select(
+        "source",
+        F.when(saved <= end, saved).otherwise(0).alias("start"),
+        end.alias("end"),
+        (saved != end).alias("changed"),
+    )
+
+
 def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
         # What Hadoop calls s3a, Arrow calls s3.

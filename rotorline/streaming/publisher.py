@@ -17,6 +17,7 @@ from rotorline.operators.log_lines import (
 )
 from rotorline.session import cached
 from rotorline.sources import growing_files, text_files
+from rotorline.sources.folders import batch_bytes
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic
 from rotorline.streaming.runner import Run, finish
@@ -64,23 +65,26 @@ class Publisher:
         """Publish finished files as they appear at ``path``, each once, also across restarts."""
         return run.start(text_files.stream_lines(self.spark, path), self.publish_lines)
 
-    def publish_appended(self, path: str) -> None:
-        """Publish the lines that the files at ``path`` have gained since the last call.
+    def publish_appended(self, path: str, max_bytes: int | None = None) -> None:
+        """Publish the lines that the files at ``path`` have gained, about ``max_bytes`` at a time.
 
         Where to stop in each file is written down first, and saved as its position last. A call
         that finds the first without the second completes that very stretch before it goes on.
         """
         planned = self._table("planned_positions", growing_files.POSITIONS_SCHEMA)
         positions = self._table("positions", growing_files.POSITIONS_SCHEMA)
-        resuming = True
-        while resuming:
+        max_bytes, caught_up = max_bytes or batch_bytes(self.spark), False
+        while not caught_up:
             step, starts = positions.next_step("follow"), positions.read(positions.steps()[-1:])
-            resuming = planned.holds(step)
-            if not resuming:
-                sizes = growing_files.file_sizes(self.spark, path)
-                if step.number > 0 and sizes.exceptAll(starts).isEmpty():
+            if not planned.holds(step):
+                ends = growing_files.file_sizes(self.spark, path)
+                unread = growing_files.unread_bytes(starts, ends)
+                if unread is None:
                     return
-                planned.append(sizes, step)
+                caught_up = unread <= max_bytes
+                if not caught_up:
+                    ends = growing_files.part_of_the_way(starts, ends, max_bytes / unread)
+                planned.append(ends, step)
             ends = planned.read([step])
             send = Step(f"follow-{positions.folder.identity()}", step.number)
             self.publish_lines(growing_files.lines_between(starts, ends), send)

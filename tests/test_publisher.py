@@ -114,7 +114,16 @@ def test_a_crash_before_saving_positions_repeats_nothing(spark, tmp_path, logs,
     assert published(publisher) == ["1", "2"]
 
 
-def test_a_rotated_file_is_read_from_its_beginning(spark, tmp_path, logs):
+def test_a_backlog_of_appended_lines_is_sent_in_batches(spark, tmp_path, logs):
+    numbers = [str(number) for number in range(100, 150)]
+    append(logs / "a.log", "".join(f"{number}\n" for number in numbers).encode())
+    publisher = open_publisher(spark, tmp_path)
+    publisher.publish_appended(str(logs), max_bytes=70)
+    assert published(publisher) == numbers
+    assert len(publisher.reports.steps()) == 3
+
+
+def test_a_truncated_file_is_read_from_its_beginning(spark, tmp_path, logs):
     publisher = open_publisher(spark, tmp_path)
     for content in (b"1000\n", b"2\n"):
         (logs / "a.log").write_bytes(content)
