@@ -1,7 +1,8 @@
 SELECT turbine_id, metric, min(ts) AS run_start, max(ts) AS run_end, count(*) AS readings,
        min(value) AS stuck_value
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY turbine_id, metric ORDER BY ts) AS run_no
+    SELECT *, sum(coalesce(opens, true)::INTEGER) OVER (PARTITION BY turbine_id, metric ORDER BY ts)
+                  AS run_no
     FROM (
         SELECT *, value <> lag(value) OVER w
                   OR epoch_us(ts) - lag(epoch_us(ts)) OVER w > 60e6 AS opens
