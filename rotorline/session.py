@@ -48,6 +48,19 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the actions in the block, unless the user has given it one."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in the block. Lost blocks are recomputed from lineage."""

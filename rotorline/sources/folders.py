@@ -44,6 +44,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._at(".")).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         if not self.exists():

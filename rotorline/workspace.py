@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotorline.session import configured
 from rotorline.sources.folders import Folder
 
 MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_KEYS = 200_000
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +62,18 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return F.broadcast(table) if Folder(spark, path).size() <= MAX_BROADCAST_BYTES else table
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` is not ``wanted``, if those are few enough to broadcast.
+
+    This spares a shuffle most of its input. The exact join must still follow.
+    """
+    few = wanted.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi") if few else rows
+
+
 def _store(rows: DataFrame) -> str:
     path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    # The table replaces its shuffles, whose files would otherwise wait for a garbage collection.
+    with configured(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return path
