@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -36,6 +37,19 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(values)]]) if len(values) else np.zeros(1, np.int64)
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of 31-bit numbers, sorted and without repeats."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def hash_each(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each binary value."""
+    contents = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

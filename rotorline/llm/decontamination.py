@@ -8,7 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.llm.arrays import lists, offsets_of, owners, ranges, records, window_starts
+from rotorline.llm.arrays import (
+    distinct_pairs,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    records,
+    window_starts,
+)
 from rotorline.llm.broadcasts import broadcast_with_code
 from rotorline.llm.documents import body, look_up, with_fields
 from rotorline.llm.words import ALPHANUMERIC, Words, text_udf
@@ -104,7 +112,7 @@ class _ItemIndex:
             patterns, pattern_nos = np.unique(windows, axis=0, return_inverse=True)
             sources = item_nos[rows[starts]]
             named = sources >= 0
-            pattern_nos, sources = _distinct_pairs(pattern_nos.ravel()[named], sources[named])
+            pattern_nos, sources = distinct_pairs(pattern_nos.ravel()[named], sources[named])
             offsets = offsets_of(np.bincount(pattern_nos, minlength=len(patterns)))
             self._tables.append((WuManber(patterns), sources, offsets))
 
@@ -119,10 +127,10 @@ class _ItemIndex:
             rows = np.searchsorted(words.rows, starts, "right") - 1
             whole = starts + matcher.width <= words.rows[rows + 1]
             is_hit[starts[whole, None] + np.arange(matcher.width)] = True
-            rows, pattern_nos = _distinct_pairs(rows[whole], pattern_nos[whole])
+            rows, pattern_nos = distinct_pairs(rows[whole], pattern_nos[whole])
             counts = offsets[pattern_nos + 1] - offsets[pattern_nos]
             pairs.append([np.repeat(rows, counts), sources[ranges(offsets[pattern_nos], counts)]])
-        rows, item_nos = _distinct_pairs(*np.hstack(pairs))
+        rows, item_nos = distinct_pairs(*np.hstack(pairs))
 
         hits = np.flatnonzero(is_hit)
         hit_offsets = np.searchsorted(hits, words.rows)
@@ -132,8 +140,3 @@ class _ItemIndex:
             hit_words=lists((hits - words.rows[owners(hit_offsets)]).astype(np.int32), hit_offsets),
             item_ids=lists(self._item_ids.take(item_nos), item_offsets),
         )
-
-
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of 31-bit numbers, sorted and without repeats."""
-    return np.divmod(np.unique(firsts.astype(np.int64) << 32 | seconds), 1 << 32)

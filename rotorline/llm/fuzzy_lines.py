@@ -11,21 +11,26 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.functions.once import bind
-from rotorline.llm.arrays import binaries, lists, offsets_of, records, scramble, window_starts
+from rotorline.llm.arrays import distinct_pairs, hash_each, lists, owners, records
 from rotorline.llm.components import components
 from rotorline.llm.documents import body, document_key, look_up, with_fields
 from rotorline.llm.edit_distance import are_similar
-from rotorline.llm.hamming import MAX_CELL, link_cells, majority_bits, pigeonhole_cells
+from rotorline.llm.hamming import (
+    ALL_BITS,
+    MAX_CELL,
+    bit_blocks,
+    link_cells,
+    majority_bits,
+    pigeonhole_cells,
+)
 from rotorline.llm.words import ALPHANUMERIC, Words, text_udf
 from rotorline.workspace import materialize, materialize_lookup
 
 _FORM = ["fingerprint", "digest"]
-_GRAM_BYTES = 4
 _PIVOTS_PER_CLUSTER = 2
 
 
@@ -73,29 +78,27 @@ def drop_repeated_lines(
 def describe_lines(texts: pa.Array) -> pa.Array:
     """Per text, the lines with words: their number, and their form's SimHash and plain hash.
 
-    The SimHash features are all runs of four bytes. A shorter form is its own only feature.
+    Each distinct word votes once. If repeats counted, the commonest words of a language would
+    outvote the others, and give all its long lines much the same fingerprint.
     """
     split = pc.split_pattern(texts, "\n")
-    line_offsets = split.offsets.to_numpy()
-    data, offsets = _normal_forms(split.flatten())
-    filled = np.flatnonzero(np.diff(offsets))
-    offsets = np.append(offsets[filled], offsets[-1])
-
-    forms = binaries(data, offsets).to_numpy(zero_copy_only=False)
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64)
-    grams = np.ndarray(len(data), "<u4", np.pad(data, (0, _GRAM_BYTES)), strides=1)
-    hashes = scramble(grams.astype(np.uint64)[window_starts(offsets, _GRAM_BYTES)])
-    gram_counts = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 0)
-    fingerprints = np.where(gram_counts, majority_bits(hashes, offsets_of(gram_counts)), digests)
+    words = _normal_words(split.flatten())
+    ids, vocabulary = words.encoded()
+    voters, ids = distinct_pairs(owners(words.rows), ids)
+    votes = np.searchsorted(voters, np.arange(len(words.rows)))
 
+    filled, line_offsets = np.flatnonzero(words.counts()), split.offsets.to_numpy()
     rows = np.searchsorted(filled, line_offsets)
-    line_nos = (filled - np.repeat(line_offsets[:-1], np.diff(rows))).astype(np.int32)
-    return lists(records(line_no=line_nos, fingerprint=fingerprints, digest=digests), rows)
+    described = records(
+        line_no=(filled - line_offsets[owners(rows)]).astype(np.int32),
+        fingerprint=majority_bits(hash_each(vocabulary)[ids], votes)[filled],
+        digest=hash_each(words.by_text()).view(np.int64)[filled],
+    )
+    return lists(described, rows)
 
 
-def _normal_forms(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.split(pc.utf8_lower(lines), ALPHANUMERIC)
-    return words.spaced, words.offsets[words.rows]
+def _normal_words(lines: pa.Array) -> Words:
+    return Words.split(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
 def _in_clusters(forms: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
@@ -149,6 +152,7 @@ def _join_families(members: DataFrame, max_distance: int, min_similarity: float)
     """Each form's ``keeper``, once the near pairs between families have been verified too.
 
     Every such pair has a line outside its cluster's largest family, so only those lines probe.
+    A pair is verified where it meets, in the first block that it shares, and is never stored.
     """
     sizes = members.groupBy("cluster", "family").count()
     largest = materialize_lookup(
@@ -159,26 +163,29 @@ def _join_families(members: DataFrame, max_distance: int, min_similarity: float)
     if largest.isEmpty():
         return members.select(*_FORM, F.col("family").alias("keeper"))
     cells = pigeonhole_cells(members.join(largest, "cluster"), max_distance)
+    differing = "(a.fingerprint ^ b.fingerprint)"
+    blocks = bit_blocks(ALL_BITS, max_distance + 1)
+    first_shared = " ".join(f"WHEN {differing} & {block}L = 0 THEN {block}L" for block in blocks)
     near = F.expr(
-        f"""a.cluster = b.cluster AND a.cell = b.cell
+        f"""a.cluster = b.cluster AND a.cell = b.cell AND ~a.free = CASE {first_shared} END
         AND (b.family = b.largest OR a.family > b.family)
-        AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"""
+        AND bit_count({differing}) <= {max_distance}"""
     )
-    pairs = materialize(
+    links = materialize(
         cells.where("family != largest")
         .alias("a")
         .join(cells.alias("b"), near)
-        .selectExpr("a.family AS a", "b.family AS b", "a.line AS a_line", "b.line AS b_line")
+        .where(_similar("a.line", "b.line", min_similarity))
+        .selectExpr("a.family AS a", "b.family AS b")
         .distinct()
     )
-    links = materialize(pairs.where(_similar("a_line", "b_line", min_similarity)).select("a", "b"))
     joined = members.join(components(links).toDF("family", "root"), "family", "left")
     return joined.select(*_FORM, F.coalesce("root", "family").alias("keeper"))
 
 
 def _similar(first: str, second: str, min_similarity: float) -> Column:
     def forms(lines: pa.Array) -> list[str]:
-        return [form[:-1].decode() for form in binaries(*_normal_forms(lines)).to_pylist()]
+        return [form[:-1].decode() for form in _normal_words(lines).by_text().to_pylist()]
 
     def similar_lines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         pairs = zip(forms(firsts), forms(seconds))

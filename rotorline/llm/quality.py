@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.llm.arrays import bytes_of, counts_by_row, owners, records, window_starts
+from rotorline.llm.arrays import (
+    bytes_of,
+    counts_by_row,
+    distinct_pairs,
+    owners,
+    records,
+    window_starts,
+)
 from rotorline.llm.boosting import Forest, fit_forest
 from rotorline.llm.documents import body, known_labels, with_fields
 from rotorline.llm.words import Words, byte_class, text_udf
@@ -151,8 +158,7 @@ def text_statistics(texts: pa.Array) -> pa.Array:
 
 
 def _distinct_by_row(rows: np.ndarray, ids: np.ndarray, row_count: int) -> np.ndarray:
-    pairs = np.sort(rows << 32 | ids)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=row_count)
+    return np.bincount(distinct_pairs(rows, ids)[0], minlength=row_count)
 
 
 def _features(statistics: pa.Array) -> np.ndarray:

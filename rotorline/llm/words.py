@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rotorline.llm.arrays import binaries, bytes_of, offsets_of
+from rotorline.llm.arrays import binaries, bytes_of, hash_each, offsets_of
 
 SPACE = 0x20
 
@@ -91,8 +90,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
         ids, distinct = self.encoded()
-        values = distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))[ids]
+        return hash_each(distinct)[ids]
+
+    def by_text(self) -> pa.Array:
+        """The words of each text, every one followed by a space."""
+        return binaries(self.spaced, self.offsets[self.rows])
 
     def phrase(self, start: int, stop: int) -> bytes:
         """The words from ``start`` up to ``stop``, joined by single spaces."""
