@@ -9,6 +9,8 @@ _BINS = 128
 _RIDGE = 1.0
 _MIN_GAIN = 0.5
 _MIN_LEAF_ROWS = 3
+_ROWS_PER_TREE = 0.7
+_FEATURES_PER_TREE = 0.6
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -45,30 +47,37 @@ def fit_forest(
     features: np.ndarray,
     labels: np.ndarray,
     directions: Sequence[int],
-    trees: int = 60,
+    trees: int = 100,
     depth: int = 4,
     learning_rate: float = 0.2,
 ) -> Forest:
     """Boost the logistic loss on histograms of the features.
 
     The prediction never falls as a feature with the direction 1 grows, and never rises with one
-    of -1; 0 leaves a feature free. Without rows, every prediction is one half.
+    of -1; 0 leaves a feature free. Each tree sees a fixed draw of the rows and features, so that
+    no chance pattern in one feature decides alone. Without rows, every prediction is one half.
     """
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     grower = _Grower(features, np.array(directions), learning_rate)
     margins, roots = np.full(len(labels), bias), []
+    draws = np.random.default_rng(0)
     for _ in range(trees):
-        chances = sigmoid(margins)
+        chances, seen = sigmoid(margins), draws.random(len(labels)) < _ROWS_PER_TREE
+        grower.hidden = draws.permutation(len(directions)) >= _FEATURES_PER_TREE * len(directions)
         roots.append(len(grower.nodes))
-        margins += grower.add_tree(labels - chances, chances * (1 - chances), depth)
+        margins += grower.add_tree(seen * (labels - chances), seen * chances * (1 - chances), depth)
     return Forest(bias, depth, np.array(roots), *map(np.array, zip(*grower.nodes)))
 
 
 class _Grower:
-    """Appends trees to ``nodes``, a list of (feature, threshold, left, value)."""
+    """Appends trees to ``nodes``, a list of (feature, threshold, left, value).
+
+    The features flagged in ``hidden`` are not split on.
+    """
 
     def __init__(self, features: np.ndarray, directions: np.ndarray, learning_rate: float):
         self.nodes: list[tuple | None] = []
+        self.hidden = np.zeros(len(directions), bool)
         self._features, self._directions, self._learning_rate = features, directions, learning_rate
         ranks = np.stack([np.searchsorted(np.sort(column), column) for column in features.T], axis=1)
         self._bins = ranks * _BINS // max(len(features), 1)
@@ -86,10 +95,8 @@ class _Grower:
                 steps[rows] = self._learning_rate * value
                 self.nodes[node] = (0, np.inf, node, self._learning_rate * value)
                 continue
-            feature, last_bin, middle = split
-            goes_left = self._bins[rows, feature] <= last_bin
-            values = self._features[rows, feature]
-            threshold = (values[goes_left].max() + values[~goes_left].min()) / 2
+            feature, threshold, middle = split
+            goes_left = self._features[rows, feature] <= threshold
             self.nodes[node] = (feature, threshold, len(self.nodes), 0.0)
             # Under a constrained split, the leaves of the two sides stay on either side of the
             # middle. That makes the whole tree monotonic, whatever is split further down.
@@ -103,8 +110,11 @@ class _Grower:
 
     def _best_split(
         self, rows: np.ndarray, residuals: np.ndarray, weights: np.ndarray, bounds: tuple
-    ) -> tuple[int, int, float] | None:
-        """A feature, the last bin to go left and the mean of both sides' values, if any pays."""
+    ) -> tuple[int, float, float] | None:
+        """A feature, its threshold and the mean of both sides' values, if any split pays.
+
+        Of equally good splits, that with the widest gap is least likely to be a coincidence.
+        """
         width = self._bins.shape[1]
         cells = (self._bins[rows] + _BINS * np.arange(width)).ravel()
         histograms = [
@@ -118,10 +128,18 @@ class _Grower:
         gains = left_gain + right_gain - _leaf(residuals.sum(), weights.sum(), bounds)[1]
         gains[np.minimum(left[2], right[2]) < _MIN_LEAF_ROWS] = 0
         gains[self._directions[:, None] * (right_value - left_value) < 0] = 0
-        best = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] < _MIN_GAIN:
+        gains[self.hidden] = 0
+        if gains.max() < _MIN_GAIN:
             return None
-        return int(best[0]), int(best[1]), (left_value[best] + right_value[best]) / 2
+
+        def described(feature: int) -> tuple[float, int, float, float]:
+            best = feature, gains[feature].argmax()
+            values, goes_left = self._features[rows, feature], self._bins[rows, feature] <= best[1]
+            below, above = values[goes_left].max(), values[~goes_left].min()
+            middle = (left_value[best] + right_value[best]) / 2
+            return (above - below) / values.std(), feature, (below + above) / 2, middle
+
+        return max(map(described, np.flatnonzero(np.isclose(gains.max(axis=1), gains.max()))))[1:]
 
 
 def _leaf(residual: np.ndarray, weight: np.ndarray, bounds: tuple) -> tuple[np.ndarray, np.ndarray]:
