@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.llm.documents import document_key, look_up, with_fields, without_repeats, word_count
+from rotorline.llm.documents import (
+    columns_except,
+    document_key,
+    look_up,
+    with_fields,
+    without_repeats,
+    word_count,
+)
 from rotorline.operators.ordered import ID_BLOCK_BITS, number_rows, with_preceding
 from rotorline.workspace import materialize, materialize_lookup
 
@@ -40,8 +47,8 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
         )
 
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of the planned ``docs``, once per pass, with ``epoch``, ``slot`` and ``place``.
+    def documents(self, docs: DataFrame, with_places: bool = False) -> DataFrame:
+        """The planned ``docs``, each once per pass; on request with ``epoch``, ``slot``, ``place``.
 
         Texts stay whole. The one document in which a source's target ends is included if half of
         it or more is taken. Rows equal in id, text and source all come back as one of them.
@@ -54,7 +61,9 @@ class Mix:
         )
         originals = without_repeats(docs, _row_key(), self.placed)
         rows, found = look_up(originals, _row_key(), materialize(passes), "inner")
-        return with_fields(docs, found.dropFields("key"), rows)
+        if with_places:
+            return with_fields(docs, found.dropFields("key"), rows)
+        return rows.select(*columns_except(docs))
 
 
 def mix_sources(
