@@ -6,7 +6,6 @@ No stage fails on an empty table, on nulls or on columns that it does not know.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotorline.llm.corpus import END_ID, Corpus, rotating_weights, tokenizer_file
 from rotorline.llm.decontamination import drop_contaminated
@@ -41,9 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts without words go, the null source is one of its own, and repeated rows all count.
     """
-    rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
-    mixed = mix_sources(rows, rotating_weights()).documents(rows)
-    return mixed.select("text", "rest.*").to(docs.schema)
+    return mix_sources(docs, rotating_weights()).documents(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
