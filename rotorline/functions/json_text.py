@@ -5,9 +5,12 @@ string ``"1"`` and the number ``1`` alike. ``parse_plain_object`` uses it direct
 texts for which none of that matters. The other functions handle any text: they first put a tag
 at the start of every string in it. Strings can then be told from other values after parsing, and
 an untagged string appended to the text is an end marker that no input can imitate.
+
+The parser also respells numbers, and gives up on very long keys and very deep values. So it is
+handed those inside strings, and no size changes a verdict.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +24,17 @@ UNPARSED = "unparsed"
 # Possessive quantifiers keep matching linear and off the call stack, however long the text.
 _STRING_BODY = r'(?:[^"\\]++|\\(?s:.))*+'
 _WITHOUT_LAX_INFINITY = rf'(?:"{_STRING_BODY}"|[^"I+]++|Infinity|\+\d)*+'
-_TAG = "s"
+_TAG, _NUMBER_TAG = "s", "n"
 _STRICT = {"allowSingleQuotes": "false"}
+_UNLIMITED = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
+# Below the two limits that no option lifts: on the depth of a value that is handed back as text,
+# and on the 50,000 bytes of a key.
+_SAFE_DEPTH = 990
+_SAFE_KEY_CHARACTERS = 12_000
+
+# A long key travels as two members with these untagged keys: its own text, and its value.
+_LONG_KEY, _LONG_KEYS_VALUE = "k", "v"
 
 
 def parse_plain_object(text: Column, fields: Iterable[str] = ()) -> Column:
@@ -49,9 +61,17 @@ def is_parsed(plain_object: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value. NaN, Infinity and repeated keys are allowed."""
-    listed = F.concat(F.lit("["), _tag_strings(text), F.lit(',"end"]'))
-    second = F.get(F.from_json(listed, "array<string>", _STRICT), 1)
-    return matches(text, _WITHOUT_LAX_INFINITY) & second.eqNullSafe("end")
+
+
+    # Only a single value can stand both as a member's value and as the content of an array.
+    def wrappings(tagged: Column) -> Column:
+        frames = [('{"text":', ',"end":1}'), ('{"text":[', '],"end":1}')]
+        return F.array(*(F.concat(F.lit(head), tagged, F.lit(tail)) for head, tail in frames))
+
+    return matches(text, _WITHOUT_LAX_INFINITY) & F.forall(
+        bind(_split_long_keys(_tag_strings(text)), wrappings),
+        lambda wrapped: F.from_json(wrapped, "end int", _UNLIMITED)["end"].isNotNull(),
+    )
 
 
 def opens_object(text: Column) -> Column:
@@ -61,29 +81,39 @@ def opens_object(text: Column) -> Column:
 
 def pick_members(text: Column, keys: Sequence[str]) -> Column:
     """An array of an object's tagged values for ``keys``. A repeated key's last value counts."""
-    schema = ", ".join(f"`{_TAG}{key}` string" for key in keys)
+    schema = ", ".join(f"`{_TAG}{key.replace('`', '``')}` string" for key in dict.fromkeys(keys))
     return bind(
-        F.from_json(_tag_strings(text), schema, _STRICT),
+        F.from_json(_tag_members(text), schema, _UNLIMITED),
         lambda members: F.array(*(members[_TAG + key] for key in keys)),
     )
 
 
 def all_members(text: Column) -> Column:
     """An object's top-level members as an array of (key, tagged value), repeats included."""
-    members = F.map_entries(F.from_json(_tag_strings(text), "map<string,string>", _STRICT))
-    return F.transform(
-        members, lambda member: member.withField("key", F.substr(member["key"], F.lit(2)))
-    )
+
+    def with_plain_keys(members: Column) -> Column:
+        def restored(member: Column, place: Column) -> Column:
+            is_long = member["key"] == _LONG_KEYS_VALUE
+            key = F.when(is_long, members[place - 1]["value"]).otherwise(member["key"])
+            return F.when(key != _LONG_KEY, member.withField("key", F.substr(key, F.lit(2))))
+
+        return F.filter(F.transform(members, restored), lambda member: member.isNotNull())
+
+    members = F.from_json(_tag_members(text), "map<string,string>", _UNLIMITED)
+    return bind(F.map_entries(members), with_plain_keys)
 
 
 def value_text(tagged: Column) -> Column:
-    """The content of a tagged string, or the JSON text of any other value; null for null."""
-    nested = F.regexp_replace(tagged, f'"{_TAG}?({_STRING_BODY}")', '"$1')
+    """The content of a tagged string, or the JSON text of any other value; null for null.
+
+    Numbers stay as they were written.
+    """
+    untagged = f'(")(?:{_TAG})({_STRING_BODY}")|"{_NUMBER_TAG}([^"]*+)"'
+    nested = F.regexp_replace(tagged, untagged, "$1$2$3")
     return (
-        F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(2)))
-        .when(tagged.startswith("[") | tagged.startswith("{"), nested)
-        # The parser hands bare NaN and Infinity back in quotes.
-        .otherwise(F.replace(tagged, F.lit('"')))
+        F.when(tagged.startswith("[") | tagged.startswith("{"), nested)
+        .when(tagged.isin("true", "false"), tagged)
+        .otherwise(F.substr(tagged, F.lit(2)))
     )
 
 
@@ -101,3 +131,50 @@ def value_type(tagged: Column) -> Column:
 
 def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
+
+
+def _tag_members(valid_object: Column) -> Column:
+    """The object with tagged strings in place of its strings, numbers and very deep values."""
+    next_number = rf'\G((?:"{_STRING_BODY}"|[^"\dNI-]++)*+)({NUMBER}|NaN|-?+Infinity)'
+    tagged = F.regexp_replace(_tag_strings(valid_object), next_number, f'$1"{_NUMBER_TAG}$2"')
+    return _split_long_keys(_if_longer(tagged, 2 * _SAFE_DEPTH, _quote_nested))
+
+
+def _split_long_keys(tagged: Column) -> Column:
+    short = rf'"(?:[^"\\]|\\(?s:.)){{0,{_SAFE_KEY_CHARACTERS}}}+"'
+    no_key = rf'"{_STRING_BODY}"(?![ \t\r\n]*+:)'
+    next_long_key = rf'\G((?:[^"]++|{no_key}|{short})*+)("{_STRING_BODY}")'
+    as_value = f'$1"{_LONG_KEY}":$2,"{_LONG_KEYS_VALUE}"'
+    return _if_longer(
+        tagged, _SAFE_KEY_CHARACTERS, lambda text: F.regexp_replace(text, next_long_key, as_value)
+    )
+
+
+def _quote_nested(valid_object: Column) -> Column:
+    """The object with the text of each array or object that it holds in place of that value."""
+
+    def advance(state: Column, token: Column) -> Column:
+        before, place = state["depth"], state["place"]
+        after = before + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        crossing = F.when(before + after == 3, F.array_append(state["cuts"], place + before - 1))
+        cuts = crossing.otherwise(state["cuts"]).alias("cuts")
+        return F.struct(after.alias("depth"), (place + 1).alias("place"), cuts)
+
+    def rewrite(tokens: Column) -> Column:
+        def piece(cuts: Column, no: Column) -> Column:
+            length = F.coalesce(F.get(cuts, no + 1), F.array_size(tokens)) - cuts[no]
+            text = F.array_join(F.slice(tokens, cuts[no] + 1, length), "")
+            quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', r"\\$0"), F.lit('"'))
+            return F.when(no % 2 == 1, quoted).otherwise(text)
+
+        start = F.expr("named_struct('depth', 0, 'place', 0, 'cuts', array(0))")
+        return bind(
+            F.aggregate(tokens, start, advance)["cuts"],
+            lambda cuts: F.array_join(F.transform(cuts, lambda _, no: piece(cuts, no)), ""),
+        )
+
+    return bind(F.regexp_extract_all(valid_object, F.lit(rf'"{_STRING_BODY}"|\S'), 0), rewrite)
+
+
+def _if_longer(text: Column, size: int, change: Callable[[Column], Column]) -> Column:
+    return bind(text, lambda it: F.when(F.octet_length(it) > size, change(it)).otherwise(it))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The characters with the Unicode White_Space property. NUL and the byte order mark lack it.
+# The characters with the Unicode White_Space property, and the four ASCII separators. NUL and the
+# byte order mark are not among them.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \u0085\u00a0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )

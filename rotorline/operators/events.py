@@ -110,7 +110,9 @@ def _read_payload(mend: Mend | None) -> Column:
         return carefully
     plain = F.col("plain")
     quickly = _content(F.lit("object"), plain, F.array().cast("array<string>"))
-    return F.when(json_text.is_parsed(plain), quickly).otherwise(carefully)
+    # The quick pass respells an id that is no string, unless it is a positive whole number.
+    respelled = plain[EVENT_KEYS["turbine_id"]].rlike(r'\A(?:[-\["]|\d++\.|0\z)').eqNullSafe(True)
+    return F.when(json_text.is_parsed(plain) & ~respelled, quickly).otherwise(carefully)
 
 
 def _read_carefully(shape: Column, mend: Mend | None) -> Column:

@@ -1,4 +1,5 @@
--- Log lines without Unicode white space at their ends.
+-- Log lines without Unicode white space and ASCII separators at their ends.
 SELECT file_id, line_no,
-       regexp_replace(line, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS stripped
+       regexp_replace(line, '^[\t-\r\x1C-\x1F\x{85}\pZ]+|[\t-\r\x1C-\x1F\x{85}\pZ]+$', '', 'g')
+           AS stripped
 FROM log_lines

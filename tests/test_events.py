@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rotorline.audits.payloads import key_census
 from rotorline.operators.admission import IDENTIFIED, LOADABLE, NOT_FUTURE_DATED, TIMELY, Admission
 from rotorline.operators.events import accepted_events, event_json, is_identified, parse_events
 from rotorline.operators.log_lines import judge_lines
@@ -98,6 +99,30 @@ def test_very_long_payloads_are_read_to_their_end(spark):
     ]
 
 
+def test_an_id_that_is_no_string_keeps_its_spelling(spark):
+    ids = ["1.50", "12345678.5", "1e999", "-0", "1E2", "0." + "3" * 30, "NaN", '[1.50,"n1",{"a":-1e3}]']
+    texts = [f'{{"Turbine_ID": {text}, "Power": 1.50}}' for text in [*ids, '"1.50"']]
+    loaded = accepted_events(samples.messages(spark, texts), FLEET_ZONE)
+    assert_same_rows(loaded.select("turbine_id", "power"), [(text, 1.5) for text in [*ids, "1.50"]])
+
+
+def test_no_size_changes_a_verdict(spark):
+    deep, key, number = "[" * 5000 + '"]"' + "]" * 5000, 'é\\"' * 40_000, "70." + "0" * 5000
+    members = [f'"Grid": {deep}', f'"{key}" : 1', f'"Note": "{key}"', f'"Power": {number}']
+    texts = [f'{{"Power": 70, {member}, "Turbine_ID": {deep}}}' for member in members]
+    # The same sizes, deliberately broken.
+    broken = [f'{{"a": {deep}]}}', f'{{"{key}\\x": 1}}', f'["{key}": 1]', f'{{"a": 0{number}}}']
+    messages = samples.messages(spark, [*texts, *broken, f'{{"Power": {deep}}}', deep])
+    parsed = sorted(rows_of(parse_events(messages, FLEET_ZONE).select("msg_offset", "reason", *FIELDS)))
+    assert [row[1] for row in parsed] == [None] * 4 + ["not_json"] * 4 + ["bad_number", "not_object"]
+    assert all(set(row[2:]) == {deep, 70.0, None} for row in parsed[:4])
+
+    lines = judge_lines(messages.selectExpr("string(payload) AS line"))
+    assert_same_rows(lines.groupBy("verdict").count(), [("valid", 6), ("invalid", 4)])
+    census = key_census(messages).where("NOT expected").select("json_key", "value_type")
+    assert_same_rows(census, [("Grid", "array"), ('é"' * 40_000, "number"), ("Note", "string")])
+
+
 def test_written_events_load_as_they_were(spark):
     events = [
         event(),
