@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rotorline.functions import clock
 from rotorline.operators.domains import Domains
 from rotorline.operators.events import is_identified
-from rotorline.operators.pruning import on_days_of
-from rotorline.schema import FIELDS
-from rotorline.sources.tables import VersionedTable
+from rotorline.operators.pruning import is_on_days_of
+from rotorline.schema import EVENT_SCHEMA, FIELDS
+from rotorline.sources.tables import Step, VersionedTable
+from rotorline.sources.tiered import TieredTable
 from rotorline.workspace import materialize, materialize_lookup
 
 _HOUR = ["turbine_id", "hour_start"]
@@ -27,22 +28,26 @@ class HourlyRollup:
         self.domains = domains
 
     def build(self, readings: DataFrame) -> None:
-        """Compute the whole rollup anew."""
+        """Compute the whole rollup anew, from ``readings`` alone."""
         base, rollup = self.table.current(), self._summarize(_by_hour(readings))
         rollup = rollup.withColumn("readings_when_built", F.col("readings"))
-        self.table.replace(base, base.partitions, rollup)
+        self.table.replace(base, base.partitions, rollup, base.next_step("build"))
 
     def refresh(self, readings: DataFrame, events: DataFrame) -> None:
-        """Recompute the hours that ``events`` fall in. ``readings`` are all rows known before.
+        """Recompute the hours that ``events`` fall in, given the ``readings`` of the build.
 
-        An event may or may not be among ``readings`` already; it counts once either way.
+        The events are stored, so later refreshes count them too. An event counts once, whether
+        or not it is among ``readings`` or came with an earlier refresh.
         """
         events = materialize(_by_hour(events))
-        hours = materialize_lookup(events.select(*_HOUR).distinct())
-        known = _by_hour(on_days_of(events, readings)).join(hours, _HOUR, "semi")
-        recomputed = self._summarize(known.unionByName(events)).withColumn("is_fresh", F.lit(True))
-
         base, months = self.table.current(), self.table.partitions_in(events)
+        added = self._added_before(base.next_step("build"))
+        added.append(events, Step.one_off("refresh"))
+
+        hours = materialize_lookup(events.select(*_HOUR).distinct())
+        known = _by_hour(readings).union(_by_hour(added.read(months))).where(is_on_days_of(events))
+        recomputed = self._summarize(known.join(hours, _HOUR, "semi"))
+        recomputed = recomputed.withColumn("is_fresh", F.lit(True))
         stored = self.table.read(months, base).withColumn("is_fresh", F.lit(False))
         merged = (
             stored.unionByName(recomputed, allowMissingColumns=True)
@@ -64,6 +69,10 @@ class HourlyRollup:
         )
         return self.table.read().select(*_HOUR, *_FIGURES, status.alias("status"))
 
+    def _added_before(self, next_build: Step) -> TieredTable:
+        path = f"{self.table.folder.path}/events-{next_build.number}"
+        return TieredTable(self.table.spark, path, f"{EVENT_SCHEMA}, month date", "month", ["ts"])
+
     def _summarize(self, rows: DataFrame) -> DataFrame:
         power = self.domains.masked("power")
         return (

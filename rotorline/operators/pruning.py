@@ -12,7 +12,7 @@ from rotorline.functions import clock
 _MAX_RANGES = 16
 
 
-def covering_periods(numbers: Iterable[int], seconds: int) -> Column:
+def covering_periods(numbers: Iterable[int], seconds: int, ts: str = "ts") -> Column:
     """A filter on ``ts`` that passes the numbered periods, and perhaps some between them.
 
     It consists of a few ranges, which Parquet can check against its statistics. One range would
@@ -24,26 +24,29 @@ def covering_periods(numbers: Iterable[int], seconds: int) -> Column:
     firsts = numbers[:1] + [after for _, after in skipped]
     lasts = [before for before, _ in skipped] + numbers[-1:]
     ranges = [
-        f"ts >= timestamp_seconds({first * seconds})"
-        f" AND ts < timestamp_seconds({(last + 1) * seconds})"
+        f"{ts} >= timestamp_seconds({first * seconds})"
+        f" AND {ts} < timestamp_seconds({(last + 1) * seconds})"
         for first, last in zip(firsts, lasts)
     ]
     return F.expr(" OR ".join(ranges) or "false")
 
 
-def periods_of(events: DataFrame, seconds: int) -> set[int | None]:
+def periods_of(events: DataFrame, seconds: int, ts: str = "ts") -> set[int | None]:
     """The numbers of the periods that ``events`` fall in. The calendar bounds how many that is."""
-    periods = events.select(clock.period_no("ts", seconds).alias("period")).distinct()
+    periods = events.select(clock.period_no(ts, seconds).alias("period")).distinct()
     return {row.period for row in periods.collect()}
 
 
-def on_days_of(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """At least those readings that share a UTC day, or the lack of a time, with ``events``."""
+def is_on_days_of(events: DataFrame) -> Column:
+    """True at least for the rows that share a UTC day, or the lack of a time, with ``events``."""
     days = periods_of(events, clock.DAY)
     wanted = covering_periods(days - {None}, clock.DAY)
-    if None in days:
-        wanted |= F.col("ts").isNull()
-    return readings.where(wanted)
+    return wanted | F.col("ts").isNull() if None in days else wanted
+
+
+def on_days_of(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings that pass ``is_on_days_of``."""
+    return readings.where(is_on_days_of(events))
 
 
 def in_id_range_of(records: DataFrame, readings: DataFrame) -> DataFrame:

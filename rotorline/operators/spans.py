@@ -19,13 +19,14 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFram
     daily = spans.withColumn("_day", F.explode(F.sequence(first_day, last_day))).withColumn(
         "weight", F.when(F.col("_day") == first_day, F.col("weight")).otherwise(0)
     )
-    daily = _merge_within(daily, [*keys, "_day"], max_gap)
+    daily = merge_within(daily, [*keys, "_day"], max_gap)
     unless_crossing = F.when(first_day == last_day, F.col("_day"))
-    merged = _merge_within(daily.withColumn("_day", unless_crossing), [*keys, "_day"], max_gap)
+    merged = merge_within(daily.withColumn("_day", unless_crossing), [*keys, "_day"], max_gap)
     return merged.drop("_day")
 
 
-def _merge_within(spans: DataFrame, group: Sequence[str], max_gap: int) -> DataFrame:
+def merge_within(spans: DataFrame, group: Sequence[str], max_gap: int) -> DataFrame:
+    """Like ``merge_spans``, in one pass, for groups of bounded size."""
     in_order = Window.partitionBy(*group).orderBy("span_start", "span_end")
 
     def greatest_up_to(row: int, value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,19 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: str,
+    per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """A stream that reads the file at ``path``, or each file below it, once.
 
     A backlog is worked off in batches of ``batch_bytes``, or of ``per_batch`` files.
     """
     # By default, Spark would skip a file that turns up a week after it was last modified.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
     if per_batch:
         reader = reader.option("maxFilesPerTrigger", per_batch)
     else:
@@ -87,6 +93,19 @@ class Folder:
         """A random name that the folder is given on first use, and keeps."""
         return self.remember("identity", uuid.uuid4().hex)
 
+    def draw_number(self) -> int:
+        """The next of the numbers 0, 1, 2, ... that the folder hands out, found without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.holds(f"_numbers/{number}")
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, key=is_free)
+        self.write_text(f"_numbers/{number}", "")
+        return number
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         target = self._at(new_name)

@@ -35,6 +35,10 @@ class Step(NamedTuple):
         """A step that is no retry of any other."""
         return cls(f"{purpose}-{uuid.uuid4().hex}", 0)
 
+    def earlier(self) -> list["Step"]:
+        """The writer's step before this one, if there is one."""
+        return [Step(self.writer, self.number - 1)] if self.number else []
+
     @property
     def folder_name(self) -> str:
         """The name of the folder that holds the step's rows."""
@@ -83,6 +87,10 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows, by one folder per step. ``spark.read.parquet`` can read it too."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._next_numbers: dict[str, int] = {}
+
     def holds(self, step: Step) -> bool:
         """Whether the step's rows are stored."""
         return self.folder.holds(step.folder_name)
@@ -94,9 +102,13 @@ class AppendTable(_Table):
         return sorted(Step(writer, int(number)) for writer, number in parts)
 
     def next_step(self, writer: str) -> Step:
-        """The step after the writer's last stored one."""
-        numbers = [step.number for step in self.steps() if step.writer == writer]
-        return Step(writer, max(numbers, default=-1) + 1)
+        """The step after the writer's last stored one. Only the first call lists the steps."""
+        if writer not in self._next_numbers:
+            numbers = [step.number for step in self.steps() if step.writer == writer]
+            self._next_numbers[writer] = max(numbers, default=-1) + 1
+        while self.holds(Step(writer, self._next_numbers[writer])):
+            self._next_numbers[writer] += 1
+        return Step(writer, self._next_numbers[writer])
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Store the table's columns of all ``rows``, or nothing if the step is already stored."""
@@ -111,7 +123,9 @@ class AppendTable(_Table):
         return self._read(step.folder_name for step in steps)
 
 
-class _PartitionedTable(_Table):
+class PartitionedTable(_Table):
+    """What tables with a folder for each value of ``partition_by`` have in common."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -145,27 +159,7 @@ class _PartitionedTable(_Table):
         return f"{self.partition_by}={partition}"
 
 
-class PartitionedAppendTable(_PartitionedTable):
-    """A table that only grows, and of which one partition can be read without listing the others.
-
-    A step shows up partition by partition, and a retry adds just those that it had not reached.
-    """
-
-    def append(self, rows: DataFrame, step: Step) -> None:
-        """Store the table's columns of all ``rows``, once."""
-        hidden = self._write_partitions(rows)
-        for name in map(self._folder_name, self._partitions_at(hidden)):
-            if not self.folder.holds(f"{name}/{step.folder_name}"):
-                self.folder.rename(f"{hidden}/{name}", f"{name}/{step.folder_name}")
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions."""
-        if partitions is None:
-            return self._read([""])
-        return self._read(filter(self.folder.holds, map(self._folder_name, partitions)))
-
-
-class VersionedTable(_PartitionedTable):
+class VersionedTable(PartitionedTable):
     """A table in which a write replaces some partitions, all of them or none.
 
     Each write makes a version: a folder with the partitions it wrote and a list of the earlier

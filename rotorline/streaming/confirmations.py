@@ -2,7 +2,7 @@
 
 A stream-stream outer join would hold back unmatched reports until a watermark passes them, and
 would miss a partner read after that. Here a report is stored at once, as unconfirmed if need be,
-and changes when its message turns up.
+and once more when its message turns up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorline.functions import clock
+from rotorline.operators.pruning import periods_of
 from rotorline.schema import ARRIVAL, POSITION, POSITION_SCHEMA
 from rotorline.session import cached
-from rotorline.sources.tables import PartitionedAppendTable, Step, VersionedTable
+from rotorline.sources.tables import Step
+from rotorline.sources.tiered import TieredTable
 from rotorline.streaming.runner import Run
 from rotorline.streaming.slices import DAILY, TimeSlices
 
@@ -28,8 +30,10 @@ class DeliveryConfirmations:
     ):
         arrival = slices.extend(f"{POSITION_SCHEMA}, broker_ts timestamp")
         outcome = f"run_id bigint, file_id bigint, line_no bigint, report_ts timestamp, {arrival}"
-        self.arrivals = PartitionedAppendTable(spark, f"{path}/arrivals", arrival, slices.column)
-        self.outcomes = VersionedTable(spark, f"{path}/outcomes", outcome, slices.column, _SEND)
+        self.arrivals = TieredTable(spark, f"{path}/arrivals", arrival, slices.column, ["broker_ts"])
+        self.outcomes = TieredTable(
+            spark, f"{path}/outcomes", outcome, slices.column, ["report_ts"], self._best_outcomes
+        )
         self.slices = slices
         self.tolerance = tolerance
 
@@ -45,32 +49,31 @@ class DeliveryConfirmations:
         return self.outcomes.read().select(*_SEND, *POSITION, confirmed, "broker_ts")
 
     def _store(self, batch: DataFrame, step: Step) -> None:
-        base = self.outcomes.current()
-        if base.includes(step):
-            return
-        is_message = F.col("broker_ts").isNotNull()
+        """Append the new reports, and the stored ones that a new message confirms."""
         with cached(batch):
-            self.arrivals.append(self.slices.assign(batch.where(is_message), "broker_ts"), step)
-            near = self._slices_near(batch)
-            stored = self.outcomes.read(near, base).drop(self.slices.column)
-            reports = stored.unionByName(batch.where(~is_message))
-            self.outcomes.replace(base, near, self._match(reports, self.arrivals.read(near)), step)
+            messages = batch.where("broker_ts IS NOT NULL").select(*ARRIVAL)
+            reports = batch.where("broker_ts IS NULL").select(*_REPORT)
+            self.arrivals.append(self.slices.assign(messages, "broker_ts"), step)
+
+            arrived = self._near(self.arrivals, "broker_ts", reports, "report_ts")
+            waiting = self._near(self.outcomes, "report_ts", messages, "broker_ts")
+            late = self._match(waiting, messages).where("broker_ts IS NOT NULL")
+            outcomes = self._match(reports, arrived).union(late)
+            self.outcomes.append(self.slices.assign(outcomes, "report_ts"), step)
 
-    def _slices_near(self, batch: DataFrame) -> list[str]:
-        """The slices in which a row of the batch can have its partner."""
-        ts = F.coalesce("broker_ts", "report_ts")
-        first = self.slices.of(clock.shift(ts, -self.tolerance))
-        last = self.slices.of(clock.shift(ts, self.tolerance))
-        near = batch.select(F.explode(F.sequence(first, last)).alias(self.slices.column))
-        return self.outcomes.partitions_in(near)
+    def _near(self, table: TieredTable, stored_ts: str, rows: DataFrame, ts: str) -> DataFrame:
+        """The part of ``table`` in which ``rows`` can have their partners."""
+        reach = -(-self.tolerance // clock.TEN_MINUTES)
+        periods = periods_of(rows, clock.TEN_MINUTES, ts)
+        near = {period + step for period in periods for step in range(-reach, reach + 1)}
+        return self.slices.read_periods(table, near, stored_ts)
 
-    def _match(self, reports: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """Each report once. One that was confirmed before stays so."""
+    def _match(self, reports: DataFrame, messages: DataFrame) -> DataFrame:
         in_time = F.abs(clock.seconds_between("report_ts", "broker_ts")) <= self.tolerance
-        outcomes = (
-            reports.groupBy(*_REPORT)
-            .agg(F.max("broker_ts").alias("known"))
-            .join(arrivals.select(*ARRIVAL), list(POSITION), "left")
-            .withColumn("broker_ts", F.coalesce("known", F.when(in_time, F.col("broker_ts"))))
-        )
-        return self.slices.assign(outcomes, "report_ts")
+        pairs = reports.select(*_REPORT).join(messages.select(*ARRIVAL), list(POSITION), "left")
+        return pairs.withColumn("broker_ts", F.when(in_time, F.col("broker_ts")))
+
+    def _best_outcomes(self, outcomes: DataFrame) -> DataFrame:
+        """Each report once. One that was confirmed stays so."""
+        reports = outcomes.groupBy(self.slices.column, *_REPORT)
+        return reports.agg(F.max("broker_ts").alias("broker_ts"))

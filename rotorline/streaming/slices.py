@@ -1,15 +1,18 @@
 """How live tables are partitioned by event time.
 
-A batch reads and rewrites only the slices that its events fall in, so the width of a slice bounds
-the cost of a batch however old the table is. Days suit a catch-up and a small fleet. A large fleet
-that is loaded every minute is better served by hours.
+A batch appends to the slices that its events fall in, and each slice is compacted on its own. Days
+suit a catch-up and a small fleet. A large fleet is better served by hours, whose compactions are
+smaller.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from rotorline.functions import clock
+from rotorline.operators.pruning import covering_periods
+from rotorline.sources.tiered import TieredTable
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,11 @@ class TimeSlices:
         """The schema with the partition column at its end."""
         return f"{schema}, {self.column} bigint"
 
+    def read_periods(self, table: TieredTable, periods: Collection[int], ts: str) -> DataFrame:
+        """At least the rows of a table in these slices whose ``ts`` is in the numbered ten minutes."""
+        slices = {str(period * clock.TEN_MINUTES // self.seconds) for period in periods}
+        return table.read(slices).where(covering_periods(periods, clock.TEN_MINUTES, ts))
+
 
 DAILY = TimeSlices("day_no", clock.DAY)
 HOURLY = TimeSlices("hour_no", clock.HOUR)

@@ -1,7 +1,7 @@
 """Loader targets that hold each event, moment or turbine once, and one that flags bad values.
 
-What they have to remember is the stored table itself, of which a batch reads only the partitions
-it touches. Unlike a state store, that needs no watermark to stay small, so no event is too late.
+What they have to remember is the stored table itself, to which a batch adds only its own rows.
+Unlike a state store, that needs no watermark to stay small, so no event is too late.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from rotorline.functions import clock
 from rotorline.operators.admission import IDENTIFIED, LOADABLE, NOT_FUTURE_DATED
 from rotorline.operators.copies import events_missing_from
 from rotorline.operators.domains import Domains
-from rotorline.operators.pruning import covering_periods, periods_of
+from rotorline.operators.pruning import periods_of
 from rotorline.operators.series import latest_versions
 from rotorline.schema import (
     ARRIVAL,
@@ -23,7 +23,8 @@ from rotorline.schema import (
     MOMENT,
     POSITION_SCHEMA,
 )
-from rotorline.sources.tables import AppendTable, PartitionedAppendTable, Step, VersionedTable
+from rotorline.sources.tables import AppendTable, Step, VersionedTable
+from rotorline.sources.tiered import TieredTable
 from rotorline.streaming.slices import DAILY, TimeSlices
 
 
@@ -34,14 +35,12 @@ class DistinctEvents:
 
     def __init__(self, spark: SparkSession, path: str, slices: TimeSlices = DAILY):
         schema = slices.extend(EVENT_SCHEMA)
-        self.table = PartitionedAppendTable(spark, path, schema, slices.column, MOMENT)
+        self.table = TieredTable(spark, path, schema, slices.column, ["ts", "turbine_id"])
         self.slices = slices
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Append the events that the table lacks, comparing with those of the same ten minutes."""
-        periods = periods_of(rows, clock.TEN_MINUTES)
-        slices = {str(period * clock.TEN_MINUTES // self.slices.seconds) for period in periods}
-        stored = self.table.read(slices).where(covering_periods(periods, clock.TEN_MINUTES))
+        stored = self.slices.read_periods(self.table, periods_of(rows, clock.TEN_MINUTES), "ts")
         self.table.append(self.slices.assign(events_missing_from(stored, rows), "ts"), step)
 
     def read(self) -> DataFrame:
@@ -53,17 +52,20 @@ class MergedReadings:
     """One row per turbine and time, from the message that arrived last.
 
     Each row keeps its message's place in the topic, so the order of batches does not matter.
+    A batch is appended, and its rows outrank the stored ones when the table is read or compacted.
     """
 
     admission = IDENTIFIED
 
     def __init__(self, spark: SparkSession, path: str, slices: TimeSlices = DAILY):
         schema = slices.extend(f"{LOADED_SCHEMA}, broker_ts timestamp, seeded boolean")
-        self.table = VersionedTable(spark, path, schema, slices.column, MOMENT)
+        self.table = TieredTable(spark, path, schema, slices.column, MOMENT, self._last_arrivals)
         self.slices = slices
 
     def seed(self, readings: DataFrame) -> None:
         """Start from the latest versions of stored readings, once. Any message outranks them."""
+        if self.table.folder.holds("_seeded"):
+            return
         no_message = {
             "partition_no": F.lit(None).cast("bigint"),
             "msg_offset": F.lit(None).cast("bigint"),
@@ -71,13 +73,13 @@ class MergedReadings:
             "seeded": F.lit(True),
         }
         rows = self.slices.assign(latest_versions(readings, *METRICS), "ts").withColumns(no_message)
-        combine = self._last_arrivals if self.table.current().partitions else None
-        self.table.merge(rows, Step("seed", 0), combine=combine)
+        self.table.append(rows, Step("seed", 0), combined=True)
+        self.table.folder.write_text("_seeded", "")
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Insert new moments and replace all 12 metrics of known ones."""
         rows = self.slices.assign(rows, "ts").withColumn("seeded", F.lit(False))
-        self.table.merge(rows, step, combine=self._last_arrivals)
+        self.table.append(rows, step)
 
     def read(self) -> DataFrame:
         """The 14 fields and each row's ``origin``: table, updated or inserted."""

@@ -1,7 +1,7 @@
 """Loader targets that keep live figures by window of event time, from the timely events.
 
-A batch is reduced to partial results, which are merged with the stored ones of the slices they
-touch. So the newest windows are visible at once, memory does not grow with time, and no event is
+A batch is reduced to partial results, which are appended and combined when they are read. So
+the newest windows are visible at once, a batch costs no more as the day goes on, and no event is
 lost when one partition of the topic is read hours ahead of another, as happens in a catch-up.
 """
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rotorline.functions import clock
 from rotorline.operators.admission import TIMELY
 from rotorline.operators.domains import Domains
-from rotorline.operators.spans import merge_spans
+from rotorline.operators.spans import merge_spans, merge_within
 from rotorline.operators.summaries import Summary
-from rotorline.sources.tables import Step, VersionedTable
+from rotorline.sources.tables import Step
+from rotorline.sources.tiered import TieredTable
 from rotorline.streaming.slices import DAILY, TimeSlices
 
 _WINDOW = ("turbine_id", "window_start")
@@ -30,7 +31,7 @@ class TenMinuteRollup:
     ):
         self.summary = Summary((slices.column, *_WINDOW), ("power", "wind_speed"))
         schema = slices.extend(f"{_WINDOW_SCHEMA}, {self.summary.schema}")
-        self.table = VersionedTable(spark, path, schema, slices.column, _WINDOW)
+        self.table = TieredTable(spark, path, schema, slices.column, _WINDOW, self.summary.combine)
         self.domains = domains
         self.slices = slices
 
@@ -38,7 +39,7 @@ class TenMinuteRollup:
         """Add the events to their windows."""
         windowed = rows.withColumn("window_start", F.window("ts", "10 minutes")["start"])
         events = self.summary.of_each(self.slices.assign(windowed, "window_start"), self.domains)
-        self.table.merge(events, step, combine=self.summary.combine)
+        self.table.append(events, step)
 
     def read(self) -> DataFrame:
         """One row per turbine and window with an event."""
@@ -56,7 +57,7 @@ class OverheatAlerts:
     """Five-minute windows, one starting each minute, in which a generator ran hot repeatedly.
 
     Every window with a hot reading is stored with the set of its hot seconds, at most 300, and
-    is marked ``is_alert`` once it has enough. So a replay never raises or changes an alert.
+    is an alert once it has enough. So a replay never raises or changes an alert.
     """
 
     admission = TIMELY
@@ -70,9 +71,9 @@ class OverheatAlerts:
         limit: float = 120.0,
         min_readings: int = 3,
     ):
-        figures = "hot_times array<timestamp>, peak_temp double, is_alert boolean"
+        figures = "hot_times array<timestamp>, peak_temp double"
         schema = slices.extend(f"{_WINDOW_SCHEMA}, {figures}")
-        self.table = VersionedTable(spark, path, schema, slices.column, _WINDOW)
+        self.table = TieredTable(spark, path, schema, slices.column, _WINDOW, self._unite)
         self.slices = slices
         self.is_hot = domains.in_range("generator_temp") & (F.col("generator_temp") > limit)
         self.min_readings = min_readings
@@ -84,13 +85,12 @@ class OverheatAlerts:
             F.window("ts", "5 minutes", "1 minute")["start"].alias("window_start"),
             F.array("ts").alias("hot_times"),
             F.col("generator_temp").alias("peak_temp"),
-            F.lit(False).alias("is_alert"),
         )
-        self.table.merge(self.slices.assign(hot, "window_start"), step, combine=self._unite)
+        self.table.append(self.slices.assign(hot, "window_start"), step)
 
     def read(self) -> DataFrame:
         """One row per alert."""
-        alerts = self.table.read().where("is_alert")
+        alerts = self.table.read().where(F.array_size("hot_times") >= self.min_readings)
         return alerts.select(
             *_WINDOW,
             F.array_size("hot_times").cast("bigint").alias("hot_readings"),
@@ -103,15 +103,13 @@ class OverheatAlerts:
             windows.withColumn("ts", F.explode("hot_times"))
             .groupBy(self.slices.column, *_WINDOW)
             .agg(F.collect_set("ts").alias("hot_times"), F.max("peak_temp").alias("peak_temp"))
-            .withColumn("is_alert", F.array_size("hot_times") >= self.min_readings)
         )
 
 
 class ReportingSessions:
     """Each turbine's periods of reporting without a pause of more than ``max_pause`` seconds.
 
-    Sessions are stored by the slice they end in. An event can only change sessions that end at
-    most a pause before it, so a batch rewrites the slices from there on: normally just the last.
+    A batch stores its own sessions, cut at the edges of slices. Reading joins those that touch.
     """
 
     admission = TIMELY
@@ -120,30 +118,23 @@ class ReportingSessions:
         self, spark: SparkSession, path: str, slices: TimeSlices = DAILY, max_pause: int = 60
     ):
         spans = "turbine_id string, span_start timestamp, span_end timestamp, weight bigint"
-        order = ["turbine_id", "span_start"]
-        self.table = VersionedTable(spark, path, slices.extend(spans), slices.column, order)
+        schema, order = slices.extend(spans), ["turbine_id", "span_start"]
+        self.table = TieredTable(spark, path, schema, slices.column, order, self._join_in_slices)
         self.slices = slices
         self.max_pause = max_pause
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Start, extend and join sessions with the events."""
-        base = self.table.current()
-        if base.includes(step):
-            return
-        first_slice = rows.agg(self.slices.of(clock.shift(F.min("ts"), -self.max_pause))).first()[0]
-        if first_slice is None:
-            return
-        touched = [name for name in base.partitions if int(name) >= first_slice]
-        stored = self.table.read(touched, base).drop(self.slices.column)
-        spans = stored.unionByName(self._bursts(rows))
-        sessions = merge_spans(spans, ["turbine_id"], self.max_pause)
-        self.table.replace(base, touched, self.slices.assign(sessions, "span_end"), step)
+        self.table.append(self.slices.assign(self._bursts(rows), "span_end"), step)
 
     def read(self) -> DataFrame:
         """One row per session, the ongoing ones included."""
-        sessions = self.table.read().drop(self.slices.column)
+        sessions = merge_spans(self.table.read(), ["turbine_id"], self.max_pause)
         return sessions.toDF("turbine_id", "session_start", "session_end", "events")
 
+    def _join_in_slices(self, spans: DataFrame) -> DataFrame:
+        return merge_within(spans, [self.slices.column, "turbine_id"], self.max_pause)
+
     def _bursts(self, events: DataFrame) -> DataFrame:
         """One span for the events of each period of a pause's length: they share a session."""
         period = clock.period_no("ts", self.max_pause).alias("period")

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the batches, their order, retries and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,38 +9,57 @@ from pyspark.sql import functions as F
 
 from rotorline.plans.statements import statement
 from rotorline.schema import FIELDS, FLEET_ZONE, POSITION
+from rotorline.sources import tiered
 from rotorline.sources.dataset import Dataset
 from rotorline.sources.tables import Step
 from rotorline.streaming import targets, windows
 from rotorline.streaming.confirmations import DeliveryConfirmations
 from rotorline.streaming.loader import Loader, Quarantine
 from rotorline.streaming.runner import Run, finish
-from rotorline.streaming.slices import HOURLY
+from rotorline.streaming.slices import DAILY, HOURLY
+from rotorline.workspace import materialize
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import MIDNIGHT, after, event
 
 TARGETS = {
-    "stream_dedupe_events": lambda data, path: targets.DistinctEvents(data.spark, path, HOURLY),
-    "upsert_topic_into_readings": lambda data, path: targets.MergedReadings(
-        data.spark, path, HOURLY
+    "stream_dedupe_events": lambda data, path, *slices: targets.DistinctEvents(
+        data.spark, path, *slices
     ),
-    "stream_latest_state": lambda data, path: targets.LatestState(data.spark, path),
-    "stream_domain_violations": lambda data, path: targets.DomainViolations(
+    "upsert_topic_into_readings": lambda data, path, *slices: targets.MergedReadings(
+        data.spark, path, *slices
+    ),
+    "stream_latest_state": lambda data, path, *slices: targets.LatestState(data.spark, path),
+    "stream_domain_violations": lambda data, path, *slices: targets.DomainViolations(
         data.spark, path, data.domains(), data.roster()
     ),
-    "stream_ten_minute_rollup": lambda data, path: windows.TenMinuteRollup(
-        data.spark, path, data.domains(), HOURLY
+    "stream_ten_minute_rollup": lambda data, path, *slices: windows.TenMinuteRollup(
+        data.spark, path, data.domains(), *slices
     ),
-    "stream_overheat_alerts": lambda data, path: windows.OverheatAlerts(
-        data.spark, path, data.domains(), HOURLY
+    "stream_overheat_alerts": lambda data, path, *slices: windows.OverheatAlerts(
+        data.spark, path, data.domains(), *slices
     ),
-    "stream_reporting_sessions": lambda data, path: windows.ReportingSessions(
-        data.spark, path, HOURLY
+    "stream_reporting_sessions": lambda data, path, *slices: windows.ReportingSessions(
+        data.spark, path, *slices
     ),
 }
 
 
+@pytest.fixture
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(tiered, "FAN_IN", 2)
+
+
+def waves(source_dir: str, folder: Path, *tables: str):
+    """Lets the tables arrive in three waves, and gives the dataset's folder after each."""
+    for wave in range(3):
+        for name in tables:
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            rows = pq.read_table(f"{source_dir}/{name}.parquet")
+            pq.write_table(rows[wave::3], folder / f"{name}.parquet" / f"{wave}.parquet")
+        yield str(folder)
+
+
 def load(target, tmp_path, batches) -> None:
     for number, batch in enumerate(batches):
         quarantine = Quarantine(batch.sparkSession, f"{tmp_path}/set_aside")
@@ -58,6 +78,37 @@ def test_scattered_batches_and_a_retry_give_the_stated_table(spark, awkward_dir,
     assert_same_rows(target.read(), run_sql(statement(job), awkward_dir))
 
 
+def test_restarts_and_compactions_give_the_stated_tables(
+    spark, awkward_dir, tmp_path, early_compaction
+):
+    def load_in_waves(job: str) -> None:
+        data, work = Dataset(spark, awkward_dir), tmp_path / job
+        for arrived in waves(awkward_dir, work / "arriving", "topic_messages"):
+            target = TARGETS[job](data, f"{work}/table")
+            if job == "upsert_topic_into_readings":
+                target.seed(data.readings())
+            loader = Loader(target, Quarantine(spark, f"{work}/set_aside"), FLEET_ZONE)
+            finish(loader.start(Dataset(spark, arrived).topic().stream(), Run(f"{work}/checkpoint")))
+        assert (work / "checkpoint/commits/2").exists()
+        assert_same_rows(target.read(), run_sql(statement(job), awkward_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(load_in_waves, TARGETS))
+
+
+def test_thirty_batches_into_one_day_write_less_than_twice_their_rows(spark, tmp_path):
+    rows = [event(ts=after(MIDNIGHT, second)) for second in range(3000)]
+    events = materialize(samples.readings(spark, rows, first_id=0)).selectExpr(
+        "*", "0L AS partition_no", "id AS msg_offset", "ts AS broker_ts"
+    )
+    target = targets.MergedReadings(spark, str(tmp_path))
+    for number in range(30):
+        target.append(events.where(f"id div 100 = {number}"), Step("test", number))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert (target.read().count(), written) == (3000, 5000)
+    assert len(target.read().inputFiles()) == 12
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     sessions = windows.ReportingSessions(spark, f"{tmp_path}/sessions")
     batches = [[-60, 60, 121], [0]]
@@ -92,15 +143,13 @@ def test_a_batch_of_one_day_is_written_by_many_tasks(spark, tmp_path):
     assert target.read().count() == len(rows)
 
 
-def test_reports_are_confirmed_whichever_side_comes_first(spark, awkward_dir, tmp_path):
-    arriving = Dataset(spark, f"{tmp_path}/arriving")
-    for wave in range(3):
-        for name in ("delivery_reports", "topic_messages"):
-            rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
-            folder = Path(arriving.path, f"{name}.parquet")
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(rows[wave::3], folder / f"{wave}.parquet")
-        confirmations = DeliveryConfirmations(spark, f"{tmp_path}/confirmations", HOURLY)
+@pytest.mark.parametrize("slices", [DAILY, HOURLY], ids=["daily", "hourly"])
+def test_reports_are_confirmed_whichever_side_comes_first(
+    spark, awkward_dir, tmp_path, early_compaction, slices
+):
+    for arrived in waves(awkward_dir, tmp_path / "arriving", "delivery_reports", "topic_messages"):
+        arriving = Dataset(spark, arrived)
+        confirmations = DeliveryConfirmations(spark, f"{tmp_path}/confirmations", slices)
         reports, messages = arriving.delivery_report_stream(), arriving.topic().stream()
         finish(confirmations.start(reports, messages, Run(f"{tmp_path}/checkpoint")))
     expected = run_sql(statement("stream_confirm_deliveries"), awkward_dir)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rotorline.sources.tables import AppendTable, PartitionedAppendTable, Step, VersionedTable
+from rotorline.sources import tiered
+from rotorline.sources.tables import AppendTable, Step, VersionedTable
+from rotorline.sources.tiered import TieredTable
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id bigint, part bigint"
@@ -19,7 +21,7 @@ def numbers(spark, start, end):
 def test_a_new_table_is_empty_and_typed(spark, tmp_path):
     tables = [
         AppendTable(spark, f"{tmp_path}/a", SCHEMA),
-        PartitionedAppendTable(spark, f"{tmp_path}/b", SCHEMA, "part"),
+        TieredTable(spark, f"{tmp_path}/b", SCHEMA, "part"),
         VersionedTable(spark, f"{tmp_path}/c", SCHEMA, "part"),
     ]
     for table in tables:
@@ -47,13 +49,44 @@ def test_a_failed_write_shows_no_rows(spark, tmp_path):
 
 
 def test_a_retry_completes_a_partly_stored_step(spark, tmp_path):
-    table, step = PartitionedAppendTable(spark, str(tmp_path), SCHEMA, "part"), Step("writer", 0)
+    table, step = TieredTable(spark, str(tmp_path), SCHEMA, "part"), Step("writer", 0)
     table.append(numbers(spark, 0, 2), step)
     table.append(numbers(spark, 0, 8), step)
     assert_same_rows(table.read(), numbers(spark, 0, 8))
     assert_same_rows(table.read(["1", "99"]), numbers(spark, 2, 4))
 
 
+def test_compactions_count_every_batch_once_through_retries_and_crashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiered, "FAN_IN", 2)
+    publish = TieredTable._publish
+
+    def crash_after_compacting(table, hidden, partition, tier, *place):
+        publish(table, hidden, partition, tier, *place)
+        if tier:
+            raise ConnectionError("made up for the test")
+
+    def open_table() -> TieredTable:
+        def totals(rows):
+            return rows.groupBy("part").agg(F.sum("id").alias("id"))
+
+        return TieredTable(spark, str(tmp_path), SCHEMA, "part", combine=totals)
+
+    for number in range(7):
+        batch = spark.range(2).selectExpr(f"{10**number}L AS id", "id AS part")
+        if number == 4:
+            with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+                patch.setattr(TieredTable, "_publish", crash_after_compacting)
+                open_table().append(batch, Step("writer", number))
+            assert_same_rows(open_table().read(), [(1111, 0), (1111, 1)])
+        for _ in range(2):
+            open_table().append(batch, Step("writer", number))
+    table = open_table()
+    assert_same_rows(table.read(), [(1_111_111, 0), (1_111_111, 1)])
+    files = table.read().inputFiles()
+    assert len(files) == 6 and len(table.superseded_folders()) == 8
+    assert not [file for file in files for old in table.superseded_folders() if f"{old}/" in file]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "part")
     table.merge(numbers(spark, 0, 7), Step("writer", 0))
