@@ -14,13 +14,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rotorline.audits.offsets import start_offsets
 from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.repair import open_rejects, reload_rejects
 from rotorline.operators.ordered import number_rows
 from rotorline.plans import jobs
 from rotorline.schema import LOADED_SCHEMA, POSITION, READING_SCHEMA
-from rotorline.session import build_session, size_shuffles
+from rotorline.session import build_session, configured, size_shuffles
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.database import DatabaseTable
 from rotorline.sources.dataset import Dataset
@@ -28,11 +27,13 @@ from rotorline.sources.folders import Folder
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic, open_topic
 from rotorline.streaming import checker, targets, windows
+from rotorline.streaming.audit_trail import CommitLog, DeliveryLog
 from rotorline.streaming.flow import Flow
 from rotorline.streaming.loader import EventTable, LoadCounters, Loader, Quarantine, Target
 from rotorline.streaming.publisher import Publisher
 from rotorline.streaming.runner import Run, finish
 from rotorline.streaming.slices import DAILY, HOURLY
+from rotorline.streaming.takeover import Takeover
 
 Options = argparse.Namespace
 
@@ -50,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def publish(options: Options) -> None:
     """Publish the valid lines of JSON-lines logs to a topic, and print the counts so far."""
     spark = _session(options)
-    publisher = Publisher(spark, _topic(spark, options), options.state)
+    deliveries = DeliveryLog(spark, options.state) if options.audit_trail else None
+    publisher = Publisher(spark, _topic(spark, options), options.state, deliveries)
     if options.send == "everything":
         publisher.publish_files(options.logs)
     elif options.send == "new-files":
@@ -68,13 +70,17 @@ def load(options: Options) -> None:
     """Load a topic into a table or a database, and print the counts so far."""
     spark = _session(options)
     counters = LoadCounters(spark, f"{options.state}/counters")
-    loader = Loader(_target(spark, options), _quarantine(spark, options), options.zone, counters)
-    starts = None
+    commits = CommitLog(spark, options.state) if options.audit_trail else None
+    target, quarantine = _target(spark, options), _quarantine(spark, options)
+    loader = Loader(target, quarantine, options.zone, counters, commits)
+    topic, takeover = _topic(spark, options), Takeover(spark, f"{options.state}/takeover")
     if options.take_over:
-        starts = start_offsets(_dataset(spark, options).commits(), options.take_over)
+        messages = takeover.stream(topic, _dataset(spark, options).commits(), options.take_over)
+    else:
+        messages = topic.stream()
     with _stop_request() as stop:
-        finish(loader.start(_topic(spark, options).stream(starts), _run(options)), stop=stop)
-    print(json.dumps(counters.totals()))
+        finish(loader.start(messages, _run(options)), stop=stop)
+    print(json.dumps(counters.totals() | {"skipped_offsets": takeover.skipped_offsets()}))
 
 
 def check(options: Options) -> None:
@@ -83,17 +89,19 @@ def check(options: Options) -> None:
     if options.table:
         output = checker.checked_table(spark, options.table).append
     else:
-        output = checker.console(options.rows)
-    messages = _topic(spark, options).stream()
-    with _stop_request() as stop:
+        output = checker.print_messages
+    # The printer holds one partition at a time, so they are kept small.
+    messages = _topic(spark, options, maxRecordsPerPartition="50000").stream()
+    with _stop_request() as stop, configured(spark, "spark.sql.files.maxPartitionBytes", "8m"):
         finish(checker.start_checker(messages, output, _run(options)), stop=stop)
 
 
 def flow(options: Options) -> None:
     """Publish a folder of logs and load the topic, and print the counts per stage."""
     spark = _session(options)
-    topic, target = _topic(spark, options), _target(spark, options)
-    both = Flow(spark, options.logs, topic, target, options.state, options.zone)
+    stages = _topic(spark, options), _target(spark, options)
+    manner = {"growing": options.send == "new-lines", "audited": options.audit_trail}
+    both = Flow(spark, options.logs, *stages, options.state, options.zone, **manner)
     with _stop_request() as stop:
         print(json.dumps(both.run(options.follow, stop)))
 
@@ -179,16 +187,10 @@ def _parser() -> argparse.ArgumentParser:
             add_group(options)
         return options
 
-    options = add("publish", publish, _add_stream)
-    options.add_argument("logs", help="a log file, or a folder of them")
-    options.add_argument(
-        "--send",
-        choices=("new-files", "new-lines", "everything"),
-        default="new-files",
-        help="finished files not seen before (default), lines appended since, or all lines again",
-    )
+    options = add("publish", publish, _add_stream, _add_audit_trail)
+    _add_logs(options, "new-lines", "new-files", "everything")
 
-    options = add("load", load, _add_stream, _add_table, _add_zone)
+    options = add("load", load, _add_stream, _add_table, _add_zone, _add_audit_trail)
     options.add_argument("--keep", choices=TARGET_KINDS, default="all", help="what to store")
     options.add_argument("--hourly", action="store_true", help="partition by hour, not by day")
     options.add_argument("--take-over", metavar="GROUP", help="start at this group's commits")
@@ -196,10 +198,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("check", check, _add_stream)
     options.add_argument("--table", help="store all messages here instead of printing them")
-    options.add_argument("--rows", type=int, default=1000, help="messages to print per batch")
 
-    options = add("flow", flow, _add_stream, _add_table, _add_zone)
-    options.add_argument("logs", help="a folder of finished log files")
+    options = add("flow", flow, _add_stream, _add_table, _add_zone, _add_audit_trail)
+    _add_logs(options, "new-lines", "new-files")
     options.set_defaults(keep="all")
 
     options = add("repair", repair, _add_zone)
@@ -247,6 +248,22 @@ def _add_stream(options: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_logs(options: argparse.ArgumentParser, *ways: str) -> None:
+    meanings = {
+        "new-lines": "what was appended since the last run (default)",
+        "new-files": "finished files not seen before",
+        "everything": "all lines again",
+    }
+    described = "; ".join(f"{way}: {meanings[way]}" for way in ways)
+    options.add_argument("logs", help="a log file, or a folder of them")
+    options.add_argument("--send", choices=ways, default="new-lines", help=described)
+
+
+def _add_audit_trail(options: argparse.ArgumentParser) -> None:
+    meaning = "keep delivery reports and commits as tables in the state folder"
+    options.add_argument("--audit-trail", action="store_true", help=meaning)
+
+
 def _add_table(options: argparse.ArgumentParser) -> None:
     options.add_argument("--table", required=True, help="a folder, or a table of the database")
     options.add_argument("--jdbc-url", help="such as jdbc:postgresql://host:5432/database")
@@ -287,8 +304,9 @@ def _session(options: Options) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
 
-def _topic(spark: SparkSession, options: Options) -> Topic:
-    return open_topic(spark, options.broker, options.topic, dict(options.kafka), options.partitions)
+def _topic(spark: SparkSession, options: Options, **kafka_defaults: str) -> Topic:
+    kafka = kafka_defaults | dict(options.kafka)
+    return open_topic(spark, options.broker, options.topic, kafka, options.partitions)
 
 
 def _run(options: Options) -> Run:

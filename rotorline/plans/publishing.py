@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.audits.deliveries import undelivered_lines
+from rotorline.audits.offsets import latest_commits
 from rotorline.operators.log_lines import salvage_fragments
-from rotorline.schema import FIELDS, FLEET_ZONE
+from rotorline.schema import FIELDS, FLEET_ZONE, POSITION
 from rotorline.sources.dataset import Dataset
 from rotorline.sources.tables import Step
 from rotorline.sources.text_files import restore_files, restored_key
 from rotorline.sources.topics import open_topic
 from rotorline.streaming.flow import Flow
-from rotorline.streaming.loader import EventTable
+from rotorline.streaming.loader import EventTable, stored_outcomes
 from rotorline.streaming.publisher import Publisher
-from rotorline.workspace import materialize, new_workspace
+from rotorline.workspace import materialize, materialize_lookup, new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,26 @@ def log_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*FIELDS)
 
 
+def flow_with_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow with its own delivery reports and commits, and trace every published line.
+
+    A row says where the line's message went, how far the loader has committed in that partition,
+    and whether the message was loaded, with its turbine and time, or rejected.
+    """
+    work = new_workspace(spark, "audit-trail")
+    restore_files(Dataset(spark, data_dir).log_lines(), "file_id", f"{work}/logs", in_parts=False)
+    topic, table = open_topic(spark, work, "telemetry"), EventTable(spark, f"{work}/readings")
+    flow = Flow(spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE, audited=True)
+    log.info("records per stage: %s", flow.run())
+    sent = ["file_id", "line_no", "error_text", *POSITION]
+    return (
+        flow.publisher.deliveries.read()
+        .join(materialize_lookup(latest_commits(flow.loader.commits.read())), "partition_no", "left")
+        .join(stored_outcomes(flow.loader), list(POSITION), "left")
+        .select(*sent, "committed_offset", "outcome", "turbine_id", "ts")
+    )
+
+
 def republish_undelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send again just the valid lines that no run got acknowledged, and list them.
 
@@ -61,7 +82,7 @@ def republish_undelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     lines = materialize(undelivered_lines(data.log_lines(), data.delivery_reports()))
     topic = open_topic(spark, new_workspace(spark, "republish"), "telemetry")
-    messages = lines.selectExpr("source_line AS payload", "string(file_id) AS source")
+    messages = lines.selectExpr("source_line AS payload", "string(file_id) AS source", "line_no")
     topic.publish(messages, Step.one_off("republish"))
     return lines
 

@@ -45,3 +45,11 @@ QUARANTINE_SCHEMA = (
     f"{POSITION_SCHEMA}, topic string, broker_ts timestamp, payload binary, "
     "reason string, bad_keys string"
 )
+REPORT_SCHEMA = (
+    "run_id bigint, file_id bigint, line_no bigint, error_text string, "
+    f"{POSITION_SCHEMA}, report_ts timestamp"
+)
+COMMIT_SCHEMA = (
+    "commit_id bigint, group_name string, partition_no bigint, next_offset bigint, "
+    "commit_ts timestamp"
+)

@@ -8,17 +8,20 @@ from rotorline.operators.domains import Domains
 from rotorline.operators.dump_records import parse_records
 from rotorline.operators.events import accepted_events
 from rotorline.operators.log_lines import logged_events
-from rotorline.schema import FLEET_ZONE, MESSAGE_SCHEMA, POSITION, READING_SCHEMA
+from rotorline.schema import (
+    COMMIT_SCHEMA,
+    FLEET_ZONE,
+    MESSAGE_SCHEMA,
+    POSITION,
+    READING_SCHEMA,
+    REPORT_SCHEMA,
+)
 from rotorline.session import spread
 from rotorline.sources.folders import stream_files
 from rotorline.sources.topics import FolderTopic
 from rotorline.workspace import read_lookup
 
 EXPORT_LINE_SCHEMA = "export_id bigint, line_no bigint, line string"
-_REPORT_SCHEMA = (
-    "run_id bigint, file_id bigint, line_no bigint, error_text string, "
-    "partition_no bigint, msg_offset bigint, report_ts timestamp"
-)
 
 
 @dataclass(frozen=True)
@@ -64,19 +67,15 @@ class Dataset:
 
     def delivery_reports(self) -> DataFrame:
         """What the publisher was told about each line it sent."""
-        return self._table("delivery_reports", _REPORT_SCHEMA)
+        return self._table("delivery_reports", REPORT_SCHEMA)
 
     def delivery_report_stream(self) -> DataFrame:
         """The same reports as a stream."""
-        return stream_files(self.spark, self._path("delivery_reports"), "parquet", _REPORT_SCHEMA)
+        return stream_files(self.spark, self._path("delivery_reports"), "parquet", REPORT_SCHEMA)
 
     def commits(self) -> DataFrame:
         """The history of the positions that consumer groups saved."""
-        return self._table(
-            "group_commits",
-            "commit_id bigint, group_name string, partition_no bigint, next_offset bigint, "
-            "commit_ts timestamp",
-        )
+        return self._table("group_commits", COMMIT_SCHEMA)
 
     def readings(self) -> DataFrame:
         """The time-series table as earlier loads left it."""

@@ -1,89 +1,162 @@
 """Log files that are still being appended to, which Spark's file sources read only once.
 
-A line belongs to the stretch of bytes in which its line feed lies. A file's size is therefore
-all the position there is to save: a line cut off by it belongs to the next stretch.
+A line belongs to the stretch of bytes in which its line feed lies, so a line that a position cuts
+off belongs to the next stretch. A position is saved with a checksum of the file's first bytes and
+of those just before it. If they change, the file was emptied or replaced and is read anew, however
+long it has grown since.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-POSITIONS_SCHEMA = "source string, position bigint"
+# ``lines`` counts the lines that end before ``position``, and ``modified`` is the file's time.
+POSITIONS_SCHEMA = "source string, position bigint, lines bigint, checksum string, modified timestamp"
+CHUNKS_SCHEMA = f"{POSITIONS_SCHEMA}, start bigint"
 
 _CHUNK_BYTES = 16 << 20
-_LOOK_BACK_BYTES = 4 << 10
+_NEARBY_BYTES = 4 << 10
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The (source, position) of the present end of every file at ``path``. No content is read."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS source", "length AS position")
+def unread_stretches(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """Per file, the bytes from ``start`` to ``end`` that follow its position, and if it ``changed``.
 
-
-def unread_bytes(starts: DataFrame, ends: DataFrame) -> int | None:
-    """How many bytes lie between two sets of positions; None if no file has changed."""
-    changed = _stretches(starts, ends).where("changed")
-    return changed.agg(F.sum(F.col("end") - F.col("start"))).first()[0]
+    Only files with a new size or time are opened. One that is empty or gone has no ``end``.
+    """
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS source", "length AS end", "modificationTime AS now_modified"
+    )
+    both = files.join(positions, "source", "full").withColumn(
+        "changed", F.expr("NOT (end <=> position AND now_modified <=> modified)")
+    )
+    doubtful = F.when(F.col("changed") & (F.col("position") <= F.col("end")), F.col("source"))
+    found = F.arrow_udf(_checksums, "string")(doubtful, "position")
+    intact = ~F.col("changed") | (found == F.col("checksum"))
+    return both.select(
+        "source",
+        F.when(intact, F.col("position")).otherwise(0).alias("start"),
+        "end",
+        F.when(intact, F.col("lines")).otherwise(0).alias("lines"),
+        "checksum",
+        F.col("now_modified").alias("modified"),
+        "changed",
+    )
 
 
-def part_of_the_way(starts: DataFrame, ends: DataFrame, share: float) -> DataFrame:
-    """The positions that lie ``share`` of the way from ``starts`` to ``ends``."""
-    position = F.col("start") + F.ceil((F.col("end") - F.col("start")) * share)
-    return _stretches(starts, ends).select("source", position.alias("position"))
+def unread_bytes(stretches: DataFrame) -> int | None:
+    """How many bytes the stretches hold; None if no file has changed."""
+    return stretches.where("changed").agg(F.sum(F.zeroifnull("end") - F.col("start"))).first()[0]
 
 
-def lines_between(starts: DataFrame, ends: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
-    """The (source, line) of all lines completed between two sets of positions.
+def plan_chunks(stretches: DataFrame, share: float = 1, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
+    """Cut ``share`` of each stretch into chunks, each with the position that it leads to.
 
-    Only the new bytes are read, in chunks, so a large file is spread over many tasks.
+    A large file is thus spread over many tasks. One without new bytes gets an empty chunk.
     """
     start, end = F.col("start"), F.col("end")
     chunks = (
-        _stretches(starts, ends)
-        .where(start < end)
-        .withColumn("start", F.explode(F.sequence(start, end - 1, F.lit(chunk_bytes))))
-        .select("source", start, F.least(start + chunk_bytes, end).alias("end"))
+        stretches.where(end.isNotNull())
+        .withColumn("end", start + F.ceil((end - start) * share))
+        .withColumn("start", F.explode(F.sequence(start, F.greatest(start, end - 1), F.lit(chunk_bytes))))
+        .withColumn("position", F.least(start + chunk_bytes, end))
+    )
+    surveyed = F.arrow_udf(_survey_chunks, "lines bigint, checksum string")
+    so_far = Window.partitionBy("source").orderBy("start")
+    return (
+        _dealt_out(chunks)
+        .withColumn("found", surveyed("source", "start", "position"))
+        .withColumn("lines", F.col("lines") + F.sum("found.lines").over(so_far))
+        .withColumn("checksum", F.coalesce("found.checksum", "checksum"))
     )
-    tasks = ends.sparkSession.sparkContext.defaultParallelism
-    lines = chunks.repartition(tasks).mapInArrow(_read_chunks, "source string, line binary")
+
+
+def positions_after(chunks: DataFrame) -> DataFrame:
+    """Each file's position once the chunks have been read."""
+    last = F.max(F.struct("position", "lines", "checksum", "modified")).alias("last")
+    return chunks.groupBy("source").agg(last).select("source", "last.*")
+
+
+def read_chunks(chunks: DataFrame) -> DataFrame:
+    """The (source, line_no, line) of all lines that end in the chunks.
+
+    A chunk whose file was emptied after the planning gives none; the next plan starts it anew.
+    """
+    filled = chunks.where("start < position").drop("modified")
+    lines = _dealt_out(filled).mapInArrow(_read_chunks, "source string, line_no bigint, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _stretches(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each file's start and end. One that is new, or shorter than before, starts from 0."""
-    end, saved = F.col("position"), F.zeroifnull("saved")
-    return ends.join(starts.withColumnRenamed("position", "saved"), "source", "left").select(
-        "source",
-        F.when(saved <= end, saved).otherwise(0).alias("start"),
-        end.alias("end"),
-        (saved != end).alias("changed"),
-    )
+def _dealt_out(chunks: DataFrame) -> DataFrame:
+    return chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+
+
+def _checksums(sources: pa.Array, positions: pa.Array) -> pa.Array:
+    def checksum_of(source: str, position: int) -> str:
+        with _open(source) as file:
+            return _checksum(file, position)
+
+    pairs = zip(sources.to_pylist(), positions.to_pylist())
+    return pa.array([source and checksum_of(source, at) for source, at in pairs], pa.string())
+
+
+def _survey_chunks(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def survey(source: str, start: int, end: int) -> tuple[int, str | None]:
+        if start == end:
+            return 0, None
+        with _open(source) as file:
+            return len(_lines(file, start, end)), _checksum(file, end)
+
+    found = map(survey, sources.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    return pa.array(found, pa.struct({"lines": pa.int64(), "checksum": pa.string()}))
 
 
 def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-        # What Hadoop calls s3a, Arrow calls s3.
-        files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", chunk["source"]))
-        with files.open_input_file(path) as file:
-            start = _start_of_line(file, chunk["start"])
-            file.seek(start)
-            *lines, _unfinished = file.read(chunk["end"] - start).split(b"\n")
+        with _open(chunk["source"]) as file:
+            lines = _lines(file, chunk["start"], chunk["position"])
+            if _checksum(file, chunk["position"]) != chunk["checksum"]:
+                continue
+        line_nos = range(chunk["lines"] - len(lines) + 1, chunk["lines"] + 1)
         yield pa.record_batch(
-            {"source": pa.repeat(chunk["source"], len(lines)), "line": pa.array(lines, pa.binary())}
+            {
+                "source": pa.repeat(chunk["source"], len(lines)),
+                "line_no": pa.array(line_nos, pa.int64()),
+                "line": pa.array(lines, pa.binary()),
+            }
         )
 
 
-def _start_of_line(file: BinaryIO, position: int) -> int:
-    while position > 0:
-        earlier = max(0, position - _LOOK_BACK_BYTES)
-        file.seek(earlier)
-        line_feed = file.read(position - earlier).rfind(b"\n")
-        if line_feed >= 0:
-            return earlier + line_feed + 1
-        position = earlier
-    return 0
+def _open(source: str) -> pa.NativeFile:
+    """The file; an empty one if it has been removed since it was listed."""
+    # What Hadoop calls s3a, Arrow calls s3.
+    files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", source))
+    try:
+        return files.open_input_file(path)
+    except FileNotFoundError:
+        return pa.BufferReader(b"")
+
+
+def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
+    start, end = max(start, 0), min(end, file.size())
+    return file.read_at(end - start, start) if start < end else b""
+
+
+def _checksum(file: pa.NativeFile, position: int) -> str:
+    head = _read(file, 0, min(position, _NEARBY_BYTES))
+    return hashlib.sha256(head + _read(file, position - _NEARBY_BYTES, position)).hexdigest()
+
+
+def _lines(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
+    """The lines from the last line feed before ``start`` to the last one before ``end``."""
+    while start > 0:
+        before = _read(file, start - _NEARBY_BYTES, start)
+        start = max(start - _NEARBY_BYTES, 0) + before.rfind(b"\n") + 1
+        if b"\n" in before:
+            break
+    content = _read(file, start, end)
+    return content[: content.rfind(b"\n") + 1].splitlines()

@@ -1,8 +1,4 @@
-"""Finished text files: JSON-lines logs and CSV dumps.
-
-Spark's text reader takes a byte order mark at the very start of a file for the file's encoding
-signature and drops it. Anywhere else the mark is part of its line.
-"""
+"""Finished text files: JSON-lines logs and CSV dumps."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +7,7 @@ from rotorline.functions.text import BYTE_ORDER_MARK
 from rotorline.operators.events import JSON_FIELDS, event_json
 from rotorline.schema import METRICS
 from rotorline.sources.folders import stream_files
+from rotorline.workspace import MAX_BROADCAST_KEYS
 
 LINE_SCHEMA = "source string, line string"
 
@@ -19,13 +16,64 @@ _PART_BITS = 16
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Rows of (source, line) from a file, or from all files below a folder."""
-    return _with_source(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
+    """Rows of (source, line) from a file, or from all files below a folder.
 
+    A byte order mark that opens a file is taken for its encoding signature and dropped.
+    """
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS source", "value AS line")
+
+
+def stream_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that reads each file once, when it appears. ``log_lines`` takes its batches."""
+    text = stream_files(spark, path, "text", "value string", lineSep="\n")
+    about = {"file_path": "source", "file_size": "file_bytes", "file_block_start": "split"}
+    return text.selectExpr("value", *(f"_metadata.{key} AS {name}" for key, name in about.items()))
+
+
+def cut_into_lines(text: DataFrame) -> DataFrame:
+    """A batch's lines, with the ``bytes`` they took and their ``place`` in the order of reading."""
+    # Like a line feed, a carriage return ends a line, and the two together end just one. The
+    # splitting is done on bytes, so that those which are not UTF-8 stay as they are.
+    value = F.col("value")
+    size = F.octet_length(value) - value.endswith("\r").cast("int")
+    content = F.substr(value.cast("binary"), F.lit(1), size)
+    pieces = F.transform(
+        F.split(F.decode(content, "ISO-8859-1"), "\r"), lambda piece: F.encode(piece, "ISO-8859-1")
+    )
+    has_return = content.cast("string").contains("\r")
+    lines = F.posexplode(F.when(has_return, pieces).otherwise(F.array(content)))
+    return text.select("*", lines.alias("piece", "line")).select(
+        *("source", "file_bytes", "split"),
+        F.col("line").cast("string"),
+        F.when(F.col("piece") == 0, F.octet_length(value) + 1).alias("bytes"),
+        F.monotonically_increasing_id().alias("place"),
+    )
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows as a stream, which reads each file once, when it appears."""
-    return _with_source(stream_files(spark, path, "text", "value string"))
+
+def log_lines(cut: DataFrame) -> DataFrame:
+    """Rows of (source, line_no, line), exactly as in the files, from cached ``cut_into_lines``.
+
+    Spark's reader drops a byte order mark that opens a file. The lines of such a file add up to
+    three bytes less than its size, or two if the last has no line feed, and it gets its mark back.
+    """
+    file, lines = Window.partitionBy("source"), F.col("lines")
+    splits = cut.groupBy("source", "file_bytes", "split").agg(
+        F.min("place").alias("first"), F.count("*").alias("lines"), F.sum("bytes").alias("bytes")
+    )
+    corrections = splits.select(
+        "source",
+        "split",
+        (F.sum(lines).over(file.orderBy("split")) - lines + 1 - F.col("first")).alias("shift"),
+        (F.col("file_bytes") - F.sum("bytes").over(file)).isin(2, 3).alias("lost_mark"),
+    )
+    if splits.count() <= MAX_BROADCAST_KEYS:
+        corrections = F.broadcast(corrections)
+    line_no, line = F.col("place") + F.col("shift"), F.col("line")
+    marked = F.when(F.col("lost_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    return cut.join(corrections, ["source", "split"]).select(
+        "source", line_no.alias("line_no"), marked.otherwise(line).alias("line")
+    )
 
 
 def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:
@@ -35,19 +83,12 @@ def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:
 
 def read_written_log(spark: SparkSession, folder: str) -> DataFrame:
     """What the lines that ``append_to_log`` wrote say, times as text, and their number of keys."""
-
-    def commas(text: str) -> Column:
-        return F.zeroifnull(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))))
-
-    events = (
+    return (
         read_lines(spark, folder)
         .withColumn("event", F.from_json("line", ", ".join(JSON_FIELDS)))
-        .select("line", "event.*")
-        .toDF("line", "turbine_id", *METRICS, "timestamp_text")
+        .select(F.array_size(F.json_object_keys("line")), "event.*")
+        .toDF("key_count", "turbine_id", *METRICS, "timestamp_text")
     )
-    # Every comma outside the id parts two members, so counting keys needs no second parse.
-    key_count = commas("line") - commas("turbine_id") + 1
-    return events.select(key_count.alias("key_count"), "*").drop("line")
 
 
 def part_no() -> Column:
@@ -55,19 +96,18 @@ def part_no() -> Column:
     return F.shiftright("line_no", _PART_BITS)
 
 
-def restore_files(lines: DataFrame, file_key: str, folder: str, line_end: str = "\n") -> None:
-    """Turn a table of (file_key, line_no, line) back into files, which read as the same lines.
+def restore_files(
+    lines: DataFrame, file_key: str, folder: str, line_end: str = "\n", in_parts: bool = True
+) -> None:
+    """Turn a table of (file_key, line_no, line) back into files, one for each key.
 
-    Each key gets one file. A very long one is cut into parts, so that no task writes all of it.
+    ``in_parts`` cuts a very long one, so that no task writes all of it. Each part then counts
+    its lines anew.
     """
     part = [file_key, "part"]
-    line = F.col("line")
-    opens_file = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    needs_signature = opens_file & line.startswith(BYTE_ORDER_MARK)
-    signed = F.when(needs_signature, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     (
-        lines.withColumn("part", part_no())
-        .withColumn("line", signed)
+        lines.withColumn("part", part_no() if in_parts else F.lit(0))
+        .repartition(*part)
         .sortWithinPartitions(*part, "line_no")
         .select(*part, "line")
         .write.mode("append")
@@ -77,10 +117,6 @@ def restore_files(lines: DataFrame, file_key: str, folder: str, line_end: str =
 
 
 def restored_key(file_key: str) -> Column:
-    """The key that ``restore_files`` wrote into the path in ``source``."""
+    """The key that ``restore_files`` wrote into the path in ``source``; null for other paths."""
     after_name = F.substring_index("source", f"/{file_key}=", -1)
-    return F.substring_index(after_name, "/", 1).cast("bigint").alias(file_key)
-
-
-def _with_source(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("line"))
+    return F.substring_index(after_name, "/", 1).try_cast("bigint").alias(file_key)

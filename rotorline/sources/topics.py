@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorline.schema import MESSAGE_SCHEMA
+from rotorline.schema import MESSAGE_SCHEMA, POSITION
 from rotorline.sources.folders import Folder, stream_files
 from rotorline.sources.tables import AppendTable, Step
 
@@ -44,7 +44,11 @@ class Topic(ABC):
 
     @abstractmethod
     def publish(self, messages: DataFrame, step: Step) -> None:
-        """Send rows of (payload, source) unkeyed. Returns once all are delivered, or raises."""
+        """Send rows of (payload, source, line_no) unkeyed. Returns once all are delivered."""
+
+    @abstractmethod
+    def receipts(self, messages: DataFrame, step: Step) -> DataFrame:
+        """The (source, line_no) of published messages, with their positions if those are known."""
 
     @abstractmethod
     def publish_in_order(self, messages: DataFrame, step: Step) -> None:
@@ -70,7 +74,7 @@ class FolderTopic(Topic):
 
     @property
     def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, TOPIC_SCHEMA)
+        return AppendTable(self.spark, self.path, f"{TOPIC_SCHEMA}, line_no bigint")
 
     def _open_stream(self, starts: DataFrame | None) -> DataFrame:
         return stream_files(self.spark, self.path, "parquet", TOPIC_SCHEMA, self.files_per_batch)
@@ -79,7 +83,7 @@ class FolderTopic(Topic):
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, step: Step) -> None:
-        first_offset = len(self._table.steps()) * _OFFSETS_PER_STEP
+        first_offset = self._table.folder.draw_number() * _OFFSETS_PER_STEP
         placed = messages.withColumns(
             {
                 "partition_no": F.spark_partition_id(),
@@ -89,10 +93,13 @@ class FolderTopic(Topic):
         )
         self._store(placed, step)
 
+    def receipts(self, messages: DataFrame, step: Step) -> DataFrame:
+        return self._table.read([step]).select("source", "line_no", *POSITION)
+
     def publish_in_order(self, messages: DataFrame, step: Step) -> None:
         if set(self._table.steps()) - {step}:
             raise ValueError(f"the topic at {self.path} is not empty")
-        self._store(messages.withColumn("source", F.lit(None)), step)
+        self._store(messages.withColumns({"source": F.lit(None), "line_no": F.lit(None)}), step)
 
     def _store(self, placed: DataFrame, step: Step) -> None:
         rows = placed.select(
@@ -103,6 +110,7 @@ class FolderTopic(Topic):
             F.col("payload").cast("binary"),
             F.current_timestamp().alias("broker_ts"),
             F.col("source").cast("string"),
+            F.col("line_no").cast("bigint"),
         )
         self._table.append(rows, step)
 
@@ -113,7 +121,8 @@ class KafkaTopic(Topic):
 
     Publishing is at least once. ``options`` go to the connector, for instance the
     ``kafka.sasl.*`` settings. If ``partition_count`` is given, a stream seeks to its start
-    offsets; if not, it reads up to them.
+    offsets; if not, it reads up to them. Where a saved position has expired, a stream logs a
+    warning and goes on at the earliest message that is kept.
     """
 
     spark: SparkSession
@@ -135,6 +144,7 @@ class KafkaTopic(Topic):
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "failOnDataLoss": "false",
             "includeHeaders": "true",
             "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -175,9 +185,13 @@ class KafkaTopic(Topic):
 
     @staticmethod
     def ordered_records(messages: DataFrame) -> DataFrame:
-        """Placed rows as the connector takes them. Kafka keeps order only for a single sender."""
+        """Placed rows as the connector takes them, each partition from a task of its own.
+
+        Kafka keeps order only for a single sender.
+        """
+        senders = 1 + (messages.agg(F.max("partition_no")).first()[0] or 0)
         return (
-            messages.repartition("partition_no")
+            messages.repartitionById(senders, F.col("partition_no").cast("int"))
             .sortWithinPartitions("partition_no", "msg_offset")
             .select(
                 F.col("partition_no").cast("int").alias("partition"),
@@ -197,6 +211,10 @@ class KafkaTopic(Topic):
     def publish(self, messages: DataFrame, step: Step) -> None:
         self._send(self.unkeyed_records(messages))
 
+    def receipts(self, messages: DataFrame, step: Step) -> DataFrame:
+        unknown = (F.lit(None).cast("bigint").alias(name) for name in POSITION)
+        return messages.select("source", "line_no", *unknown)
+
     def publish_in_order(self, messages: DataFrame, step: Step) -> None:
         self._send(self.ordered_records(messages))
 

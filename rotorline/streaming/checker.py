@@ -28,7 +28,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
 
 
 def start_checker(messages: DataFrame, output: Store, run: Run) -> StreamingQuery:
-    """Describe a stream of messages to ``output``: a ``console``, or a table's ``append``."""
+    """Describe a stream of messages to ``print_messages``, or to a table's ``append``."""
     return run.start(describe_messages(messages), output)
 
 
@@ -38,16 +38,8 @@ def checked_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, f"{POSITION_SCHEMA}, {columns}")
 
 
-def console(rows_per_batch: int = 1000) -> Store:
-    """A view that prints messages uncut, and says how many more a large batch held."""
-
-    def show(checked: DataFrame, step: Step) -> None:
-        rows = checked.head(rows_per_batch + 1)
-        for row in rows[:rows_per_batch]:
-            text = row.message_text if row.outcome == "text" else f"<{row.outcome}>"
-            print(f"{row.partition_no}:{row.msg_offset} {text}", flush=True)
-        if len(rows) > rows_per_batch:
-            more = checked.count() - rows_per_batch
-            print(f"... and {more} more in batch {step.number}", flush=True)
-
-    return show
+def print_messages(checked: DataFrame, step: Step) -> None:
+    """Print every message of a batch uncut. They are fetched one partition at a time."""
+    for row in checked.toLocalIterator():
+        text = row.message_text if row.outcome == "text" else f"<{row.outcome}>"
+        print(f"{row.partition_no}:{row.msg_offset} {text}", flush=True)

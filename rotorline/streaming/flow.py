@@ -4,15 +4,21 @@ import threading
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rotorline.sources.topics import Topic
-from rotorline.streaming.loader import Loader, Quarantine, Target
+from rotorline.streaming.audit_trail import CommitLog, DeliveryLog
+from rotorline.streaming.loader import LoadCounters, Loader, Quarantine, Target
 from rotorline.streaming.publisher import Publisher
 from rotorline.streaming.runner import Run, finish
 
 
 class Flow:
-    """A publisher and a loader on one topic. Positions and bad records are kept in ``state``."""
+    """A publisher and a loader on one topic. Positions and bad records are kept in ``state``.
+
+    With ``growing``, the logs are followed line by line; otherwise each file is read once. With
+    ``audited``, ``state`` also gets the tables ``delivery_reports`` and ``group_commits``.
+    """
 
     def __init__(
         self,
@@ -22,35 +28,53 @@ class Flow:
         target: Target,
         state: str,
         zone: str,
+        growing: bool = False,
+        audited: bool = False,
     ):
         self.log_folder = log_folder
         self.topic = topic
         self.state = state
-        self.publisher = Publisher(spark, topic, f"{state}/publisher")
-        self.loader = Loader(target, Quarantine(spark, f"{state}/loader/quarantine"), zone)
+        self.growing = growing
+        deliveries = DeliveryLog(spark, state) if audited else None
+        commits = CommitLog(spark, state) if audited else None
+        self.publisher = Publisher(spark, topic, f"{state}/publisher", deliveries)
+        quarantine = Quarantine(spark, f"{state}/loader/quarantine")
+        counters = LoadCounters(spark, f"{state}/loader/counters")
+        self.loader = Loader(target, quarantine, zone, counters, commits)
 
     def run(
         self, poll_seconds: float | None = None, stop: threading.Event | None = None
     ) -> dict[str, int]:
         """Drain both stages, or keep them running until ``stop``. Returns the counts so far."""
-        publishing = self.publisher.watch_files(
-            self.log_folder, Run(f"{self.state}/publisher/checkpoint", poll_seconds)
-        )
+        follow = self._follow_lines if self.growing else self._follow_files
+        follow(poll_seconds, stop or threading.Event())
+        return self.counts()
+
+    def counts(self) -> dict[str, int]:
+        """Records per stage. Once drained, ``lines_read = blank + invalid + rejected + loaded``."""
+        loading = self.loader.counters.totals()
+        return asdict(self.publisher.counts()) | {name: loading[name] for name in ("rejected", "loaded")}
+
+    def _follow_files(self, poll_seconds: float | None, stop: threading.Event) -> None:
+        run = Run(f"{self.state}/publisher/checkpoint", poll_seconds)
+        publishing = self.publisher.watch_files(self.log_folder, run)
         try:
             if poll_seconds is None:
                 finish(publishing, stop=stop)
-            loading = self.loader.start(
-                self.topic.stream(), Run(f"{self.state}/loader/checkpoint", poll_seconds)
-            )
-            finish(publishing, loading, stop=stop)
+            finish(publishing, self._start_loading(poll_seconds), stop=stop)
         finally:
             publishing.stop()
-        return self.counts()
 
-    def counts(self) -> dict[str, int]:
-        """Records per stage. Once drained, ``lines_read = blank + invalid + rejected + loaded``."""
-        return {
-            **asdict(self.publisher.counts()),
-            "rejected": self.loader.quarantine.read().count(),
-            "loaded": self.loader.target.read().count(),
-        }
+    def _follow_lines(self, poll_seconds: float | None, stop: threading.Event) -> None:
+        self.publisher.publish_appended(self.log_folder)
+        loading = self._start_loading(poll_seconds)
+        try:
+            while poll_seconds is not None and loading.isActive and not stop.wait(poll_seconds):
+                self.publisher.publish_appended(self.log_folder)
+            finish(loading, stop=stop)
+        finally:
+            loading.stop()
+
+    def _start_loading(self, poll_seconds: float | None) -> StreamingQuery:
+        run = Run(f"{self.state}/loader/checkpoint", poll_seconds)
+        return self.loader.start(self.topic.stream(), run)

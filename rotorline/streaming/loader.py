@@ -17,6 +17,7 @@ from rotorline.operators.events import is_accepted, parse_events, payload_size
 from rotorline.schema import ARRIVAL, FIELDS, LOADED_SCHEMA, POSITION, QUARANTINE_SCHEMA
 from rotorline.session import cached, spread
 from rotorline.sources.tables import AppendTable, Step
+from rotorline.streaming.audit_trail import CommitLog
 from rotorline.streaming.runner import Run
 
 _COUNTERS = ("messages", "loaded", "rejected", "payload_bytes")
@@ -82,12 +83,16 @@ class LoadCounters:
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads messages whose times are wall times in ``zone``. ``counters`` are optional."""
+    """Loads messages whose times are wall times in ``zone``.
+
+    It keeps ``counters``, and its positions as readable ``commits``, if it is given those.
+    """
 
     target: Target
     quarantine: Quarantine
     zone: str
     counters: LoadCounters | None = None
+    commits: CommitLog | None = None
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Load a stream of messages from its saved position on."""
@@ -100,6 +105,8 @@ class Loader:
             self.quarantine.append(judged.where(~is_accepted()), step)
             if self.counters:
                 self.counters.add(judged, step)
+            if self.commits:
+                self.commits.commit(judged)
 
     def _judge(self, messages: DataFrame) -> DataFrame:
         """Parsed messages, with the raw bytes only of those that are rejected."""

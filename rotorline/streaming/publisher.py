@@ -20,6 +20,7 @@ from rotorline.sources import growing_files, text_files
 from rotorline.sources.folders import batch_bytes
 from rotorline.sources.tables import AppendTable, Step
 from rotorline.sources.topics import Topic
+from rotorline.streaming.audit_trail import DeliveryLog
 from rotorline.streaming.runner import Run, finish
 
 
@@ -39,23 +40,28 @@ class PublishCounts:
 
 
 _COUNTERS = [field.name for field in fields(PublishCounts)]
-_INVALID_LINE_SCHEMA = f"{text_files.LINE_SCHEMA}, reason string"
+_INVALID_LINE_SCHEMA = "source string, line_no bigint, line string, reason string"
 
 
 class Publisher:
     """Publishes logs to ``topic``.
 
-    In the folder ``state`` it keeps ``invalid_lines``, each with its file and a reason, and
-    ``reports``, the ``PublishCounts`` of every file and step.
+    In the folder ``state`` it keeps ``invalid_lines``, each with its place and a reason, and
+    ``reports``, the ``PublishCounts`` of every file and step. ``deliveries`` gets a row per line.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, state: str):
+    def __init__(
+        self, spark: SparkSession, topic: Topic, state: str, deliveries: DeliveryLog | None = None
+    ):
         self.spark = spark
         self.topic = topic
         self.state = state
+        self.deliveries = deliveries
         counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
         self.invalid_lines = self._table("invalid_lines", _INVALID_LINE_SCHEMA)
         self.reports = self._table("reports", f"source string, {counters}")
+        self._planned = self._table("planned_chunks", growing_files.CHUNKS_SCHEMA)
+        self._positions = self._table("positions", growing_files.POSITIONS_SCHEMA)
 
     def publish_files(self, path: str) -> None:
         """Publish every file at ``path`` from its beginning, whatever was sent before."""
@@ -63,7 +69,12 @@ class Publisher:
 
     def watch_files(self, path: str, run: Run) -> StreamingQuery:
         """Publish finished files as they appear at ``path``, each once, also across restarts."""
-        return run.start(text_files.stream_lines(self.spark, path), self.publish_lines)
+
+        def publish_text(text: DataFrame, step: Step) -> None:
+            with cached(text_files.cut_into_lines(text)) as cut:
+                self.publish_lines(text_files.log_lines(cut), step)
+
+        return run.start(text_files.stream_log_text(self.spark, path), publish_text)
 
     def publish_appended(self, path: str, max_bytes: int | None = None) -> None:
         """Publish the lines that the files at ``path`` have gained, about ``max_bytes`` at a time.
@@ -71,27 +82,26 @@ class Publisher:
         Where to stop in each file is written down first, and saved as its position last. A call
         that finds the first without the second completes that very stretch before it goes on.
         """
-        planned = self._table("planned_positions", growing_files.POSITIONS_SCHEMA)
-        positions = self._table("positions", growing_files.POSITIONS_SCHEMA)
+        planned, positions = self._planned, self._positions
         max_bytes, caught_up = max_bytes or batch_bytes(self.spark), False
         while not caught_up:
-            step, starts = positions.next_step("follow"), positions.read(positions.steps()[-1:])
+            step = positions.next_step("follow")
             if not planned.holds(step):
-                ends = growing_files.file_sizes(self.spark, path)
-                unread = growing_files.unread_bytes(starts, ends)
+                saved = positions.read(step.earlier())
+                stretches = growing_files.unread_stretches(self.spark, path, saved)
+                unread = growing_files.unread_bytes(stretches)
                 if unread is None:
                     return
                 caught_up = unread <= max_bytes
-                if not caught_up:
-                    ends = growing_files.part_of_the_way(starts, ends, max_bytes / unread)
-                planned.append(ends, step)
-            ends = planned.read([step])
+                share = 1 if caught_up else max_bytes / unread
+                planned.append(growing_files.plan_chunks(stretches, share), step)
+            chunks = planned.read([step])
             send = Step(f"follow-{positions.folder.identity()}", step.number)
-            self.publish_lines(growing_files.lines_between(starts, ends), send)
-            positions.append(ends, step)
+            self.publish_lines(growing_files.read_chunks(chunks), send)
+            positions.append(growing_files.positions_after(chunks), step)
 
     def publish_lines(self, lines: DataFrame, step: Step) -> None:
-        """Publish rows of (source, line). When this returns, every valid line is delivered."""
+        """Publish rows of (source, line_no, line). On return, every valid line is delivered."""
         kept = F.when(has_verdict(INVALID), F.col("line"))
         with cached(judge_lines(lines).withColumn("line", kept)) as judged:
             invalid = judged.where(has_verdict(INVALID)).withColumn("reason", line_damage())
@@ -102,13 +112,17 @@ class Publisher:
                 F.count_if(has_verdict(INVALID)).alias("invalid"),
                 F.count_if(has_verdict(VALID)).alias("delivered"),
             )
-            none = F.lit(0).cast("bigint")
+            valid, none = judged.where(has_verdict(VALID)), F.lit(0).cast("bigint")
             try:
-                self.topic.publish(judged.where(has_verdict(VALID)), step)
-            except Exception:
+                self.topic.publish(valid, step)
+            except Exception as error:
                 failure = {**dict.fromkeys(_COUNTERS, none), "failed": F.col("delivered")}
                 self.reports.append(counts.withColumns(failure), Step.one_off("failure"))
+                if self.deliveries:
+                    self.deliveries.failed(valid, error)
                 raise
+            if self.deliveries:
+                self.deliveries.delivered(self.topic.receipts(valid, step), step)
             self.reports.append(counts.withColumn("failed", none), step)
 
     def counts(self) -> PublishCounts:

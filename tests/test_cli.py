@@ -40,11 +40,27 @@ def test_publish_and_check(run, send):
     assert sorted(line.split(" ", 1)[1] for line in shown) == sorted(set(LINES) - {"", "{"})
 
 
+@pytest.mark.parametrize("send", ["new-files", "new-lines", "everything"])
+def test_a_byte_order_mark_spoils_its_line_however_it_is_sent(run, tmp_path, send):
+    (tmp_path / "marked.log").write_text("\ufeff{}\n{}\n", encoding="utf-8")
+    counts = json.loads(run(f"publish @/marked.log --send {send} --broker @ --topic t --state @/s"))
+    assert (counts["invalid"], counts["delivered"]) == (1, 1)
+
+
+def test_the_console_shows_every_message_of_a_large_batch(run, tmp_path):
+    messages = [samples.message(offset, "hello") for offset in range(5000)]
+    samples.write_dataset(tmp_path / "data", topic_messages=messages)
+    shown = run("check --broker @/data --topic topic_messages.parquet --state @/checker")
+    assert shown.splitlines() == [f"0:{offset} hello" for offset in range(5000)]
+
+
 def test_load_repair_compact_and_archive(spark, run, tmp_path, empty_dir):
-    run("publish @/logs --broker @ --topic t --state @/publisher")
+    run("publish @/logs --broker @ --topic t --state @/publisher --audit-trail")
     table = f"--table @/events --state @/loader --zone {FLEET_ZONE}"
-    counts = json.loads(run(f"load --broker @ --topic t {table}"))
+    counts = json.loads(run(f"load --broker @ --topic t {table} --audit-trail"))
     assert (counts["loaded"], counts["rejected"]) == (2, 2)
+    assert spark.read.parquet(f"{tmp_path}/publisher/delivery_reports.parquet").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/loader/group_commits.parquet").first().next_offset == 4
     assert json.loads(run(f"repair {table}")) == {"still_rejected": 1}
     assert spark.read.parquet(f"{tmp_path}/events").count() == 3
 

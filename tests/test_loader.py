@@ -17,6 +17,7 @@ from rotorline.sources.topics import FolderTopic, open_topic
 from rotorline.streaming.flow import Flow
 from rotorline.streaming.loader import EventTable, LoadCounters, stored_outcomes, table_loader
 from rotorline.streaming.runner import Run, finish
+from rotorline.streaming.takeover import Takeover
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import event, event_text, message
@@ -88,6 +89,18 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_retries(loader, topic
     assert loader.target.read().count() == 2
 
 
+def test_a_position_beyond_the_end_stays_unused_when_the_topic_catches_up(
+    spark, loader, topic, tmp_path
+):
+    commit = {"commit_id": 1, "group_name": "old", "partition_no": 0, "next_offset": 4}
+    commits = samples.frame(spark, "group_commits", [commit])
+    for offset in (0, 2):
+        send_pair(topic, offset)
+        messages = Takeover(spark, f"{tmp_path}/takeover").stream(topic, commits, "old")
+        finish(loader.start(messages, Run(f"{tmp_path}/checkpoint")))
+    assert_holds_pairs(loader, 2)
+
+
 def test_the_quarantine_keeps_the_raw_bytes(spark, loader):
     # The broken bytes are made up for the test.
     loader.store(samples.messages(spark, [b"\xff\x00"]), Step("test", 0))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from rotorline.sources import growing_files
+from rotorline.sources.folders import Folder
 from rotorline.sources.tables import AppendTable
 from rotorline.sources.topics import FolderTopic, open_topic
 from rotorline.streaming.publisher import PublishCounts, Publisher
@@ -46,8 +47,27 @@ def test_bad_lines_are_set_aside_and_the_rest_is_sent(spark, tmp_path, logs):
     publisher.publish_files(str(logs / "a.log"))
     assert publisher.counts() == PublishCounts(5, 1, 1, 3, 0)
     assert published(publisher) == ["[2]", '{"n": 1}', '{"n": 1}']
-    [(source, line, reason)] = rows_of(publisher.invalid_lines.read())
-    assert source.endswith("a.log") and (line, reason) == ('{"n":', "cut_off")
+    [(source, *kept)] = rows_of(publisher.invalid_lines.read())
+    assert source.endswith("a.log") and kept == [5, '{"n":', "cut_off"]
+
+
+@pytest.mark.parametrize("publish", [Publisher.publish_files, Publisher.publish_appended])
+def test_both_readers_see_the_same_marks_line_ends_and_numbers(spark, tmp_path, logs, publish):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    # Made-up logs: one opens with a byte order mark, and one has every kind of line end.
+    append(logs / "marked.log", "\ufeff1\n2\n\ufeff3\n".encode() + b"4\n" * 10)
+    append(logs / "mixed.log", b'\x1c5\x1f\r\n6\r7\r\r\n"\xff"\r\n' + b"8\n" * 10 + b"?\n")
+    publisher = open_publisher(session, tmp_path)
+    publish(publisher, str(logs))
+    assert publisher.counts() == PublishCounts(29, 1, 4, 24, 0)
+    assert set(published(publisher)) == set("245678")
+    assert set(rows_of(publisher.invalid_lines.read().select("line_no", "reason"))) == {
+        (1, "byte_order_mark"),
+        (3, "byte_order_mark"),
+        (5, "not_utf8"),
+        (16, "plain_text"),
+    }
 
 
 def test_publishing_everything_again_repeats_every_line(spark, tmp_path, logs):
@@ -131,10 +151,38 @@ def test_a_truncated_file_is_read_from_its_beginning(spark, tmp_path, logs):
     assert published(publisher) == ["1000", "2"]
 
 
+@pytest.mark.parametrize(
+    "contents",
+    [("123", "45678"), ("123", "", "12345"), ("123", "456")],
+    ids=["longer", "alike after a poll", "equally long"],
+)
+def test_a_file_that_is_emptied_and_regrows_gives_every_line_once(spark, tmp_path, logs, contents):
+    publisher = open_publisher(spark, tmp_path)
+    for digits in contents:
+        (logs / "a.log").write_text("".join(f"{digit}\n" for digit in digits))
+        publisher.publish_appended(str(logs))
+    assert published(publisher) == sorted("".join(contents))
+
+
+def test_only_the_first_poll_lists_earlier_steps(spark, tmp_path, logs, monkeypatch):
+    publisher, names, listed = open_publisher(spark, tmp_path), Folder.names, []
+
+    def note_listing(folder, inside=".", prefix=""):
+        listed.append(inside)
+        return names(folder, inside, prefix)
+
+    for line in (b"1\n", b"2\n"):
+        append(logs / "a.log", line)
+        publisher.publish_appended(str(logs))
+        monkeypatch.setattr(Folder, "names", note_listing)
+    assert set(listed) == {"_identity"} and published(publisher) == ["1", "2"]
+
+
 @pytest.mark.parametrize("chunk_bytes", [7, 5000])
 def test_chunks_of_a_file_give_each_line_once(spark, logs, chunk_bytes):
     lines = ["", "a" * 9000, *(str(n) * n for n in range(30))]
     append(logs / "a.log", "".join(f"{line}\n" for line in lines).encode() + b"unfinished")
-    ends = growing_files.file_sizes(spark, str(logs))
-    read = growing_files.lines_between(ends.limit(0), ends, chunk_bytes)
-    assert sorted(row["line"] for row in records_of(read)) == sorted(lines)
+    no_positions = spark.createDataFrame([], growing_files.POSITIONS_SCHEMA)
+    stretches = growing_files.unread_stretches(spark, str(logs), no_positions)
+    read = growing_files.read_chunks(growing_files.plan_chunks(stretches, chunk_bytes=chunk_bytes))
+    assert sorted(rows_of(read.drop("source"))) == list(enumerate(lines, 1))

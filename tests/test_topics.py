@@ -21,7 +21,7 @@ SEQUENCES = """
 
 
 def lines(spark, count):
-    return spark.range(count).selectExpr("string(id) AS payload", "'a.log' AS source")
+    return spark.range(count).selectExpr("string(id) AS payload", "'a.log' AS source", "id AS line_no")
 
 
 def test_a_folder_topic_gives_each_message_its_own_position(spark, tmp_path):
@@ -64,6 +64,7 @@ def test_a_kafka_address_opens_a_kafka_topic(spark):
     reading, writing = topic.read_options(), topic.write_options()
     assert (reading["subscribe"], reading["startingOffsets"]) == ("telemetry", "earliest")
     assert (writing["topic"], writing["kafka.acks"]) == ("telemetry", "all")
+    assert reading["failOnDataLoss"] == "false"
     for options in (reading, writing):
         assert options["kafka.bootstrap.servers"] == "broker:9092"
         assert options["kafka.sasl.jaas.config"] == "s3"
@@ -101,6 +102,8 @@ def test_kafka_records_come_back_as_the_messages_they_were(spark, tmp_path, monk
     topic = KafkaTopic(spark, "broker:9092", "telemetry")
     topic.publish(lines(spark, 1), Step("publisher", 0))
     assert rows_of(topic.read().drop("broker_ts")) == [(2, 7, "telemetry", None, b"0", "a.log")]
+    receipts = topic.receipts(lines(spark, 1), Step("publisher", 0))
+    assert rows_of(receipts) == [("a.log", 0, None, None)]
     assert topic.stream().isStreaming
     assert ", ".join(map(" ".join, topic.stream().dtypes)) == TOPIC_SCHEMA
 
@@ -111,3 +114,11 @@ def test_keyed_kafka_records_leave_in_order(spark):
     )
     sent = KafkaTopic.ordered_records(placed).collect()
     assert [row.value for row in sent if row.partition == 0] == list(range(48, -1, -2))
+
+
+def test_each_kafka_partition_has_a_sender_of_its_own(spark):
+    placed = spark.range(160).selectExpr(
+        "id % 16 AS partition_no", "id AS msg_offset", "'k' AS msg_key", "id AS payload"
+    )
+    senders = KafkaTopic.ordered_records(placed).selectExpr("partition", "spark_partition_id()")
+    assert set(rows_of(senders)) == {(no, no) for no in range(16)}
