@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from rotorline.analytics.energy import with_next_reading
 from rotorline.functions import clock
-from rotorline.functions.statistics import sample_stddev
 from rotorline.operators.domains import Domains
 from rotorline.operators.quantiles import medians
-from rotorline.operators.series import usable_readings
+from rotorline.operators.series import latest_versions, usable_readings
 from rotorline.workspace import materialize, materialize_lookup
 
 _CURVE_POINT = ["turbine_id", "wind_bin"]
@@ -23,24 +22,39 @@ _CLIPPED_SCHEMA = (
 )
 
 
-def binned_readings(readings: DataFrame, domains: Domains, look_ahead: int = 0) -> DataFrame:
+def binned_readings(readings: DataFrame, domains: Domains) -> DataFrame:
     """Usable wind and power readings with ``wind_bin``: the nearest 0.5 m/s, halves going up."""
-    series = usable_readings(readings, domains, "wind_speed", "power", look_ahead=look_ahead)
-    return series.withColumn("wind_bin", F.floor((F.floor(F.col("wind_speed") * 4) + 1) / 2) / 2)
+    return usable_readings(readings, domains, "wind_speed", "power").select("*", _wind_bin())
 
 
 def measured_curves(readings: DataFrame, domains: Domains) -> DataFrame:
-    """Each turbine's power per wind bin: mean, exact median and deviation."""
-    kept = binned_readings(readings, domains).select(*_CURVE_POINT, "wind_speed", "power")
-    kept = materialize(kept)
-    points = kept.groupBy(*_CURVE_POINT).agg(
-        F.count("*").alias("readings"),
-        F.avg("wind_speed").alias("wind_speed_mean"),
-        F.avg("power").alias("power_mean"),
-        sample_stddev(F.col("power")).alias("power_stddev"),
+    """Each turbine's power per wind bin: mean, exact median and deviation.
+
+    Readings are counted by their power, and all figures come from those counts. The range and
+    the resolution of the sensor bound how many a bin has, however long the history is.
+    """
+    count, power = F.col("count"), F.col("power")
+    point = Window.partitionBy(*_CURVE_POINT)
+    values = (
+        binned_readings(readings, domains)
+        .groupBy(*_CURVE_POINT, "power")
+        .agg(F.count("*").alias("count"), F.sum("wind_speed").alias("wind"))
+        .select(
+            "*",
+            F.sum(count).over(point.orderBy(power)).alias("reached"),
+            F.sum(count).over(point).alias("total"),
+            (F.sum(count * power).over(point) / F.sum(count).over(point)).alias("mean"),
+        )
     )
-    return points.join(medians(kept, _CURVE_POINT, "power", "power_median"), _CURVE_POINT).select(
-        *_CURVE_POINT, "readings", "wind_speed_mean", "power_mean", "power_median", "power_stddev"
+    lower = F.min(F.when(F.expr("2 * reached >= total"), power))
+    upper = F.min(F.when(F.expr("2 * reached > total"), power))
+    squares = F.when(F.count("*") > 1, F.sum(count * (power - F.col("mean")) ** 2)).otherwise(0)
+    return values.groupBy(*_CURVE_POINT).agg(
+        F.sum(count).alias("readings"),
+        (F.sum("wind") / F.sum(count)).alias("wind_speed_mean"),
+        F.min("mean").alias("power_mean"),
+        ((lower + upper) / 2).alias("power_median"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("power_stddev"),
     )
 
 
@@ -69,25 +83,41 @@ def performance_ranking(readings: DataFrame, roster: DataFrame, domains: Domains
 def energy_held_back(
     readings: DataFrame, domains: Domains, below_share: float = 0.75, max_gap: int = 60
 ) -> DataFrame:
-    """Per turbine and month, the time it ran far below its own power curve and the energy lost.
+    """Per turbine and month, the time it was stopped, curtailed or silent, and the energy lost.
 
-    A reading is held back if its power is under ``below_share`` of the turbine's median in that
-    wind. It stands for the time until the next reading, if that comes within ``max_gap`` seconds.
+    Its curve is the median of its in-range power in each wind. A reading from 0 kW up to the
+    range is a stop, and one in range but under ``below_share`` of the curve is curtailed. It stands
+    for the time until the next, if that comes within ``max_gap`` seconds. The rest of the time
+    between the month's readings is silent; without wind or curve, no loss can be put on it.
     """
-    spans = with_next_reading(binned_readings(readings, domains, look_ahead=max_gap), max_gap)
-    hours = F.zeroifnull(clock.seconds_between("ts", "next_ts")) / clock.HOUR
-    kept = materialize(spans.select(*_CURVE_POINT, _month_start(), "power", hours.alias("hours")))
-    own_curves = materialize_lookup(medians(kept, _CURVE_POINT, "power", "usual"))
-    power, usual = F.col("power"), F.col("usual")
-    held_back = F.when(power < usual * below_share, F.col("hours")).otherwise(0)
+    power, usual, running = F.col("power"), F.col("usual"), domains.in_range("power")
+    series = latest_versions(readings, "wind_speed", "power", look_ahead=max_gap).where(
+        domains.in_range("wind_speed") & power.between(0, domains.bounds["power"][1])
+    )
+    kept = materialize(
+        with_next_reading(series, max_gap).select(
+            "turbine_id", _wind_bin(), "power", "ts", F.coalesce("next_ts", "ts").alias("until")
+        )
+    )
+    own_curves = materialize_lookup(medians(kept.where(running), _CURVE_POINT, "power", "usual"))
+    seconds = clock.seconds_between("ts", "until")
+    causes = {"stopped": ~running, "curtailed": running & (power < usual * below_share)}
+
+    def hourly_sum(amount: Column, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, amount))) / clock.HOUR
+
+    silent = clock.seconds_between(F.min("ts"), F.max("until")) - F.sum(seconds)
+    shortfall = seconds * (usual - power)
     return (
-        kept.join(own_curves, _CURVE_POINT)
-        .groupBy("turbine_id", "month_start")
+        kept.join(own_curves, _CURVE_POINT, "left")
+        .groupBy("turbine_id", _month_start())
         .agg(
-            F.sum("hours").alias("covered_hours"),
-            F.sum(held_back).alias("held_back_hours"),
-            F.sum(held_back * (usual - power)).alias("lost_kwh"),
+            (F.sum(seconds) / clock.HOUR).alias("covered_hours"),
+            (silent / clock.HOUR).alias("silent_hours"),
+            *(hourly_sum(seconds, holds).alias(f"{cause}_hours") for cause, holds in causes.items()),
+            *(hourly_sum(shortfall, holds).alias(f"{cause}_kwh") for cause, holds in causes.items()),
         )
+        .withColumn("lost_kwh", F.col("stopped_kwh") + F.col("curtailed_kwh"))
     )
 
 
@@ -122,6 +152,10 @@ def clipped_curves(readings: DataFrame, domains: Domains, sigmas: float = 3.0) -
         )
 
 
+def _wind_bin() -> Column:
+    return (F.floor((F.floor(F.col("wind_speed") * 4) + 1) / 2) / 2).alias("wind_bin")
+
+
 def _month_start() -> Column:
     return clock.utc_month("ts").alias("month_start")
 

@@ -31,45 +31,33 @@ def start_offsets(commits: DataFrame, group_name: str) -> DataFrame:
 def lag_by_group(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How many messages each group has yet to read in each partition, and the oldest of them.
 
-    Whole blocks of offsets are counted from their summaries. Single messages are looked at only
-    in the block where a group stands.
+    One scan meets each message with its partition's positions and sums them up on the spot. Only
+    those sums are then filled out to all groups and partitions.
     """
-    blocked = messages.withColumn("block", F.shiftright("msg_offset", ID_BLOCK_BITS))
-    blocks = blocked.groupBy("partition_no", "block").agg(
-        F.min("msg_offset").alias("first"),
-        F.max("msg_offset").alias("last"),
-        F.count("*").alias("size"),
-        F.min("broker_ts").alias("oldest"),
-    )
-    positions = materialize_lookup(latest_commits(commits))
-    committed = F.col("committed_offset")
-    own_block = F.shiftright(committed, ID_BLOCK_BITS)
-
-    unread = committed.isNull() | (F.col("block") > own_block)
-    in_later_blocks = (
-        for_every_member(blocks, commits.select("group_name").distinct())
-        .join(positions, _READER, "left")
-        .groupBy(*_READER, "committed_offset")
+    positions, committed = materialize_lookup(latest_commits(commits)), F.col("committed_offset")
+    unread = F.col("msg_offset") >= committed
+    sums = materialize_lookup(
+        messages.join(positions, _PARTITION, "left")
+        .groupBy(*_READER, committed)
         .agg(
-            F.min("first").alias("start_offset"),
-            (F.max("last") + 1).alias("end_offset"),
-            F.sum(F.when(unread, F.col("size")).otherwise(0)).alias("later"),
-            F.min(F.when(unread, F.col("oldest"))).alias("oldest_later"),
+            F.min("msg_offset").alias("start_offset"),
+            (F.max("msg_offset") + 1).alias("end_offset"),
+            F.count("*").alias("kept"),
+            F.min("broker_ts").alias("oldest_kept"),
+            F.count_if(unread).alias("unread"),
+            F.min(F.when(unread, F.col("broker_ts"))).alias("oldest_unread"),
         )
     )
-    in_own_block = (
-        blocked.join(positions.withColumn("block", own_block), ["partition_no", "block"])
-        .where(F.col("msg_offset") >= committed)
-        .groupBy(*_READER)
-        .agg(F.count("*").alias("near"), F.min("broker_ts").alias("oldest_near"))
-    )
-    return in_later_blocks.join(in_own_block, _READER, "left").select(
+    extent = ["start_offset", "end_offset", "kept", "oldest_kept"]
+    groups = materialize_lookup(positions.select("group_name").distinct())
+    grid = for_every_member(sums.select(*_PARTITION, *extent).distinct(), groups)
+    return grid.join(sums.drop(*extent), _READER, "left").select(
         *_READER,
-        "committed_offset",
+        committed,
         "start_offset",
         "end_offset",
-        (F.col("later") + F.zeroifnull("near")).alias("lag_messages"),
-        F.least("oldest_later", "oldest_near").alias("oldest_pending_ts"),
+        F.coalesce("unread", "kept").alias("lag_messages"),
+        F.nvl2(committed, "oldest_unread", "oldest_kept").alias("oldest_pending_ts"),
         F.coalesce(committed < F.col("start_offset"), F.lit(False)).alias("expired"),
     )
 
@@ -101,10 +89,21 @@ def offset_gaps(messages: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def partition_loads(messages: DataFrame) -> DataFrame:
-    """Each partition's messages and bytes per UTC day, and their ratio to that day's mean."""
+    """Each partition's messages and bytes per UTC day, and their ratio to an even share.
+
+    Every day with a message lists all partitions that hold any, so idle ones count too.
+    """
     day = clock.utc_day("broker_ts").alias("publish_day")
-    loads = messages.groupBy(day, "partition_no").agg(
-        F.count("*").alias("messages"), F.sum(F.zeroifnull(payload_size())).alias("payload_bytes")
+    loads = materialize_lookup(
+        messages.groupBy(day, *_PARTITION).agg(
+            F.count("*").alias("messages"), F.sum(payload_size()).alias("payload_bytes")
+        )
     )
+    partitions = materialize_lookup(loads.select(*_PARTITION).distinct())
     even_share = F.avg("messages").over(Window.partitionBy("publish_day"))
-    return loads.withColumn("load_factor", F.col("messages") / even_share)
+    return (
+        for_every_member(loads.select("publish_day").distinct(), partitions)
+        .join(loads, ["publish_day", *_PARTITION], "left")
+        .fillna(0)
+        .withColumn("load_factor", F.col("messages") / even_share)
+    )

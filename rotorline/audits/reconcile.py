@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorline.functions import clock
-from rotorline.operators.copies import count_copies
+from rotorline.operators.copies import count_copies, events_missing_from
 from rotorline.operators.dump_records import is_bad, is_good
 from rotorline.operators.events import is_accepted, is_identified, parse_events
 from rotorline.operators.log_lines import BLANK, INVALID, VALID, has_verdict, judge_lines
@@ -20,32 +20,19 @@ def events_not_landed(logged: DataFrame, readings: DataFrame) -> DataFrame:
     """Logged events that no stored row equals. Only the days of the logs are read from the table.
 
     An event's ``status`` is differs if its turbine and time are stored, and absent if not. Log
-    and table are grouped together, which folds copies before the shuffle. An event logged once
-    keeps its line through that; only the few repeated ones are looked up in the log again.
+    and table are grouped together, which folds copies before the shuffle. Only the missing
+    events are then looked up: in the table by turbine and time, and in the log for their lines.
     """
-    moment, line, values = list(MOMENT), ["file_id", "line_no"], F.struct(*METRICS)
-    logged = materialize(logged.where(is_identified()).select(*line, *FIELDS))
-    stored = on_days_of(logged, readings).select(*FIELDS)
-    stored_moments = stored.select(*moment).distinct().withColumn("status", F.lit("differs"))
-    missing = materialize(
-        logged.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*FIELDS)
-        .agg(
-            F.bool_or(F.col("line_no").isNull()).alias("landed"),
-            (F.count("line_no") > 1).alias("repeated"),
-            *(F.max(name).alias(name) for name in line),
-        )
-        .where(~F.col("landed"))
-        .select(*line, *moment, "repeated", F.when(F.col("repeated"), values).alias("values"))
-        .join(materialize_lookup(stored_moments), moment, "left")
-        .fillna({"status": "absent"})
-    )
-    repeated = materialize_lookup(missing.where("repeated").drop(*line))
-    copies = logged.select(*line, *moment, values.alias("values"))
+    moment, values = list(MOMENT), F.struct(*METRICS).alias("values")
+    logged = materialize(logged.where(is_identified()).select("file_id", "line_no", *FIELDS))
+    stored = on_days_of(logged, readings)
+    missing = materialize_lookup(events_missing_from(stored, logged).select(*moment, values))
+    differing = stored.join(missing, moment, "semi").select(*moment).distinct()
     return (
-        missing.where(~F.col("repeated"))
-        .unionByName(copies.join(repeated, [*moment, "values"]))
-        .select(*line, *moment, "status")
+        logged.select("file_id", "line_no", *moment, values)
+        .join(missing, [*moment, "values"], "semi")
+        .join(differing.withColumn("status", F.lit("differs")), moment, "left")
+        .select("file_id", "line_no", *moment, F.coalesce("status", F.lit("absent")).alias("status"))
     )
 
 

@@ -1,22 +1,14 @@
 """The frame of a report that must also list what did not happen, such as silent turbines."""
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_MEMBERS_PER_LIST = 512
 
 
 def for_every_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each row of a summary for every member of a lookup table, with the columns of both.
 
-    The members are counted and packed into as many short lists as they need, so neither side
-    has to fit in one task. No row is made that is not a row of the report.
+    The summary is dealt out to a fixed number of tasks first. Spark would otherwise merge it into
+    one, for being small, and that task would make the whole product. ``members`` should be a
+    lookup of the workspace, which is broadcast only if its size allows.
     """
-    lists = max(1, math.ceil(members.count() / _MEMBERS_PER_LIST))
-    packed = members.groupBy(F.pmod(F.hash(*members.columns), F.lit(lists)).alias("_list")).agg(
-        F.collect_list(F.struct(*members.columns)).alias("_members")
-    )
-    spread = rows.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
-    return spread.join(packed, "_list").select(*rows.columns, F.inline("_members"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks).crossJoin(members)

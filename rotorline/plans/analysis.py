@@ -241,8 +241,9 @@ def underperformance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per turbine and month the energy that stops and curtailment cost.
 
-    A turbine is held back while it yields under three quarters of its own median in that wind.
-    ``lost_kwh`` is the shortfall against the median over that time.
+    A turbine is stopped while its power lies below the declared range, and curtailed while it
+    yields under three quarters of its own median in that wind. The loss is the shortfall against
+    that median. Time without readings is reported apart, as silent.
     """
     data = Dataset(spark, data_dir)
     return power_curves.energy_held_back(data.readings(), data.domains())

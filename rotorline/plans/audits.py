@@ -130,7 +130,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how evenly messages spread over the partitions that received any.
+    """Show per day how evenly messages spread over the topic's partitions, idle ones included.
 
     ``load_factor`` is 1 for an even share. The fullest partition sets the pace of any consumer
     that gives a partition to one thread.

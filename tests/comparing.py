@@ -1,8 +1,6 @@
 """Compares results as multisets of rows, allowing for the order in which floats were added up."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -46,9 +44,7 @@ def records_of(result: DataFrame) -> list[dict]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().simpleString()
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | pa.Table | list[tuple]):

@@ -16,6 +16,7 @@ from rotorline.operators.pruning import on_days_of
 from rotorline.operators.quantiles import medians, nearest_rank, values_at_places
 from rotorline.operators.spans import merge_spans
 from rotorline.sources.dataset import Dataset
+from rotorline.workspace import materialize_lookup
 from tests import samples
 from tests.comparing import assert_same_rows, plan_of
 from tests.samples import MIDNIGHT, after, event
@@ -134,9 +135,11 @@ def test_spans_merge_across_many_days(spark):
     assert_same_rows(merge_spans(rows, ["key"], max_gap), [timed(*span) for span in expected])
 
 
-def test_a_grid_is_whole_when_members_fill_several_lists(spark):
-    grid = for_every_member(spark.range(3).toDF("day"), spark.range(1300).toDF("member"))
-    assert_same_rows(grid, [(day, member) for day in range(3) for member in range(1300)])
+def test_a_grid_is_whole_and_made_by_many_tasks(spark):
+    days = spark.range(100).selectExpr("id % 16 AS day").distinct()
+    grid = for_every_member(days, materialize_lookup(spark.range(1300).toDF("member")))
+    assert_same_rows(grid, [(day, member) for day in range(16) for member in range(1300)])
+    assert len(set(grid.select(F.spark_partition_id()).collect())) == 8
 
 
 def test_pruning_by_day_keeps_every_wanted_day(spark):
