@@ -1,16 +1,24 @@
 """Jobs that take the table to files and back."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorline.audits.reconcile import verify_dumps
 from rotorline.maintenance.restore import restore_missing
-from rotorline.schema import FLEET_ZONE, READING_SCHEMA
+from rotorline.operators.copies import count_copies
+from rotorline.schema import FIELDS, FLEET_ZONE, READING_SCHEMA
 from rotorline.session import spread
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.dataset import EXPORT_LINE_SCHEMA, Dataset
 from rotorline.sources.tables import AppendTable, Step
-from rotorline.workspace import new_workspace
+from rotorline.sources.topics import open_topic
+from rotorline.streaming.flow import Flow
+from rotorline.streaming.loader import EventTable
+from rotorline.workspace import materialize, new_workspace
+
+log = logging.getLogger(__name__)
 
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +82,21 @@ def write_readings_as_log(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, folder = Dataset(spark, data_dir).readings(), new_workspace(spark, "log")
     text_files.append_to_log(spread(readings, "id"), folder, FLEET_ZONE)
     return text_files.read_written_log(spark, folder)
+
+
+def replay_table_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table as a log, publish and load it, and show which rows come back changed.
+
+    Each distinct event has how often it was ``sent`` and ``returned``. Logs hold wall times in
+    whole seconds, so fractions are lost and the first pass of a repeated hour returns an hour
+    late. A changed row shows under both its values, and is also stored beside the new table.
+    """
+    readings, work = Dataset(spark, data_dir).readings(), new_workspace(spark, "replay")
+    text_files.append_to_log(spread(readings, "id"), f"{work}/logs", FLEET_ZONE)
+    topic, table = open_topic(spark, work, "telemetry"), EventTable(spark, f"{work}/readings")
+    counts = Flow(spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE).run()
+    log.info("records per stage: %s", counts)
+    copies = count_copies(readings, table.read()).toDF(*FIELDS, "sent", "returned")
+    compared = materialize(copies.withColumn("changed", F.col("sent") != F.col("returned")))
+    compared.where("changed").write.parquet(f"{work}/changed")
+    return compared

@@ -1,5 +1,6 @@
 """Jobs that tidy, compact, thin out and roll up the table. Each works on a stored copy."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -9,13 +10,20 @@ from pyspark.sql import functions as F
 from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.cleaning import CleanTable
 from rotorline.maintenance.hourly_rollup import HourlyRollup
+from rotorline.maintenance.recovery import recover_skipped
+from rotorline.maintenance.widening import NewColumn, widened
 from rotorline.operators.copies import without_replays
-from rotorline.schema import READING_SCHEMA
+from rotorline.schema import FLEET_ZONE, MOMENT, READING_SCHEMA
 from rotorline.sources.dataset import Dataset
 from rotorline.sources.tables import AppendTable, Step
+from rotorline.streaming.loader import Quarantine
 from rotorline.workspace import new_workspace
 
 KEEP_RAW_FROM = datetime(2025, 7, 1, tzinfo=UTC)
+NEW_COLUMNS = (
+    NewColumn("Firmware", "firmware", "string"),
+    NewColumn("Heater_On", "heater_on", "boolean"),
+)
 
 
 def remove_replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +68,9 @@ def compact_readings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_downsample(
     spark: SparkSession, data_dir: str, cutoff: datetime = KEEP_RAW_FROM
 ) -> DataFrame:
-    """Replace the readings before ``cutoff`` with hourly summaries, to bound the table's size.
+    """Replace the readings before ``cutoff`` with hourly summaries, so that queries read less.
 
+    The old files stay until the storage expires the table's ``superseded_folders``.
     The result has rows and in-range power per turbine and hour. Its ``tier`` says whether the
     figures come from the archive or from the rows that stayed raw.
     """
@@ -87,6 +96,36 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.read()
 
 
+def recover_skipped_messages(
+    spark: SparkSession, data_dir: str, group_name: str = "loader"
+) -> DataFrame:
+    """Append the events that a group committed past but never stored, and list them.
+
+    A loader that moves on after a failed insert loses that row without a trace. Here it is found
+    by its turbine and time, so that nothing is doubled and corrections in the table stand.
+    """
+    data, work = Dataset(spark, data_dir), new_workspace(spark, "recover")
+    table = AppendTable(spark, f"{work}/readings", READING_SCHEMA)
+    table.append(data.readings())
+    messages, set_aside = data.messages_to_parse(), Quarantine(spark, f"{work}/set_aside")
+    return recover_skipped(messages, data.commits(), group_name, table, set_aside, FLEET_ZONE)
+
+
+def backfill_new_columns(
+    spark: SparkSession, data_dir: str, columns: Sequence[NewColumn] = NEW_COLUMNS
+) -> DataFrame:
+    """Write the table with columns for fields that the loader ignored, filled from the topic.
+
+    Every row stays, and gets the latest value that one of its own messages carried. The result
+    has each row's id, turbine and time, and the new columns.
+    """
+    data = Dataset(spark, data_dir)
+    schema = ", ".join([READING_SCHEMA, *(f"{name} {kind}" for _, name, kind in columns)])
+    table = AppendTable(spark, new_workspace(spark, "widened"), schema)
+    table.append(widened(data.readings(), data.messages_to_parse(), columns, FLEET_ZONE))
+    return table.read().select("id", *MOMENT, *(column.name for column in columns))
+
+
 def _by_arrival(readings: DataFrame, batches: int) -> list[DataFrame]:
     """All readings, cut into equally wide ranges of ids."""
     least, greatest = readings.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()

@@ -10,16 +10,33 @@ from pyspark.sql import functions as F
 from rotorline.maintenance import compaction, retention
 from rotorline.maintenance.cleaning import CleanTable
 from rotorline.maintenance.hourly_rollup import HourlyRollup
+from rotorline.maintenance.recovery import recover_skipped
 from rotorline.maintenance.repair import open_rejects, reload_rejects
 from rotorline.maintenance.restore import restore_missing
-from rotorline.plans.statements import statement
+from rotorline.maintenance.widening import NewColumn, widened
+from rotorline.plans.statements import statement, with_rules
+from rotorline.plans.upkeep import NEW_COLUMNS, recover_skipped_messages
 from rotorline.schema import FLEET_ZONE, READING_SCHEMA
 from rotorline.sources.dataset import EXPORT_LINE_SCHEMA, Dataset
 from rotorline.sources.tables import AppendTable, Step
-from rotorline.streaming.loader import table_loader
+from rotorline.streaming.loader import Quarantine, table_loader
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import MIDNIGHT, NOON, after, event
+from tests.samples import MIDNIGHT, NOON, after, event, event_text
+
+SKIPPED_EVENTS = """
+    SELECT first[1] AS partition_no, first[2] AS msg_offset, * EXCLUDE (first)
+    FROM (
+        SELECT * EXCLUDE (partition_no, msg_offset, broker_ts, reached),
+               min([partition_no, msg_offset]) AS first
+        FROM identified_events
+        JOIN (SELECT partition_no, arg_max(next_offset, commit_id) AS reached
+              FROM group_commits WHERE group_name = 'loader' GROUP BY ALL) USING (partition_no)
+        ANTI JOIN turbine_readings USING (turbine_id, ts)
+        WHERE msg_offset < reached
+        GROUP BY ALL
+    )
+"""
 
 
 def crash(*arguments):
@@ -90,6 +107,66 @@ def test_a_second_refresh_changes_no_figure(spark, awkward_dir, tmp_path, domain
     assert_same_rows(rollup.read(), run_sql(statement("refresh_hourly_rollup"), awkward_dir))
 
 
+def test_different_refreshes_of_one_hour_equal_a_rebuild(spark, tmp_path, domains):
+    first, *later = (samples.readings(spark, [event(power=kw)]) for kw in (100.0, 600.0, 200.0))
+    HourlyRollup(spark, str(tmp_path), domains).build(first)
+    for events in later:
+        HourlyRollup(spark, str(tmp_path), domains).refresh(first, events)
+    rollup = HourlyRollup(spark, str(tmp_path), domains)
+    assert rows_of(rollup.read()) == [("Turbine_1", NOON, 3, 300.0, 600.0, 13.5, "changed")]
+    rollup.build(first)
+    rollup.refresh(first, later[1])
+    assert rows_of(rollup.read().select("readings", "power_max")) == [(2, 200.0)]
+
+
+@pytest.mark.parametrize("dataset", ["recorded_dir", "awkward_dir", "empty_dir"])
+def test_skipped_messages_are_found(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    recovered = recover_skipped_messages(spark, data_dir)
+    assert_same_rows(recovered.drop("id"), run_sql(with_rules(SKIPPED_EVENTS), data_dir))
+
+
+def test_corrections_stand_and_a_second_recovery_appends_nothing(spark, tmp_path):
+    lost, corrected, unread = event("Turbine_2"), event(power=70.0), event("Turbine_3")
+    messages = samples.messages(spark, [lost, "hello", event(None), event(), lost, unread])
+    commit = {"commit_id": 1, "group_name": "loader", "partition_no": 0, "next_offset": 5}
+    commits = samples.frame(spark, "group_commits", [commit])
+    table = AppendTable(spark, f"{tmp_path}/table", READING_SCHEMA)
+    table.append(samples.readings(spark, [corrected]))
+    set_aside = Quarantine(spark, f"{tmp_path}/set_aside")
+    first, second = (
+        recover_skipped(messages, commits, "loader", table, set_aside, FLEET_ZONE) for _ in range(2)
+    )
+    assert rows_of(first.select("id", "msg_offset")) == [(2, 0)] and second.isEmpty()
+    assert_same_rows(table.read(), samples.readings(spark, [corrected, lost]))
+    reasons = set_aside.read().select("msg_offset", "reason")
+    assert rows_of(reasons) == [(1, "not_json"), (2, "unidentified")]
+
+
+def test_each_new_column_takes_its_latest_fitting_value(spark):
+    def with_members(fields: dict, members: str) -> str:
+        return f"{event_text(fields)[:-1]}, {members}}}"
+
+    odd, nameless = event("Turbine_2", power=float("nan"), gear_temp=None), event(None)
+    payloads = [
+        with_members(event(), '"Firmware": "old", "Heater_On": true, "Hum`": "1e1"'),
+        with_members(event(), '"Firm\\u0077are": 2.10, "Heater_On": "false"'),
+        with_members(event(power=70.0), '"Firmware": "of another row"'),
+        with_members(odd, '"Firmware": [1], "Heater_On": false'),
+        with_members(nameless, '"Firmware": "of no turbine"'),
+    ]
+    columns = [*NEW_COLUMNS, NewColumn("Hum`", "humidity", "double")]
+    readings = samples.readings(spark, [event(), event(), odd, nameless, event(ts=None)])
+    once = widened(readings, samples.messages(spark, payloads), columns, FLEET_ZONE)
+    assert_same_rows(once.select(*readings.columns), readings)
+    assert rows_of(once.select("id", "firmware", "heater_on", "humidity")) == [
+        *((row_id, "2.10", True, 10.0) for row_id in (1, 2)),
+        (3, None, False, None),
+        *((row_id, None, None, None) for row_id in (4, 5)),
+    ]
+    assert_same_rows(widened(once, samples.messages(spark, payloads[1:]), columns, FLEET_ZONE), once)
+
+
 def test_a_second_restore_inserts_and_quarantines_nothing(spark, awkward_dir, tmp_path):
     data, table = Dataset(spark, awkward_dir), AppendTable(spark, f"{tmp_path}/t", READING_SCHEMA)
     quarantine = AppendTable(spark, f"{tmp_path}/quarantine", EXPORT_LINE_SCHEMA)
