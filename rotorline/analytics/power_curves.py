@@ -114,8 +114,8 @@ def energy_held_back(
         .agg(
             (F.sum(seconds) / clock.HOUR).alias("covered_hours"),
             (silent / clock.HOUR).alias("silent_hours"),
-            *(hourly_sum(seconds, holds).alias(f"{cause}_hours") for cause, holds in causes.items()),
-            *(hourly_sum(shortfall, holds).alias(f"{cause}_kwh") for cause, holds in causes.items()),
+            *(hourly_sum(seconds, holds).alias(f"{name}_hours") for name, holds in causes.items()),
+            *(hourly_sum(shortfall, holds).alias(f"{name}_kwh") for name, holds in causes.items()),
         )
         .withColumn("lost_kwh", F.col("stopped_kwh") + F.col("curtailed_kwh"))
     )

@@ -26,7 +26,8 @@ _STRING_BODY = r'(?:[^"\\]++|\\(?s:.))*+'
 _WITHOUT_LAX_INFINITY = rf'(?:"{_STRING_BODY}"|[^"I+]++|Infinity|\+\d)*+'
 _TAG, _NUMBER_TAG = "s", "n"
 _STRICT = {"allowSingleQuotes": "false"}
-_UNLIMITED = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_LIMITS = ("maxNestingDepth", "maxNumLen", "maxStringLen")
+_UNLIMITED = _STRICT | dict.fromkeys(_LIMITS, str(2**31 - 1))
 
 # Below the two limits that no option lifts: on the depth of a value that is handed back as text,
 # and on the 50,000 bytes of a key.

@@ -15,11 +15,15 @@ from rotorline.schema import ARRIVAL, FIELDS
 from rotorline.workspace import materialize_lookup
 
 # By column type, the JSON types that can fill it.
-_JSON_TYPES = {"string": ("string", "number"), "double": ("string", "number"), "boolean": ("boolean",)}
+_JSON_TYPES = {
+    "string": ("string", "number"),
+    "double": ("string", "number"),
+    "boolean": ("boolean",),
+}
 
 
 class NewColumn(NamedTuple):
-    """A top-level JSON ``key``, and the ``name`` and type of its column: string, double or boolean."""
+    """A top-level JSON ``key``, and its column's ``name`` and type: string, double or boolean."""
 
     key: str
     name: str
@@ -43,7 +47,7 @@ def widened(
     """
     keys, names = [column.key for column in columns], [column.name for column in columns]
     # A key stands in a payload as it is, unless it is written with escapes.
-    candidates = messages.where(F.exists(F.lit([*keys, "\\"]), lambda key: payload_text().contains(key)))
+    candidates = messages.where(F.exists(F.lit([*keys, "\\"]), _is_in_payload))
     events = accepted_events(candidates, zone).where(is_identified())
     events = with_fenced(events, members=json_text.pick_members(payload_text(), keys))
 
@@ -56,7 +60,9 @@ def widened(
     values = materialize_lookup(events.groupBy(F.struct(*FIELDS).alias("_event")).agg(found))
     in_reach = is_on_days_of(values.select("_event.ts")).eqNullSafe(True)
 
-    lacking = {name: F.lit(None).cast(kind) for _, name, kind in columns if name not in readings.columns}
+    lacking = {
+        name: F.lit(None).cast(kind) for _, name, kind in columns if name not in readings.columns
+    }
     readings = readings.withColumns(lacking)
     filled = (
         readings.where(in_reach)
@@ -64,3 +70,7 @@ def widened(
         .withColumns({name: F.coalesce(F.col("_found")[name], name) for name in names})
     )
     return filled.select(*readings.columns).union(readings.where(~in_reach))
+
+
+def _is_in_payload(text: Column) -> Column:
+    return payload_text().contains(text)

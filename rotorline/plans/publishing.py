@@ -64,10 +64,11 @@ def flow_with_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, table = open_topic(spark, work, "telemetry"), EventTable(spark, f"{work}/readings")
     flow = Flow(spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE, audited=True)
     log.info("records per stage: %s", flow.run())
+    positions = materialize_lookup(latest_commits(flow.loader.commits.read()))
     sent = ["file_id", "line_no", "error_text", *POSITION]
     return (
         flow.publisher.deliveries.read()
-        .join(materialize_lookup(latest_commits(flow.loader.commits.read())), "partition_no", "left")
+        .join(positions, "partition_no", "left")
         .join(stored_outcomes(flow.loader), list(POSITION), "left")
         .select(*sent, "committed_offset", "outcome", "turbine_id", "ts")
     )

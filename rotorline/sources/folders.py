@@ -1,9 +1,11 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
 import posixpath
+import re
 import uuid
 from bisect import bisect_left
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -39,6 +41,12 @@ def stream_files(
     return reader.load(path, file_format, schema)
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a Python worker reaches one of Hadoop's addresses."""
+    # What Hadoop calls s3a, Arrow calls s3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class Folder:
     """A folder, handled through Hadoop so that the session's schemes and credentials apply."""
 
@@ -94,7 +102,7 @@ class Folder:
         return self.remember("identity", uuid.uuid4().hex)
 
     def draw_number(self) -> int:
-        """The next of the numbers 0, 1, 2, ... that the folder hands out, found without a listing."""
+        """The next of the numbers 0, 1, 2, ... that the folder hands out. Nothing is listed."""
 
         def is_free(number: int) -> bool:
             return not self.holds(f"_numbers/{number}")

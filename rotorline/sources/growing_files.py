@@ -7,16 +7,18 @@ long it has grown since.
 """
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rotorline.sources.folders import arrow_path
+
 # ``lines`` counts the lines that end before ``position``, and ``modified`` is the file's time.
-POSITIONS_SCHEMA = "source string, position bigint, lines bigint, checksum string, modified timestamp"
+POSITIONS_SCHEMA = (
+    "source string, position bigint, lines bigint, checksum string, modified timestamp"
+)
 CHUNKS_SCHEMA = f"{POSITIONS_SCHEMA}, start bigint"
 
 _CHUNK_BYTES = 16 << 20
@@ -24,7 +26,7 @@ _NEARBY_BYTES = 4 << 10
 
 
 def unread_stretches(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
-    """Per file, the bytes from ``start`` to ``end`` that follow its position, and if it ``changed``.
+    """Per file, its unread bytes from ``start`` to ``end``, and whether it has ``changed``.
 
     Only files with a new size or time are opened. One that is empty or gone has no ``end``.
     """
@@ -53,16 +55,19 @@ def unread_bytes(stretches: DataFrame) -> int | None:
     return stretches.where("changed").agg(F.sum(F.zeroifnull("end") - F.col("start"))).first()[0]
 
 
-def plan_chunks(stretches: DataFrame, share: float = 1, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
+def plan_chunks(
+    stretches: DataFrame, share: float = 1, chunk_bytes: int = _CHUNK_BYTES
+) -> DataFrame:
     """Cut ``share`` of each stretch into chunks, each with the position that it leads to.
 
     A large file is thus spread over many tasks. One without new bytes gets an empty chunk.
     """
     start, end = F.col("start"), F.col("end")
+    starts = F.sequence(start, F.greatest(start, end - 1), F.lit(chunk_bytes))
     chunks = (
         stretches.where(end.isNotNull())
         .withColumn("end", start + F.ceil((end - start) * share))
-        .withColumn("start", F.explode(F.sequence(start, F.greatest(start, end - 1), F.lit(chunk_bytes))))
+        .withColumn("start", F.explode(starts))
         .withColumn("position", F.least(start + chunk_bytes, end))
     )
     surveyed = F.arrow_udf(_survey_chunks, "lines bigint, checksum string")
@@ -86,8 +91,8 @@ def read_chunks(chunks: DataFrame) -> DataFrame:
 
     A chunk whose file was emptied after the planning gives none; the next plan starts it anew.
     """
-    filled = chunks.where("start < position").drop("modified")
-    lines = _dealt_out(filled).mapInArrow(_read_chunks, "source string, line_no bigint, line binary")
+    filled = _dealt_out(chunks.where("start < position").drop("modified"))
+    lines = filled.mapInArrow(_read_chunks, "source string, line_no bigint, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
@@ -133,8 +138,7 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _open(source: str) -> pa.NativeFile:
     """The file; an empty one if it has been removed since it was listed."""
-    # What Hadoop calls s3a, Arrow calls s3.
-    files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", source))
+    files, path = arrow_path(source)
     try:
         return files.open_input_file(path)
     except FileNotFoundError:

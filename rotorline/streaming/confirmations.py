@@ -30,7 +30,9 @@ class DeliveryConfirmations:
     ):
         arrival = slices.extend(f"{POSITION_SCHEMA}, broker_ts timestamp")
         outcome = f"run_id bigint, file_id bigint, line_no bigint, report_ts timestamp, {arrival}"
-        self.arrivals = TieredTable(spark, f"{path}/arrivals", arrival, slices.column, ["broker_ts"])
+        self.arrivals = TieredTable(
+            spark, f"{path}/arrivals", arrival, slices.column, ["broker_ts"]
+        )
         self.outcomes = TieredTable(
             spark, f"{path}/outcomes", outcome, slices.column, ["report_ts"], self._best_outcomes
         )

@@ -53,7 +53,8 @@ class Flow:
     def counts(self) -> dict[str, int]:
         """Records per stage. Once drained, ``lines_read = blank + invalid + rejected + loaded``."""
         loading = self.loader.counters.totals()
-        return asdict(self.publisher.counts()) | {name: loading[name] for name in ("rejected", "loaded")}
+        stored = {name: loading[name] for name in ("rejected", "loaded")}
+        return asdict(self.publisher.counts()) | stored
 
     def _follow_files(self, poll_seconds: float | None, stop: threading.Event) -> None:
         run = Run(f"{self.state}/publisher/checkpoint", poll_seconds)

@@ -35,7 +35,7 @@ class TimeSlices:
         return f"{schema}, {self.column} bigint"
 
     def read_periods(self, table: TieredTable, periods: Collection[int], ts: str) -> DataFrame:
-        """At least the rows of a table in these slices whose ``ts`` is in the numbered ten minutes."""
+        """At least those rows of ``table`` whose ``ts`` lies in the numbered ten minutes."""
         slices = {str(period * clock.TEN_MINUTES // self.seconds) for period in periods}
         return table.read(slices).where(covering_periods(periods, clock.TEN_MINUTES, ts))
 

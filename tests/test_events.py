@@ -100,7 +100,8 @@ def test_very_long_payloads_are_read_to_their_end(spark):
 
 
 def test_an_id_that_is_no_string_keeps_its_spelling(spark):
-    ids = ["1.50", "12345678.5", "1e999", "-0", "1E2", "0." + "3" * 30, "NaN", '[1.50,"n1",{"a":-1e3}]']
+    nested = '[1.50,"n1",{"a":-1e3}]'
+    ids = ["1.50", "12345678.5", "1e999", "-0", "1E2", "0." + "3" * 30, "NaN", nested]
     texts = [f'{{"Turbine_ID": {text}, "Power": 1.50}}' for text in [*ids, '"1.50"']]
     loaded = accepted_events(samples.messages(spark, texts), FLEET_ZONE)
     assert_same_rows(loaded.select("turbine_id", "power"), [(text, 1.5) for text in [*ids, "1.50"]])
@@ -113,8 +114,10 @@ def test_no_size_changes_a_verdict(spark):
     # The same sizes, deliberately broken.
     broken = [f'{{"a": {deep}]}}', f'{{"{key}\\x": 1}}', f'["{key}": 1]', f'{{"a": 0{number}}}']
     messages = samples.messages(spark, [*texts, *broken, f'{{"Power": {deep}}}', deep])
-    parsed = sorted(rows_of(parse_events(messages, FLEET_ZONE).select("msg_offset", "reason", *FIELDS)))
-    assert [row[1] for row in parsed] == [None] * 4 + ["not_json"] * 4 + ["bad_number", "not_object"]
+    judged = parse_events(messages, FLEET_ZONE).select("msg_offset", "reason", *FIELDS)
+    parsed = sorted(rows_of(judged))
+    reasons = [None] * 4 + ["not_json"] * 4 + ["bad_number", "not_object"]
+    assert [row[1] for row in parsed] == reasons
     assert all(set(row[2:]) == {deep, 70.0, None} for row in parsed[:4])
 
     lines = judge_lines(messages.selectExpr("string(payload) AS line"))

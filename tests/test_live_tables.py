@@ -88,7 +88,8 @@ def test_restarts_and_compactions_give_the_stated_tables(
             if job == "upsert_topic_into_readings":
                 target.seed(data.readings())
             loader = Loader(target, Quarantine(spark, f"{work}/set_aside"), FLEET_ZONE)
-            finish(loader.start(Dataset(spark, arrived).topic().stream(), Run(f"{work}/checkpoint")))
+            messages = Dataset(spark, arrived).topic().stream()
+            finish(loader.start(messages, Run(f"{work}/checkpoint")))
         assert (work / "checkpoint/commits/2").exists()
         assert_same_rows(target.read(), run_sql(statement(job), awkward_dir))
 

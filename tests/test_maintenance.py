@@ -164,7 +164,8 @@ def test_each_new_column_takes_its_latest_fitting_value(spark):
         (3, None, False, None),
         *((row_id, None, None, None) for row_id in (4, 5)),
     ]
-    assert_same_rows(widened(once, samples.messages(spark, payloads[1:]), columns, FLEET_ZONE), once)
+    still_kept = samples.messages(spark, payloads[1:])
+    assert_same_rows(widened(once, still_kept, columns, FLEET_ZONE), once)
 
 
 def test_a_second_restore_inserts_and_quarantines_nothing(spark, awkward_dir, tmp_path):

@@ -56,7 +56,7 @@ def test_a_retry_completes_a_partly_stored_step(spark, tmp_path):
     assert_same_rows(table.read(["1", "99"]), numbers(spark, 2, 4))
 
 
-def test_compactions_count_every_batch_once_through_retries_and_crashes(spark, tmp_path, monkeypatch):
+def test_every_batch_counts_once_through_compactions_and_crashes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tiered, "FAN_IN", 2)
     publish = TieredTable._publish
 

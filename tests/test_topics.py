@@ -21,7 +21,8 @@ SEQUENCES = """
 
 
 def lines(spark, count):
-    return spark.range(count).selectExpr("string(id) AS payload", "'a.log' AS source", "id AS line_no")
+    rows = spark.range(count)
+    return rows.selectExpr("string(id) AS payload", "'a.log' AS source", "id AS line_no")
 
 
 def test_a_folder_topic_gives_each_message_its_own_position(spark, tmp_path):
