@@ -65,7 +65,7 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = Non
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(spans, ",")
 
     return ledger.scan(Corpus(spark, data_dir).documents().select("doc_id", "text")).select(
@@ -98,9 +98,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_shards(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the corpus as token ids, and read back each document's place, length and checksum."""
-    store = TokenStore(spark, output_dir or new_workspace(spark, "tokens"))
+    store = TokenStore(spark, store_dir or new_workspace(spark, "tokens"))
     store.write(Corpus(spark, data_dir).documents(), tokenizer_file(), END_ID)
     return store.checksums()
 
