@@ -79,7 +79,7 @@ class _Grower:
         self.nodes: list[tuple | None] = []
         self.hidden = np.zeros(len(directions), bool)
         self._features, self._directions, self._learning_rate = features, directions, learning_rate
-        ranks = np.stack([np.searchsorted(np.sort(column), column) for column in features.T], axis=1)
+        ranks = np.stack([np.sort(one).searchsorted(one) for one in features.T], axis=1)
         self._bins = ranks * _BINS // max(len(features), 1)
 
     def add_tree(self, residuals: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
@@ -89,8 +89,8 @@ class _Grower:
         self.nodes.append(None)
         while pending:
             node, rows, bounds, levels = pending.pop()
-            split = self._best_split(rows, residuals[rows], weights[rows], bounds) if levels else None
-            if split is None:
+            split = levels and self._best_split(rows, residuals[rows], weights[rows], bounds)
+            if not split:
                 value, _ = _leaf(residuals[rows].sum(), weights[rows].sum(), bounds)
                 steps[rows] = self._learning_rate * value
                 self.nodes[node] = (0, np.inf, node, self._learning_rate * value)

@@ -65,11 +65,9 @@ def _search(
         return docs, next(searches)
 
     key = F.sha2(body(), 256)
-    passes = [
-        materialize(docs.select(key.alias("key"), F.inline(F.array(search))).where("size(hit_words) > 0"))
-        for search in searches
-    ]
-    merged = reduce(DataFrame.union, passes).groupBy("key").agg(
+    passes = (docs.select(key.alias("key"), F.inline(F.array(search))) for search in searches)
+    found = reduce(DataFrame.union, (materialize(p.where("size(hit_words) > 0")) for p in passes))
+    merged = found.groupBy("key").agg(
         *(
             F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
             for name in ("hit_words", "item_ids")

@@ -68,7 +68,9 @@ class DictionaryTrainer:
         common = in_toxic >= _MIN_DOCUMENTS
         in_ordinary = self._document_counts(ordinary, common[self._fragments])
         contrast = np.zeros(len(in_toxic))
-        contrast[common] = _contrast(in_toxic[common], toxic.sum(), in_ordinary[common], ordinary.sum())
+        contrast[common] = _contrast(
+            in_toxic[common], toxic.sum(), in_ordinary[common], ordinary.sum()
+        )
 
         strength = np.zeros(len(self._vocabulary))
         np.maximum.at(strength, self._fragment_words, contrast[self._fragments])
@@ -80,7 +82,8 @@ class DictionaryTrainer:
         alike = alike[(strength[alike] == 0) & self._used_in(ordinary)[alike]]
         innocent = set(_parts(segments)).intersection(_parts(self._padded(alike)))
         longest = innocent - {part[1:] for part in innocent} - {part[:-1] for part in innocent}
-        return _content(_fitting(sorted(longest, key=lambda part: (-len(part), part)))), _content(segments)
+        look_alikes = _fitting(sorted(longest, key=lambda part: (-len(part), part)))
+        return _content(look_alikes), _content(segments)
 
     def _document_counts(self, chosen: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """For each fragment, the ``chosen`` texts that hold one of its ``counted`` occurrences."""
@@ -123,7 +126,9 @@ def _fragments(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(word_nos)[order], pd.factorize(np.concatenate(keys))[0][order]
 
 
-def _contrast(toxic: np.ndarray, all_toxic: int, ordinary: np.ndarray, all_ordinary: int) -> np.ndarray:
+def _contrast(
+    toxic: np.ndarray, all_toxic: int, ordinary: np.ndarray, all_ordinary: int
+) -> np.ndarray:
     """The G statistic of fragments that stand out in toxic documents, and 0 for the others."""
     total = all_toxic + all_ordinary
     seen = np.array([[toxic, all_toxic - toxic], [ordinary, all_ordinary - ordinary]])

@@ -47,7 +47,9 @@ def drop_repeated_lines(
     Lines without words always stay. A null or empty text has no lines and comes back empty. Rows
     equal in id and text are one document, and all get its result.
     """
-    described = text_udf(describe_lines, "array<struct<line_no int, fingerprint long, digest long>>")
+    described = text_udf(
+        describe_lines, "array<struct<line_no int, fingerprint long, digest long>>"
+    )
     lines = materialize(
         docs.select(document_key().alias("key"), F.inline(described(body()))).select(
             F.struct("key", "line_no").alias("place"), *_FORM

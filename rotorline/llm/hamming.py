@@ -85,7 +85,8 @@ def _split_cells(members: DataFrame, masks: Sequence[int], max_distance: int) ->
         blocks = ", ".join(f"{block}L" for block in bit_blocks(mask, max_distance + 1))
         return f"{mask}L, array({blocks})"
 
-    blocked = members.selectExpr("*", f"explode(map({', '.join(map(entry, masks))})[free]) AS block")
+    blocks_by_mask = f"map({', '.join(map(entry, masks))})"
+    blocked = members.selectExpr("*", f"explode({blocks_by_mask}[free]) AS block")
     narrowed = {"cell": "xxhash64(cell, block, fingerprint & block)", "free": "free & ~block"}
     return blocked.withColumns({name: F.expr(sql) for name, sql in narrowed.items()}).drop("block")
 

@@ -59,7 +59,8 @@ def signatures() -> tuple[Signature, ...]:
 
 def _written() -> Iterator[Signature]:
     confidence = 0.0
-    for line in files(__package__).joinpath("license_signatures.txt").read_text("utf-8").split("\n"):
+    table = files(__package__).joinpath("license_signatures.txt")
+    for line in table.read_text("utf-8").splitlines():
         if line.startswith("["):
             confidence = float(line.strip("[]"))
         elif line and not line.startswith("#"):

@@ -40,12 +40,11 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         row = ["source_no", "offset", "size"]
         taken = self.pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
-        return self.placed.join(taken, row, "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        rows = self.placed.join(taken, row, "left").fillna({"taken": 0})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self, docs: DataFrame, with_places: bool = False) -> DataFrame:
         """The planned ``docs``, each once per pass; on request with ``epoch``, ``slot``, ``place``.
@@ -149,7 +148,9 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         is_full = limit <= level * F.col("weight")
         full, given, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full),
+            F.sum(F.when(is_full, limit)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full <= full_before or not open_weight:
             return sources.withColumn("target", F.least(limit, level * F.col("weight")))

@@ -131,7 +131,9 @@ class QualityFilter:
 def text_statistics(texts: pa.Array) -> pa.Array:
     """The ``STATISTICS`` of each text. Words lie between ASCII white space; lines need a word."""
     data, offsets = bytes_of(texts)
-    counts = {name: counts_by_row(kind.take(data), offsets) for name, kind in _COUNTED_BYTES.items()}
+    counts = {
+        name: counts_by_row(kind.take(data), offsets) for name, kind in _COUNTED_BYTES.items()
+    }
 
     words = Words.split(texts)
     ids, rows = words.encoded()[0], owners(words.rows)

@@ -67,7 +67,8 @@ class SecretLedger:
         gaps = F.collect_set(F.array_except(versions, "versions"))
         missing = F.aggregate(gaps, versions, lambda left, gap: F.array_intersect(left, gap))
         known = self.entries().groupBy("blob").agg(missing.alias("missing"))
-        return blobs.distinct().join(known, "blob", "left").where("missing IS NULL OR size(missing) > 0")
+        current = blobs.distinct().join(known, "blob", "left")
+        return current.where("missing IS NULL OR size(missing) > 0")
 
     def _append(self, entries: DataFrame) -> None:
         name = f"scan-{uuid.uuid4().hex}"

@@ -91,9 +91,12 @@ def _leads(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
         return parcels.repartition(key).sortWithinPartitions(key)
 
     index = partial(_index, min_words, block_words, buckets)
-    entries = gathered(texts.mapInArrow(index, "bucket long, entries binary, leads binary"), "bucket")
-    leads = entries.mapInArrow(partial(_merge, buckets, trays), "tray long, leads binary")
-    return gathered(leads, "tray").mapInArrow(_empty_trays, "doc_id long, source_id long, block_no long")
+    entries = texts.mapInArrow(index, "bucket long, entries binary, leads binary")
+    merge = partial(_merge, buckets, trays)
+    leads = gathered(entries, "bucket").mapInArrow(merge, "tray long, leads binary")
+    return gathered(leads, "tray").mapInArrow(
+        _empty_trays, "doc_id long, source_id long, block_no long"
+    )
 
 
 def _index(
@@ -109,7 +112,8 @@ def _index(
             rows = owners(words.rows)[starts]
             hashes = (window_hashes(words.hashes(), min_words)[starts] >> 1).view(np.int64)
             ids = batch["doc_id"][part].to_numpy()[rows]
-            entries, leads = _fold(np.stack([hashes, ids, (starts - words.rows[rows]) // block_words]))
+            block_nos = (starts - words.rows[rows]) // block_words
+            entries, leads = _fold(np.stack([hashes, ids, block_nos]))
             bucket_nos = _bucket(entries[0], buckets)
             cuts = run_offsets(bucket_nos)[:-1]
             yield pa.record_batch(
@@ -122,7 +126,7 @@ def _index(
 
 
 def _merge(buckets: int, trays: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of leads, from entries in the order of their buckets. Only the open bucket is held."""
+    """Parcels of leads, from entries ordered by bucket. Only the open bucket is held."""
     held = _unpack(b"")
     for batch in batches:
         for part in slices(batch["entries"], _INDEX_BYTES_PER_FOLD):
@@ -188,7 +192,8 @@ def _reference_blocks(
         bounds = np.minimum([start, start + block_words + min_words - 1], words.rows[row + 1])
         return {"block_no": block_no, "block": words.phrase(*bounds).decode()}
 
-    return pa.array([[block(row, no) for no in nos] for row, nos in enumerate(block_nos.to_pylist())])
+    wanted = enumerate(block_nos.to_pylist())
+    return pa.array([[block(row, no) for no in nos] for row, nos in wanted])
 
 
 def _factor(min_words: int, texts: pa.Array, blocks: pa.Array) -> pa.Array:

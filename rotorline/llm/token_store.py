@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from rotorline.llm.shard_format import ShardReader, ShardWriter
 from rotorline.llm.tokenizing import BatchTokenizer
 from rotorline.llm.words import slices
 from rotorline.operators.ordered import with_preceding
-from rotorline.sources.folders import Folder
+from rotorline.sources.folders import Folder, arrow_path
 from rotorline.workspace import materialize
 
 _WRITTEN = "shard_no long, file string, n_docs long, n_tokens long"
@@ -96,10 +95,16 @@ class TokenStore:
 
 
 def _write_shards(
-    uri: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    uri: str,
+    tokenizer: Broadcast,
+    end_id: int,
+    shard_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
-    parts = (batch[part] for batch in batches for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE))
+    files, folder = arrow_path(uri)
+    parts = (
+        batch[part] for batch in batches for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE)
+    )
     task_no = TaskContext.get().partitionId()
     for number, first_part in enumerate(parts):
         name = f"{task_no:08d}-{number:05d}-{uuid.uuid4().hex}.s8b"
@@ -124,7 +129,7 @@ def _write_shards(
 def _read_shards(
     uri: str, name: str, present: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = arrow_path(uri)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{folder}/{listed['file']}") as file:
             shard = ShardReader(file)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rotorline.llm.arrays import binaries, bytes_of, offsets_of, ranges
+from rotorline.llm.arrays import binaries, bytes_of, lists, offsets_of, ranges
 from rotorline.llm.words import SPACE, byte_class
 
 # Bytes that start a character which is certainly not white space. In UTF-8, all white space
@@ -55,9 +55,9 @@ class BatchTokenizer:
         order = pieces.indices.to_numpy()
         starts = self._offsets[known]
         lengths = self._offsets[known + 1] - starts
-        by_piece = pa.LargeListArray.from_arrays(offsets_of(lengths), self._ids[ranges(starts, lengths)])
-        in_order = by_piece.take(order)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
+        in_order = lists(self._ids[ranges(starts, lengths)], offsets_of(lengths)).take(order)
+        offsets = in_order.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
+        return in_order.values.to_numpy(), offsets
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The numbers under which the ids of these distinct pieces are kept from now on."""

@@ -68,7 +68,8 @@ class ToxicityModel:
             )
         )
         sample = _sample(labelled, sample_rows, sample_bytes)
-        trainer = DictionaryTrainer(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+        is_toxic = sample["label"].to_numpy() == 1
+        trainer = DictionaryTrainer(sample["text"].combine_chunks(), is_toxic)
         folds = sample["fold"].to_numpy()
         held_out = [trainer.train(folds != fold) for fold in range(_FOLDS)]
 
@@ -122,7 +123,9 @@ def _calibration_cells(
     labelled: DataFrame, held_out: Sequence[tuple[bytes, bytes]], window_words: int
 ) -> pd.DataFrame:
     """How many texts have each label and numbers of windows and flagged ones, per threshold."""
-    tally = text_udf(partial(_tally_gains, held_out, window_words), "windows long, flagged array<long>")
+    tally = text_udf(
+        partial(_tally_gains, held_out, window_words), "windows long, flagged array<long>"
+    )
     measured = labelled.select("draw", "label", F.inline(F.array(tally("text", "fold")))).distinct()
     on_grid = [
         (F.round(F.log1p(name) * _STEPS_PER_LOG) / _STEPS_PER_LOG).alias(name)

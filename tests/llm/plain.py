@@ -161,7 +161,9 @@ def quality_verdicts(docs) -> list[tuple]:
     for doc_id, text, _ in docs:
         sequence, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
         seen = Counter(triples := windows(sequence, 3))
-        repeats = {at + step for at, one in enumerate(triples) if seen[one] > 1 for step in range(3)}
+        repeats = {
+            at + step for at, one in enumerate(triples) if seen[one] > 1 for step in range(3)
+        }
         symbols = len(re.findall("[#*$%&|<>]", text or ""))
         failed = len(sequence) < 50 or 100 * len(repeats) > 50 * len(sequence)
         sizes = len(sequence), sum(map(len, sequence))

@@ -94,7 +94,8 @@ def test_toxicity_scores_hold_on_held_out_rows(results):
 def test_token_shards_hold_the_tokenizers_ids_in_order(results):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     for _, docs, result in results(jobs.token_shards):
-        encoded = tokenizer.encode_batch([text or "" for _, text, _ in docs], add_special_tokens=False)
+        texts = [text or "" for _, text, _ in docs]
+        encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
         ids = [[*encoding.ids, END_ID] for encoding in encoded]
         expected = [(doc[0], len(one), plain.crc32(one)) for doc, one in zip(docs, ids)]
         assert_same_rows(result.drop_columns("start"), expected)
@@ -105,7 +106,8 @@ def test_token_shards_hold_the_tokenizers_ids_in_order(results):
 
 def test_benchmark_contamination_is_exact(results):
     for folder, docs, result in results(jobs.benchmark_contamination):
-        assert_same_rows(result, plain.benchmark_contamination(docs, read_rows(folder, "benchmark")))
+        items = read_rows(folder, "benchmark")
+        assert_same_rows(result, plain.benchmark_contamination(docs, items))
         assert_same_rows(result, stated(statements.BENCHMARK_CONTAMINATION_SQL, folder))
 
 

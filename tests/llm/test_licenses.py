@@ -65,7 +65,9 @@ def test_there_are_hundreds_of_distinct_signatures():
 
 
 def test_common_notices_get_their_most_specific_label(spark):
-    docs = corpora.with_clashes(corpora.frame(spark, [(None, text) for text in NOTICES] * 2), "matches")
+    docs = corpora.with_clashes(
+        corpora.frame(spark, [(None, text) for text in NOTICES] * 2), "matches"
+    )
     result = scan_licenses(docs)
     rows = records_of(result)
     assert {row["text"]: [found["label"] for found in row["detections"]] for row in rows} == NOTICES

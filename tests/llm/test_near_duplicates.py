@@ -24,7 +24,8 @@ def crowd(seed: int, size: int, unstable_bits: int, flips: int) -> list[int]:
 
 
 def expected_roots(nodes, links) -> list[tuple]:
-    return [(node, min(group)) for node, group in plain.groups(nodes, links).items() if len(group) > 1]
+    groups = plain.groups(nodes, links)
+    return [(node, min(group)) for node, group in groups.items() if len(group) > 1]
 
 
 def test_a_bit_needs_more_than_half_of_the_votes():
@@ -65,7 +66,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     essay, note = prose(1, 2000), prose(2, 60)
     near = corpora.with_word(essay, 900, "changed")
     rows = [(None, essay), (5, near), (9, essay), (3, note), (3, note), (8, None), (7, "")]
-    docs = corpora.with_clashes(corpora.frame(spark, [*rows, (3, "other"), (None, "alone")]), "leader")
+    rows += [(3, "other"), (None, "alone")]
+    docs = corpora.with_clashes(corpora.frame(spark, rows), "leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, near), (3, note), (7, ""), (3, "other"), (None, "alone")]

@@ -34,7 +34,8 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, recorded_dir,
     mistakes = [no for no in passing & labels.keys() if (no in kept) != labels[no]]
     assert kept < passing and len(mistakes) <= 0.01 * len(labels)
 
-    assert originals == [doc for doc, row in zip(good, plain.simhash_groups(good)) if row[0] == row[2]]
+    groups = plain.simhash_groups(good)
+    assert originals == [doc for doc, row in zip(good, groups) if row[0] == row[2]]
     hits = plain.benchmark_contamination(originals, corpora.read_rows(recorded_dir, "benchmark"))
     assert clean == [doc for doc, row in zip(originals, hits) if not row[-1]]
     assert len(good) > len(originals) > len(clean)
@@ -52,7 +53,7 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, recorded_dir,
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 def test_every_stage_takes_odd_rows_and_unknown_columns(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
-    docs = corpora.with_clashes(Corpus(spark, folder).documents(), "rest", "slot", "kept", "n_words")
+    docs = corpora.with_clashes(Corpus(spark, folder).documents(), "slot", "kept", "n_words")
 
     def apply(stage):
         return stage[1](spark, docs, folder).toArrow()

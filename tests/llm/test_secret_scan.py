@@ -63,7 +63,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     def scan(versions, rules) -> tuple[int, dict]:
         rows = records_of(ledger.scan(corpora.frame(spark, versions), rules))
         pairs = ledger.entries().selectExpr("explode(versions)").count()
-        return pairs, {(r["doc_id"], r["source"]): [f["start"] for f in r["findings"]] for r in rows}
+        return pairs, {
+            (r["doc_id"], r["source"]): [f["start"] for f in r["findings"]] for r in rows
+        }
 
     found = {(1, "a.txt"): [6, 17, 26], (2, "a.txt"): [], (2, "copy.txt"): [6, 17, 26]}
     assert scan(history, [*BASE_RULES, pin]) == (8, found)

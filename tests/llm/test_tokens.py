@@ -74,7 +74,7 @@ def test_a_shard_gives_any_range_and_an_unfinished_one_is_refused():
 
 def test_a_store_returns_its_texts_and_ignores_what_a_lost_task_left(spark, tmp_path):
     long_text = prose(1, 2000) * 130
-    rows = [(1, None), (2, "twice"), (2, "twice"), *((no, long_text) for no in (3, 4, 5)), (None, "z")]
+    rows = [(1, None), *[(2, "twice")] * 2, *((no, long_text) for no in (3, 4, 5)), (None, "z")]
     store = TokenStore(spark, f"{tmp_path}/token ids")
     store.write(corpora.with_clashes(corpora.frame(spark, rows[::-1])), tokenizer_file(), 2, 1000)
     shards = list(Path(store.path, "shards").glob("*.s8b"))

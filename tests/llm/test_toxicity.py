@@ -39,7 +39,8 @@ def test_unseen_documents_are_told_apart_by_their_text_alone(spark):
     labels = corpora.frame(spark, ((no, 1, int(no % 5 == 0)) for no in range(400)), "labels")
     model = ToxicityModel.fit(docs, labels, sample_rows=150)
     assert model == ToxicityModel.fit(docs.repartition(3), labels, sample_rows=150)
-    for doc_id, score in rows_of(model.score(docs.where("doc_id >= 400")).select("doc_id", "score")):
+    unseen = model.score(docs.where("doc_id >= 400"))
+    for doc_id, score in rows_of(unseen.select("doc_id", "score")):
         assert (score >= 0.7) == (doc_id % 5 == 0)
 
     late = f"{prose(1, 30_000)} {' '.join(text(no) for no in range(0, 500, 5))}"
