@@ -15,9 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from rotorline.llm.arrays import bytes_of, offsets_of, owners, ranges, window_starts
+from rotorline.llm.arrays import (
+    bytes_of,
+    distinct_pairs,
+    hash_each,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    window_starts,
+)
 from rotorline.llm.relative_lz import window_hashes
-from rotorline.llm.words import ALPHANUMERIC, SPACE, Words
+from rotorline.llm.words import ALPHANUMERIC, SPACE, Words, slices
 
 MAX_DICTIONARY_BYTES = 1 << 16
 
@@ -26,6 +35,7 @@ _FRAGMENT_BYTES = (_MIN_MATCH, 8)
 _MIN_DOCUMENTS = 3
 _MIN_ODDS_RATIO = 10
 _MARGIN = bytes(8)
+_VOCABULARY_BYTES_AT_ONCE = 1 << 18
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -54,11 +64,24 @@ class DictionaryTrainer:
     """Indexes a sample of texts once, to train on any part of it."""
 
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray):
-        words = plain_words(texts)
-        ids, self._vocabulary = words.encoded()
-        self._is_toxic, self._is_original = is_toxic, _originals(words)
-        self._rows, self._words = np.divmod(pd.unique(owners(words.rows) << 32 | ids), 1 << 32)
-        self._fragment_words, self._fragments = _fragments(self._vocabulary)
+        parts = [_summarize(texts[part]) for part in slices(texts)] or [_summarize(texts)]
+        word_lists, families = zip(*parts)
+        word_lists = pa.concat_arrays(word_lists)
+        encoded = word_lists.flatten().dictionary_encode()
+        self._words, self._vocabulary = encoded.indices.to_numpy(), encoded.dictionary
+        self._bounds = word_lists.offsets.to_numpy()
+        self._is_toxic = is_toxic
+        self._is_original = ~pd.Index(np.concatenate(families)).duplicated()
+
+        # Only a fragment that some toxic text holds can matter.
+        in_toxic = self._vocabulary.filter(self._used_in(is_toxic))
+        known = pd.Index(pd.unique(_fragments(in_toxic)[1]))
+        pairs = [np.empty((2, 0), np.int32)]
+        for part in slices(self._vocabulary, _VOCABULARY_BYTES_AT_ONCE):
+            word_nos, keys = _fragments(self._vocabulary[part])
+            found = np.stack([part.start + word_nos, known.get_indexer(keys)]).astype(np.int32)
+            pairs.append(found[:, found[1] >= 0])
+        self._fragment_words, self._fragments = np.hstack(pairs)
 
     def train(self, chosen: np.ndarray) -> tuple[bytes, bytes]:
         """The contents of the ordinary and the toxic dictionary, from the ``chosen`` texts."""
@@ -91,39 +114,42 @@ class DictionaryTrainer:
         sizes = np.bincount(self._fragment_words[counted], minlength=len(self._vocabulary))
         starts = offsets_of(sizes)
         counts = np.zeros(self._fragments.max(initial=0) + 1, np.int64)
-        bounds = np.searchsorted(self._rows, np.arange(len(chosen) + 1))
         for row in np.flatnonzero(chosen):
-            words = self._words[bounds[row] : bounds[row + 1]]
+            words = self._words[self._bounds[row] : self._bounds[row + 1]]
             counts[fragments[ranges(starts[words], sizes[words])]] += 1
         return counts
 
     def _used_in(self, chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(self._words[chosen[self._rows]], minlength=len(self._vocabulary)) > 0
+        words = self._words[np.repeat(chosen, np.diff(self._bounds))]
+        return np.bincount(words, minlength=len(self._vocabulary)) > 0
 
     def _padded(self, word_nos: np.ndarray) -> list[bytes]:
         return [b" " + word for word in self._vocabulary.take(word_nos).to_pylist()]
 
 
-def _originals(words: Words) -> np.ndarray:
-    """Flags one text of each family of near copies, which share their least shingle hash."""
-    texts = np.split(words.hashes(), words.rows[1:])[:-1]
-    least = [window_hashes(text, min(len(text), 5)).min() for text in texts]
-    return ~pd.Index(least).duplicated()
+def _summarize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each text's distinct words, and its least shingle hash, which near copies mostly share."""
+    words = plain_words(texts)
+    ids, vocabulary = words.encoded()
+    hashes = np.split(hash_each(vocabulary)[ids], words.rows[1:])[:-1]
+    least = np.array([window_hashes(text, min(len(text), 5)).min() for text in hashes], np.uint64)
+    rows, ids = distinct_pairs(owners(words.rows), ids)
+    return lists(vocabulary.take(ids), rows.searchsorted(np.arange(len(texts) + 1))), least
 
 
 def _fragments(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of word and fragment number, by word: the word itself, and runs of its bytes."""
+    """Pairs of word number and fragment, by word: the word itself, and runs of its bytes."""
     data, offsets = bytes_of(vocabulary)
     data = np.pad(np.insert(data, offsets[:-1], SPACE), (0, 8))
     offsets = offsets + np.arange(len(offsets))
     packed = np.ndarray(offsets[-1], "<u8", data, strides=1)
     word_nos = [np.arange(len(vocabulary), dtype=np.int32)]
-    keys = [np.arange(len(vocabulary), dtype=np.uint64)]
+    keys = [hash_each(vocabulary)]
     for width in _FRAGMENT_BYTES:
         word_nos.append(np.repeat(word_nos[0], np.maximum(np.diff(offsets) - width + 1, 0)))
         keys.append(packed[window_starts(offsets, width)] & np.uint64(256**width - 1))
     order = np.argsort(np.concatenate(word_nos), kind="stable")
-    return np.concatenate(word_nos)[order], pd.factorize(np.concatenate(keys))[0][order]
+    return np.concatenate(word_nos)[order], np.concatenate(keys)[order]
 
 
 def _contrast(
