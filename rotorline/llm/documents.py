@@ -59,12 +59,13 @@ def look_up(
     return docs.join(packed, key == F.col(f"{name}key"), how), F.col(name)
 
 
-def without_repeats(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """One row for each ``key``: of several, the least as JSON. ``keys`` has every row's ``key``.
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """A lookup of each ``key`` that several rows have."""
+    return materialize_lookup(rows.groupBy("key").count().where("count > 1").select("key"))
 
-    Only the rows with a repeated key are grouped.
-    """
-    repeated = materialize_lookup(keys.groupBy("key").count().where("count > 1").select("key"))
+
+def without_repeats(docs: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
+    """One row for each ``key``. Only ``repeated_keys`` are grouped; the least as JSON stays."""
     if repeated.isEmpty():
         return docs
     single, _ = look_up(docs, key, repeated, "left_anti")

@@ -15,6 +15,7 @@ from rotorline.llm.documents import (
     columns_except,
     document_key,
     look_up,
+    repeated_keys,
     with_fields,
     without_repeats,
     word_count,
@@ -33,11 +34,13 @@ class Mix:
 
     ``placed`` has a row for each input row. ``pieces`` says what fills the slots: at ``place`` in
     ``slot`` stand ``n_words`` words of ``doc_id``, from its ``first_word``, in its pass ``epoch``.
-    Slots give the order of the mix, and their numbers have holes.
+    Slots give the order of the mix, and their numbers have holes. ``repeated`` has the keys of
+    rows that occur more than once.
     """
 
     placed: DataFrame
     pieces: DataFrame
+    repeated: DataFrame
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
@@ -58,7 +61,7 @@ class Mix:
             .where("2 * taken >= size")
             .select("key", "epoch", "start.*")
         )
-        originals = without_repeats(docs, _row_key(), self.placed)
+        originals = without_repeats(docs, _row_key(), self.repeated)
         rows, found = look_up(originals, _row_key(), materialize(passes), "inner")
         if with_places:
             return with_fields(docs, found.dropFields("key"), rows)
@@ -81,11 +84,11 @@ def mix_sources(
 
     The null source is one of its own, and ranks last. A null or negative weight counts as 0.
     Texts without words are never taken. Repeated rows count as so many documents. The result
-    depends on the rows and ``seed`` alone.
+    depends on the rows and ``seed`` alone, whatever other columns there are. A very long text
+    spans several blocks, and an empty table gives an empty mix.
     """
-    sized = materialize(
-        docs.select(_row_key().alias("key"), "doc_id", "source", word_count().alias("size"))
-    )
+    sized = docs.select(_row_key().alias("key"), "doc_id", "source", word_count().alias("size"))
+    sized = materialize(sized.withColumn("row_no", F.monotonically_increasing_id()))
     totals = sized.groupBy("source", F.isnull("source").alias("unnamed")).agg(
         F.sum("size").alias("source_size")
     )
@@ -98,16 +101,20 @@ def mix_sources(
         )
     )
 
-    shuffled = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "turn", F.xxhash64(F.lit(seed), "key")
+    repeated = repeated_keys(sized)
+    shuffled = (
+        _with_copy_numbers(sized, repeated)
+        .join(sources, F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("turn", F.xxhash64(F.lit(seed), "key", "copy_no"))
     )
     placed = materialize(
         with_preceding(
             shuffled, ["source_no"], "turn", 64 - _PART_BITS, sums={"offset": F.col("size")}
-        ).drop("name", "turn")
+        ).drop("name", "turn", "row_no", "copy_no")
     )
-    pieces = _cut_into_blocks(placed, max_epochs, block_words)
-    return Mix(placed, pieces.join(schedule(sources, block_words), ["source_no", "block_no"]))
+    blocks = _cut_into_blocks(placed, max_epochs, block_words)
+    pieces = blocks.join(schedule(sources, block_words), ["source_no", "block_no"])
+    return Mix(placed, pieces, repeated)
 
 
 def schedule(sources: DataFrame, block_words: int) -> DataFrame:
@@ -140,6 +147,16 @@ def _row_key() -> Column:
     return F.struct(document_key().alias("document"), "source")
 
 
+def _with_copy_numbers(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Count equal rows from 0, so that the shuffle scatters them and no task gets them all."""
+    first = F.lit(0).cast("long")
+    if repeated.isEmpty():
+        return rows.withColumn("copy_no", first)
+    several = rows.join(repeated, "key", "left_semi")
+    counted = with_preceding(several, ["key"], "row_no", ID_BLOCK_BITS, sums={"copy_no": F.lit(1)})
+    return rows.join(repeated, "key", "left_anti").withColumn("copy_no", first).unionByName(counted)
+
+
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add ``target``, by raising the words per unit of weight until no further source is full."""
     total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rotorline.llm.arrays import offsets_of, ranges
 from rotorline.llm.components import components
-from rotorline.llm.documents import body, document_key, look_up, without_repeats
+from rotorline.llm.documents import body, document_key, look_up, repeated_keys, without_repeats
 from rotorline.llm.hamming import ALL_BITS, MAX_CELL, bit_blocks, link_cells, majority_bits
 from rotorline.llm.words import Words, text_udf
 from rotorline.workspace import materialize, materialize_lookup
@@ -33,7 +33,7 @@ def near_duplicate_groups(
     Shingles are runs of ``shingle_words`` words, with A-Z in lower case; a shorter text is one
     shingle. Null and empty texts have the fingerprint zero and link like any other. Every row is
     reported, repeated ones too. Rows with a null id link, but name a component only if it has
-    no other id. Other columns are left out.
+    no other id. Other columns are left out, and an empty table gives an empty result.
     """
     leader = F.col("leader")
     return _with_leaders(docs, shingle_words, max_distance).select(
@@ -49,9 +49,9 @@ def drop_near_duplicates(
     Ties go by a hash of the text. Of repeated rows one stays, and of all texts without words too.
     """
     rows = _with_leaders(docs, shingle_words, max_distance)
-    followers = materialize_lookup(rows.where("key != leader").select("key"))
+    followers = materialize_lookup(rows.where("key != leader").select("key").distinct())
     leaders, _ = look_up(docs, document_key(), followers, "left_anti")
-    return without_repeats(leaders, document_key(), rows.where("key = leader"))
+    return without_repeats(leaders, document_key(), repeated_keys(rows.where("key = leader")))
 
 
 def cluster_fingerprints(

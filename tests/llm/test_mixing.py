@@ -55,3 +55,10 @@ def test_documents_come_back_whole_once_per_pass(spark):
     assert_same_rows(mixed.groupBy("source").count(), [(None, 6), ("large", 14)])
     assert set(rows_of(mixed.select("doc_id", "text", "source"))) <= set(rows)
     corpora.assert_clashes_pass_through(mixed)
+
+
+def test_many_equal_rows_are_scattered_among_the_others(spark):
+    rows = [(None, "twin", "web")] * 200 + [(no, "other", "web") for no in range(200)]
+    pieces = mix_sources(corpora.frame(spark, rows), F.lit(1), block_words=100).pieces
+    blocks = rows_of(pieces.groupBy("slot").agg(F.count("doc_id"), F.count("*")))
+    assert len(blocks) == 4 and all(30 < named < 70 and size == 100 for _, named, size in blocks)
