@@ -36,6 +36,8 @@ def find_contamination(
     case. A word is hit if it lies in ``window`` consecutive words of an item of ``benchmark``
     (``item_id``, ``text``), or in a whole shorter item. Texts and items without words match
     nothing. An item with a null id hits words but is not listed; a repeated id is listed once.
+    Each row is judged by its whole text alone, so null ids and repeated rows make no difference.
+    An empty table gives an empty result, and a column named like a new one is replaced.
 
     Documents are searched where they lie. A benchmark of over ``shard_bytes`` is broadcast one
     shard at a time, with a pass over the documents for each.

@@ -46,6 +46,7 @@ def drop_repeated_lines(
 
     Lines without words always stay. A null or empty text has no lines and comes back empty. Rows
     equal in id and text are one document, and all get its result.
+    An empty table gives an empty result, and a column named like a new one is replaced.
     """
     described = text_udf(
         describe_lines, "array<struct<line_no int, fingerprint long, digest long>>"

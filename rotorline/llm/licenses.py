@@ -22,7 +22,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] | None = None) ->
     the lesser one's name. Where others overlap, the rule that comes first in ``rules`` prevails.
 
     A rule is tried only if the text holds its keyword. A null or empty text has no words and no
-    matches. Each row is judged by its text alone.
+    matches. Each row is judged by its whole text alone, whatever its id and however often it
+    occurs. An empty table gives an empty result, and a column named like a new one is replaced.
     """
     rules = rules or signatures()
 

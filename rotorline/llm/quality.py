@@ -75,7 +75,8 @@ class QualityFilter:
 
     The rules refuse a text of under ``min_words`` words, null and empty ones too, and one with
     over ``max_repeat_percent`` of its words in three-word windows that it holds more than once.
-    Each row is judged by its text alone, so repeated rows and null ids make no difference.
+    Each row is judged by its whole text alone, so repeated rows and null ids make no difference.
+    An empty table gives an empty result, and a column named like a new one is replaced.
     """
 
     forest: Forest

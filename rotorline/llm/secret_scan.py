@@ -44,7 +44,8 @@ class SecretLedger:
         ``files`` has a ``text``, which the result leaves out, and any columns that say where it
         stands, such as a path and a commit. Findings are (``kind``, ``start``, ``end``) in code
         points, end excluded, ordered by start and then as ``rules`` lists them. Rows with equal
-        texts share one scan, and a null text is the empty blob.
+        texts share one scan, and a null text is the empty blob. Repeated rows are all answered.
+        An empty table gives an empty result, and a column named like a new one is replaced.
         """
         blob = F.unhex(F.sha2(body(), 256)).alias("blob")
         paths = materialize(files.select(*columns_except(files, ["text", "blob"]), blob))

@@ -47,6 +47,7 @@ def drop_repeated_passages(
     Rows with the same id take nothing from each other, and rows with a null id neither lose
     words nor cost others any. A null text comes back empty. A hash collision never removes a
     word, since factors compare the words themselves.
+    An empty table gives an empty result, and a column named like a new one is replaced.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), body())
     texts = texts.toDF("doc_id", "text")

@@ -48,7 +48,8 @@ class TokenStore:
 
         Rows go by ascending id, null ids last, and ties by a hash of the text. Repeated rows are
         all written. A null or empty text gives just ``end_id``. Other columns are not stored.
-        A shard ends with the batch of documents that takes it to ``shard_tokens``.
+        A shard ends with the batch of documents that takes it to ``shard_tokens``, so even a very
+        long text lies in one. An empty table gives a store without shards.
         """
         if Folder(self.spark, self.path).holds("manifest"):
             raise FileExistsError(f"{self.path} holds token ids already")

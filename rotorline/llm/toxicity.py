@@ -82,7 +82,9 @@ class ToxicityModel:
         """Add ``n_windows``, ``n_flagged`` and ``score``, from the text alone.
 
         Windows cover the whole text, and a repeated one counts once. A null or empty text has
-        none, and gets the score of a text without evidence. Equal texts score alike.
+        none, and gets the score of a text without evidence. Equal texts score alike, whatever
+        their ids. An empty table gives an empty result, and a column named like a new one is
+        replaced.
         """
         scored = text_udf(self._score_texts, "n_windows long, n_flagged long, score double")
         return with_fields(docs, scored(body()))
