@@ -5,6 +5,8 @@ labels and benchmark. All but the last return rows of ``docs`` with their column
 No stage fails on an empty table, on nulls or on columns that it does not know.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorline.llm.corpus import END_ID, Corpus, rotating_weights, tokenizer_file
@@ -15,6 +17,8 @@ from rotorline.llm.quality import QualityFilter
 from rotorline.llm.token_store import TokenStore
 from rotorline.workspace import materialize, new_workspace
 
+log = logging.getLogger(__name__)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality filter refuses, null and empty texts too. Repeated rows fare alike.
@@ -50,6 +54,7 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     store = TokenStore(spark, new_workspace(spark, "tokens"))
     store.write(docs, tokenizer_file(), END_ID)
+    log.info("token ids written to %s", store.path)
     return store.checksums()
 
 
