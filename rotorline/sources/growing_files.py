@@ -70,11 +70,11 @@ def plan_chunks(
         .withColumn("start", F.explode(starts))
         .withColumn("position", F.least(start + chunk_bytes, end))
     )
-    surveyed = F.arrow_udf(_survey_chunks, "lines bigint, checksum string")
+    measured = F.arrow_udf(_measure_chunks, "lines bigint, checksum string")
     so_far = Window.partitionBy("source").orderBy("start")
     return (
         _dealt_out(chunks)
-        .withColumn("found", surveyed("source", "start", "position"))
+        .withColumn("found", measured("source", "start", "position"))
         .withColumn("lines", F.col("lines") + F.sum("found.lines").over(so_far))
         .withColumn("checksum", F.coalesce("found.checksum", "checksum"))
     )
@@ -109,14 +109,14 @@ def _checksums(sources: pa.Array, positions: pa.Array) -> pa.Array:
     return pa.array([source and checksum_of(source, at) for source, at in pairs], pa.string())
 
 
-def _survey_chunks(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    def survey(source: str, start: int, end: int) -> tuple[int, str | None]:
+def _measure_chunks(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def measure(source: str, start: int, end: int) -> tuple[int, str | None]:
         if start == end:
             return 0, None
         with _open(source) as file:
             return len(_lines(file, start, end)), _checksum(file, end)
 
-    found = map(survey, sources.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    found = map(measure, sources.to_pylist(), starts.to_pylist(), ends.to_pylist())
     return pa.array(found, pa.struct({"lines": pa.int64(), "checksum": pa.string()}))
 
 

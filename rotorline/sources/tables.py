@@ -70,7 +70,7 @@ class _Table:
         self.folder = Folder(spark, path)
 
     def _write_hidden(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = f"_pending-{uuid.uuid4().hex}"
+        name = f"_pending/{uuid.uuid4().hex}"
         writer = rows.selectExpr(*self.columns).write
         writer.parquet(f"{self.folder.path}/{name}", partitionBy=partition_by)
         return name

@@ -5,7 +5,6 @@ import time
 
 import pytest
 
-from rotorline.audits.offsets import lag_by_group
 from rotorline.plans import audits, publishing
 from rotorline.plans.statements import with_rules
 from rotorline.schema import FLEET_ZONE, POSITION
@@ -32,8 +31,9 @@ def log(tmp_path):
 
 
 def open_flow(spark, tmp_path, **manner) -> Flow:
-    stages = open_topic(spark, str(tmp_path), "telemetry"), EventTable(spark, f"{tmp_path}/table")
-    return Flow(spark, f"{tmp_path}/logs", *stages, f"{tmp_path}/state", FLEET_ZONE, **manner)
+    state, table = f"{tmp_path}/state", EventTable(spark, f"{tmp_path}/table")
+    topic = open_topic(spark, state, "topic_messages.parquet")
+    return Flow(spark, f"{tmp_path}/logs", topic, table, state, FLEET_ZONE, **manner)
 
 
 def lines(*powers: float) -> str:
@@ -65,7 +65,7 @@ def test_appended_lines_reach_the_table_once_and_can_be_audited(spark, tmp_path,
     assert rows_of(traced) == list(enumerate(content.encode().splitlines(), 1))
     summary = audits.delivery_report_summary(spark, flow.state)
     assert rows_of(summary.select("delivered", "failed")) == [(0, 2), (1, 0), (2, 0)]
-    lag = records_of(lag_by_group(flow.topic.read(), flow.loader.commits.read()))
+    lag = records_of(audits.consumer_lag(spark, flow.state))
     assert lag and all(row["committed_offset"] == row["end_offset"] for row in lag)
 
 
