@@ -6,29 +6,20 @@ holds it. The document is then factored against those blocks, word by word. No o
 add a duplicate word, so the result is that of factoring against all of them.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.llm.arrays import owners, records, run_offsets, scramble, window_starts
+from rotorline.llm.arrays import records
 from rotorline.llm.documents import body, look_up, with_fields
-from rotorline.llm.relative_lz import duplicate_spans, window_hashes
-from rotorline.llm.words import Words, slices, text_udf
+from rotorline.llm.relative_lz import duplicate_spans
+from rotorline.llm.window_index import find_leads
+from rotorline.llm.words import Words, text_udf
 from rotorline.workspace import materialize, materialize_lookup
 
-_TEXT_BYTES_PER_BUCKET = 2 << 20
-_TEXT_BYTES_PER_FOLD = 4 << 20
-_INDEX_BYTES_PER_FOLD = 16 << 20
-_PARCELS_PER_FOLD = 4096
-_BUCKETS_PER_TRAY = 64
-
 _RESULT = (
     "text string, n_words long, n_removed long, duplicate_spans array<struct<start int, end int>>"
 )
@@ -51,7 +42,7 @@ def drop_repeated_passages(
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), body())
     texts = texts.toDF("doc_id", "text")
-    leads = materialize(_leads(texts, min_words, block_words))
+    leads = materialize(find_leads(texts, min_words, block_words))
 
     wanted = leads.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block_no").alias("block_nos")
@@ -75,113 +66,6 @@ def drop_repeated_passages(
     return with_fields(docs, factored(body(), F.coalesce(found.blocks, F.array())), rows)
 
 
-def _leads(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
-    """``doc_id``, and the ``source_id`` and ``block_no`` of a block it shares a window with.
-
-    Entries are folded to the earliest of each hash before the shuffle, and again as they arrive.
-    So a passage that a third of all documents hold takes no more memory than any other. Each
-    window of a copied block gives the same lead, in whichever bucket it falls, so leads travel in
-    parcels too and are made distinct in trays by document.
-    """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fewest = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(fewest, text_bytes // _TEXT_BYTES_PER_BUCKET)
-    trays = max(fewest // 4, buckets // _BUCKETS_PER_TRAY)
-
-    def gathered(parcels: DataFrame, key: str) -> DataFrame:
-        return parcels.repartition(key).sortWithinPartitions(key)
-
-    index = partial(_index, min_words, block_words, buckets)
-    entries = texts.mapInArrow(index, "bucket long, entries binary, leads binary")
-    merge = partial(_merge, buckets, trays)
-    leads = gathered(entries, "bucket").mapInArrow(merge, "tray long, leads binary")
-    return gathered(leads, "tray").mapInArrow(
-        _empty_trays, "doc_id long, source_id long, block_no long"
-    )
-
-
-def _index(
-    min_words: int, block_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of entries (hash, id, block) by bucket. The leads found on the way ride along."""
-    for batch in batches:
-        for part in slices(batch["text"], _TEXT_BYTES_PER_FOLD):
-            words = Words.split(batch["text"][part])
-            starts = window_starts(words.rows, min_words)
-            if not len(starts):
-                continue
-            rows = owners(words.rows)[starts]
-            hashes = (window_hashes(words.hashes(), min_words)[starts] >> 1).view(np.int64)
-            ids = batch["doc_id"][part].to_numpy()[rows]
-            block_nos = (starts - words.rows[rows]) // block_words
-            entries, leads = _fold(np.stack([hashes, ids, block_nos]))
-            bucket_nos = _bucket(entries[0], buckets)
-            cuts = run_offsets(bucket_nos)[:-1]
-            yield pa.record_batch(
-                {
-                    "bucket": bucket_nos[cuts],
-                    "entries": list(map(_pack, np.split(entries, cuts[1:], axis=1))),
-                    "leads": list(map(_pack, np.array_split(leads, len(cuts), axis=1))),
-                }
-            )
-
-
-def _merge(buckets: int, trays: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of leads, from entries ordered by bucket. Only the open bucket is held."""
-    held = _unpack(b"")
-    for batch in batches:
-        for part in slices(batch["entries"], _INDEX_BYTES_PER_FOLD):
-            parcels = batch[part].to_pydict()
-            held, leads = _fold(np.hstack([held, *map(_unpack, parcels["entries"])]))
-            held = held[:, _bucket(held[0], buckets) == parcels["bucket"][-1]]
-            leads = np.hstack([leads, *map(_unpack, parcels["leads"])])
-            tray_nos = (scramble(leads[0].astype(np.uint64)) % trays).astype(np.int64)
-            order = np.lexsort((leads[0], tray_nos))
-            cuts = run_offsets(tray_nos[order])[:-1]
-            if len(cuts):
-                packed = list(map(_pack, np.split(leads[:, order], cuts[1:], axis=1)))
-                yield pa.record_batch({"tray": tray_nos[order[cuts]], "leads": packed})
-
-
-def _empty_trays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct leads, from parcels in the order of their trays."""
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, tray in groupby(parcels, itemgetter("tray")):
-        leads = _unpack(b"")
-        while more := [_unpack(parcel["leads"]) for parcel in islice(tray, _PARCELS_PER_FOLD)]:
-            leads = _distinct(np.hstack([leads, *more]))
-        yield pa.record_batch(list(leads), names=["doc_id", "source_id", "block_no"])
-
-
-def _fold(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest entry of each hash, in the order of hashes, and the later ids' leads to it."""
-    hashes, ids, block_nos = entries.take(np.argsort(entries[0]), axis=1)
-    offsets = run_offsets(hashes)
-    runs, starts = owners(offsets), offsets[:-1]
-    first_ids = np.minimum.reduceat(ids, starts)
-    later = ids != first_ids[runs]
-    first_blocks = np.minimum.reduceat(np.where(later, block_nos.max(), block_nos), starts)
-    leads = np.stack([ids[later], first_ids[runs[later]], first_blocks[runs[later]]])
-    return np.stack([hashes[starts], first_ids, first_blocks]), _distinct(leads)
-
-
-def _distinct(triples: np.ndarray) -> np.ndarray:
-    return pd.DataFrame(triples.T).drop_duplicates().to_numpy().T
-
-
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return hashes // (2**63 // buckets + 1)
-
-
-def _pack(triples: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on, which the shuffle compresses well."""
-    return np.ascontiguousarray(triples).reshape(-1, 1).view(np.uint8).T.tobytes()
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    return np.frombuffer(parcel, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(3, -1)
-
-
 def _reference_blocks(
     min_words: int, block_words: int, texts: pa.Array, block_nos: pa.Array
 ) -> pa.Array:

@@ -3,11 +3,11 @@
 import random
 
 import numpy as np
-import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rotorline.llm import relative_lz, substrings
+from rotorline.llm import relative_lz, window_index
 from rotorline.llm.relative_lz import duplicate_spans
 from rotorline.llm.substrings import drop_repeated_passages
 from tests.comparing import assert_same_rows, records_of
@@ -38,7 +38,14 @@ def test_equal_hashes_alone_remove_nothing(monkeypatch):
     assert spans_of([9, 1, 2, 3, 8, 7], [[1, 2, 3, 4, 5]], 3) == [(1, 4)]
 
 
-def test_patchwork_documents_match_brute_force_across_tiny_blocks(spark):
+@pytest.mark.parametrize(
+    "tiny",
+    [(), ("_TEXT_BYTES_PER_FOLD", "_PARCEL_BYTES_PER_FOLD"), ("_MAX_DIRECT_BUCKETS",)],
+    ids=["as usual", "in many folds", "by way of depots"],
+)
+def test_patchwork_documents_match_brute_force_across_tiny_blocks(spark, monkeypatch, tiny):
+    for limit in tiny:
+        monkeypatch.setattr(window_index, limit, 50)
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abc", k=rng.randrange(60))) for _ in range(150)]
     rows = [(rng.choice([None, *range(90)]), text, str(no)) for no, text in enumerate(texts)]
@@ -57,14 +64,3 @@ def test_a_cut_leaves_the_rest_of_the_text_as_it_is(spark):
     expected = [(2, " Dear\tall,\nbye  now\n", 700), *[(1, passage, 0)] * 2, (3, "", 0)]
     assert_same_rows(result.select("doc_id", "text", "n_removed"), expected)
     corpora.assert_clashes_pass_through(result)
-
-
-def test_a_bucket_that_arrives_in_many_folds_gives_every_later_document_a_lead(monkeypatch):
-    monkeypatch.setattr(substrings, "_INDEX_BYTES_PER_FOLD", 1)
-    ids = [5, 9, 2, 7, 1, 8]
-    batches = [pa.record_batch({"doc_id": [doc_id], "text": ["a b c"]}) for doc_id in ids]
-    parcels = substrings._index(3, 256, 4, iter(batches))
-    trays = pa.Table.from_batches(substrings._merge(4, 2, parcels)).sort_by("tray").to_batches()
-    leads = pa.Table.from_batches(substrings._empty_trays(trays)).to_pylist()
-    assert sorted(lead["doc_id"] for lead in leads) == sorted(ids)[1:]
-    assert all(lead["source_id"] < lead["doc_id"] for lead in leads)
