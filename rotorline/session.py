@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations repeat their plans, whose compiled code would not fit the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default type, this one has the statistics by which scans skip other times.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
