@@ -5,14 +5,15 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rotorline.session import configured
 from rotorline.sources.folders import Folder
 
 MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_UNPACKED_BYTES = 64 << 20
 MAX_BROADCAST_KEYS = 200_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,9 +58,16 @@ def materialize_lookup(rows: DataFrame) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table that joins broadcast if its files are small. A larger one is joined by shuffle."""
+    """A table that joins broadcast if it is small on disk and in memory, and else by shuffle.
+
+    Spark goes by the files alone, in which a value repeated a million times takes next to nothing.
+    """
     table = spark.read.schema(schema).parquet(path)
-    return F.broadcast(table) if Folder(spark, path).size() <= MAX_BROADCAST_BYTES else table
+    is_small = (
+        Folder(spark, path).size() <= MAX_BROADCAST_BYTES
+        and _unpacked_bytes(table) <= MAX_BROADCAST_UNPACKED_BYTES
+    )
+    return table.hint("broadcast" if is_small else "merge")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -77,3 +85,24 @@ def _store(rows: DataFrame) -> str:
     with configured(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path)
     return path
+
+
+def _unpacked_bytes(small_table: DataFrame) -> int:
+    sizes = small_table.select(_value_bytes(F.struct("*"), small_table.schema).alias("size"))
+    return sizes.coalesce(1).agg(F.sum("size")).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in one of Spark's rows: eight bytes, and whatever those point to."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, it: size + _value_bytes(it, kind.elementType))
+        return slot + F.zeroifnull(total)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    return slot

@@ -32,6 +32,17 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, jo
     assert joined.count() == 5
 
 
+@pytest.mark.parametrize("holder", ["{}", "array(struct({} AS text))", "map(1, binary({}))"])
+def test_small_files_that_unpack_to_much_are_not_broadcast(spark, holder):
+    def lookup(rows: int):
+        value = holder.format("repeat('x', 10000)")
+        return workspace.materialize_lookup(spark.range(rows).selectExpr("id", f"{value} AS value"))
+
+    large = spark.range(1 << 40)
+    assert "BroadcastHashJoin" in plan_of(large.join(lookup(10), "id"))
+    assert "SortMergeJoin" in plan_of(large.join(lookup(10_000), "id"))
+
+
 def test_shuffles_grow_with_the_input_unless_the_user_sized_them(spark):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     size_shuffles(session, 1 << 40)
