@@ -61,7 +61,7 @@ def drop_repeated_passages(
         .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_list("block").alias("blocks"))
     )
-    rows, found = look_up(docs, F.col("doc_id"), materialize(references))
+    rows, found = look_up(docs, F.col("doc_id"), materialize_lookup(references))
     factored = text_udf(partial(_factor, min_words), _RESULT)
     return with_fields(docs, factored(body(), F.coalesce(found.blocks, F.array())), rows)
 
