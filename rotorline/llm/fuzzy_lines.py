@@ -18,16 +18,9 @@ from rotorline.functions.once import bind
 from rotorline.llm.arrays import distinct_pairs, hash_each, lists, owners, records
 from rotorline.llm.components import components
 from rotorline.llm.documents import body, document_key, look_up, with_fields
-from rotorline.llm.edit_distance import are_similar
-from rotorline.llm.hamming import (
-    ALL_BITS,
-    MAX_CELL,
-    bit_blocks,
-    link_cells,
-    majority_bits,
-    pigeonhole_cells,
-)
-from rotorline.llm.words import ALPHANUMERIC, Words, text_udf
+from rotorline.llm.hamming import MAX_CELL, link_cells, majority_bits, pigeonhole_cells
+from rotorline.llm.line_links import link_families, normal_words, similar
+from rotorline.llm.words import text_udf
 from rotorline.workspace import materialize, materialize_lookup
 
 _FORM = ["fingerprint", "digest"]
@@ -60,7 +53,8 @@ def drop_repeated_lines(
         lines.groupBy(*_FORM).agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     )
     members = _with_texts(_in_clusters(forms, max_distance, max_cell), docs)
-    groups = _join_families(_in_families(members, min_similarity), max_distance, min_similarity)
+    families = _in_families(members, min_similarity)
+    groups = _join_families(families, max_distance, min_similarity, max_cell)
 
     keepers = materialize_lookup(
         forms.join(materialize_lookup(groups), _FORM, "left")
@@ -85,7 +79,7 @@ def describe_lines(texts: pa.Array) -> pa.Array:
     outvote the others, and give all its long lines much the same fingerprint.
     """
     split = pc.split_pattern(texts, "\n")
-    words = _normal_words(split.flatten())
+    words = normal_words(split.flatten())
     ids, vocabulary = words.encoded()
     voters, ids = distinct_pairs(owners(words.rows), ids)
     votes = np.searchsorted(voters, np.arange(len(words.rows)))
@@ -100,10 +94,6 @@ def describe_lines(texts: pa.Array) -> pa.Array:
     return lists(described, rows)
 
 
-def _normal_words(lines: pa.Array) -> Words:
-    return Words.split(pc.utf8_lower(lines), ALPHANUMERIC)
-
-
 def _in_clusters(forms: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     """The forms that share their fingerprint or lie near another, with their ``cluster``."""
     fingerprints = materialize(forms.groupBy("fingerprint").count())
@@ -140,7 +130,7 @@ def _in_families(members: DataFrame, min_similarity: float) -> DataFrame:
     settled, strays = [], members
     for _ in range(_PIVOTS_PER_CLUSTER):
         pivots = strays.groupBy("cluster").agg(F.min(F.struct("place", "line")).alias("pivot"))
-        family = F.when(_similar("line", "pivot.line", min_similarity), F.col("pivot.place"))
+        family = F.when(similar("line", "pivot.line", min_similarity), F.col("pivot.place"))
         tried = materialize(
             strays.join(materialize_lookup(pivots), "cluster").select(
                 *members.columns, family.alias("family")
@@ -151,11 +141,12 @@ def _in_families(members: DataFrame, min_similarity: float) -> DataFrame:
     return reduce(DataFrame.union, settled, strays.withColumn("family", F.col("place")))
 
 
-def _join_families(members: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _join_families(
+    members: DataFrame, max_distance: int, min_similarity: float, max_cell: int
+) -> DataFrame:
     """Each form's ``keeper``, once the near pairs between families have been verified too.
 
     Every such pair has a line outside its cluster's largest family, so only those lines probe.
-    A pair is verified where it meets, in the first block that it shares, and is never stored.
     """
     sizes = members.groupBy("cluster", "family").count()
     largest = materialize_lookup(
@@ -165,38 +156,14 @@ def _join_families(members: DataFrame, max_distance: int, min_similarity: float)
     )
     if largest.isEmpty():
         return members.select(*_FORM, F.col("family").alias("keeper"))
-    cells = pigeonhole_cells(members.join(largest, "cluster"), max_distance)
-    differing = "(a.fingerprint ^ b.fingerprint)"
-    blocks = bit_blocks(ALL_BITS, max_distance + 1)
-    first_shared = " ".join(f"WHEN {differing} & {block}L = 0 THEN {block}L" for block in blocks)
-    near = F.expr(
-        f"""a.cluster = b.cluster AND a.cell = b.cell AND ~a.free = CASE {first_shared} END
-        AND (b.family = b.largest OR a.family > b.family)
-        AND bit_count({differing}) <= {max_distance}"""
-    )
-    links = materialize(
-        cells.where("family != largest")
-        .alias("a")
-        .join(cells.alias("b"), near)
-        .where(_similar("a.line", "b.line", min_similarity))
-        .selectExpr("a.family AS a", "b.family AS b")
-        .distinct()
+    divided = members.join(largest, "cluster").selectExpr(
+        "cluster", "family", *_FORM, "line", "family != largest AS probes"
     )
+    links = materialize(link_families(divided, max_distance, min_similarity, max_cell))
     joined = members.join(components(links).toDF("family", "root"), "family", "left")
     return joined.select(*_FORM, F.coalesce("root", "family").alias("keeper"))
 
 
-def _similar(first: str, second: str, min_similarity: float) -> Column:
-    def forms(lines: pa.Array) -> list[str]:
-        return [form[:-1].decode() for form in _normal_words(lines).by_text().to_pylist()]
-
-    def similar_lines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(forms(firsts), forms(seconds))
-        return pa.array([a == b or are_similar(a, b, min_similarity) for a, b in pairs])
-
-    return text_udf(similar_lines, "boolean")(first, second)
-
-
 def _rewritten(removed: Column, lines: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     return F.struct(

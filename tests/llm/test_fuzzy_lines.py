@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from rotorline.llm.edit_distance import are_similar, edit_distance
 from rotorline.llm.fuzzy_lines import describe_lines, drop_repeated_lines
+from rotorline.llm.line_links import in_tiles, link_families
 from tests.comparing import assert_same_rows
 from tests.llm import corpora, plain
 from tests.llm.corpora import prose
@@ -76,3 +77,40 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     docs = corpora.frame(spark, enumerate(lines))
     result = drop_repeated_lines(docs, min_similarity=min_similarity, max_cell=8)
     assert_same_rows(result.where("text != ''").select("doc_id"), [(no,) for no in firsts])
+
+
+def test_lines_of_the_same_words_are_told_apart_by_their_order(spark):
+    # Made-up lines with one fingerprint: eight orders of the same words, each with small changes.
+    rng, words, lines = random.Random(5), sorted(set(prose(7, 40).split())), []
+    for _ in range(8):
+        order = rng.sample(words, len(words))
+        lines += [" ".join([*order, extra]) for extra in words[:12]]
+    result = drop_repeated_lines(corpora.frame(spark, enumerate(lines)), max_cell=16)
+    kept = result.where("text != ''").select("doc_id")
+    assert_same_rows(kept, [(no,) for no in range(0, len(lines), 12)])
+
+
+def crowded_cell(spark, lines: int, probing: int):
+    return spark.range(lines).selectExpr(
+        "0L AS cluster",
+        "0L AS fingerprint",
+        "id AS digest",
+        f"least(id, {probing}) AS family",
+        f"id < {probing} AS probes",
+        "concat('one footer that differs only in its number ', id) AS line",
+    )
+
+
+def test_a_crowded_cell_is_cut_into_bounded_tiles_that_miss_no_pair(spark):
+    cells = crowded_cell(spark, lines=100, probing=30).selectExpr("*", "0L AS cell")
+    tiles = in_tiles(cells, max_cell=10)
+    assert tiles.groupBy("across", "down", "asks").count().where("count > 10").isEmpty()
+    asking, asked = tiles.where("asks").alias("a"), tiles.where("NOT asks").alias("b")
+    met = asking.join(asked, ["across", "down"])
+    pairs = [(a, b) for a in range(30) for b in range(100)]
+    assert_same_rows(met.selectExpr("a.digest AS asking", "b.digest AS asked"), pairs)
+
+
+def test_similar_lines_give_a_tree_of_links_and_not_their_pairs(spark):
+    links = link_families(crowded_cell(spark, lines=500, probing=499), 3, 0.8, max_cell=1000)
+    assert links.count() == 499
