@@ -3,7 +3,8 @@
 A line belongs to the stretch of bytes in which its line feed lies, so a line that a position cuts
 off belongs to the next stretch. A position is saved with a checksum of the file's first bytes and
 of those just before it. If they change, the file was emptied or replaced and is read anew, however
-long it has grown since.
+long it has grown since. If they turn up under another name, the log was rotated, and its position
+follows it there.
 """
 
 import hashlib
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from rotorline.sources.folders import arrow_path
 
 # ``lines`` counts the lines that end before ``position``, and ``modified`` is the file's time.
+# ``head`` is a digest of the file's beginning, by which it is found after a rename.
 POSITIONS_SCHEMA = (
-    "source string, position bigint, lines bigint, checksum string, modified timestamp"
+    "source string, position bigint, lines bigint, checksum string, head string, modified timestamp"
 )
 CHUNKS_SCHEMA = f"{POSITIONS_SCHEMA}, start bigint"
 
@@ -29,6 +31,7 @@ def unread_stretches(spark: SparkSession, path: str, positions: DataFrame) -> Da
     """Per file, its unread bytes from ``start`` to ``end``, and whether it has ``changed``.
 
     Only files with a new size or time are opened. One that is empty or gone has no ``end``.
+    ``vacated`` is the saved position, if that no longer fits the file of this name.
     """
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS source", "length AS end", "modificationTime AS now_modified"
@@ -39,17 +42,43 @@ def unread_stretches(spark: SparkSession, path: str, positions: DataFrame) -> Da
     doubtful = F.when(F.col("changed") & (F.col("position") <= F.col("end")), F.col("source"))
     found = F.arrow_udf(_checksums, "string")(doubtful, "position")
     intact = ~F.col("changed") | (found == F.col("checksum"))
+    saved = F.when(F.col("head").isNotNull(), F.struct("position", "lines", "checksum", "head"))
     return both.select(
         "source",
         F.when(intact, F.col("position")).otherwise(0).alias("start"),
         "end",
         F.when(intact, F.col("lines")).otherwise(0).alias("lines"),
         "checksum",
+        "head",
         F.col("now_modified").alias("modified"),
         "changed",
+        F.when(~intact.eqNullSafe(True), saved).alias("vacated"),
     )
 
 
+def follow_renames(stretches: DataFrame) -> DataFrame:
+    """Hand each vacated position to the unread file that has its checksum, if there is one.
+
+    Of several such files just one goes on from there. A copy of a file that stays is a new file.
+    """
+    vacated = stretches.where("vacated IS NOT NULL").selectExpr("source AS old_source", "vacated")
+    if vacated.isEmpty():
+        return stretches
+    heads = F.explode(F.arrow_udf(_heads_of_files, "array<string>")("source")).alias("head")
+    unread = stretches.where("start = 0 AND end > 0").select("source", "end", heads)
+    found = F.arrow_udf(_checksums, "string")("source", "vacated.position")
+    heirs = (
+        unread.join(vacated, F.expr("head = vacated.head AND vacated.position <= end"))
+        .groupBy("old_source", "vacated")
+        .agg(F.min(F.when(found == F.col("vacated.checksum"), F.col("source"))).alias("source"))
+        .groupBy("source")
+        .agg(F.max("vacated").alias("inherited"))
+    )
+    fields = {"start": "position", "lines": "lines", "checksum": "checksum", "head": "head"}
+    resumed = {name: F.coalesce(f"inherited.{field}", name) for name, field in fields.items()}
+    return stretches.join(heirs, "source", "left").withColumns(resumed).drop("inherited")
+
+
 def unread_bytes(stretches: DataFrame) -> int | None:
     """How many bytes the stretches hold; None if no file has changed."""
     return stretches.where("changed").agg(F.sum(F.zeroifnull("end") - F.col("start"))).first()[0]
@@ -70,20 +99,29 @@ def plan_chunks(
         .withColumn("start", F.explode(starts))
         .withColumn("position", F.least(start + chunk_bytes, end))
     )
-    measured = F.arrow_udf(_measure_chunks, "lines bigint, checksum string")
+    measured = F.arrow_udf(_measure_chunks, "lines bigint, checksum string, head string")
     so_far = Window.partitionBy("source").orderBy("start")
     return (
         _dealt_out(chunks)
         .withColumn("found", measured("source", "start", "position"))
         .withColumn("lines", F.col("lines") + F.sum("found.lines").over(so_far))
         .withColumn("checksum", F.coalesce("found.checksum", "checksum"))
+        .withColumn("head", F.coalesce("found.head", "head"))
     )
 
 
 def positions_after(chunks: DataFrame) -> DataFrame:
-    """Each file's position once the chunks have been read."""
-    last = F.max(F.struct("position", "lines", "checksum", "modified")).alias("last")
-    return chunks.groupBy("source").agg(last).select("source", "last.*")
+    """Each file's position once the chunks have been read.
+
+    A file that has moved since the planning may not have given its lines. Its position gets no
+    ``head`` and so cannot follow it: under the new name it is read from its beginning.
+    """
+    last = F.max(F.struct("position", "start", "lines", "checksum", "head", "modified"))
+    positions = chunks.groupBy("source").agg(last.alias("last")).select("source", "last.*")
+    advanced = F.col("start") < F.col("position")
+    found = F.arrow_udf(_checksums, "string")(F.when(advanced, F.col("source")), "position")
+    in_place = ~advanced | (found == F.col("checksum"))
+    return positions.withColumn("head", F.when(in_place, F.col("head"))).drop("start")
 
 
 def read_chunks(chunks: DataFrame) -> DataFrame:
@@ -109,15 +147,26 @@ def _checksums(sources: pa.Array, positions: pa.Array) -> pa.Array:
     return pa.array([source and checksum_of(source, at) for source, at in pairs], pa.string())
 
 
+def _heads_of_files(sources: pa.Array) -> pa.Array:
+    def heads_of(source: str) -> list[str]:
+        with _open(source) as file:
+            first = _read(file, 0, _NEARBY_BYTES)
+        return [_head(first[: 1 << power]) for power in range(len(first).bit_length())]
+
+    return pa.array(map(heads_of, sources.to_pylist()), pa.list_(pa.string()))
+
+
 def _measure_chunks(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    def measure(source: str, start: int, end: int) -> tuple[int, str | None]:
+    def measure(source: str, start: int, end: int) -> tuple[int, str | None, str | None]:
         if start == end:
-            return 0, None
+            return 0, None, None
         with _open(source) as file:
-            return len(_lines(file, start, end)), _checksum(file, end)
+            head = _head(_read(file, 0, min(end, _NEARBY_BYTES)))
+            return len(_lines(file, start, end)), _checksum(file, end), head
 
     found = map(measure, sources.to_pylist(), starts.to_pylist(), ends.to_pylist())
-    return pa.array(found, pa.struct({"lines": pa.int64(), "checksum": pa.string()}))
+    fields = {"lines": pa.int64(), "checksum": pa.string(), "head": pa.string()}
+    return pa.array(found, pa.struct(fields))
 
 
 def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +204,11 @@ def _checksum(file: pa.NativeFile, position: int) -> str:
     return hashlib.sha256(head + _read(file, position - _NEARBY_BYTES, position)).hexdigest()
 
 
+def _head(first: bytes) -> str:
+    """A digest of a power of two of these bytes, so a longer file has few heads to be tried."""
+    return hashlib.sha256(first[: (1 << len(first).bit_length()) // 2]).hexdigest()
+
+
 def _lines(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
     """The lines from the last line feed before ``start`` to the last one before ``end``."""
     while start > 0:

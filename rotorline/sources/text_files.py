@@ -14,6 +14,9 @@ LINE_SCHEMA = "source string, line string"
 # A restored file rolls over into a further part every 2 ** 16 line numbers, about 25 MB.
 _PART_BITS = 16
 
+# The endings of the files that Spark unpacks as it reads them.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Rows of (source, line) from a file, or from all files below a folder.
@@ -56,16 +59,18 @@ def log_lines(cut: DataFrame) -> DataFrame:
 
     Spark's reader drops a byte order mark that opens a file. The lines of such a file add up to
     three bytes less than its size, or two if the last has no line feed, and it gets its mark back.
+    The size of a compressed file says nothing of the kind, so that never gets one.
     """
     file, lines = Window.partitionBy("source"), F.col("lines")
     splits = cut.groupBy("source", "file_bytes", "split").agg(
         F.min("place").alias("first"), F.count("*").alias("lines"), F.sum("bytes").alias("bytes")
     )
+    missing_bytes = F.col("file_bytes") - F.sum("bytes").over(file)
     corrections = splits.select(
         "source",
         "split",
         (F.sum(lines).over(file.orderBy("split")) - lines + 1 - F.col("first")).alias("shift"),
-        (F.col("file_bytes") - F.sum("bytes").over(file)).isin(2, 3).alias("lost_mark"),
+        (missing_bytes.isin(2, 3) & ~F.col("source").rlike(_COMPRESSED)).alias("lost_mark"),
     )
     if splits.count() <= MAX_BROADCAST_KEYS:
         corrections = F.broadcast(corrections)

@@ -94,7 +94,8 @@ class Publisher:
                     return
                 caught_up = unread <= max_bytes
                 share = 1 if caught_up else max_bytes / unread
-                planned.append(growing_files.plan_chunks(stretches, share), step)
+                resumed = growing_files.follow_renames(stretches)
+                planned.append(growing_files.plan_chunks(resumed, share), step)
             chunks = planned.read([step])
             send = Step(f"follow-{positions.folder.identity()}", step.number)
             self.publish_lines(growing_files.read_chunks(chunks), send)

@@ -1,5 +1,6 @@
 """Publishing whole files, new files and appended lines."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -70,6 +71,15 @@ def test_both_readers_see_the_same_marks_line_ends_and_numbers(spark, tmp_path,
     }
 
 
+def test_a_compressed_log_gets_no_mark_from_its_size(spark, tmp_path, logs):
+    contents = (b"1\n" * lines for lines in range(1, 40))
+    content = next(text for text in contents if len(gzip.compress(text)) - len(text) in (2, 3))
+    append(logs / "a.log.gz", gzip.compress(content))
+    publisher = open_publisher(spark, tmp_path)
+    publisher.publish_files(str(logs))
+    assert published(publisher) == content.decode().split()
+
+
 def test_publishing_everything_again_repeats_every_line(spark, tmp_path, logs):
     append(logs / "a.log", b"1\n")
     publisher = open_publisher(spark, tmp_path)
@@ -164,6 +174,49 @@ def test_a_file_that_is_emptied_and_regrows_gives_every_line_once(spark, tmp_pat
     assert published(publisher) == sorted("".join(contents))
 
 
+def test_a_rotated_log_goes_on_from_its_position(spark, tmp_path, logs):
+    publisher, log = open_publisher(spark, tmp_path), logs / "a.log"
+    append(log, b"1\n2\n3")
+    publisher.publish_appended(str(logs))
+
+    append(log, b"3\n?\n")
+    log.rename(logs / "a.log.1")
+    append(log, b"1\n4\n")
+    publisher.publish_appended(str(logs))
+    [(source, line_no)] = rows_of(publisher.invalid_lines.read().select("source", "line_no"))
+    assert source.endswith("a.log.1") and line_no == 4
+
+    # The second rotation moves the older file on, and copies the log before it empties it.
+    (logs / "a.log.1").rename(logs / "a.log.2")
+    append(logs / "a.log.1", log.read_bytes())
+    log.write_bytes(b"5\n")
+    publisher.publish_appended(str(logs))
+    assert published(publisher) == ["1", "1", "2", "33", "4", "5"]
+
+
+def test_a_copy_or_a_file_that_only_begins_alike_is_new(spark, tmp_path, logs):
+    publisher = open_publisher(spark, tmp_path)
+    append(logs / "stays.log", b"7\n")
+    append(logs / "goes.log", b"1\n2\n3\n")
+    publisher.publish_appended(str(logs))
+    (logs / "goes.log").write_bytes(b"")
+    append(logs / "alike.log", b"1\n2\n4\n")
+    append(logs / "copy.log", b"7\n")
+    publisher.publish_appended(str(logs))
+    assert published(publisher) == list("11223477")
+
+
+def test_a_rotation_between_planning_and_reading_loses_no_line(spark, tmp_path, logs, monkeypatch):
+    append(logs / "a.log", b"1\n2\n")
+    publisher = open_publisher(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Publisher, "publish_lines", refuse)
+        publisher.publish_appended(str(logs))
+    (logs / "a.log").rename(logs / "a.log.1")
+    publisher.publish_appended(str(logs))
+    assert published(publisher) == ["1", "2"]
+
+
 def test_only_the_first_poll_lists_earlier_steps(spark, tmp_path, logs, monkeypatch):
     publisher, names, listed = open_publisher(spark, tmp_path), Folder.names, []
 
