@@ -57,6 +57,13 @@ def materialize_lookup(rows: DataFrame) -> DataFrame:
     return read_lookup(rows.sparkSession, _store(rows), rows.schema)
 
 
+def write_whole(rows: DataFrame, folder: Folder, name: str) -> None:
+    """Add the Parquet table ``name`` to a folder. It appears whole or not at all."""
+    hidden = f"_{name}-{uuid.uuid4().hex}"
+    _write(rows, f"{folder.path}/{hidden}")
+    folder.rename(hidden, name)
+
+
 def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that joins broadcast if it is small on disk and in memory, and else by shuffle.
 
@@ -81,10 +88,14 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def _store(rows: DataFrame) -> str:
     path = new_workspace(rows.sparkSession, "step")
+    _write(rows, path)
+    return path
+
+
+def _write(rows: DataFrame, path: str) -> None:
     # The table replaces its shuffles, whose files would otherwise wait for a garbage collection.
     with configured(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path)
-    return path
 
 
 def _unpacked_bytes(small_table: DataFrame) -> int:
