@@ -2,6 +2,7 @@
 
 Executors write the shards, and Spark commits a Parquet manifest that lists them. Each attempt of
 a task takes new file names, so what a lost executor left behind is never listed and never read.
+The manifest appears last and at once, so a write that broke off can simply be started again.
 """
 
 import uuid
@@ -26,7 +27,7 @@ from rotorline.llm.tokenizing import BatchTokenizer
 from rotorline.llm.words import slices
 from rotorline.operators.ordered import with_preceding
 from rotorline.sources.folders import Folder, arrow_path
-from rotorline.workspace import materialize
+from rotorline.workspace import materialize, write_whole
 
 _WRITTEN = "shard_no long, file string, n_docs long, n_tokens long"
 _SHARDS_PER_TASK_BITS = 24
@@ -41,6 +42,10 @@ class TokenStore:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether a write has been completed."""
+        return Folder(self.spark, self.path).holds("manifest")
+
     def write(
         self, docs: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 27
     ) -> None:
@@ -51,7 +56,7 @@ class TokenStore:
         A shard ends with the batch of documents that takes it to ``shard_tokens``, so even a very
         long text lies in one. An empty table gives a store without shards.
         """
-        if Folder(self.spark, self.path).holds("manifest"):
+        if self.exists():
             raise FileExistsError(f"{self.path} holds token ids already")
         self._shards().create()
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -70,7 +75,7 @@ class TokenStore:
         manifest = with_preceding(
             written, [], "shard_no", _SHARDS_PER_TASK_BITS + 10, sums={"start": F.col("n_tokens")}
         )
-        manifest.write.parquet(f"{self.path}/manifest")
+        write_whole(manifest, Folder(self.spark, self.path), "manifest")
 
     def manifest(self) -> DataFrame:
         """The shards, which ``shard_no`` orders. ``start`` counts the tokens before each."""
