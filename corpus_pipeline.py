@@ -5,7 +5,10 @@ labels and benchmark. All but the last return rows of ``docs`` with their column
 No stage fails on an empty table, on nulls or on columns that it does not know.
 """
 
+import argparse
+import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,9 @@ from rotorline.llm.mixing import mix_sources
 from rotorline.llm.near_duplicates import drop_near_duplicates
 from rotorline.llm.quality import QualityFilter
 from rotorline.llm.token_store import TokenStore
-from rotorline.workspace import materialize, new_workspace
+from rotorline.session import build_session, size_shuffles
+from rotorline.sources.folders import Folder
+from rotorline.workspace import materialize, new_workspace, write_whole
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +52,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, rotating_weights()).documents(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write all rows as shards in the shared folder, and read back their places and checksums.
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write all rows as shards, and read back their places and checksums.
 
     Repeated rows are written as often as they occur. A null or empty text is just the end id.
+    The shards go to the shared folder, or to ``store_dir`` unless that is complete already.
     """
-    store = TokenStore(spark, new_workspace(spark, "tokens"))
-    store.write(docs, tokenizer_file(), END_ID)
-    log.info("token ids written to %s", store.path)
+    store = TokenStore(spark, store_dir or new_workspace(spark, "tokens"))
+    if not store.exists():
+        store.write(docs, tokenizer_file(), END_ID)
+        log.info("token ids written to %s", store.path)
     return store.checksums()
 
 
@@ -73,3 +82,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, but ``output`` keeps each stage's table, and the shards under ``tokens``.
+
+    Called again after a failure, it goes on with the first stage that has no table. A folder that
+    was begun for a corpus of another path or size is refused. Returns each stage's row count.
+    """
+    folder, documents = Folder(spark, output), Folder(spark, f"{sf_dir}/documents.parquet")
+    corpus_id = hashlib.sha256(f"{documents.uri()} {documents.size()}".encode()).hexdigest()
+    if folder.remember("corpus", corpus_id) != corpus_id:
+        raise ValueError(f"{output} holds the stages of another corpus")
+
+    docs, counts = Corpus(spark, sf_dir).documents(), {}
+    for name, stage in STAGES:
+        if not folder.holds(name):
+            options = {"store_dir": f"{output}/tokens"} if stage is write_token_ids else {}
+            write_whole(stage(spark, docs, sf_dir, **options), folder, name)
+        docs = spark.read.parquet(f"{output}/{name}")
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a run to be resumed")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    size_shuffles(spark, Folder(spark, f"{options.corpus}/documents.parquet").size())
+    for name, rows in run_into(spark, options.corpus, options.output).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()
