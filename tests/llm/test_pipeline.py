@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from rotorline.llm.corpus import Corpus
+from rotorline.llm.token_store import TokenStore
 from rotorline.workspace import materialize
 from tests.comparing import rows_of
 from tests.llm import corpora, plain
@@ -50,6 +51,35 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, recorded_dir,
     assert rows_of(written.select("doc_id")) == [row[:1] for row in mixed]
 
 
+def test_a_run_that_failed_goes_on_where_it_stopped(
+    spark, odd_corpus, empty_corpus, tmp_path, monkeypatch, capsys
+):
+    calls, conditions = [], ["raise_error('made up for the test') IS NULL", "doc_id < 200"]
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id >= 120")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(conditions.pop(0))
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="made up"):
+        corpus_pipeline.run_into(spark, odd_corpus, str(tmp_path))
+    counts = corpus_pipeline.run_into(spark, odd_corpus, str(tmp_path))
+    corpus_pipeline.main([odd_corpus, str(tmp_path)])
+
+    assert calls == ["first", "second", "second"]
+    assert counts == {"first": 35, "second": 12, "token_output": 12}
+    assert capsys.readouterr().out.endswith("token_output: 12 rows\n")
+    stored = TokenStore(spark, f"{tmp_path}/tokens").read()
+    assert sorted(rows_of(stored.select("doc_id"))) == [(no,) for no in range(120, 200, 7)]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_into(spark, empty_corpus, str(tmp_path))
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 def test_every_stage_takes_odd_rows_and_unknown_columns(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
