@@ -26,6 +26,9 @@ from rotorline.workspace import materialize, materialize_lookup
 _FORM = ["fingerprint", "digest"]
 _PIVOTS_PER_CLUSTER = 2
 
+# An edit distance costs far more than a bit distance, so tiles of lines are smaller than cells.
+_MAX_TILE_SIDE = 256
+
 
 def drop_repeated_lines(
     docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, max_cell: int = MAX_CELL
@@ -159,7 +162,8 @@ def _join_families(
     divided = members.join(largest, "cluster").selectExpr(
         "cluster", "family", *_FORM, "line", "family != largest AS probes"
     )
-    links = materialize(link_families(divided, max_distance, min_similarity, max_cell))
+    side = min(max_cell, _MAX_TILE_SIDE)
+    links = materialize(link_families(divided, max_distance, min_similarity, side))
     joined = members.join(components(links).toDF("family", "root"), "family", "left")
     return joined.select(*_FORM, F.coalesce("root", "family").alias("keeper"))
 
