@@ -19,7 +19,7 @@ from rotorline.llm.documents import body, columns_except, look_up, with_fields
 from rotorline.llm.secret_rules import RULES, SecretRule
 from rotorline.llm.words import text_udf
 from rotorline.sources.folders import Folder
-from rotorline.workspace import materialize, materialize_lookup, narrowed_to
+from rotorline.workspace import materialize, materialize_lookup, narrowed_to, write_whole
 
 _HITS = "array<struct<version string, start int, end int>>"
 _ARROW_HITS = pa.list_(pa.struct({"version": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -72,9 +72,7 @@ class SecretLedger:
         return current.where("missing IS NULL OR size(missing) > 0")
 
     def _append(self, entries: DataFrame) -> None:
-        name = f"scan-{uuid.uuid4().hex}"
-        entries.write.parquet(f"{self.path}/_{name}")
-        Folder(self.spark, self.path).rename(f"_{name}", name)
+        write_whole(entries, Folder(self.spark, self.path), f"scan-{uuid.uuid4().hex}")
 
     def _findings(self, rules: Sequence[SecretRule], versions: Column) -> DataFrame:
         """By blob, what the current versions of the rules have found in any scan."""
