@@ -87,3 +87,16 @@ def test_a_store_returns_its_texts_and_ignores_what_a_lost_task_left(spark, tmp_
     assert [(row["doc_id"], decode(row["ids"][:-1]), row["ids"][-1]) for row in stored] == expected
     with pytest.raises(FileExistsError):
         store.write(corpora.frame(spark, rows), tokenizer_file(), 2)
+
+
+def test_a_write_that_broke_off_at_its_manifest_can_be_started_again(spark, tmp_path, monkeypatch):
+    def failing_manifest(shards, *arguments, **options):
+        return shards.selectExpr("*", "bigint(raise_error('made up for the test')) AS start")
+
+    docs, store = corpora.frame(spark, [(1, "one"), (2, "two")]), TokenStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr("rotorline.llm.token_store.with_preceding", failing_manifest)
+        store.write(docs, tokenizer_file(), 2)
+    assert not store.exists()
+    store.write(docs, tokenizer_file(), 2)
+    assert store.read().toArrow().sort_by("start")["doc_id"].to_pylist() == [1, 2]
