@@ -1,5 +1,7 @@
 """Rows of varying length as flat NumPy arrays: row ``i`` is ``values[offsets[i]:offsets[i+1]]``."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -37,6 +39,20 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(values)]]) if len(values) else np.zeros(1, np.int64)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by ``column`` anew, so that no run of equal values is parted."""
+    held = []
+    for batch in filter(len, batches):
+        values = batch[column].to_numpy()
+        whole = np.searchsorted(values, values[-1])
+        if whole or (held and held[-1][column][0].as_py() != values[0]):
+            yield pa.Table.from_batches([*held, batch[:whole]])
+            held = []
+        held.append(batch[whole:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of 31-bit numbers, sorted and without repeats."""
     pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)

@@ -2,6 +2,10 @@
 
 import numpy as np
 
+# Pairs are compared side by side if there are enough of about one length, and it is not too great.
+_MIN_PAIRS = 16
+_CHARACTERS_AT_ONCE = 1 << 18
+
 
 def are_similar(first: str, second: str, min_similarity: float) -> bool:
     """Whether ``1 - edits / characters of the longer`` reaches ``min_similarity``."""
@@ -14,6 +18,30 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     return max(len(first), len(second)) <= allowed or edit_distance(first, second) <= allowed
 
 
+def allowed_edits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The most edits that leave texts similar, by the length of the longer."""
+    return ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
+
+
+def similar_pairs(pairs: list[tuple[str, str]], min_similarity: float) -> np.ndarray:
+    """``are_similar`` for each of many pairs, at a fraction of its cost."""
+    pairs = [(a, b) if len(a) <= len(b) else (b, a) for a, b in pairs]
+    shorter, longer = np.array([(len(a), len(b)) for a, b in pairs], np.int64).reshape(-1, 2).T
+    allowed = allowed_edits(longer, min_similarity)
+    similar = np.array([a == b for a, b in pairs], bool)
+    unknown = np.flatnonzero(~similar & (longer - shorter <= allowed))
+    sizes = np.ceil(1.5 ** np.ceil(np.log(longer[unknown]) / np.log(1.5))).astype(np.int64)
+    for size in np.unique(sizes):
+        chosen = unknown[sizes == size]
+        for part in np.array_split(chosen, -(-len(chosen) * size // _CHARACTERS_AT_ONCE)):
+            some = [pairs[no] for no in part.tolist()]
+            if len(some) < _MIN_PAIRS:
+                similar[part] = [are_similar(a, b, min_similarity) for a, b in some]
+            else:
+                similar[part] = _within(some, shorter[part], longer[part], allowed[part])
+    return similar
+
+
 def edit_distance(first: str, second: str) -> int:
     """The fewest insertions, deletions and replacements, by Myers' bit vectors (1999)."""
     places: dict[str, int] = {}
@@ -30,6 +58,44 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _within(
+    pairs: list[tuple[str, str]], shorter: np.ndarray, longer: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
+    """Whether so many edits are enough, by Ukkonen's band (1985), an antidiagonal at a time.
+
+    ``edits`` has a column for each pair, and a row for each diagonal that such a path can touch.
+    """
+    size, skew, ends = int(longer.max()), longer - shorter, longer + shorter
+    firsts, seconds = (
+        np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size).T.copy()
+        for texts in zip(*pairs)
+    )
+    low, high = -int((allowed - skew).max() // 2), int((allowed + skew).max() // 2)
+    edits = np.full((high - low + 3, len(pairs)), size, np.min_scalar_type(2 * size + 2))
+    edits[1:-1] = np.abs(np.arange(low, high + 1))[:, None]
+    within, left, origin = shorter == 0, np.arange(len(pairs)), 1 - low
+    last_steps = set(ends.tolist())
+    for step in range(2, max(last_steps) + 1):
+        start = max(1, step - size, (step + low + 1) // 2)
+        stop = min(size, step - 1, (step + high) // 2) + 1
+        a, b = 2 * start - step + origin, 2 * stop - step + origin - 1
+        cells = edits[a:b:2]
+        cells += firsts[step - stop : step - start][::-1] != seconds[start - 1 : stop - 1]
+        beside = np.minimum(edits[a - 1 : b - 1 : 2], edits[a + 1 : b + 1 : 2])
+        np.minimum(cells, beside + 1, out=cells)
+        if step in last_steps or step % 64 == 0:
+            hopeful = edits[skew[left] + origin, np.arange(len(left))] <= allowed[left]
+            within[left[hopeful & (ends[left] == step)]] = True
+            if step % 64 == 0:
+                going = np.flatnonzero(hopeful & (ends[left] > step))
+                if not len(going):
+                    break
+                left, edits, firsts, seconds = (
+                    values.take(going, axis=-1) for values in (left, edits, firsts, seconds)
+                )
+    return within
+
+
 def _shared_start(first: str, second: str) -> int:
     length = min(len(first), len(second))
     a, b = (np.frombuffer(text[:length].encode("utf-32-le"), np.uint32) for text in (first, second))

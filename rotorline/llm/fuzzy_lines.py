@@ -2,8 +2,9 @@
 
 A line's normal form has its words in lower case, without ASCII punctuation, joined by single
 spaces. Equal forms are folded first, so a line that stands in a third of all documents is
-searched for once. The SimHash fingerprints of the forms meet on pigeonhole blocks, and near ones
-make up a cluster. Only the lines in clusters are read again, to verify their edit similarity.
+searched for once. Two searches find candidates among the forms: SimHash fingerprints of their words
+meet on pigeonhole blocks, and MinHash sketches of their character runs meet on bands. Connected
+candidates make up a cluster. Only its lines are read again, to verify their edit similarity.
 """
 
 from functools import partial, reduce
@@ -19,7 +20,8 @@ from rotorline.llm.arrays import distinct_pairs, hash_each, lists, owners, recor
 from rotorline.llm.components import components
 from rotorline.llm.documents import body, document_key, look_up, with_fields
 from rotorline.llm.hamming import MAX_CELL, link_cells, majority_bits, pigeonhole_cells
-from rotorline.llm.line_links import link_families, normal_words, similar
+from rotorline.llm.line_links import link_families, normal_forms, normal_words, similar
+from rotorline.llm.sketches import sketch_cells, sketch_texts
 from rotorline.llm.words import text_udf
 from rotorline.workspace import materialize, materialize_lookup
 
@@ -35,8 +37,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``n_lines`` and ``removed_lines`` (their numbers, from 0).
 
-    Lines end at line feeds. Two are linked if their fingerprints differ in at most
-    ``max_distance`` bits and their forms have an edit similarity of ``min_similarity`` or more.
+    Lines end at line feeds. Two are candidates if their fingerprints differ in at most
+    ``max_distance`` bits or their sketches meet, which is likely unless edits are spread densely
+    all over them. They are linked if their forms' edit similarity is ``min_similarity`` or more.
     A cluster's pivots, its earliest lines, link with any of its lines that is so similar. Of each
     connected group the first line stays: by id with nulls last, a hash of the text, line number.
 
@@ -45,19 +48,22 @@ def drop_repeated_lines(
     An empty table gives an empty result, and a column named like a new one is replaced.
     """
     described = text_udf(
-        describe_lines, "array<struct<line_no int, fingerprint long, digest long>>"
+        partial(describe_lines, min_similarity=min_similarity),
+        "array<struct<line_no int, fingerprint long, digest long, sketches array<binary>>>",
     )
     lines = materialize(
         docs.select(document_key().alias("key"), F.inline(described(body()))).select(
-            F.struct("key", "line_no").alias("place"), *_FORM
+            F.struct("key", "line_no").alias("place"), *_FORM, "sketches"
         )
     )
     forms = materialize(
         lines.groupBy(*_FORM).agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     )
-    members = _with_texts(_in_clusters(forms, max_distance, max_cell), docs)
+    sketches = lines.select("digest", F.explode("sketches").alias("sketch")).distinct()
+    alike = materialize(sketch_cells(materialize(sketches)))
+    members = _with_texts(_in_clusters(forms, alike, max_distance, max_cell), docs)
     families = _in_families(members, min_similarity)
-    groups = _join_families(families, max_distance, min_similarity, max_cell)
+    groups = _join_families(families, alike, max_distance, min_similarity, max_cell)
 
     keepers = materialize_lookup(
         forms.join(materialize_lookup(groups), _FORM, "left")
@@ -75,8 +81,8 @@ def drop_repeated_lines(
     return with_fields(docs, bind(F.split(body(), "\n"), partial(_rewritten, removed)), rows)
 
 
-def describe_lines(texts: pa.Array) -> pa.Array:
-    """Per text, the lines with words: their number, and their form's SimHash and plain hash.
+def describe_lines(texts: pa.Array, min_similarity: float = 0.8) -> pa.Array:
+    """Per text, the lines with words: their number, their form's SimHash, hash and sketches.
 
     Each distinct word votes once. If repeats counted, the commonest words of a language would
     outvote the others, and give all its long lines much the same fingerprint.
@@ -93,15 +99,20 @@ def describe_lines(texts: pa.Array) -> pa.Array:
         line_no=(filled - line_offsets[owners(rows)]).astype(np.int32),
         fingerprint=majority_bits(hash_each(vocabulary)[ids], votes)[filled],
         digest=hash_each(words.by_text()).view(np.int64)[filled],
+        sketches=sketch_texts(list(filter(None, normal_forms(words))), min_similarity),
     )
     return lists(described, rows)
 
 
-def _in_clusters(forms: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
-    """The forms that share their fingerprint or lie near another, with their ``cluster``."""
+def _in_clusters(forms: DataFrame, alike: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
+    """The forms that lie near another or share a cell of ``alike``, with their ``cluster``."""
     fingerprints = materialize(forms.groupBy("fingerprint").count())
     cells = pigeonhole_cells(fingerprints.select("fingerprint"), max_distance)
-    roots = components(link_cells(cells, max_distance, max_cell)).toDF("fingerprint", "root")
+    sketched = materialize(alike.join(forms, "digest").select("cell", "fingerprint"))
+    least = sketched.groupBy("cell").agg(F.min("fingerprint").alias("b"))
+    stars = sketched.join(least, "cell").selectExpr("fingerprint AS a", "b")
+    links = materialize(link_cells(cells, max_distance, max_cell).union(stars).distinct())
+    roots = components(links).toDF("fingerprint", "root")
     clusters = (
         fingerprints.join(roots, "fingerprint", "left")
         .where("count > 1 OR root IS NOT NULL")
@@ -145,9 +156,9 @@ def _in_families(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _join_families(
-    members: DataFrame, max_distance: int, min_similarity: float, max_cell: int
+    members: DataFrame, alike: DataFrame, max_distance: int, min_similarity: float, max_cell: int
 ) -> DataFrame:
-    """Each form's ``keeper``, once the near pairs between families have been verified too.
+    """Each form's ``keeper``, once the candidate pairs between families have been verified too.
 
     Every such pair has a line outside its cluster's largest family, so only those lines probe.
     """
@@ -163,7 +174,7 @@ def _join_families(
         "cluster", "family", *_FORM, "line", "family != largest AS probes"
     )
     side = min(max_cell, _MAX_TILE_SIDE)
-    links = materialize(link_families(divided, max_distance, min_similarity, side))
+    links = materialize(link_families(divided, max_distance, min_similarity, side, alike))
     joined = members.join(components(links).toDF("family", "root"), "family", "left")
     return joined.select(*_FORM, F.coalesce("root", "family").alias("keeper"))
 

@@ -1,10 +1,10 @@
-"""Verifies the edit similarity of lines: against a pivot, or within a pigeonhole cell.
+"""Verifies the edit similarity of lines: against a pivot, or within a cell of candidates.
 
 A cell may be of any size, since all lines with the same set of words have one fingerprint. So its
 comparisons are cut into tiles of bounded size, and each tile gives a spanning forest, not pairs.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorline.llm.edit_distance import are_similar
-from rotorline.llm.hamming import ALL_BITS, bit_blocks, pigeonhole_cells
+from rotorline.llm.arrays import ranges, whole_runs
+from rotorline.llm.components import unite
+from rotorline.llm.edit_distance import allowed_edits, similar_pairs
+from rotorline.llm.hamming import pigeonhole_cells
+from rotorline.llm.sketches import MIN_EQUAL_BINS, equal_bins
 from rotorline.llm.words import ALPHANUMERIC, Words, text_udf
 from rotorline.workspace import materialize_lookup
 
 _CELL = ["cluster", "cell"]
 _BYTES_PER_TILE_SIDE = 4 << 20
+_PAIRS_AT_ONCE = 8192
+
+# A cluster of up to so many tiles a side is one cell, so that its lines are not sent once per band.
+_TILES_PER_WHOLE_CLUSTER = 8
 
 
 def normal_words(lines: pa.Array) -> Words:
@@ -26,34 +33,55 @@ def normal_words(lines: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
+def normal_forms(words: Words) -> list[str]:
+    """The words of each line, joined by single spaces."""
+    return [form[:-1].decode() for form in words.by_text().to_numpy(zero_copy_only=False)]
+
+
 def similar(first: str, second: str, min_similarity: float) -> Column:
     """Whether the lines in two columns have normal forms of that edit similarity."""
 
     def similar_lines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(_normal_forms(firsts), _normal_forms(seconds))
-        return pa.array([a == b or are_similar(a, b, min_similarity) for a, b in pairs])
+        forms = (normal_forms(normal_words(lines)) for lines in (firsts, seconds))
+        return pa.array(similar_pairs(list(zip(*forms)), min_similarity))
 
     return text_udf(similar_lines, "boolean")(first, second)
 
 
 def link_families(
-    members: DataFrame, max_distance: int, min_similarity: float, max_cell: int
+    members: DataFrame,
+    max_distance: int,
+    min_similarity: float,
+    max_cell: int,
+    more_cells: DataFrame | None = None,
 ) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same families as all near and similar lines do.
+    """Links ``a``, ``b`` that connect the same families as all similar candidates do.
 
     ``members`` has ``cluster``, ``family``, ``fingerprint``, ``digest``, ``line`` and ``probes``.
     Two lines are compared only if one of them probes, so a family that does not costs one pass.
+    A large cluster is searched in its pigeonhole cells and ``more_cells`` (``cell``, ``digest``).
     """
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _spanning_forest(tile, max_distance, min_similarity)
-
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_runs(batches, "tile"):
+            yield from _spanning_forest(tiles, max_distance, min_similarity).to_batches()
+
+    sizes = members.groupBy("cluster").count()
+    large = materialize_lookup(sizes.where(F.col("count") > _TILES_PER_WHOLE_CLUSTER * max_cell))
+    cells = members.join(large, "cluster", "left_anti").withColumn("cell", F.lit(0).cast("long"))
+    if not large.isEmpty():
+        crowd = members.join(large, "cluster", "left_semi")
+        cells = cells.unionByName(pigeonhole_cells(crowd, max_distance).drop("free"))
+        if more_cells is not None:
+            cells = cells.unionByName(crowd.join(more_cells, "digest"))
     family = members.schema["family"].dataType.simpleString()
     return (
-        in_tiles(pigeonhole_cells(members, max_distance), max_cell)
+        in_tiles(cells, max_cell)
+        .withColumn("tile", F.xxhash64(*_CELL, "across", "down"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
         .withColumn("family_name", F.col("family").cast("string"))
-        .groupBy(*_CELL, "across", "down")
-        .applyInArrow(link_tile, f"a {family}, b {family}")
+        .mapInArrow(link_tiles, f"a {family}, b {family}")
         .distinct()
     )
 
@@ -89,33 +117,41 @@ def in_tiles(cells: DataFrame, max_cell: int) -> DataFrame:
     return asking.unionByName(asked)
 
 
-def _spanning_forest(tile: pa.Table, max_distance: int, min_similarity: float) -> pa.Table:
-    """Verify each near pair in the first block it shares, unless its families are linked by now."""
-    asks, probes, digests, fingerprints = (
-        tile[name].to_numpy() for name in ("asks", "probes", "digest", "fingerprint")
+def _spanning_forest(tiles: pa.Table, max_distance: int, min_similarity: float) -> pa.Table:
+    """Verify the candidates, the likeliest first, unless their families are linked by now."""
+    names = tiles["family_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, examples, families = np.unique(names, return_index=True, return_inverse=True)
+    lines = tiles["line"].combine_chunks().dictionary_encode()
+    forms, form_nos = normal_forms(normal_words(lines.dictionary)), lines.indices.to_numpy()
+
+    pairs = _pairs_between(tiles, families)
+    lengths = np.fromiter(map(len, forms), np.int32, len(forms))[form_nos][pairs]
+    pairs = pairs[:, abs(lengths[0] - lengths[1]) <= allowed_edits(lengths.max(0), min_similarity)]
+    bits = tiles["fingerprint"].to_numpy().view(np.uint64)
+    near = np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= max_distance
+    likeness = equal_bins(forms, *form_nos[pairs], min_similarity)
+    due = np.flatnonzero(near | (likeness >= MIN_EQUAL_BINS))
+    due = due[np.argsort(-likeness[due], kind="stable")]
+
+    roots = np.arange(len(examples))
+    for start in range(0, len(due), _PAIRS_AT_ONCE):
+        some = pairs[:, due[start : start + _PAIRS_AT_ONCE]]
+        some = some[:, np.not_equal(*roots[families[some]])]
+        texts = [(forms[a], forms[b]) for a, b in form_nos[some].T.tolist()]
+        roots = unite(roots, *families[some[:, similar_pairs(texts, min_similarity)]])
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    ends = (examples[linked], examples[roots[linked]])
+    return pa.table([tiles["family"].take(end) for end in ends], names=["a", "b"])
+
+
+def _pairs_between(tiles: pa.Table, families: np.ndarray) -> np.ndarray:
+    """Two rows of row numbers: each line that asks, and those of other families in its tile."""
+    tile, asks, probes, digests = (
+        tiles[name].to_numpy() for name in ("tile", "asks", "probes", "digest")
     )
-    blocks = bit_blocks(ALL_BITS, max_distance + 1)
-    earlier_blocks = np.array(blocks[: blocks.index(~tile["free"][0].as_py())], np.int64)
-    groups = np.unique(tile["family_name"].to_numpy(), return_inverse=True)[1]
-    forms = _normal_forms(tile["line"].combine_chunks())
-    is_similar = partial(are_similar, min_similarity=min_similarity)
-
-    asked, links = np.flatnonzero(~asks), []
-    for line in np.flatnonzero(asks):
-        differing = fingerprints[asked] ^ fingerprints[line]
-        due = (
-            (np.bitwise_count(differing.view(np.uint64)) <= max_distance)
-            & (differing & earlier_blocks[:, None]).all(axis=0)
-            & (~probes[asked] | (digests[asked] <= digests[line]))
-            & (groups[asked] != groups[line])
-        )
-        for other in asked[due]:
-            if groups[other] != groups[line] and is_similar(forms[line], forms[other]):
-                groups[groups == groups[line]] = groups[other]
-                links.append((line, other))
-    ends = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table([tile["family"].take(end) for end in ends], names=["a", "b"])
-
-
-def _normal_forms(lines: pa.Array) -> list[str]:
-    return [form[:-1].decode() for form in normal_words(lines).by_text().to_pylist()]
+    asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+    starts, stops = (np.searchsorted(tile[asked], tile[asking], end) for end in ("left", "right"))
+    these, those = np.repeat(asking, stops - starts), asked[ranges(starts, stops - starts)]
+    once = ~probes[those] | (digests[those] <= digests[these])
+    due = once & (families[those] != families[these])
+    return np.stack([these[due], those[due]])

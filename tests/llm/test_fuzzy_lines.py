@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rotorline.llm.edit_distance import are_similar, edit_distance
+from rotorline.llm.edit_distance import are_similar, edit_distance, similar_pairs
 from rotorline.llm.fuzzy_lines import describe_lines, drop_repeated_lines
 from rotorline.llm.line_links import in_tiles, link_families
 from tests.comparing import assert_same_rows
@@ -24,6 +25,40 @@ def test_edit_similarity_agrees_with_the_textbook(first, second):
     assert are_similar(first, second, 0.8) == (5 * distance <= max(len(first), len(second)))
 
 
+@pytest.mark.parametrize("min_similarity", [0, 0.5, 0.8, 0.97, 1])
+def test_pairs_compared_side_by_side_fare_as_they_do_alone(min_similarity):
+    rng, pairs = random.Random(1), []
+    for _ in range(2000):
+        first = second = "".join(rng.choices("abé😀", k=rng.randrange(rng.choice([4, 30, 300]))))
+        for _ in range(rng.randrange(2 + len(first) // 2)):
+            at = rng.randint(0, len(second))
+            second = second[:at] + rng.choice(["", "a", "x"]) + second[at + rng.randint(0, 1) :]
+        pairs.append((first, second))
+    alone = [are_similar(*pair, min_similarity) for pair in pairs]
+    assert similar_pairs(pairs, min_similarity).tolist() == alone
+
+
+def assert_firsts_of_all_similar_pairs_stay(spark, lines: list[str], **options) -> None:
+    numbers = range(len(lines))
+    links = [(a, b) for a, b in combinations(numbers, 2) if are_similar(lines[a], lines[b], 0.8)]
+    firsts = {min(group) for group in plain.groups(numbers, links).values()}
+    assert 1 < len(firsts) < len(lines)
+    result = drop_repeated_lines(corpora.frame(spark, enumerate(lines)), **options)
+    assert_same_rows(result.where("text != ''").select("doc_id"), [(no,) for no in firsts])
+
+
+def test_a_replaced_word_is_found_in_lines_of_any_length(spark):
+    lines = [prose(words, words) for words in range(10, 70)]
+    changed = [corpora.with_word(line, 5, "the") for line in lines]
+    assert_firsts_of_all_similar_pairs_stay(spark, lines + changed)
+
+
+def test_a_replaced_word_is_found_in_a_large_cluster_of_unlike_lines(spark):
+    lines = [f"{prose(0, 20)} {prose(seed, 20)}" for seed in range(1, 41)]
+    changed = [corpora.with_word(line, 30, "the") for line in lines]
+    assert_firsts_of_all_similar_pairs_stay(spark, lines + changed, max_cell=4)
+
+
 def test_the_first_of_equal_and_near_lines_stays(spark):
     line = prose(1, 1500)
     twin = (3, "Page footer\nMine\nMine")
@@ -65,13 +100,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     numbers = range(len(lines))
     pairs = combinations(numbers, 2)
     near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 3]
-    links = [pair for pair in near if similar(*pair)]
-    assert 0 < len(links) < len(near)
-    for strays in map(set, set(map(frozenset, plain.groups(numbers, near).values()))):
-        for _ in range(2):
-            family = [(min(strays), no) for no in strays if similar(min(strays), no)]
-            links += family
-            strays -= {no for _, no in family}
+    links = [pair for pair in combinations(numbers, 2) if similar(*pair)]
+    assert set(near) - set(links) and set(links) - set(near)
     firsts = {min(group) for group in plain.groups(numbers, links).values()}
 
     docs = corpora.frame(spark, enumerate(lines))
