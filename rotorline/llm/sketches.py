@@ -32,8 +32,9 @@ MIN_EQUAL_BINS = 16
 _BINS = 64
 _EMPTY = np.uint32(0xFFFFFFFF)
 
-# The width of the runs, by the length from which it holds.
-_WIDTHS = {0: 8}
+# The width of the runs, by the length from which it holds. An edit spoils as many runs as they are
+# wide, so short texts need narrow ones. Unrelated long texts would have most of those in common.
+_WIDTHS = {0: 2, 10: 3, 20: 5, 64: 8}
 
 # No two bands have more than one bin in common.
 _BANDS = (np.arange(0, _BINS, 2)[:, None] + [0, 1, 5]) % _BINS

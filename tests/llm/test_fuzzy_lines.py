@@ -59,6 +59,27 @@ def test_a_replaced_word_is_found_in_a_large_cluster_of_unlike_lines(spark):
     assert_firsts_of_all_similar_pairs_stay(spark, lines + changed, max_cell=4)
 
 
+def with_typos(lines: list[str], letter: str) -> list[str]:
+    # The typos are made up for the tests: one letter is replaced, anywhere in the line.
+    rng = random.Random(2)
+    places = [rng.randrange(len(line)) for line in lines]
+    return [f"{line[:at]}{letter}{line[at + 1 :]}" for line, at in zip(lines, places)]
+
+
+def test_a_typo_is_found_in_lines_of_ordinary_length(spark):
+    lines = [prose(words, words) for words in range(2, 100, 2)]
+    assert_firsts_of_all_similar_pairs_stay(spark, lines + with_typos(lines, "x"))
+
+
+def test_a_typo_is_found_in_lines_without_spaces(spark):
+    # Made-up lines of random Chinese characters. Those that lose one lie on both sides of every
+    # length at which the runs get wider.
+    rng, characters = random.Random(4), [chr(code) for code in range(0x4E00, 0x5600)]
+    lines = ["".join(rng.choices(characters, k=length)) for length in (*range(7, 70), 200, 2000)]
+    shortened = [line[:-1] for line in lines]
+    assert_firsts_of_all_similar_pairs_stay(spark, lines + with_typos(lines, "的") + shortened)
+
+
 def test_the_first_of_equal_and_near_lines_stays(spark):
     line = prose(1, 1500)
     twin = (3, "Page footer\nMine\nMine")
