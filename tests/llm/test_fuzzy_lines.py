@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rotorline.llm import line_links
 from rotorline.llm.edit_distance import are_similar, edit_distance, similar_pairs
 from rotorline.llm.fuzzy_lines import describe_lines, drop_repeated_lines
-from rotorline.llm.line_links import in_tiles, link_families
+from rotorline.llm.line_links import in_bundles, in_tiles, link_families
 from tests.comparing import assert_same_rows
 from tests.llm import corpora, plain
 from tests.llm.corpora import prose
@@ -38,6 +39,22 @@ def test_pairs_compared_side_by_side_fare_as_they_do_alone(min_similarity):
     assert similar_pairs(pairs, min_similarity).tolist() == alone
 
 
+@pytest.mark.parametrize("letters", [3, 40, 20_000])
+def test_long_pairs_on_either_side_of_the_limit_fare_as_they_do_alone(letters):
+    # Made-up texts of random characters, with single edits and whole passages added or cut.
+    rng, alphabet, pairs = random.Random(letters), [chr(0x4E00 + no) for no in range(letters)], []
+    for _ in range(300):
+        first = second = "".join(rng.choices(alphabet, k=rng.choice([64, 128, 700, 1200])))
+        size = rng.choice([1, 5, 40])
+        for _ in range(rng.randrange(2 + len(first) // (2 * size))):
+            at, added = rng.randint(0, len(second)), rng.choices(alphabet, k=rng.choice([0, size]))
+            second = second[:at] + "".join(added) + second[at + rng.choice([0, size]) :]
+        pairs.append((first, second))
+    alone = [are_similar(*pair, 0.8) for pair in pairs]
+    assert 50 < sum(alone) < 250
+    assert similar_pairs(pairs, 0.8).tolist() == alone
+
+
 def assert_firsts_of_all_similar_pairs_stay(spark, lines: list[str], **options) -> None:
     numbers = range(len(lines))
     links = [(a, b) for a, b in combinations(numbers, 2) if are_similar(lines[a], lines[b], 0.8)]
@@ -165,3 +182,27 @@ def test_a_crowded_cell_is_cut_into_bounded_tiles_that_miss_no_pair(spark):
 def test_similar_lines_give_a_tree_of_links_and_not_their_pairs(spark):
     links = link_families(crowded_cell(spark, lines=500, probing=499), 3, 0.8, max_cell=1000)
     assert links.count() == 499
+
+
+def test_lines_that_share_many_cells_are_verified_once(spark, monkeypatch):
+    # Made-up lines with one fingerprint, in 90 cells that overlap at random.
+    rng, passage = random.Random(6), prose(0, 60)[:150]
+    lines = [f"{passage}{prose(seed, 60)[:150]}x" for seed in range(1, 41)]
+    cells = [sorted(rng.sample(range(40), 6)) for _ in range(90)]
+    members = spark.createDataFrame(enumerate(lines), "digest long, line string").selectExpr(
+        "*", "0L AS cluster", "0L AS fingerprint", "digest AS family", "true AS probes"
+    )
+    seats = [(0, cell, digest) for cell, digests in enumerate(cells) for digest in digests]
+    seats = spark.createDataFrame(seats, "cluster long, cell long, digest long")
+    tiles = in_tiles(in_bundles(members, seats), max_cell=16).selectExpr(
+        "*", "xxhash64(cell, across, down) AS tile", "string(family) AS family_name"
+    )
+    verified, verify = [], line_links.similar_among
+
+    def note_and_verify(texts, pairs, min_similarity):
+        verified.extend(tuple(sorted(lines.index(texts[no]) for no in pair)) for pair in pairs.T)
+        return verify(texts, pairs, min_similarity)
+
+    monkeypatch.setattr(line_links, "similar_among", note_and_verify)
+    assert not line_links._spanning_forest(tiles.sort("tile").toArrow(), 3, 0.8).num_rows
+    assert sorted(verified) == sorted({pair for cell in cells for pair in combinations(cell, 2)})
