@@ -145,7 +145,7 @@ def secret_scan(docs) -> list[tuple]:
     rows = []
     for doc_id, text, _ in docs:
         spans = [
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, least)) in enumerate(kinds.items())
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least

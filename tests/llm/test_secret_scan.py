@@ -18,7 +18,7 @@ def filler(length: int) -> str:
 
 # By kind: what stands before a secret, the secret, and what follows it.
 EXAMPLES = {
-    "assign": ('"ApiKey" : "', "hunter2", '"'),
+    "assign": ('"', 'ApiKey" : "hunter2', '"'),
     "access": ("", "AKIA" + "X" * 16, ""),
     "hex": ("", "0a" * 12, ""),
     "private_key": ("", f"-----BEGIN RSA PRIVATE KEY-----\n{filler(64)}\n", "-----END"),
@@ -50,6 +50,12 @@ def test_each_rule_finds_its_example_in_both_engines(rule):
     assert gate.to_pylist() == [True, False]
 
 
+def test_an_assignment_spans_its_name_but_is_measured_by_its_value():
+    text = f"😀 password=abcde Token = '{'0a' * 12}'"
+    found = {rule.kind: list(rule.spans(text)) for rule in BASE_RULES}
+    assert found == {"assign": [(17, 50)], "access": [], "hex": [(26, 50)]}
+
+
 def test_a_placeholder_has_too_little_entropy():
     [bearer] = [rule for rule in RULES if rule.kind == "bearer"]
     assert not list(bearer.spans("Bearer " + "x" * 30))
@@ -67,7 +73,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
             (r["doc_id"], r["source"]): [f["start"] for f in r["findings"]] for r in rows
         }
 
-    found = {(1, "a.txt"): [6, 17, 26], (2, "a.txt"): [], (2, "copy.txt"): [6, 17, 26]}
+    found = {(1, "a.txt"): [0, 17, 26], (2, "a.txt"): [], (2, "copy.txt"): [0, 17, 26]}
     assert scan(history, [*BASE_RULES, pin]) == (8, found)
     assert scan(history, [*BASE_RULES, pin]) == (8, found)
 
