@@ -9,7 +9,7 @@ from rotorline.audits.reconcile import verify_dumps
 from rotorline.maintenance.restore import restore_missing
 from rotorline.operators.copies import count_copies
 from rotorline.schema import FIELDS, FLEET_ZONE, READING_SCHEMA
-from rotorline.session import spread
+from rotorline.session import sized_for_grouping, spread
 from rotorline.sources import csv_dumps, text_files
 from rotorline.sources.dataset import EXPORT_LINE_SCHEMA, Dataset
 from rotorline.sources.tables import AppendTable, Step
@@ -20,6 +20,9 @@ from rotorline.workspace import materialize, new_workspace
 
 log = logging.getLogger(__name__)
 
+# Unpacked, so many compressed logs are about as large as a batch of plain ones.
+_ARCHIVES_PER_CORE = 3
+
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the table to CSV files, and return the id and line of each record in them.
@@ -90,13 +93,18 @@ def replay_table_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     Each distinct event has how often it was ``sent`` and ``returned``. Logs hold wall times in
     whole seconds, so fractions are lost and the first pass of a repeated hour returns an hour
     late. A changed row shows under both its values, and is also stored beside the new table.
+    The log is compressed, since as plain text it would be over ten times as large as the table.
     """
     readings, work = Dataset(spark, data_dir).readings(), new_workspace(spark, "replay")
-    text_files.append_to_log(spread(readings, "id"), f"{work}/logs", FLEET_ZONE)
+    text_files.append_to_log(spread(readings, "id"), f"{work}/logs", FLEET_ZONE, compressed=True)
     topic, table = open_topic(spark, work, "telemetry"), EventTable(spark, f"{work}/readings")
-    counts = Flow(spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE).run()
+    files = _ARCHIVES_PER_CORE * spark.sparkContext.defaultParallelism
+    counts = Flow(
+        spark, f"{work}/logs", topic, table, f"{work}/state", FLEET_ZONE, files_per_batch=files
+    ).run()
     log.info("records per stage: %s", counts)
     copies = count_copies(readings, table.read()).toDF(*FIELDS, "sent", "returned")
-    compared = materialize(copies.withColumn("changed", F.col("sent") != F.col("returned")))
+    with sized_for_grouping(spark, counts["lines_read"] + counts["loaded"]):
+        compared = materialize(copies.withColumn("changed", F.col("sent") != F.col("returned")))
     compared.where("changed").write.parquet(f"{work}/changed")
     return compared

@@ -63,6 +63,8 @@ class Version:
 
 
 class _Table:
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
@@ -72,7 +74,8 @@ class _Table:
     def _write_hidden(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"_pending/{uuid.uuid4().hex}"
         writer = rows.selectExpr(*self.columns).write
-        writer.parquet(f"{self.folder.path}/{name}", partitionBy=partition_by)
+        path = f"{self.folder.path}/{name}"
+        writer.parquet(path, partitionBy=partition_by, compression=self.compression)
         return name
 
     def _read(self, subfolders: Iterable[str]) -> DataFrame:

@@ -14,6 +14,9 @@ LINE_SCHEMA = "source string, line string"
 # A restored file rolls over into a further part every 2 ** 16 line numbers, about 25 MB.
 _PART_BITS = 16
 
+# A compressed log cannot be split over tasks, so each file holds only about 80 MB of lines.
+_LINES_PER_ARCHIVE = 1 << 18
+
 # The endings of the files that Spark unpacks as it reads them.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
@@ -27,9 +30,9 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return text.selectExpr("_metadata.file_path AS source", "value AS line")
 
 
-def stream_log_text(spark: SparkSession, path: str) -> DataFrame:
+def stream_log_text(spark: SparkSession, path: str, per_batch: int | None = None) -> DataFrame:
     """A stream that reads each file once, when it appears. ``log_lines`` takes its batches."""
-    text = stream_files(spark, path, "text", "value string", lineSep="\n")
+    text = stream_files(spark, path, "text", "value string", per_batch, lineSep="\n")
     about = {"file_path": "source", "file_size": "file_bytes", "file_block_start": "split"}
     return text.selectExpr("value", *(f"_metadata.{key} AS {name}" for key, name in about.items()))
 
@@ -81,9 +84,12 @@ def log_lines(cut: DataFrame) -> DataFrame:
     )
 
 
-def append_to_log(readings: DataFrame, folder: str, zone: str) -> None:
-    """Add the readings to a log folder as JSON lines that the loader accepts."""
-    readings.select(event_json(zone)).write.mode("append").text(folder)
+def append_to_log(readings: DataFrame, folder: str, zone: str, compressed: bool = False) -> None:
+    """Add the readings to a log folder as JSON lines that the loader accepts, plain or gzipped."""
+    writer = readings.select(event_json(zone)).write.mode("append")
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_LINES_PER_ARCHIVE)
+    writer.text(folder)
 
 
 def read_written_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,12 @@ class Topic(ABC):
         """Fill an empty topic with rows of (partition_no, msg_offset, msg_key, payload)."""
 
 
+class _MessageTable(AppendTable):
+    """JSON payloads take about half the room with Zstandard that they do with Snappy."""
+
+    compression = "zstd"
+
+
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic kept as Parquet files at ``root/name``, for one publisher at a time.
@@ -74,10 +80,12 @@ class FolderTopic(Topic):
 
     @property
     def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, f"{TOPIC_SCHEMA}, line_no bigint")
+        return _MessageTable(self.spark, self.path, f"{TOPIC_SCHEMA}, line_no bigint")
 
     def _open_stream(self, starts: DataFrame | None) -> DataFrame:
-        return stream_files(self.spark, self.path, "parquet", TOPIC_SCHEMA, self.files_per_batch)
+        return stream_files(
+            self.spark, self.path, "parquet", TOPIC_SCHEMA, self.files_per_batch, packing=2
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)

@@ -18,6 +18,7 @@ class Flow:
 
     With ``growing``, the logs are followed line by line; otherwise each file is read once. With
     ``audited``, ``state`` also gets the tables ``delivery_reports`` and ``group_commits``.
+    ``files_per_batch`` bounds the batches of compressed logs, whose size understates their lines.
     """
 
     def __init__(
@@ -30,11 +31,13 @@ class Flow:
         zone: str,
         growing: bool = False,
         audited: bool = False,
+        files_per_batch: int | None = None,
     ):
         self.log_folder = log_folder
         self.topic = topic
         self.state = state
         self.growing = growing
+        self.files_per_batch = files_per_batch
         deliveries = DeliveryLog(spark, state) if audited else None
         commits = CommitLog(spark, state) if audited else None
         self.publisher = Publisher(spark, topic, f"{state}/publisher", deliveries)
@@ -58,7 +61,7 @@ class Flow:
 
     def _follow_files(self, poll_seconds: float | None, stop: threading.Event) -> None:
         run = Run(f"{self.state}/publisher/checkpoint", poll_seconds)
-        publishing = self.publisher.watch_files(self.log_folder, run)
+        publishing = self.publisher.watch_files(self.log_folder, run, self.files_per_batch)
         try:
             if poll_seconds is None:
                 finish(publishing, stop=stop)

@@ -67,14 +67,14 @@ class Publisher:
         """Publish every file at ``path`` from its beginning, whatever was sent before."""
         finish(self.watch_files(path, Run(f"{self.state}/full_runs/{uuid.uuid4().hex}")))
 
-    def watch_files(self, path: str, run: Run) -> StreamingQuery:
+    def watch_files(self, path: str, run: Run, per_batch: int | None = None) -> StreamingQuery:
         """Publish finished files as they appear at ``path``, each once, also across restarts."""
 
         def publish_text(text: DataFrame, step: Step) -> None:
             with cached(text_files.cut_into_lines(text)) as cut:
                 self.publish_lines(text_files.log_lines(cut), step)
 
-        return run.start(text_files.stream_log_text(self.spark, path), publish_text)
+        return run.start(text_files.stream_log_text(self.spark, path, per_batch), publish_text)
 
     def publish_appended(self, path: str, max_bytes: int | None = None) -> None:
         """Publish the lines that the files at ``path`` have gained, about ``max_bytes`` at a time.
