@@ -206,3 +206,21 @@ def test_lines_that_share_many_cells_are_verified_once(spark, monkeypatch):
     monkeypatch.setattr(line_links, "similar_among", note_and_verify)
     assert not line_links._spanning_forest(tiles.sort("tile").toArrow(), 3, 0.8).num_rows
     assert sorted(verified) == sorted({pair for cell in cells for pair in combinations(cell, 2)})
+
+
+def test_lines_that_are_all_similar_take_a_few_edit_checks_each(spark, monkeypatch):
+    cells = crowded_cell(spark, lines=300, probing=299).selectExpr(
+        "*", "0L AS cell", "array(0L) AS here", "CAST(array() AS array<long>) AS earlier"
+    )
+    tile = in_tiles(cells, max_cell=1000).selectExpr(
+        "*", "0L AS tile", "string(family) AS family_name"
+    )
+    verified, verify = [], line_links.similar_among
+
+    def count_and_verify(texts, pairs, min_similarity):
+        verified.append(pairs.shape[1])
+        return verify(texts, pairs, min_similarity)
+
+    monkeypatch.setattr(line_links, "similar_among", count_and_verify)
+    assert line_links._spanning_forest(tile.toArrow(), 3, 0.8).num_rows == 299
+    assert sum(verified) <= 6 * 300
